@@ -7,23 +7,23 @@ depend on row order or partitioning; products with rates run over decimals.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_AMOUNT = "decimal(20,2)"
+_AMOUNT = "decimal(24,2)"
 _RATE = "decimal(10,6)"
 
 
 def cents(usd_column: str) -> Column:
     """A dollar amount as a whole number of cents."""
-    return F.rint(F.col(usd_column) * 100).cast("long")
+    return F.expr(f"cast(rint(`{usd_column}` * 100) as bigint)")
 
 
-def usd(cents_column: str | Column) -> Column:
-    """Cents as dollars."""
-    return (F.col(cents_column) if isinstance(cents_column, str) else cents_column) / 100
+def dollars(amount: str) -> Column:
+    """The column ``<amount>_cents`` as ``<amount>_usd``."""
+    return F.expr(f"`{amount}_cents` / 100").alias(f"{amount}_usd")
 
 
 def total(values: str | Column) -> Column:
     """The sum of the known values, 0 if there are none."""
-    return F.coalesce(F.sum(values), F.lit(0))
+    return F.zeroifnull(F.sum(values))
 
 
 def exact(amount: Column) -> Column:
@@ -31,6 +31,11 @@ def exact(amount: Column) -> Column:
     return amount.cast(_AMOUNT)
 
 
+def wide(whole_number: Column) -> Column:
+    """A count or an amount in cents with room to be multiplied by another."""
+    return whole_number.cast("decimal(38,0)")
+
+
 def less_rate(amount: Column, rate: Column) -> Column:
     """``amount * (1 - rate)`` as a decimal, with half a cent going up."""
     return exact(F.round(exact(amount) * (1 - rate.cast(_RATE)), 2))

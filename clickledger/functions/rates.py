@@ -1,6 +1,6 @@
 """Conversion and return rates. A ratio is null when its divisor is 0."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from clickledger.policy import CVR_CEILING, CVR_FLOOR, PAID_CHANNELS
@@ -21,13 +21,27 @@ def roas() -> Column:
     return F.try_divide("revenue_cents", "spend_cents").alias("roas")
 
 
+def margin_rate() -> Column:
+    """Gross margin per dollar of revenue."""
+    return F.try_divide("gross_margin_cents", "revenue_cents").alias("margin_rate")
+
+
+def undiscounted(measure: str) -> Column:
+    """Among totals per channel and discount: the measure of the row's channel at discount 0."""
+    at_list_price = F.when(F.col("discount_pct") == 0, F.col(measure))
+    return F.max(at_list_price).over(Window.partitionBy("channel"))
+
+
+def held_within(value: Column, low: Column | float, high: Column | float) -> Column:
+    """The value, or the limit it passes. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def planned_lift() -> Column:
     """The factor by which the row's discount should raise conversion; null without a plan."""
-    discount = F.col("discount_pct")
-    return 1 - F.col("elasticity") * F.when(discount > 0, discount).otherwise(0.0)
+    return 1 - F.col("elasticity") * F.greatest("discount_pct", F.lit(0.0))
 
 
 def planned_cvr() -> Column:
     """The conversion rate the channel plan expects at the row's discount; null without a plan."""
-    rate = F.col("base_cvr") * planned_lift()
-    return F.when(rate < CVR_FLOOR, CVR_FLOOR).when(rate > CVR_CEILING, CVR_CEILING).otherwise(rate)
+    return held_within(F.col("base_cvr") * planned_lift(), CVR_FLOOR, CVR_CEILING)

@@ -12,6 +12,8 @@ Z_95 = 1.96
 _ERFC_SCALE = 0.3275911
 _ERFC_TERMS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
 
+_GAMMA_SHIFT = 12
+
 
 def two_sided_p_value(z_score: Column) -> Column:
     """The chance that a standard normal value lies beyond ``±z_score``, to within 1.5e-7."""
@@ -31,3 +33,22 @@ def rate_z_score(difference: Column, rate: Column, inverse_size: Column) -> Colu
 def is_beyond(z_score: Column, limit: float) -> Column:
     """Whether the score passes the limit in either direction; false for a null score."""
     return F.coalesce(F.abs(z_score) > limit, F.lit(False))
+
+
+def log_gamma(x: str) -> str:
+    """SQL for the logarithm of the gamma function of a positive value, to within 1e-10.
+
+    Stirling's series is taken at ``x + _GAMMA_SHIFT``, where it has converged, and stepped back.
+    """
+    z = f"({x} + {_GAMMA_SHIFT}d)"
+    series = f"(1 / 12d - (1 / 360d - 1 / (1260 * {z} * {z})) / ({z} * {z})) / {z}"
+    steps = " * ".join(f"({x} + {step}d)" for step in range(_GAMMA_SHIFT))
+    return f"(({z} - 0.5d) * ln{z} - {z} + ln(2 * pi()) / 2 + {series} - ln({steps}))"
+
+
+def digamma(x: str) -> str:
+    """SQL for the derivative of :func:`log_gamma`."""
+    z = f"({x} + {_GAMMA_SHIFT}d)"
+    series = f"(1 / 12d - (1 / 120d - 1 / (252 * {z} * {z})) / ({z} * {z})) / ({z} * {z})"
+    steps = " + ".join(f"1 / ({x} + {step}d)" for step in range(_GAMMA_SHIFT))
+    return f"(ln{z} - 0.5d / {z} - {series} - ({steps}))"

@@ -1,15 +1,12 @@
 """Crediting visits to the campaigns that were live when they came."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.money import usd
 from clickledger.functions.rates import is_paid
-from clickledger.operators.calendar import live_on
-from clickledger.operators.joins import lookup
+from clickledger.operators.calendar import distinct_days, live_on
+from clickledger.operators.joins import fits_broadcast, join_parents
 from clickledger.operators.ordering import number_rows
-from clickledger.operators.totals import daily_totals
-from clickledger.sources.scratch import pin
 
 
 def credit_visits(visits: DataFrame, campaigns: DataFrame, as_of_run: bool = False) -> DataFrame:
@@ -19,24 +16,21 @@ def credit_visits(visits: DataFrame, campaigns: DataFrame, as_of_run: bool = Fal
     ``visit_id mod n``: an even split that every rerun repeats. Other visits get no campaign and
     no discount. With ``as_of_run`` a visit cannot take a campaign added after its ``run_date``.
 
-    A visit never meets its n candidates, whose number grows with the shop. The campaigns of each
-    day get consecutive slot numbers; the visit computes its slot and fetches that one campaign.
+    A visit is never paired with all its n candidates, whose number grows with the shop.
     """
-    pool = ["channel", "session_date", *(["run_date"] if as_of_run else [])]
-    days = pin(visits.where(is_paid()).select(*pool).distinct())
-    candidates = live_on(campaigns, days, "session_date")
+    pool = ["channel", "session_date"]
+    paid = visits.where(is_paid())
+    days = distinct_days(paid, "session_date")
+    candidates = live_on(campaigns.where(is_paid()), days, "session_date")
     if as_of_run:
-        candidates = candidates.where(F.coalesce("added_on", "run_date") <= F.col("run_date"))
-    slots = number_rows(
-        candidates.select(*pool, "campaign_id", "discount_pct"), [*pool, "campaign_id"], "slot"
-    )
-    pools = slots.groupBy(*pool).agg(
-        F.min("slot").alias("first_slot"), F.count("*").alias("live_campaigns")
-    )
-    seated = visits.join(F.broadcast(pools), pool, "left").withColumn(
-        "slot", F.col("first_slot") + F.pmod("visit_id", "live_campaigns")
-    )
-    return lookup(seated, slots.select("slot", "campaign_id", "discount_pct"), ["slot"]).select(
+        pool.append("run_date")
+        runs = F.broadcast(paid.select("session_date", "run_date").distinct())
+        added_by_then = F.coalesce("added_on", "run_date") <= F.col("run_date")
+        candidates = candidates.join(runs, "session_date").where(added_by_then)
+    candidates = candidates.select(*pool, "campaign_id", "discount_pct")
+
+    choose = _choose_from_lists if fits_broadcast(candidates) else _choose_by_slot
+    return choose(visits, candidates, pool).select(
         *visits.columns,
         F.zeroifnull("live_campaigns").alias("live_campaigns"),
         "campaign_id",
@@ -44,27 +38,25 @@ def credit_visits(visits: DataFrame, campaigns: DataFrame, as_of_run: bool = Fal
     )
 
 
-def fractional_credit(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give each of the n campaigns live on a day 1/n of that day's paid sessions and orders.
+def _choose_from_lists(visits: DataFrame, candidates: DataFrame, pool: list[str]) -> DataFrame:
+    """Few candidates: send each day's sorted list to the visits, which are not shuffled."""
+    lists = candidates.groupBy(*pool).agg(
+        F.count("*").alias("live_campaigns"),
+        F.sort_array(F.collect_list(F.struct("campaign_id", "discount_pct"))).alias("offers"),
+    )
+    chosen = F.get("offers", F.pmod("visit_id", "live_campaigns").cast("int"))
+    return visits.join(F.broadcast(lists), pool, "left").withColumns(
+        {"campaign_id": chosen["campaign_id"], "discount_pct": chosen["discount_pct"]}
+    )
 
-    Campaigns with the same channel and window earn the same, so credit is worked out per window.
-    """
-    window = ["channel", "start_date", "end_date"]
-    shared = {
-        "credited_sessions": F.col("sessions"),
-        "credited_conversions": F.col("conversions"),
-        "credited_orders": F.col("orders"),
-        "credited_revenue_usd": usd("revenue_cents"),
-    }
-    traffic = pin(daily_totals(sessions.where(is_paid()), orders.where(is_paid())))
-    credit = (
-        live_on(campaigns.groupBy(*window).count(), traffic, "report_date")
-        .withColumn("live", F.sum("count").over(Window.partitionBy("channel", "report_date")))
-        .groupBy(*window)
-        .agg(*[F.sum(amount / F.col("live")).alias(name) for name, amount in shared.items()])
+
+def _choose_by_slot(visits: DataFrame, candidates: DataFrame, pool: list[str]) -> DataFrame:
+    """Any number of candidates: number them, and let each visit fetch the one it computes."""
+    slots = number_rows(candidates, [*pool, "campaign_id"], "slot")
+    pools = slots.groupBy(*pool).agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("live_campaigns")
     )
-    return (
-        lookup(campaigns.select("campaign_id", *window), pin(credit), window)
-        .select("campaign_id", "channel", *shared)
-        .fillna(0.0, list(shared))
+    seated = visits.join(F.broadcast(pools), pool, "left").withColumn(
+        "slot", F.col("first_slot") + F.pmod("visit_id", "live_campaigns")
     )
+    return join_parents(seated, slots.select("slot", "campaign_id", "discount_pct"), ["slot"])

@@ -1,16 +1,16 @@
 """Dates, and campaign windows laid out over them.
 
-Tables with a row per date, or per paid channel and date, are bounded by the calendar however many
-rows the shop has. They are the only ones broadcast or collected without being measured first.
+A list of dates, or a table with a row per paid channel and date, is bounded by the calendar
+however many rows the shop has, so it may be collected or broadcast without being measured.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.rates import is_paid
+from clickledger.operators.totals import add_up
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -18,19 +18,31 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
-def on_days(column: str, days: Sequence[date]) -> Column:
-    """A filter for some dates that prunes day partitions."""
-    if not days:
-        return F.lit(False)
-    literals = ", ".join(f"date'{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` in ({literals})")
+def spanned_days(rows: DataFrame, column: str) -> list[date]:
+    """Every date from the column's earliest to its latest."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    if first is None:
+        return []
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
-def whole_span(rows: DataFrame, column: str, step: str = "1 day") -> Column:
-    """Every date from the column's earliest to its latest, as a generator of rows."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    bounds = [F.lit(day).cast("date") for day in (first, last)]
-    return F.explode(F.sequence(*bounds, F.expr(f"interval {step}")))
+def _literals(days: Sequence[date]) -> str:
+    return ", ".join(f"date'{day.isoformat()}'" for day in days)
+
+
+def day_literal(day: date) -> Column:
+    """A constant date. Unlike ``lit``, this also takes the very early ones of faulty clocks."""
+    return F.expr(_literals([day]))
+
+
+def day_array(days: Sequence[date]) -> Column:
+    """The dates as a constant array."""
+    return F.expr(f"cast(array({_literals(days)}) as array<date>)")
+
+
+def on_days(column: str, days: Sequence[date]) -> Column:
+    """A filter for some dates that prunes day partitions."""
+    return F.expr(f"`{column}` in ({_literals(days)})") if days else F.lit(False)
 
 
 def month_of(column: str) -> Column:
@@ -43,9 +55,9 @@ def has_window() -> Column:
     return F.col("start_date") <= F.col("end_date")
 
 
-def is_live_on(day: str) -> Column:
+def is_live_on(day: Column) -> Column:
     """Whether a campaign is live on a date. Both ends of its window count."""
-    return F.col(day).between(F.col("start_date"), F.col("end_date"))
+    return day.between(F.col("start_date"), F.col("end_date"))
 
 
 def window_days() -> Column:
@@ -53,37 +65,52 @@ def window_days() -> Column:
     return F.datediff("end_date", "start_date") + 1
 
 
-def live_on(windows: DataFrame, days: DataFrame, day: str) -> DataFrame:
-    """Pair each window of a paid channel with that channel's rows of ``days`` that lie in it.
+def live_on(campaigns: DataFrame, days: Sequence[date], name: str) -> DataFrame:
+    """Each campaign once for each of ``days`` on which it is live, with that date as ``name``.
 
-    This turns an interval join into an equi-join. Windows are first cut to the span of ``days``,
-    so campaigns that ended earlier cost nothing and open-ended ones cost no more than others.
+    This turns an interval join into an equi-join. Campaigns outside the days are skipped in the
+    scan, and open-ended ones cost no more than the days asked for.
     """
-    days = days.where(is_paid())
-    span = days.groupBy("channel").agg(F.min(day).alias("_from"), F.max(day).alias("_to"))
-    first, last = F.greatest("start_date", "_from"), F.least("end_date", "_to")
-    return (
-        windows.join(F.broadcast(span), "channel")
-        .where(first <= last)
-        .withColumn(day, F.explode(F.sequence(first, last)))
-        .drop("_from", "_to")
-        .join(F.broadcast(days), ["channel", day])
-    )
+    nearby = F.lit(False)
+    if days:
+        first, last = day_literal(min(days)), day_literal(max(days))
+        nearby = (F.col("start_date") <= last) & (F.col("end_date") >= first)
+    live_days = F.filter(day_array(days), is_live_on)
+    return campaigns.where(nearby).withColumn(name, F.explode(live_days))
 
 
-def live_campaigns(campaigns: DataFrame, days: DataFrame, day: str) -> DataFrame:
-    """Count the live campaigns, and find their deepest discount, on paid channel days.
+def change(day: Column, **amounts: Column | int) -> Column:
+    """From ``day`` on, a campaign raises its channel's levels by these amounts."""
+    steps = [F.lit(amount).cast("long").alias(name) for name, amount in amounts.items()]
+    return F.struct(day.alias("first_day"), *steps)
 
-    ``days`` has one row per channel and date; days without a live campaign give no row.
+
+def levels(campaigns: DataFrame, *changes: Column) -> DataFrame:
+    """Per channel, the stretches from ``first_day`` to ``last_day`` in which no level changes.
+
+    Only the changes are summed, so a long window costs no more than a short one. After the last
+    campaign comes a stretch without a ``last_day``.
     """
-    windows = campaigns.groupBy("channel", "start_date", "end_date").agg(
-        F.count("*").alias("campaigns"), F.max("discount_pct").alias("discount_pct")
+    steps = campaigns.where(has_window()).select("channel", F.inline(F.array(*changes)))
+    in_time = Window.partitionBy("channel").orderBy("first_day")
+    return add_up([steps], ["channel", "first_day"]).select(
+        "channel",
+        "first_day",
+        F.date_sub(F.lead("first_day").over(in_time), 1).alias("last_day"),
+        *[F.sum(name).over(in_time).alias(name) for name in steps.columns[2:]],
     )
+
+
+def covered_periods(campaigns: DataFrame) -> DataFrame:
+    """Per channel, the longest stretches throughout which some campaign is live."""
+    starts = change(F.col("start_date"), live=1)
+    ends = change(F.date_add("end_date", 1), live=-1)
+    in_time = Window.partitionBy("channel").orderBy("first_day")
     return (
-        live_on(windows, days.select("channel", day), day)
-        .groupBy("channel", day)
-        .agg(
-            F.sum("campaigns").alias("live_campaigns"),
-            F.max("discount_pct").alias("max_discount_pct"),
-        )
+        levels(campaigns, starts, ends)
+        .withColumn("earlier_gaps", F.count_if(F.col("live") == 0).over(in_time))
+        .where(F.col("live") > 0)
+        .groupBy("channel", "earlier_gaps")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .drop("earlier_gaps")
     )

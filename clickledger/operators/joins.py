@@ -6,45 +6,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from clickledger.sources.scratch import pin
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot when it is on more rows than one task should join. Keys beyond the hottest
 # MAX_HOT_KEYS each hold under 1/MAX_HOT_KEYS of the rows and are joined the ordinary way.
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows of plain columns take at most ``BROADCAST_BYTES`` in memory."""
-    row_bytes = F.lit(8 * (len(rows.columns) + 2))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    texts = [f"zeroifnull(octet_length(`{name}`))" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add to each row the columns of its one match in ``table``, or nulls.
 
-    The table is broadcast if it measures small enough, and joined by shuffle otherwise.
+    The table is broadcast if it measures small enough; otherwise see :func:`join_parents`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), "left")
-    return join_parents(rows, table, key)
+    return join_parents(rows, table, key, skewed_like)
 
 
-def join_parents(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+def join_parents(
+    children: DataFrame,
+    parents: DataFrame,
+    key: Sequence[str],
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Keep every child and add its parent, of which each key has at most one.
 
     Children of hot keys, the null key included, stay where they are and have their few parents
-    broadcast to them; only the rest is shuffled.
+    broadcast to them; only the rest is shuffled. Where the children are costly to compute,
+    ``skewed_like`` gives cheaper rows in which to look for hot keys. It never affects the result.
     """
     key = list(key)
-    hot = _hot_keys(children, key)
+    hot = _hot_keys(children if skewed_like is None else skewed_like, key)
     if hot is None:
         return children.join(parents, key, "left")
     hot_parents = F.broadcast(_sift(parents, hot, key, "left_semi"))
@@ -55,31 +58,35 @@ def join_parents(children: DataFrame, parents: DataFrame, key: Sequence[str]) ->
 def join_children(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep every parent, once for each of its children; hot keys as in :func:`join_parents`."""
     key = list(key)
-    hot = _hot_keys(children.dropna(subset=key), key)
+    children = children.dropna(subset=key)
+    hot = _hot_keys(children, key)
     if hot is None:
-        return parents.join(children.dropna(subset=key), key, "left")
+        return parents.join(children, key, "left")
     crowded = children.join(F.broadcast(_sift(parents, hot, key, "left_semi")), key)
-    few_children = _sift(children.dropna(subset=key), hot, key, "left_anti")
-    return _sift(parents, hot, key, "left_anti").join(few_children, key, "left").unionByName(crowded)
+    others = _sift(parents, hot, key, "left_anti")
+    return others.join(_sift(children, hot, key, "left_anti"), key, "left").unionByName(crowded)
 
 
-def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``stored``."""
-    known = stored.select(*key).dropna().distinct()
-    return rows.join(known, list(key), "left_anti")
+def with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows, less many whose key is not in ``wanted``.
 
+    A small delivery's keys are broadcast, which spares a large table the shuffle of a later join.
+    """
+    keys = wanted.select(*key)
+    return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else stored
 
-def with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``wanted``; a short list spares them the shuffle."""
-    keys = wanted.select(*key).distinct()
-    return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
+
+def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``stored``."""
+    return rows.join(stored.select(*key).dropna().distinct(), list(key), "left_anti")
 
 
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
     counts = rows.groupBy(*key).count().where(F.col("count") > HOT_KEY_ROWS)
-    hottest = counts.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
-    hot = pin(hottest.select([F.col(name).alias(f"hot_{name}") for name in key]))
-    return None if hot.isEmpty() else hot
+    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    named = hottest.select([F.col(name).alias(f"hot_{name}") for name in key])
+    found = named.collect()
+    return rows.sparkSession.createDataFrame(found, named.schema) if found else None
 
 
 def _sift(rows: DataFrame, hot: DataFrame, key: list[str], how: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import total
-from clickledger.sources.scratch import pin
+from clickledger.scratch import pin
 
 _RANGE = "_range"
 _PLACE = "_place"

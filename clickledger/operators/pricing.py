@@ -1,7 +1,5 @@
 """Turning conversions into priced orders."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +7,8 @@ from clickledger.functions.money import less_rate, times_quantity
 from clickledger.operators.joins import lookup
 
 
-class Pricing(NamedTuple):
-    """The conversions that became orders, and the others with their ``reason``."""
-
-    orders: DataFrame
-    unpriced: DataFrame
-
-
-def price_baskets(sessions: DataFrame, products: DataFrame) -> Pricing:
-    """Price the basket of each converted session at its discount.
+def price_baskets(sessions: DataFrame, products: DataFrame) -> DataFrame:
+    """Price each converted session's basket at its discount, or give the ``reason`` why not.
 
     Unit price, revenue and margin are each brought to whole cents, halves up, before the next is
     computed from it. The margin is null when the basket has no cost rate.
@@ -30,19 +21,26 @@ def price_baskets(sessions: DataFrame, products: DataFrame) -> Pricing:
         .when(F.col("base_price_usd").isNull(), "unknown_product")
         .when(F.zeroifnull("quantity") <= 0, "bad_quantity")
     )
-    catalogue = products.select("product", "category", "base_price_usd")
-    checked = lookup(baskets, catalogue, ["product"]).withColumn("reason", reason)
-
     unit_price = less_rate(F.col("base_price_usd"), F.col("discount_pct"))
     revenue = times_quantity(unit_price, F.col("quantity"))
     margin = less_rate(revenue, F.col("basket.cogs_rate"))
-    orders = checked.where(F.col("reason").isNull()).withColumns(
+    catalogue = products.select("product", "category", "base_price_usd")
+    return lookup(baskets, catalogue, ["product"]).withColumns(
         {
+            "reason": reason,
             "order_date": F.col("session_date"),
             "final_price_usd": unit_price.cast("double"),
             "revenue_usd": revenue.cast("double"),
             "gross_margin_usd": margin.cast("double"),
         }
     )
-    unpriced = checked.where(F.col("reason").isNotNull()).select(*sessions.columns, "reason")
-    return Pricing(orders.drop("reason"), unpriced)
+
+
+def priced(baskets: DataFrame) -> DataFrame:
+    """The conversions that make an order."""
+    return baskets.where("reason is null").drop("reason")
+
+
+def unpriced(baskets: DataFrame) -> DataFrame:
+    """The other conversions."""
+    return baskets.where("reason is not null")

@@ -1,55 +1,31 @@
 """Daily advertising spend, from budgets or from clicks."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.money import cents, floor_divide, total, usd
-from clickledger.operators.calendar import has_window, window_days
-from clickledger.operators.totals import add_up
+from clickledger.functions.money import cents, dollars, floor_divide, total
+from clickledger.operators.calendar import change, levels, window_days
+
+SPEND_MODELS = ("budget", "cpc")
 
 
 def spend_daily(campaigns: DataFrame) -> DataFrame:
     """Spread each budget over its window in whole cents, spare cents to the earliest days.
 
     A campaign changes its channel's daily spend three times: when it starts, when its spare cents
-    are used up and when it ends. Only these changes are summed, so long windows cost nothing.
+    are used up and when it ends.
     """
     budget, days = cents("budget_usd"), window_days()
-    start = F.unix_date("start_date")
-    daily_cents = floor_divide(budget, days)
-    changes = (
-        campaigns.where(has_window() & F.col("budget_usd").isNotNull())
-        .select(
-            "channel",
-            F.inline(
-                F.array(
-                    _change(start, 1, daily_cents + 1),
-                    _change(start + F.pmod(budget, days), 0, F.lit(-1)),
-                    _change(start + days, -1, -daily_cents),
-                )
-            ),
-        )
-    )
-    in_time = Window.partitionBy("channel").orderBy("day")
-    stretches = add_up([changes], ["channel", "day"]).select(
-        "channel",
-        F.col("day").alias("first_day"),
-        (F.lead("day").over(in_time) - 1).alias("last_day"),
-        F.sum("campaigns").over(in_time).alias("campaigns"),
-        F.sum("spend_cents").over(in_time).alias("spend_cents"),
+    daily_cents, spare_cents = floor_divide(budget, days), F.pmod(budget, days).cast("int")
+    stretches = levels(
+        campaigns.where(F.col("budget_usd").isNotNull()),
+        change(F.col("start_date"), campaigns=1, spend_cents=daily_cents + 1),
+        change(F.date_add("start_date", spare_cents), campaigns=0, spend_cents=-1),
+        change(F.date_add("end_date", 1), campaigns=-1, spend_cents=-daily_cents),
     )
-    return (
-        stretches.where(F.col("campaigns") > 0)
-        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-        .select("channel", F.date_from_unix_date("day").alias("spend_date"), "campaigns", "spend_cents")
-    )
-
-
-def _change(day: Column, campaigns: int, spend_cents: Column) -> Column:
-    return F.struct(
-        day.cast("int").alias("day"),
-        F.lit(campaigns).alias("campaigns"),
-        spend_cents.cast("long").alias("spend_cents"),
+    spend_date = F.explode(F.sequence("first_day", "last_day")).alias("spend_date")
+    return stretches.where(F.col("campaigns") > 0).select(
+        "channel", spend_date, "campaigns", "spend_cents"
     )
 
 
@@ -61,8 +37,8 @@ def spend_by_click(sessions: DataFrame, campaigns: DataFrame) -> DataFrame:
         "spend_date",
         "click_count",
         "unpriced_clicks",
-        usd("spend_cents").alias("spend_usd"),
-        F.try_divide(usd("spend_cents"), priced_clicks).alias("avg_cpc_usd"),
+        dollars("spend"),
+        F.try_divide(dollars("spend"), priced_clicks).alias("avg_cpc_usd"),
     )
 
 
@@ -80,8 +56,8 @@ def _click_costs(sessions: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def spend_measures(sessions: DataFrame, campaigns: DataFrame, model: str = "budget") -> DataFrame:
-    """``spend_cents`` per ``report_date`` and channel under the ``budget`` or ``cpc`` model."""
-    if model not in ("budget", "cpc"):
-        raise ValueError(f"spend model must be 'budget' or 'cpc', not {model!r}")
+    """``spend_cents`` per ``report_date`` and channel under one of the ``SPEND_MODELS``."""
+    if model not in SPEND_MODELS:
+        raise ValueError(f"spend model must be one of {SPEND_MODELS}, not {model!r}")
     spend = spend_daily(campaigns) if model == "budget" else _click_costs(sessions, campaigns)
     return spend.select(F.col("spend_date").alias("report_date"), "channel", "spend_cents")

@@ -18,11 +18,15 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def sums(*measures: str) -> list[Column]:
+    """The total of each measure under its own name, 0 where nothing is known."""
+    return [total(name).alias(name) for name in measures]
+
+
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Sum every column but the keys over all parts, giving 0 where nothing is known."""
+    """Sum every column but the keys over all parts."""
     rows = stack(parts)
-    measures = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in measures])
+    return rows.groupBy(*keys).agg(*sums(*[name for name in rows.columns if name not in keys]))
 
 
 def session_measures(sessions: DataFrame, *keys: str | Column) -> DataFrame:
@@ -33,13 +37,20 @@ def session_measures(sessions: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def order_measures(orders: DataFrame, *keys: str | Column) -> DataFrame:
-    """What each order adds to ``orders``, ``units``, ``revenue_cents`` and ``margin_cents``."""
+    """What each order adds to ``orders``, ``units``, revenue and gross margin, both in cents."""
     return orders.select(
         *keys,
         F.lit(1).alias("orders"),
         F.col("quantity").alias("units"),
         cents("revenue_usd").alias("revenue_cents"),
-        cents("gross_margin_usd").alias("margin_cents"),
+        cents("gross_margin_usd").alias("gross_margin_cents"),
+    )
+
+
+def campaign_measures(campaigns: DataFrame, *keys: str | Column) -> DataFrame:
+    """What each campaign adds to ``campaigns`` and, with its whole budget, to ``spend_cents``."""
+    return campaigns.select(
+        *keys, F.lit(1).alias("campaigns"), cents("budget_usd").alias("spend_cents")
     )
 
 
@@ -62,6 +73,12 @@ def daily_totals(sessions: DataFrame, orders: DataFrame, *more: DataFrame) -> Da
 def campaign_totals(campaigns: DataFrame, *parts: DataFrame) -> DataFrame:
     """Every campaign with the totals of the measures that carry its id, 0 if there are none."""
     credited = [part.where(F.col("campaign_id").isNotNull()) for part in parts]
-    sums = add_up(credited, ["campaign_id"])
-    measures = [name for name in sums.columns if name != "campaign_id"]
-    return campaigns.join(sums, "campaign_id", "left").fillna(0, measures)
+    totals = add_up(credited, ["campaign_id"])
+    return campaigns.join(totals, "campaign_id", "left").fillna(0, totals.columns[1:])
+
+
+def orders_per_session(orders: DataFrame, *finer: str) -> DataFrame:
+    """``order_count`` and ``revenue_cents`` of the different orders that name each session."""
+    keys = ["session_id", *finer]
+    sold = orders.select(*keys, "order_id", cents("revenue_usd").alias("revenue_cents")).distinct()
+    return sold.groupBy(*keys).agg(F.count("*").alias("order_count"), *sums("revenue_cents"))

@@ -1,15 +1,21 @@
 """Spark sessions and settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -24,14 +30,27 @@ def build_session(
 
 
 @contextmanager
-def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block.
+
+    A setting that already has the wanted value is left alone, so blocks may overlap in threads.
+    """
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: value for key, value in previous.items() if value != settings[key]}
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in changed.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at the same time, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -1,13 +1,16 @@
 """CSV files in the export layout: ``<folder>/<dataset>.csv``, a file or a folder of files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StructField
 
 from clickledger.operators.totals import stack
+from clickledger.scratch import pin
 from clickledger.sources import storage
 from clickledger.sources.exports import DATASETS, Dataset
-from clickledger.sources.scratch import pin
+from clickledger.sources.tables import EXPORT_LINES
+from clickledger.sources.warehouse import Warehouse
 
 _FORMAT = {
     "header": True,
@@ -52,18 +55,42 @@ def read_csv(spark: SparkSession, dataset: Dataset, folder: str) -> DataFrame:
     return dataset.table.with_day(reader.csv(csv_path(folder, dataset)))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read CSV files of unknown quality as export lines, one numbered row per record.
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export lines in a folder: its ``export_lines`` table, or else its CSV files."""
+    tables = Warehouse(spark, folder)
+    if tables.has(EXPORT_LINES):
+        return tables.read(EXPORT_LINES)
+    return to_records(read_text(spark, spark.read, folder))
+
+
+def read_text(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    """The text lines of a folder's CSV files, each with the piece of its file it was read in."""
+    present = [d for d in DATASETS if storage.exists(spark, csv_path(folder, d))]
+    if not present:
+        raise FileNotFoundError(f"no CSV export in {folder}")
+    return stack(
+        reader.text(csv_path(folder, dataset), lineSep="\n").select(
+            F.lit(dataset.name).alias("dataset"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.col("value").alias("text"),
+        )
+        for dataset in present
+    )
+
+
+def to_records(text: DataFrame) -> DataFrame:
+    """Turn freshly read text lines into export lines, one numbered row per record.
 
     Large files are read in parallel pieces even though quoted fields may hold line breaks: a
     text line opens a record when an even number of quotes precede it in its file. Each piece
     counts its own quotes and records, and only these counts are carried from piece to piece.
     """
-    present = [d for d in DATASETS if storage.exists(spark, csv_path(folder, d))]
-    if not present:
-        raise FileNotFoundError(f"no CSV export in {folder}")
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"'), F.lit("")))
+    text = text.withColumns({"place": F.monotonically_increasing_id(), "quotes": quotes})
     in_piece = Window.partitionBy("dataset", "file_name", "piece").orderBy("place")
-    text = stack(_text_lines(spark, dataset, folder) for dataset in present)
     starts_even = (F.sum("quotes").over(in_piece) - F.col("quotes")) % 2 == 0
     counted = pin(
         text.withColumn("starts_even", starts_even.cast("long")).withColumns(
@@ -91,18 +118,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _text_lines(spark: SparkSession, dataset: Dataset, folder: str) -> DataFrame:
-    unquoted = F.replace("value", F.lit('"'), F.lit(""))
-    return spark.read.text(csv_path(folder, dataset), lineSep="\n").select(
-        F.lit(dataset.name).alias("dataset"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-        (F.octet_length("value") - F.octet_length(unquoted)).alias("quotes"),
-    )
-
-
 def _openings(lines: Column, even_lines: Column) -> Column:
     """How many of a piece's lines open a record, given whether the piece starts inside quotes."""
     return F.when(F.col("in_quotes") == 1, lines - even_lines).otherwise(even_lines)

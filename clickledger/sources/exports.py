@@ -6,10 +6,11 @@ empty field is null. Spark's CSV reader is too lenient to say which field is wro
 trims, and takes ``1e3`` or ``2024-1-5``. So fields are split first and typed one by one.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -31,6 +32,8 @@ _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 _HEADER_NAMES = {"session_ts": "timestamp"}
 
+_LINE = ("line_id", "dataset", "file_name", "line_no", "line_text")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -67,14 +70,16 @@ DATASETS = (CAMPAIGN_EXPORT, SESSION_EXPORT, ORDER_EXPORT)
 
 def split_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The dataset's lines after the headers, with ``field_count`` and each field as text."""
-    text = F.col("line_text")
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD))
-    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
-    data = lines.where((F.col("dataset") == dataset.name) & (F.col("line_no") > 1))
-    return _computed_once(data, [fields.alias("fields")], lines.columns).select(
-        *lines.columns,
-        F.size("fields").alias("field_count"),
-        *[_unquoted(F.get("fields", i)).alias(name) for i, name in enumerate(dataset.schema.names)],
+    quoted = f"regexp_extract_all(',' || line_text, r'{_FIELD}')"
+    fields = f"""if(contains(line_text, '"'), {quoted}, split(line_text, ',')) as fields"""
+    texts = [
+        f"{_unquoted(f'get(fields, {index})')} as {name}"
+        for index, name in enumerate(dataset.schema.names)
+    ]
+    return (
+        lines.where(f"dataset = '{dataset.name}' and line_no > 1")
+        .selectExpr(*_LINE, _computed_once(fields))
+        .selectExpr(*_LINE, "size(fields) as field_count", *texts)
     )
 
 
@@ -83,68 +88,74 @@ def check_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
     ``reason`` is null for a good line. Otherwise it is the first that applies of ``field_count``,
     ``bad_type`` and ``missing_required``, and ``field_no`` is the leftmost field with that fault.
+    Only bad lines keep their ``line_text``.
     """
-    fields = list(enumerate(dataset.schema, start=1))
-    values = [_typed(field).alias(f"typed_{field.name}") for _, field in fields]
-    typed = split_lines(lines, dataset).select("*", *values)
-
-    def first_field(faults: list[tuple[int, Column]]) -> Column:
-        return F.coalesce(*[F.when(fault, number) for number, fault in faults])
-
-    mistyped = first_field(
-        [(n, F.isnotnull(f.name) & F.isnull(f"typed_{f.name}")) for n, f in fields]
+    fields = dataset.schema.fields
+    mistyped = _first_field(f"{f.name} is not null and typed_{f.name} is null" for f in fields)
+    missing = _first_field("false" if f.nullable else f"{f.name} is null" for f in fields)
+    verdict = _computed_once(
+        f"""case when field_count != {len(fields)} then 'field_count'
+            when {mistyped} is not null then 'bad_type'
+            when {missing} is not null then 'missing_required' end as reason""",
+        f"if(field_count = {len(fields)}, coalesce({mistyped}, {missing}), null) as field_no",
+        *[f"typed_{field.name} as {field.name}" for field in fields],
     )
-    missing = first_field([(n, F.isnull(f.name)) for n, f in fields if not f.nullable])
-    complete = F.col("field_count") == len(fields)
-    reason = (
-        F.when(~complete, "field_count")
-        .when(mistyped.isNotNull(), "bad_type")
-        .when(missing.isNotNull(), "missing_required")
+    return (
+        split_lines(lines, dataset)
+        .selectExpr("*", *[f"{_typed(field)} as typed_{field.name}" for field in fields])
+        .selectExpr(*_LINE, verdict)
+        .withColumn("line_text", F.expr("if(reason is null, null, line_text)"))
     )
-    outcome = [
-        reason.alias("reason"),
-        F.when(complete, F.coalesce(mistyped, missing)).alias("field_no"),
-        *[F.col(f"typed_{name}").alias(name) for name in dataset.schema.names],
-    ]
-    return _computed_once(typed, outcome, lines.columns)
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that can be loaded, with their file as ``source_file``."""
-    good = checked.where(F.col("reason").isNull())
-    return good.drop("line_text", "reason", "field_no").withColumnRenamed("file_name", "source_file")
+    """The checked lines that can be loaded, placed by ``source_file`` and ``source_line``."""
+    good = checked.where("reason is null").drop("line_text", "reason", "field_no")
+    return good.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The other checked lines, as rows for the quarantine."""
-    return checked.where(F.col("reason").isNotNull()).select(*tables.QUARANTINE.schema.names)
+    return checked.where("reason is not null").select(*tables.QUARANTINE.schema.names)
 
 
 def one_line_per_id(good: DataFrame, dataset: Dataset, newest: bool) -> DataFrame:
-    """Of the lines with one id, keep the one written last, or else the one written first."""
+    """Of the lines with one id, keep the last or else the first, and count them as ``versions``."""
     others = [name for name in good.columns if name != dataset.key]
     choose = F.max_by if newest else F.min_by
-    chosen = good.groupBy(dataset.key).agg(choose(F.struct(*others), "line_id").alias("line"))
-    return chosen.select(dataset.key, "line.*")
+    chosen = good.groupBy(dataset.key).agg(
+        choose(F.struct(*others), "line_id").alias("line"), F.count("*").alias("versions")
+    )
+    return chosen.select(dataset.key, "line.*", "versions")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""case when {field} in ('', '""') then null
+        when startswith({field}, '"') then {inner} else {field} end"""
 
 
-def _typed(field: StructField) -> Column:
+def _typed(field: StructField) -> str:
     """The field's value, or null if its text does not fit its type."""
-    text, type_name = F.col(field.name), field.dataType.simpleString()
-    if type_name == "string":
+    text, kind = field.name, field.dataType.simpleString()
+    if kind == "string":
         return text
-    value = F.when(text.rlike(rf"\A{_SPELLINGS[type_name]}\z"), text.try_cast(type_name))
-    return F.when(F.abs(value) < float("inf"), value) if type_name == "double" else value
+    fits = rf"{text} rlike r'\A{_SPELLINGS[kind]}\z'"
+    if kind == "double":
+        # Only a number of over 300 digits can be out of range, and Spark reads it as infinity.
+        fits += f" and (octet_length({text}) <= 300 or abs(double({text})) < double('inf'))"
+    return f"if({fits}, try_cast({text} as {kind}), null)"
+
+
+def _first_field(faults: Iterable[str]) -> str:
+    """The position, from 1, of the first condition that holds."""
+    cases = " ".join(f"when {fault} then {number}" for number, fault in enumerate(faults, start=1))
+    return f"case {cases} end"
 
 
-def _computed_once(rows: DataFrame, columns: list[Column], keep: list[str]) -> DataFrame:
+def _computed_once(*columns: str) -> str:
     """Compute columns through a generator, which later filters cannot be pushed through.
 
     With a plain projection, Spark would copy the whole parse into every condition on them.
     """
-    return rows.select(*keep, F.inline(F.array(F.struct(*columns))))
+    return f"inline(array(struct({', '.join(columns)})))"

@@ -47,13 +47,13 @@ class Table:
         if self.ids:
             rows = rows.withColumn(self.ids.number_column, self.ids.number())
         present = set(rows.columns)
-        return self.with_day(rows.select([self._value(field, present) for field in self.schema]))
+        return self.with_day(rows.selectExpr(*[self._value(f, present) for f in self.schema]))
 
-    def _value(self, field: StructField, present: set[str]) -> Column:
-        value = F.lit(None) if field.nullable and field.name not in present else F.col(field.name)
+    def _value(self, field: StructField, present: set[str]) -> str:
+        value = "null" if field.nullable and field.name not in present else field.name
         if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{self.name}.{field.name} is required"))
-        return value.cast(field.dataType).alias(field.name)
+            value = f"coalesce({value}, raise_error('{self.name}.{field.name} is required'))"
+        return f"cast({value} as {field.dataType.simpleString()}) as {field.name}"
 
 
 CAMPAIGN_RECORD = """
@@ -95,17 +95,19 @@ ORDER_RECORD = """
 
 BASKET = "basket struct<product: string, quantity: bigint, cogs_rate: double>"
 
-# After its record, each stored table notes where a row came from: the CSV file that was loaded,
-# or the request or visit that a daily run took in. These keys make the jobs safe to repeat.
+# After its record, each stored table notes where a row came from: the line of a CSV file, or the
+# request or visit that a daily run took in. These keys make the jobs safe to repeat.
+_SOURCE = "source_file string, source_line bigint"
+
 CAMPAIGNS = Table(
     "campaigns",
-    f"{CAMPAIGN_RECORD}, source_file string, request_id bigint, added_on date",
+    f"{CAMPAIGN_RECORD}, {_SOURCE}, request_id bigint, added_on date",
     ids=CAMPAIGN_IDS,
 )
 
 SESSIONS = Table(
     "web_sessions",
-    f"{SESSION_RECORD}, loaded_on date not null, source_file string, visit_id bigint, {BASKET}",
+    f"{SESSION_RECORD}, loaded_on date not null, {_SOURCE}, visit_id bigint, {BASKET}",
     day="session_date",
     day_from="session_ts",
     cluster_by=("channel", "converted"),
@@ -114,7 +116,7 @@ SESSIONS = Table(
 
 ORDERS = Table(
     "web_orders",
-    f"{ORDER_RECORD}, loaded_on date not null, source_file string, visit_id bigint",
+    f"{ORDER_RECORD}, loaded_on date not null, {_SOURCE}, visit_id bigint",
     day="order_date",
     cluster_by=("channel", "product"),
     ids=ORDER_IDS,
@@ -163,3 +165,11 @@ UNPRICED_CONVERSIONS = Table(
     f"visit_id bigint not null, run_date date not null, {BASKET}, reason string not null",
     day="run_date",
 )
+
+# Order numbers reserved for conversions whose product and amounts are not known.
+PENDING_ORDERS = Table(
+    "pending_orders",
+    """order_id string not null, session_id string not null, channel string not null,
+    campaign_id string, discount_pct double not null, order_date date not null,
+    run_date date not null""",
+)

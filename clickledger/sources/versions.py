@@ -1,11 +1,13 @@
 """Numbered editions of a set of tables, for results that must change all at once."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.sources import storage
+from clickledger.sources.tables import Table
 from clickledger.sources.warehouse import Warehouse
 
 _FOLDER = re.compile(r"v([0-9]+)")
@@ -49,6 +51,24 @@ class Versions:
         """Put a completely written version in force."""
         storage.touch(self.spark, self._marker(number))
 
+    def read(self, table: Table) -> DataFrame:
+        """A table of the version in force; no rows before the first."""
+        number = self.latest()
+        return self.at(0).empty(table) if number is None else self.at(number).read(table)
+
+    def apply(self, batch: int, table: Table, update: Callable[[DataFrame], DataFrame]) -> bool:
+        """Publish ``update(table)`` as version ``batch``, unless that batch was applied before.
+
+        Batches must come in rising order. Returns whether this one was new.
+        """
+        if storage.exists(self.spark, self._marker(batch)):
+            return False
+        if batch < (self.latest() or 0):
+            raise ValueError(f"batch {batch} is older than the version in force at {self.root}")
+        self.at(batch).replace(table, update(self.read(table)))
+        self.publish(batch)
+        return True
+
     def _started(self) -> list[int]:
         matches = map(_FOLDER.fullmatch, storage.children(self.spark, self.root))
         return [int(match[1]) for match in matches if match]

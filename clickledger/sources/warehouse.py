@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.calendar import distinct_days, on_days
 from clickledger.operators.joins import without_keys
-from clickledger.session import overriding
+from clickledger.scratch import new_folder
+from clickledger.session import overriding, side_by_side
 from clickledger.sources import storage
-from clickledger.sources.scratch import new_folder
 from clickledger.sources.tables import Table
 
 # Spark would start a task for every day folder it lists, and would leave all the day files of a
@@ -35,6 +36,12 @@ class Warehouse:
         """An empty warehouse in the shared working folder."""
         return cls(spark, new_folder(spark, label))
 
+    def working_copy(self, label: str, *tables: Table) -> "Warehouse":
+        """A scratch warehouse holding some of these tables, for trying a job out."""
+        copy = Warehouse.scratch(self.spark, label)
+        side_by_side(self.spark, *[partial(copy.replace, t, self.read(t)) for t in tables])
+        return copy
+
     def path(self, table: Table) -> str:
         """Where the table lies."""
         return f"{self.root}/{table.name}.parquet"
@@ -45,15 +52,18 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema and its day column. A missing table is an error."""
-        with overriding(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+        cores = self.spark.sparkContext.defaultParallelism
+        with overriding(self.spark, {_LISTING_TASKS: str(cores)}):
             return table.with_day(self.spark.read.schema(table.schema).parquet(self.path(table)))
 
+    def empty(self, table: Table) -> DataFrame:
+        """The table's columns without any rows."""
+        nothing = F.lit(None).cast(table.schema.simpleString()).alias("row")
+        return table.with_day(self.spark.range(1).select(nothing).select("row.*").limit(0))
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a table that was never written has no rows."""
-        if self.has(table):
-            return self.read(table)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return table.with_day(self.spark.range(1).select(nulls).limit(0))
+        return self.read(table) if self.has(table) else self.empty(table)
 
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
         """The rows of some days; the files of other days are not opened."""
@@ -92,7 +102,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
         writer = _laid_out(table, rows, written).mode(mode).options(**options)
-        with overriding(rows.sparkSession, _SMALLEST_TASK, "16k"):
+        with overriding(rows.sparkSession, {_SMALLEST_TASK: "16k"}):
             writer.parquet(self.path(table))
         return written.get["rows"]
 
