@@ -19,6 +19,7 @@ from clickledger.operators.totals import (
     sums,
 )
 from clickledger.plans import ReconciliationError
+from clickledger.policy import CATALOGUE, CHANNEL_PLAN
 from clickledger.reports.views import sales_figures
 from clickledger.scratch import pin
 from clickledger.session import side_by_side
@@ -30,7 +31,7 @@ from clickledger.sources.exports import (
     good_lines,
     one_line_per_id,
 )
-from clickledger.sources.tables import CAMPAIGNS, ORDERS, QUARANTINE, SESSIONS
+from clickledger.sources.tables import CAMPAIGNS, CHANNELS, ORDERS, PRODUCTS, QUARANTINE, SESSIONS
 from clickledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,13 @@ log = logging.getLogger(__name__)
 _FILE = ("dataset", "file_name")
 
 
+def add_default_plan(warehouse: Warehouse) -> None:
+    """Write the default channel plan and catalogue, unless the warehouse has its own."""
+    for table, rows in ((CHANNELS, CHANNEL_PLAN), (PRODUCTS, CATALOGUE)):
+        if not warehouse.has(table):
+            warehouse.replace(table, warehouse.spark.createDataFrame(rows, table.schema).coalesce(1))
+
+
 def check_export(lines: DataFrame) -> dict[Dataset, DataFrame]:
     """The checked lines of each dataset, in load order. Every line is parsed only once."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import cents, dollars
+from clickledger.functions.rates import is_paid
 from clickledger.operators.attribution import credit_visits
 from clickledger.operators.calendar import distinct_days, month_of
 from clickledger.operators.numbering import assign_ids, high_water
@@ -41,7 +42,6 @@ from clickledger.sources.tables import (
 )
 from clickledger.sources.versions import Versions
 from clickledger.sources.warehouse import Warehouse, read_tables
-from clickledger.functions.rates import is_paid
 
 
 def history_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,10 +252,9 @@ def refresh_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Order totals per campaign, merged month by month, with the last month delivered twice."""
-    orders = Warehouse(spark, folder).read(ORDERS).select("*", month_of("loaded_on"))
+    orders = Warehouse(spark, folder).read(ORDERS)
     totals = Versions(spark, new_folder(spark, "campaign-totals"))
-    batches = list(enumerate(distinct_days(orders, "month_start")))
-    for batch, month in batches + batches[-1:]:
-        in_month = F.col("loaded_on").between(month, F.last_day(F.lit(month)))
-        rollups.merge_campaign_totals(totals, orders.where(in_month), batch)
+    months = distinct_days(orders.select(month_of("loaded_on")), "month_start")
+    for month in months + months[-1:]:
+        rollups.merge_month(totals, orders, month)
     return totals.read(rollups.CAMPAIGN_TOTALS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import cents, total
-from clickledger.operators.calendar import distinct_days, on_days
+from clickledger.operators.calendar import day_literal, distinct_days, on_days
 from clickledger.operators.totals import daily_totals, stack, sums
 from clickledger.reports.views import sales_figures
 from clickledger.sources.tables import Table
@@ -58,6 +58,13 @@ def _channel_days(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return daily_totals(sessions, orders).select("report_date", "channel", *sales_figures())
 
 
+def merge_month(totals: Versions, orders: DataFrame, month: date) -> bool:
+    """Merge the orders that were loaded in one finished calendar month, as one batch."""
+    first_day = day_literal(month.replace(day=1))
+    loaded = orders.where(F.col("loaded_on").between(first_day, F.last_day(first_day)))
+    return merge_campaign_totals(totals, loaded, batch=100 * month.year + month.month)
+
+
 def merge_campaign_totals(totals: Versions, orders: DataFrame, batch: int) -> bool:
     """Add one numbered batch of orders to the totals per campaign, unless it was added before.
 

@@ -6,6 +6,27 @@ PAID_CHANNELS = ("paid_search", "email", "paid_social")
 # Discounts a campaign may offer, as fractions of the list price.
 DISCOUNT_TIERS = (0.0, 0.05, 0.10, 0.15, 0.20, 0.25)
 
+# The plan and the catalogue that a new warehouse starts with. Per channel: its share of sessions,
+# base conversion rate and price elasticity, and the seconds and pages of a typical visit.
+CHANNEL_PLAN = (
+    ("organic_search", 0.28, 0.032, -0.9, 180, 4.0),
+    ("paid_search", 0.22, 0.058, -1.4, 120, 3.0),
+    ("email", 0.18, 0.071, -2.1, 210, 5.0),
+    ("social_organic", 0.14, 0.021, -0.7, 90, 2.0),
+    ("paid_social", 0.10, 0.044, -1.6, 100, 3.0),
+    ("direct", 0.05, 0.039, -1.0, 240, 6.0),
+    ("referral", 0.03, 0.027, -0.8, 150, 3.0),
+)
+
+# Per product: its list price in dollars and its category.
+CATALOGUE = (
+    ("analytics_pro", 199.0, "software"),
+    ("data_starter", 49.0, "software"),
+    ("consulting_hour", 150.0, "services"),
+    ("training_bundle", 89.0, "education"),
+    ("api_access", 29.0, "software"),
+)
+
 # Planned shares of sessions by device and country, and of orders by quantity.
 DEVICE_SHARES = {"desktop": 0.52, "mobile": 0.38, "tablet": 0.10}
 COUNTRY_SHARES = {
