@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StructField
 
+from clickledger.operators.joins import lookup
 from clickledger.operators.totals import stack
 from clickledger.scratch import pin
 from clickledger.sources import storage
@@ -26,6 +27,8 @@ _FORMAT = {
 # Spark cannot split a file whose fields may hold line breaks, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
+_PIECE = ("dataset", "file_name", "piece")
+
 
 def csv_path(folder: str, dataset: Dataset) -> str:
     """Where a dataset's files lie."""
@@ -82,64 +85,61 @@ def read_text(
 
 
 def to_records(text: DataFrame) -> DataFrame:
-    """Turn freshly read text lines into export lines, one numbered row per record.
+    """Turn freshly read text lines into export lines, each numbered by where its record starts.
 
-    Large files are read in parallel pieces even though quoted fields may hold line breaks: a
-    text line opens a record when an even number of quotes precede it in its file. Each piece
-    counts its own quotes and records, and only these counts are carried from piece to piece.
+    Large files are read in parallel pieces even though quoted fields may hold line breaks. A line
+    with an odd number of quotes opens or closes such a field, so only the count of these lines is
+    carried from piece to piece, and pieces without any are not shuffled. A file in which a quote
+    is never closed is taken line by line, so that the fault spoils no other line.
     """
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"'), F.lit("")))
-    text = text.withColumns({"place": F.monotonically_increasing_id(), "quotes": quotes})
-    in_piece = Window.partitionBy("dataset", "file_name", "piece").orderBy("place")
-    starts_even = (F.sum("quotes").over(in_piece) - F.col("quotes")) % 2 == 0
-    counted = pin(
-        text.withColumn("starts_even", starts_even.cast("long")).withColumns(
-            {
-                "lines": F.row_number().over(in_piece),
-                "even_lines": F.sum("starts_even").over(in_piece),
-            }
+    lines = pin(
+        text.selectExpr(
+            "*",
+            "monotonically_increasing_id() as place",
+            """(octet_length(text) - octet_length(replace(text, '"'))) % 2 as toggles""",
         )
     )
-    opened_here = _openings(F.col("lines"), F.col("even_lines"))
-    numbered = counted.join(_carried_counts(counted), ["dataset", "file_name", "piece"]).select(
-        (F.col("records_before") + opened_here).alias("line_id"),
+    numbered = lookup(lines, pin(_pieces(lines)), _PIECE).selectExpr(
+        "*", "place + id_shift as line_id", "place + line_shift as line_no"
+    )
+    records = stack([numbered.where("not tangled"), _stitched(numbered.where("tangled"))])
+    return records.selectExpr(
+        "line_id",
         "dataset",
         "file_name",
-        (F.col("records_before_in_file") + opened_here).alias("line_no"),
-        F.struct("piece", "place", "text").alias("part"),
-        ((F.col("starts_even") != F.col("in_quotes")) & (F.col("quotes") % 2 == 0)).alias("whole"),
-    )
-    record = ["line_id", "dataset", "file_name", "line_no"]
-    whole = numbered.where("whole").select(*record, F.col("part.text").alias("line_text"))
-    joined = F.array_join(F.sort_array(F.collect_list("part"))["text"], "\n").alias("line_text")
-    stitched = numbered.where(~F.col("whole")).groupBy(*record).agg(joined)
-    return whole.unionByName(stitched).withColumn(
-        "line_text", F.regexp_replace("line_text", r"\r\z", "")
+        "line_no",
+        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) as line_text",
     )
 
 
-def _openings(lines: Column, even_lines: Column) -> Column:
-    """How many of a piece's lines open a record, given whether the piece starts inside quotes."""
-    return F.when(F.col("in_quotes") == 1, lines - even_lines).otherwise(even_lines)
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Per piece of a file: what precedes it, and whether any of its records spans lines."""
+    file = "partition by dataset, file_name"
+    counts = lines.groupBy(*_PIECE).agg(
+        F.count("*").alias("lines"), F.max("place").alias("last"), F.sum("toggles").alias("toggles")
+    )
+    toggles_before = f"sum(toggles) over ({file} order by piece) - toggles"
+    return counts.selectExpr(
+        *_PIECE,
+        "sum(lines) over (order by dataset, file_name, piece) - last as id_shift",
+        f"sum(lines) over ({file} order by piece) - last as line_shift",
+        f"{toggles_before} as toggles_before",
+        f"sum(toggles) over ({file}) % 2 = 0 and toggles + ({toggles_before}) % 2 > 0 as tangled",
+    )
 
 
-def _carried_counts(counted: DataFrame) -> DataFrame:
-    """Per piece of a file: whether it starts inside quotes, and how many records precede it."""
-    in_file = Window.partitionBy("dataset", "file_name").orderBy("piece")
-    in_export = Window.orderBy("dataset", "file_name", "piece")
-    pieces = counted.groupBy("dataset", "file_name", "piece").agg(
-        F.sum("quotes").alias("quotes"),
-        F.max("lines").alias("lines"),
-        F.max("even_lines").alias("even_lines"),
-    )
-    records = _openings(F.col("lines"), F.col("even_lines"))
-    return pieces.withColumn(
-        "in_quotes", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2
-    ).select(
-        "dataset",
-        "file_name",
-        "piece",
-        "in_quotes",
-        (F.sum(records).over(in_export) - records).alias("records_before"),
-        (F.sum(records).over(in_file) - records).alias("records_before_in_file"),
+def _stitched(lines: DataFrame) -> DataFrame:
+    """Join the lines from each opening of a field with line breaks to its closing."""
+    in_piece = Window.partitionBy(*_PIECE).orderBy("line_no")
+    before = F.col("toggles_before") + F.sum("toggles").over(in_piece) - F.col("toggles")
+    record = F.expr("if(toggles = 1 or before % 2 = 1, before div 2, -line_no)").alias("record")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    return (
+        lines.withColumn("before", before)
+        .groupBy("dataset", "file_name", record)
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min("line_no").alias("line_no"),
+            F.array_join(parts["text"], "\n").alias("text"),
+        )
     )
