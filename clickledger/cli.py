@@ -6,12 +6,16 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.catalog import QUERIES
 from clickledger.plans import daily, dashboard, deliveries, history, loading, rollups, upkeep
+from clickledger.quality.queries import health_report
+from clickledger.reports.named_views import create_views
+from clickledger.scratch import pin
 from clickledger.session import build_session
-from clickledger.sources.csv_files import read_export
+from clickledger.sources.csv_files import export_tables, read_export
 from clickledger.sources.exports import DATASETS
 from clickledger.sources.tables import CAMPAIGNS, ORDERS, PRODUCTS, SESSIONS
 from clickledger.sources.versions import Versions
@@ -19,6 +23,8 @@ from clickledger.sources.warehouse import Warehouse, read_tables
 from clickledger.streaming import alerts, ingest, monitors
 from clickledger.streaming.batches import Stream
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
@@ -35,21 +41,36 @@ _STREAMS = {
     "orders": (alerts.watch_orders,),
 }
 
+_FOLDERS = {
+    "input": "folder with the tables visit_feed, campaigns and products",
+    "export": "folder of campaigns.csv, sessions.csv and orders.csv",
+    "feeds": "folder with the table visit_feed, and optionally campaign_feed and products",
+    "warehouse": "folder of the stored tables",
+    "landing": "folder in which new files arrive",
+    "target": "folder for the results",
+}
+
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build sessions and orders from a visit feed and export them as CSV."""
-    return history.build_history(spark, args.input, args.output)
+    return history.build_history(spark, args.input, args.export)
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the warehouse's campaigns, sessions and orders with an export."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, lines = Warehouse(spark, args.warehouse), read_export(spark, args.export)
+    loading.require_every_dataset(lines)
     load = loading.load_good_lines if args.line_by_line else loading.load_whole_files
-    report = load(read_export(spark, args.export), warehouse, args.run_date)
+    report = load(lines, warehouse, args.run_date)
     loading.add_default_plan(warehouse)
     return report
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the warehouse's campaigns, sessions and orders as CSV."""
+    export_tables(Warehouse(spark, args.warehouse), args.export)
+
+
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Append one dataset of an export, leaving out ids that are stored already."""
     append = deliveries.append_all if args.keep_repeats else deliveries.append_new
@@ -86,14 +107,27 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _totals(spark: SparkSession, args: Namespace) -> None:
-    """Merge one finished month (YYYY-MM) of orders into the running totals per campaign."""
+    """Merge one finished month of orders into the running totals per campaign."""
     orders = Warehouse(spark, args.warehouse).read(ORDERS)
-    rollups.merge_month(Versions(spark, args.target), orders, date.fromisoformat(f"{args.month}-01"))
+    rollups.merge_month(Versions(spark, args.target), orders, args.month)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite the sessions without copies, in few clustered files."""
-    return upkeep.compact_sessions(Warehouse(spark, args.warehouse), args.day)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the fragmented days of sessions and orders without copies, in few clustered files."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (SESSIONS, ORDERS):
+        days = None if args.all else args.day or upkeep.fragmented_days(warehouse, table)
+        log.info("%s: %d rows rewritten", table.name, upkeep.compact(warehouse, table, days))
+
+
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run all checks on the stored tables, and fail if one has findings."""
+    report = pin(health_report(spark, args.warehouse))
+    failed = {row.check_name for row in report.where("not passed").collect()} - set(args.allow)
+    if failed:
+        _deliver(report, args)
+        raise SystemExit(f"failed checks: {', '.join(sorted(failed))}")
+    return report
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -112,7 +146,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, check, model or dry run on a folder of tables."""
-    return QUERIES[args.name](spark, args.folder)
+    return QUERIES[args.name](spark, args.warehouse)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a SQL statement on campaigns, sessions, orders and the four dashboard views."""
+    create_views(spark, args.warehouse)
+    return spark.sql(args.statement)
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -120,42 +164,63 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the queries.").set_defaults(run=None)
 
-    def command(name: str, run: Command, *places: str, names: Sequence[str] = ()):
+    def command(name: str, run: Command, *folders: str, names: Sequence[str] = ()):
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         if names:
             options.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-        for place in places:
-            options.add_argument(place)
-        options.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
-        options.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
+        for folder in folders:
+            options.add_argument(folder, help=_FOLDERS[folder])
         return options
 
-    command("history", _history, "input", "output")
+    build = command("history", _history, "input", "export")
     load = command("load", _load, "export", "warehouse")
     load.add_argument("--line-by-line", action="store_true", help="load a file despite bad lines")
     append = command("append", _append, "export", "warehouse")
     append.add_argument("dataset", choices=_DATASETS)
     append.add_argument("--keep-repeats", action="store_true", help="do not check ids")
     merge = command("merge", _merge, "export", "warehouse")
+    command("export", _export, "warehouse", "export")
+
     run = command("daily", _daily, "feeds", "warehouse")
     run.add_argument("--since", type=date.fromisoformat, help="catch up on the runs from this date")
-    command("dashboard", _dashboard, "warehouse", "target")
+    publish = command("dashboard", _dashboard, "warehouse", "target")
     refresh = command("refresh", _refresh, "warehouse", "target")
-    for dated in (load, append, merge, run, refresh):
-        dated.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    command("totals", _totals, "warehouse", "target", "month")
-    compact = command("compact", _compact, "warehouse")
-    compact.add_argument("--day", type=date.fromisoformat, action="append", help="only these days")
+    totals = command("totals", _totals, "warehouse", "target")
+    totals.add_argument("month", type=_month, help="such as 2024-05")
+
+    check = command("check", _check, "warehouse")
+    check.add_argument("--allow", nargs="+", default=[], help="checks that may have findings")
+    compact = command("compact", _compact, "warehouse").add_mutually_exclusive_group()
+    compact.add_argument("--day", type=date.fromisoformat, action="append", help="these days")
+    compact.add_argument("--all", action="store_true", help="every day, fragmented or not")
     command("repair", _repair, "warehouse")
+
     stream = command("stream", _stream, "landing", "target", names=list(_STREAMS))
     stream.add_argument("--warehouse", help="where campaigns and products are, if not in target")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int)
-    command("query", _query, "folder", names=list(QUERIES))
+    stream.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
+    query = command("query", _query, "warehouse", names=list(QUERIES))
+    sql = command("sql", _sql, "warehouse")
+    sql.add_argument("statement")
+
+    for dated in (load, append, merge, run, refresh):
+        dated.add_argument(
+            "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+        )
+    for reporting in (build, load, merge, run, publish, check, query, sql):
+        reporting.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        reporting.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     return parser
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.show, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print or save its result."""
     args = _parser().parse_args(arguments)
@@ -165,8 +230,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clickledger").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    if result is not None and args.save:
-        result.write.parquet(args.save)
-    elif result is not None:
-        result.show(args.show, truncate=False)
+    try:
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+        if result is not None:
+            _deliver(result, args)
+    except (FileNotFoundError, AnalysisException) as error:
+        raise SystemExit(f"clickledger: {str(error).splitlines()[0]}") from error

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.rates import held_within
 from clickledger.operators.calendar import day_array, spanned_days
 from clickledger.operators.totals import add_up, session_counts
 from clickledger.scratch import pin
@@ -57,18 +56,17 @@ def channel_forecast(sessions: DataFrame, held_out_days: int = HORIZON_DAYS) ->
 def _fit(series: DataFrame) -> DataFrame:
     """Add both forecasts to each channel's series, using only the counts in ``seen``."""
     channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", "weekday")
-    # A rush or an outage is cut back to what the same weekday of nearby weeks makes plausible.
+    # A rush or an outage is replaced by what is usual on the same weekday of nearby weeks.
     usual = F.percentile("seen", 0.5).over(weekday.orderBy("week").rowsBetween(-2, 2))
     slack = 3 * F.sqrt(usual + 1) + usual / 20
+    steady = F.when(F.abs(F.col("seen") - usual) > slack, usual).otherwise(F.col("seen"))
     count = F.col("steady")
     slope = F.zeroifnull(F.regr_slope(count, "week").over(channel))
     mean = F.avg(count).over(channel)
     level = mean + slope * (F.col("week") - F.regr_avgx(count, "week").over(channel))
     factor = F.coalesce(F.try_divide(F.avg(count).over(weekday), mean), F.lit(1.0))
     last_week = F.max(F.when(F.col("week") == -1, F.col("seen"))).over(weekday)
-    return series.withColumn(
-        "steady", held_within(F.col("seen"), usual - slack, usual + slack)
-    ).withColumns(
+    return series.withColumn("steady", steady).withColumns(
         {
             "naive_sessions": F.zeroifnull(last_week),
             "forecast_sessions": F.greatest(level * factor, F.lit(0.0)),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.models import (
     budgets,
+    discounts,
     elasticity,
     forecast,
     impact,
@@ -32,6 +33,16 @@ def discount_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return elasticity.discount_uplift(*read_tables(spark, folder, SESSIONS))
 
 
+def best_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """The margin per session to expect at each discount, and the best one for each channel."""
+    return discounts.best_discount(*read_tables(spark, folder, SESSIONS, ORDERS))
+
+
+def product_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly the unit sales of each product respond to discounts."""
+    return discounts.product_elasticity(*read_tables(spark, folder, SESSIONS, ORDERS))
+
+
 def campaign_cvr_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign conversion rates, with small campaigns pulled towards their channel's rate."""
     return shrinkage.campaign_cvr_shrinkage(*read_tables(spark, folder, SESSIONS, CAMPAIGNS))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.functions.ids import SESSION_IDS
 from clickledger.functions.rates import is_paid
-from clickledger.operators.calendar import distinct_days, live_on
-from clickledger.operators.joins import fits_broadcast, join_parents
+from clickledger.operators.calendar import distinct_days, is_live_on, live_on
+from clickledger.operators.joins import fits_broadcast, join_parents, lookup
 from clickledger.operators.ordering import number_rows
+from clickledger.scratch import pin
 
 
 def credit_visits(visits: DataFrame, campaigns: DataFrame, as_of_run: bool = False) -> DataFrame:
@@ -38,6 +40,44 @@ def credit_visits(visits: DataFrame, campaigns: DataFrame, as_of_run: bool = Fal
     )
 
 
+def with_offers(sessions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add the credited campaign's window, its channel as ``offered_on`` and its ``offered_pct``."""
+    offers = campaigns.select(
+        "campaign_id",
+        "start_date",
+        "end_date",
+        F.col("channel").alias("offered_on"),
+        F.col("discount_pct").alias("offered_pct"),
+    )
+    return lookup(sessions, offers, ["campaign_id"])
+
+
+def recredit_sessions(sessions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each stored session once, with the campaign and discount that it should carry.
+
+    A valid credit stays, at that campaign's discount. Any other paid session is credited like a
+    visit, by its session number. ``corrected`` marks those for which something else is stored.
+    """
+    seen = ["session_id", "session_date", "channel"]
+    credit = F.struct("campaign_id", "discount_pct")
+    rows = with_offers(sessions.select(*seen, "campaign_id", credit.alias("stored")), campaigns)
+    is_valid = is_paid() & F.equal_null("offered_on", "channel") & is_live_on(F.col("session_date"))
+    settled = rows.where(is_valid | ~is_paid()).withColumns(
+        {
+            "campaign_id": F.when(is_valid, F.col("campaign_id")),
+            "discount_pct": F.when(is_valid, F.col("offered_pct")).otherwise(0.0),
+        }
+    )
+    draw = F.zeroifnull(SESSION_IDS.number()).alias("visit_id")
+    uncredited = pin(rows.where(is_paid() & ~is_valid).select(*seen, "stored", draw).distinct())
+    return (
+        settled.unionByName(credit_visits(uncredited, campaigns), allowMissingColumns=True)
+        .withColumn("corrected", credit != F.col("stored"))
+        .select(*seen, "campaign_id", "discount_pct", "corrected")
+        .distinct()
+    )
+
+
 def _choose_from_lists(visits: DataFrame, candidates: DataFrame, pool: list[str]) -> DataFrame:
     """Few candidates: send each day's sorted list to the visits, which are not shuffled."""
     lists = candidates.groupBy(*pool).agg(

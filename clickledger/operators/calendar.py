@@ -36,7 +36,9 @@ def day_literal(day: date) -> Column:
 
 
 def day_array(days: Sequence[date]) -> Column:
-    """The dates as a constant array."""
+    """Different dates as a constant array, in any order."""
+    if days and (max(days) - min(days)).days + 1 == len(days):
+        return F.sequence(day_literal(min(days)), day_literal(max(days)))
     return F.expr(f"cast(array({_literals(days)}) as array<date>)")
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.scratch import pin
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot when it is on more rows than one task should join. Keys beyond the hottest
@@ -17,9 +19,9 @@ MAX_HOT_KEYS = 10_000
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows of plain columns take at most ``BROADCAST_BYTES`` in memory."""
-    texts = [f"zeroifnull(octet_length(`{name}`))" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    text_bytes = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(map(F.zeroifnull, text_bytes), F.lit(8 * (len(rows.columns) + 1)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def lookup(
@@ -73,7 +75,9 @@ def with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     A small delivery's keys are broadcast, which spares a large table the shuffle of a later join.
     """
     keys = wanted.select(*key)
-    return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else stored
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), list(key), "left_semi")
+    return stored
 
 
 def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -84,9 +88,8 @@ def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
     counts = rows.groupBy(*key).count().where(F.col("count") > HOT_KEY_ROWS)
     hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    named = hottest.select([F.col(name).alias(f"hot_{name}") for name in key])
-    found = named.collect()
-    return rows.sparkSession.createDataFrame(found, named.schema) if found else None
+    hot = pin(hottest.select([F.col(name).alias(f"hot_{name}") for name in key]))
+    return None if hot.isEmpty() else hot
 
 
 def _sift(rows: DataFrame, hot: DataFrame, key: list[str], how: str) -> DataFrame:

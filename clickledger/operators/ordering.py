@@ -1,4 +1,4 @@
-"""Row numbers and running totals over any number of rows.
+"""First rows, row numbers and running totals over any number of rows.
 
 A window function would sort a whole table, or a whole group, in one task. Here the rows are cut
 into sorted ranges, each range is worked on alone, and only one total per range is carried across.
@@ -18,6 +18,18 @@ _RANGE = "_range"
 _PLACE = "_place"
 
 
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str | Column] = ()
+) -> DataFrame:
+    """The first row for each value of ``key``. No order is needed where its rows are copies.
+
+    Spark cuts each task's rows down to one per key before the shuffle, so a key with very many
+    rows does no harm. The result is sorted and partitioned for a join on the key.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*(order_by or key)))
+    return rows.withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
+
+
 def _in_ranges(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Sort into ranges. Their bounds come from a sample, so the outcome has to be pinned."""
     ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)

@@ -1,14 +1,15 @@
 """The daily run: append new campaigns, then sessions, then their orders.
 
 The three appends are not one transaction. Instead each step looks at what is stored and adds only
-what is missing, so a run that stopped anywhere is finished by running it, or a later one, again.
+what is missing, so a run that stopped anywhere is finished by running it again. Orders that it
+left out are also made by any later run.
 """
 
 import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.ids import CAMPAIGN_IDS, ORDER_IDS, SESSION_IDS
@@ -16,9 +17,9 @@ from clickledger.functions.text import campaign_name
 from clickledger.operators.attribution import credit_visits
 from clickledger.operators.calendar import day_literal, distinct_days, on_days
 from clickledger.operators.joins import without_keys
-from clickledger.operators.numbering import assign_ids, high_water
+from clickledger.operators.numbering import Numbered, continue_ids
 from clickledger.operators.pricing import price_baskets, priced, unpriced
-from clickledger.operators.totals import add_up, order_measures, session_measures
+from clickledger.operators.totals import add_up, order_measures, session_measures, stack
 from clickledger.operators.visits import complete_visits, incomplete_visits
 from clickledger.reports.views import sales_figures
 from clickledger.scratch import pin
@@ -42,25 +43,16 @@ ARRIVAL_ORDER = ("run_date", "visit_id")
 
 
 class Arrivals(NamedTuple):
-    """The campaign requests and raw visits of some runs, and the catalogue to price them by."""
+    """The campaign requests and raw visits of some runs."""
 
     requests: DataFrame
     visits: DataFrame
-    products: DataFrame
 
     @classmethod
     def of_runs(cls, feeds: Warehouse, first: date, last: date) -> "Arrivals":
-        """What the feeds hold for the runs from ``first`` to ``last``."""
+        """What the feeds hold for the runs from ``first`` to ``last``. Requests are optional."""
         due = F.col("run_date").between(day_literal(first), day_literal(last))
-        requests, visits = (feeds.read(feed).where(due) for feed in (CAMPAIGN_FEED, VISIT_FEED))
-        return cls(requests, visits, feeds.read(PRODUCTS))
-
-
-class Appended(NamedTuple):
-    """The rows that a step added, and the id number that they follow."""
-
-    rows: DataFrame
-    after: int
+        return cls(feeds.read_or_empty(CAMPAIGN_FEED).where(due), feeds.read(VISIT_FEED).where(due))
 
 
 def run_daily(
@@ -69,85 +61,118 @@ def run_daily(
     """Carry out one run, or all from ``since`` to ``run_date``, and summarize what each appended.
 
     Catching up on several runs takes one pass, and stores exactly the rows that running them one
-    after the other would.
+    after the other would. Prices come from the feeds' catalogue, or else from the warehouse's.
     """
     first_run = since or run_date
     arrivals = Arrivals.of_runs(feeds, first_run, run_date)
-    campaigns = register_campaigns(warehouse, arrivals.requests)
-    sessions = store_sessions(
-        warehouse, arrivals.visits, warehouse.read(CAMPAIGNS), as_of_run=first_run < run_date
-    )
-    orders = store_orders(warehouse, arrivals.products, first_run)
+    products = (feeds if feeds.has(PRODUCTS) else warehouse).read(PRODUCTS)
+    campaigns, sessions = store_arrivals(warehouse, arrivals, several_runs=first_run < run_date)
+    orders = store_orders(warehouse, products, first_run)
     return _summary(arrivals, campaigns, sessions, orders)
 
 
-def register_campaigns(warehouse: Warehouse, requests: DataFrame) -> Appended:
-    """Give each request that is not registered yet the next campaign id and a display name."""
+def store_arrivals(
+    warehouse: Warehouse, arrivals: Arrivals, several_runs: bool = False
+) -> tuple[Numbered, Numbered]:
+    """The first two appends: the new campaigns, then the sessions that may be credited to them."""
+    campaigns, visits = side_by_side(
+        warehouse.spark,
+        lambda: register_campaigns(warehouse, arrivals.requests),
+        lambda: admit_visits(warehouse, arrivals.visits),
+    )
+    store_sessions(warehouse, visits.rows, warehouse.read(CAMPAIGNS), as_of_run=several_runs)
+    return campaigns, visits
+
+
+def register_campaigns(warehouse: Warehouse, requests: DataFrame) -> Numbered:
+    """Append each request that is not registered yet, with the next id and a display name."""
     stored = warehouse.read_or_empty(CAMPAIGNS)
-    after = high_water(stored, CAMPAIGN_IDS)
-    new = without_keys(requests, stored, ["request_id"])
-    rows = assign_ids(new, CAMPAIGN_IDS, ["run_date", "request_id"], after).withColumns(
+    unregistered = without_keys(requests, stored, ["request_id"])
+    new = continue_ids(unregistered, CAMPAIGN_IDS, ["run_date", "request_id"], stored)
+    campaigns = new.rows.withColumns(
         {
             "campaign_name": campaign_name(F.col("channel"), F.col("slogan")),
             "added_on": F.col("run_date"),
         }
     )
-    log.info("%d campaigns appended", warehouse.append(CAMPAIGNS, rows))
-    return Appended(rows, after)
+    log.info("%d campaigns appended", warehouse.append(CAMPAIGNS, campaigns))
+    return new
 
 
-def store_sessions(
-    warehouse: Warehouse, feed: DataFrame, campaigns: DataFrame, as_of_run: bool = False
-) -> Appended:
-    """Number, credit and append the complete visits that are not stored yet; set the others aside.
+def admit_visits(warehouse: Warehouse, feed: DataFrame) -> Numbered:
+    """Give session ids to the complete visits that are not stored yet; set the others aside.
 
-    A session keeps its basket, so that its order can be made from the stored row alone.
+    A copy has the date of its original, so only the visits' own days are searched for them.
     """
-    visits = complete_visits(feed)
-    stored = warehouse.read_or_empty(SESSIONS)
-    same_days = on_days("session_date", distinct_days(visits, "session_date"))
-    after, _ = side_by_side(
+
+    def number_new_visits() -> Numbered:
+        visits, stored = complete_visits(feed), warehouse.read_or_empty(SESSIONS)
+        same_days = on_days("session_date", distinct_days(visits, "session_date"))
+        new = without_keys(visits, stored.where(same_days), ["visit_id"])
+        return continue_ids(new, SESSION_IDS, ARRIVAL_ORDER, stored, recent=same_days)
+
+    numbered, rejected = side_by_side(
         warehouse.spark,
-        lambda: high_water(stored, SESSION_IDS, recent=same_days),
+        number_new_visits,
         lambda: warehouse.append_unseen(REJECTED_VISITS, incomplete_visits(feed), ["visit_id"]),
     )
-    new = without_keys(visits, stored.where(same_days), ["visit_id"])
-    rows = assign_ids(new, SESSION_IDS, ARRIVAL_ORDER, after)
-    sessions = credit_visits(rows, campaigns, as_of_run).withColumn("loaded_on", F.col("run_date"))
-    log.info("%d sessions appended", warehouse.append(SESSIONS, sessions))
-    return Appended(rows, after)
+    log.info("%d visits set aside", rejected)
+    return numbered
 
 
-def store_orders(warehouse: Warehouse, products: DataFrame, first_run: date) -> Appended:
-    """Price and append an order for each conversion that daily runs stored without one.
+def store_sessions(
+    warehouse: Warehouse, visits: DataFrame, campaigns: DataFrame, as_of_run: bool = False
+) -> None:
+    """Credit admitted visits and append them as sessions.
 
-    The search goes back to ``first_run``, or further to the last run that stored any order, so
-    that it also finds the conversions of an earlier run that stopped and was never restarted.
+    A session keeps its basket, so that its order can be made from the stored row alone.
     """
-    orders, pending = warehouse.read_or_empty(ORDERS), warehouse.read_or_empty(PENDING_ORDERS)
-    highest, last_run = orders.unionByName(pending, allowMissingColumns=True).agg(
-        F.zeroifnull(F.max(ORDER_IDS.number())),
-        F.max(F.when(F.isnotnull("visit_id"), F.col("loaded_on"))),
-    ).first()
-    recent = F.isnotnull("visit_id") & F.isnull("source_file")
-    if last_run:
-        recent &= F.col("loaded_on") >= day_literal(min(first_run, last_run))
+    if warehouse.has(SESSIONS) and visits.isEmpty():
+        log.info("no new sessions")
+        return
+    credited = credit_visits(visits, campaigns, as_of_run)
+    sessions = credited.withColumnRenamed("run_date", "loaded_on")
+    log.info("%d sessions appended", warehouse.append(SESSIONS, sessions))
+
 
+def store_orders(warehouse: Warehouse, products: DataFrame, first_run: date) -> Numbered:
+    """Price and append an order for each conversion that daily runs stored without one."""
+    orders, pending = warehouse.read_or_empty(ORDERS), warehouse.read_or_empty(PENDING_ORDERS)
+    recent = _of_unfinished_runs(orders, first_run)
     conversions = warehouse.read(SESSIONS).where(recent & F.col("converted"))
     waiting = without_keys(conversions, orders.where(recent), ["visit_id"])
     waiting = without_keys(waiting, pending, ["session_id"])
     baskets = pin(price_baskets(waiting.withColumn("run_date", F.col("loaded_on")), products))
-    rows, _ = side_by_side(
+
+    def append_priced() -> Numbered:
+        in_use = stack([orders, pending])
+        new = continue_ids(priced(baskets), ORDER_IDS, ARRIVAL_ORDER, in_use, recent)
+        log.info("%d orders appended", warehouse.append(ORDERS, new.rows))
+        return new
+
+    numbered, set_aside = side_by_side(
         warehouse.spark,
-        lambda: assign_ids(priced(baskets), ORDER_IDS, ARRIVAL_ORDER, highest),
+        append_priced,
         lambda: warehouse.append_unseen(UNPRICED_CONVERSIONS, unpriced(baskets), ["visit_id"]),
     )
-    log.info("%d orders appended", warehouse.append(ORDERS, rows))
-    return Appended(rows, highest)
+    log.info("%d conversions could not be priced", set_aside)
+    return numbered
+
+
+def _of_unfinished_runs(orders: DataFrame, first_run: date) -> Column:
+    """A filter for the sessions and orders of daily runs that may still lack orders.
+
+    These go back to ``first_run``, or further to the last run that stored any order, which takes
+    in an earlier run that stopped and was never restarted.
+    """
+    from_feed = F.isnotnull("visit_id")
+    last_run = orders.where(from_feed).agg(F.max("loaded_on")).first()[0]
+    since = min(first_run, last_run) if last_run else date.min
+    return from_feed & F.isnull("source_file") & (F.col("loaded_on") >= day_literal(since))
 
 
 def _summary(
-    arrivals: Arrivals, campaigns: Appended, sessions: Appended, orders: Appended
+    arrivals: Arrivals, campaigns: Numbered, sessions: Numbered, orders: Numbered
 ) -> DataFrame:
     parts = [
         arrivals.requests.select("run_date"),

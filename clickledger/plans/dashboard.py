@@ -24,16 +24,11 @@ def refresh_dashboard(spark: SparkSession, source: str, target: str) -> DataFram
     """Write the views as a new version at ``target``, check them, publish them, and total them.
 
     Each source table's files are listed once, so rows appended meanwhile are in none of the views.
-    Readers find the published tables with ``Versions(spark, target).current()``.
+    Readers get the views with :func:`published_view`.
     """
     # Listed against the order of the daily appends, so that no row lacks those it refers to.
     orders, sessions, campaigns = read_tables(spark, source, ORDERS, SESSIONS, CAMPAIGNS)
-    contents = {
-        "channel_daily": views.channel_daily(sessions, orders, campaigns),
-        "discount_elasticity": views.discount_elasticity(sessions),
-        "campaign_roas": views.campaign_roas(campaigns, sessions, orders),
-        "product_discount_summary": views.product_discount_summary(orders),
-    }
+    contents = views.dashboard_views(campaigns, sessions, orders)
     versions = Versions(spark, target)
     number = versions.next_number()
     expected, *written = side_by_side(
@@ -52,6 +47,11 @@ def refresh_dashboard(spark: SparkSession, source: str, target: str) -> DataFram
     )
 
 
+def published_view(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One view as the last successful refresh left it."""
+    return spark.read.parquet(f"{Versions(spark, target).current().root}/{name}.parquet")
+
+
 def _write(edition: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Write one view and return the totals of the written table, for the measures it has."""
     table = Table(name, rows.schema.toDDL())
@@ -75,8 +75,9 @@ def _source_totals(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame)
         cents("budget_usd").alias("budgets"),
         F.when(has_window(), cents("budget_usd")).alias("live_budgets"),
     )
-    parts = [budgets, session_measures(sessions, "campaign_id"), order_measures(orders, "campaign_id")]
-    source = add_up(parts, ["campaign_id"]).agg(
+    sales = [session_measures(sessions, "campaign_id"), order_measures(orders, "campaign_id")]
+    per_campaign = add_up([budgets, *sales], ["campaign_id"])
+    source = per_campaign.agg(
         *[total(m).alias(m) for m in (*facts, "known", "budgets", "live_budgets")],
         *[total(F.col(m) * F.col("known")).alias(f"credited_{m}") for m in facts],
     ).first()

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.calendar import distinct_days, on_days
+from clickledger.operators.calendar import distinct_days
 from clickledger.operators.joins import with_keys, without_keys
+from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import stack
 from clickledger.scratch import pin
 from clickledger.sources.exports import (
@@ -26,10 +27,12 @@ log = logging.getLogger(__name__)
 
 def quarantine(warehouse: Warehouse, bad: DataFrame) -> int:
     """Set bad lines aside; a line that is delivered again is kept once."""
-    return warehouse.append_unseen(QUARANTINE, bad, ["dataset", "file_name", "line_no", "line_text"])
+    same_line = ["file_name", "dataset", "line_no", "line_text"]
+    return warehouse.append_unseen(QUARANTINE, bad, same_line)
 
 
 def _receive(warehouse: Warehouse, lines: DataFrame, dataset: Dataset, day: date) -> DataFrame:
+    """Quarantine the dataset's bad lines and return the good ones as rows loaded on ``day``."""
     checked = pin(check_lines(lines, dataset))
     log.info("%s: %d lines set aside", dataset.name, quarantine(warehouse, bad_lines(checked)))
     return dataset.table.with_day(good_lines(checked)).withColumn("loaded_on", F.lit(day))
@@ -67,7 +70,7 @@ def merge_sessions(
     changes = _changes(stored, _receive(into or warehouse, lines, SESSION_EXPORT, loaded_on))
 
     def merged(rows: DataFrame) -> DataFrame:
-        kept = without_keys(rows.dropDuplicates(["session_id"]), changes, ["session_id"])
+        kept = without_keys(_latest(rows), changes, ["session_id"])
         return stack([kept, changes])
 
     if into:
@@ -76,28 +79,31 @@ def merge_sessions(
 
     gaining = set(distinct_days(changes, "session_date"))
     losing = set(distinct_days(changes, "stored_date")) - gaining
-    remaining = merged(stored.where(on_days("session_date", sorted(losing))))
+    remaining = merged(warehouse.read_days(SESSIONS, sorted(losing)))
     emptied = losing - set(distinct_days(remaining, "session_date"))
-    touched = stored.where(on_days("session_date", sorted(gaining | losing)))
-    warehouse.replace_days(SESSIONS, merged(touched))
+    # Days are emptied first: merging again restores a missing row, but would not see a stale one.
     for day in emptied:
         warehouse.empty_day(SESSIONS, day)
+    touched = warehouse.read_days(SESSIONS, sorted(gaining | losing))
+    warehouse.replace_days(SESSIONS, merged(touched))
     return changes
 
 
+def _latest(sessions: DataFrame) -> DataFrame:
+    """One row per session: the last that was loaded, should a load have kept several versions."""
+    newest_first = [F.desc(name) for name in ("loaded_on", "source_file", "source_line")]
+    return first_per_key(sessions, ["session_id"], newest_first)
+
+
 def _changes(stored: DataFrame, good: DataFrame) -> DataFrame:
     """The newest line of each id where it differs from the stored row, whose visit it keeps."""
     record = F.struct(*SESSION_EXPORT.schema.names)
-    known = (
-        with_keys(stored, good, ["session_id"])
-        .dropDuplicates(["session_id"])
-        .select(
-            "session_id",
-            "visit_id",
-            "basket",
-            record.alias("stored_record"),
-            F.col("session_date").alias("stored_date"),
-        )
+    known = _latest(with_keys(stored, good, ["session_id"])).select(
+        "session_id",
+        "visit_id",
+        "basket",
+        record.alias("stored_record"),
+        F.col("session_date").alias("stored_date"),
     )
     change_type = F.when(F.isnull("stored_record"), "inserted").otherwise("updated")
     return pin(

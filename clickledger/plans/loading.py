@@ -41,9 +41,18 @@ _FILE = ("dataset", "file_name")
 
 def add_default_plan(warehouse: Warehouse) -> None:
     """Write the default channel plan and catalogue, unless the warehouse has its own."""
-    for table, rows in ((CHANNELS, CHANNEL_PLAN), (PRODUCTS, CATALOGUE)):
+    for table, defaults in ((CHANNELS, CHANNEL_PLAN), (PRODUCTS, CATALOGUE)):
         if not warehouse.has(table):
-            warehouse.replace(table, warehouse.spark.createDataFrame(rows, table.schema).coalesce(1))
+            rows = warehouse.spark.createDataFrame(defaults, table.schema)
+            warehouse.replace(table, rows.repartition(1))
+
+
+def require_every_dataset(lines: DataFrame) -> None:
+    """Fail if a dataset has no file, since loading it would leave its table empty."""
+    counts = lines.agg(*[F.count_if(F.col("dataset") == d.name) for d in DATASETS]).first()
+    absent = [dataset.name for dataset, count in zip(DATASETS, counts) if count == 0]
+    if absent:
+        raise FileNotFoundError(f"the export has no file for: {', '.join(absent)}")
 
 
 def check_export(lines: DataFrame) -> dict[Dataset, DataFrame]:
@@ -62,20 +71,31 @@ def load_whole_files(lines: DataFrame, warehouse: Warehouse, loaded_on: date) ->
     The bad lines go to the quarantine, so that a refused file can be mended. Nothing is written
     if a dataset has no file at all.
     """
-    files = pin(lines.groupBy(*_FILE).agg(F.count_if(F.col("line_no") > 1).alias("data_lines")))
-    file_counts = files.agg(*[F.count_if(F.col("dataset") == d.name) for d in DATASETS]).first()
-    absent = [dataset.name for dataset, count in zip(DATASETS, file_counts) if count == 0]
-    if absent:
-        raise FileNotFoundError(f"the export has no file for: {', '.join(absent)}")
+    checked, _ = side_by_side(
+        warehouse.spark, lambda: check_export(lines), lambda: require_every_dataset(lines)
+    )
+    bad = stack(map(bad_lines, checked.values()))
+    refused = pin(bad.groupBy(*_FILE).agg(F.count("*").alias("bad_lines")))
+
+    def load_in_order() -> None:
+        for dataset, rows in checked.items():
+            accepted = good_lines(lookup(rows, refused, _FILE).where("bad_lines is null"))
+            written = warehouse.replace(dataset.table, _dated(accepted, loaded_on))
+            log.info("loaded %d rows into %s", written, dataset.table.name)
+
+    _, quarantined, refused_files = side_by_side(
+        warehouse.spark, load_in_order, lambda: warehouse.replace(QUARANTINE, bad), refused.count
+    )
+    log.info("refused %d files for %d bad lines", refused_files, quarantined)
+    return _report_on_files(lines, refused, warehouse)
 
-    checked = check_export(lines)
-    warehouse.replace(QUARANTINE, stack(map(bad_lines, checked.values())))
-    refused = warehouse.read(QUARANTINE).groupBy(*_FILE).agg(F.count("*").alias("bad_lines"))
-    for dataset, rows in checked.items():
-        accepted = good_lines(lookup(rows, refused, _FILE).where("bad_lines is null"))
-        written = warehouse.replace(dataset.table, accepted.withColumn("loaded_on", F.lit(loaded_on)))
-        log.info("loaded %d rows into %s", written, dataset.table.name)
 
+def _dated(rows: DataFrame, loaded_on: date) -> DataFrame:
+    return rows.withColumn("loaded_on", F.lit(loaded_on))
+
+
+def _report_on_files(lines: DataFrame, refused: DataFrame, warehouse: Warehouse) -> DataFrame:
+    files = lines.groupBy(*_FILE).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
     loaded = [
         warehouse.read(dataset.table).select(
             F.lit(dataset.name).alias("dataset"),
@@ -105,7 +125,7 @@ def load_good_lines(lines: DataFrame, warehouse: Warehouse, loaded_on: date) ->
         counted = Observation()
         newest = one_line_per_id(good_lines(checked[dataset]), dataset, newest=True)
         newest = pin(newest.observe(counted, total(F.col("versions") - 1).alias("superseded")))
-        written = warehouse.replace(dataset.table, newest.withColumn("loaded_on", F.lit(loaded_on)))
+        written = warehouse.replace(dataset.table, _dated(newest, loaded_on))
         superseded = counted.get["superseded"]
         log.info("%s: %d lines loaded, %d superseded", dataset.name, written, superseded)
         return written + superseded
@@ -120,7 +140,10 @@ def load_good_lines(lines: DataFrame, warehouse: Warehouse, loaded_on: date) ->
         raise ReconciliationError(
             f"{read} lines were read, but {sum(outcomes)} loaded, superseded or quarantined"
         )
+    return _report_on_channels(warehouse)
+
 
+def _report_on_channels(warehouse: Warehouse) -> DataFrame:
     parts = [
         campaign_measures(warehouse.read(CAMPAIGNS), "channel"),
         session_measures(warehouse.read(SESSIONS), "channel"),

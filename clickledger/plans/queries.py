@@ -13,13 +13,13 @@ from clickledger.functions.money import cents, dollars
 from clickledger.functions.rates import is_paid
 from clickledger.operators.attribution import credit_visits
 from clickledger.operators.calendar import distinct_days, month_of
-from clickledger.operators.numbering import assign_ids, high_water
+from clickledger.operators.numbering import continue_ids
 from clickledger.operators.pricing import price_baskets, priced, unpriced
 from clickledger.operators.totals import add_up, stack
 from clickledger.operators.visits import REQUIRED, complete_visits
 from clickledger.plans import daily, dashboard, deliveries, history, loading, rollups, upkeep
 from clickledger.scratch import new_folder, pin
-from clickledger.sources.csv_files import read_csv, read_export, write_csv
+from clickledger.sources.csv_files import export_tables, read_csv, read_export, write_csv
 from clickledger.sources.exports import (
     CAMPAIGN_EXPORT,
     DATASETS,
@@ -52,9 +52,8 @@ def history_build(spark: SparkSession, folder: str) -> DataFrame:
 def allocate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The session id that each new visit would get, continuing the stored sequence."""
     feed, sessions = read_tables(spark, folder, VISIT_FEED, SESSIONS)
-    visits = complete_visits(feed.select("visit_id", "run_date", *REQUIRED))
-    after = high_water(sessions, SESSIONS.ids)
-    return assign_ids(visits.select("visit_id", "run_date"), SESSIONS.ids, daily.ARRIVAL_ORDER, after)
+    visits = feed.dropna(subset=REQUIRED).select("visit_id", "run_date").distinct()
+    return continue_ids(visits, SESSIONS.ids, daily.ARRIVAL_ORDER, sessions).rows
 
 
 def attribute_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,16 +107,42 @@ def export_to_report(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_good_lines(read_export(spark, folder), target, date.today())
 
 
+def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the stored tables as CSV files, load these line by line, and count what arrives."""
+    source, export = Warehouse(spark, folder), new_folder(spark, "export")
+    export_tables(source, export)
+    target = Warehouse.scratch(spark, "reload")
+    loading.load_good_lines(read_export(spark, export), target, date.today())
+
+    def rows_in(warehouse: Warehouse) -> DataFrame:
+        return stack(warehouse.read(d.table).select(F.lit(d.name).alias("dataset")) for d in DATASETS)
+
+    counts = _row_counts(
+        "dataset",
+        rows_exported=rows_in(source),
+        rows_loaded=rows_in(target),
+        rows_quarantined=target.read(QUARANTINE),
+    )
+    return add_up(counts, ["dataset"])
+
+
+def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the orders by day, clustered by channel and product, and count each day's files."""
+    return upkeep.file_layout(Warehouse(spark, folder).working_copy("by-day", ORDERS), ORDERS)
+
+
 def load_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the exported orders to the stored ones, and report what each day gained."""
     source = Warehouse(spark, folder)
     warehouse = source.working_copy("append", ORDERS)
     new = deliveries.append_all(warehouse, read_export(spark, folder), ORDER_EXPORT, date.today())
-    after = warehouse.read(ORDERS)
-    counts = _row_counts(ORDERS.day, rows_before=source.read(ORDERS), rows_appended=new)
-    revenue = cents("revenue_usd").alias("revenue_cents")
-    totals = add_up([*counts, after.select(ORDERS.day, F.lit(1).alias("rows_after"), revenue)], [ORDERS.day])
-    return totals.select(*totals.columns[:-1], dollars("revenue"))
+    counts = _row_counts("order_date", rows_before=source.read(ORDERS), rows_appended=new)
+    after = warehouse.read(ORDERS).select(
+        "order_date", F.lit(1).alias("rows_after"), cents("revenue_usd").alias("revenue_cents")
+    )
+    return add_up([*counts, after], ["order_date"]).select(
+        "order_date", "rows_before", "rows_appended", "rows_after", dollars("revenue")
+    )
 
 
 def idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,8 +161,9 @@ def idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
     return add_up(counts, [SESSIONS.day])
 
 
-def _row_counts(day: str, **states: DataFrame) -> list[DataFrame]:
-    return [rows.select(day, F.lit(1).alias(name)) for name, rows in states.items()]
+def _row_counts(key: str, **states: DataFrame) -> list[DataFrame]:
+    """Measures that count each DataFrame's rows per ``key``, under its name."""
+    return [rows.select(key, F.lit(1).alias(name)) for name, rows in states.items()]
 
 
 def merge_session_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,10 +234,7 @@ def daily_increment_restart(spark: SparkSession, folder: str) -> DataFrame:
     if with_visits:
         first = with_visits[0]
         last = max(with_visits + distinct_days(feeds.read(CAMPAIGN_FEED), "run_date"))
-        interrupted = daily.Arrivals.of_runs(feeds, date.min, first)
-        daily.register_campaigns(warehouse, interrupted.requests)
-        daily.store_sessions(warehouse, interrupted.visits, warehouse.read(CAMPAIGNS))
-
+        daily.store_arrivals(warehouse, daily.Arrivals.of_runs(feeds, date.min, first))
         daily.run_daily(warehouse, feeds, first)
         daily.run_daily(warehouse, feeds, last, since=first + timedelta(1))
         daily.run_daily(warehouse, feeds, last)

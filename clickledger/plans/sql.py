@@ -102,6 +102,17 @@ EXPORT_TO_REPORT = f"""with {CHECKED_LINES}
         union all by name (select distinct on (order_id) * from good_orders order by line_id desc))
     group by channel"""
 
+LOAD_ROW_COUNTS = """
+    select dataset, count(*) as rows_exported, count(distinct id) filter (filled) as rows_loaded,
+        count(*) filter (not filled) as rows_quarantined
+    from (
+        select 'campaigns', campaign_id, '' not in (campaign_id, channel) from campaigns
+        union all select 'sessions', session_id, '' not in (session_id, channel) from web_sessions
+        union all
+        select 'orders', order_id, '' not in (order_id, session_id, channel, product) from web_orders
+    ) stored (dataset, id, filled)
+    group by all"""
+
 LOAD_APPEND = f"""with {CHECKED_LINES}
     select order_date, count(loaded_on) as rows_before, count(line_id) as rows_appended,
         count(*) as rows_after, sum(revenue_usd::decimal(18,2))::double as revenue_usd

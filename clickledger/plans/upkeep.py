@@ -1,4 +1,4 @@
-"""Mending the stored tables after retried or interrupted runs."""
+"""Mending the stored tables after many appends, retried loads or interrupted runs."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,33 +7,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.ids import ORDER_IDS, SESSION_IDS
+from clickledger.operators.calendar import distinct_days
 from clickledger.operators.joins import without_keys
-from clickledger.operators.numbering import assign_ids, high_water
+from clickledger.operators.numbering import continue_ids
+from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import session_counts, stack
 from clickledger.scratch import pin
-from clickledger.sources.tables import PENDING_ORDERS, SESSIONS
+from clickledger.sources.tables import PENDING_ORDERS, SESSIONS, Table
 from clickledger.sources.warehouse import Warehouse
 
+# A day is fragmented when it has several files and they are smaller than this on average.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
+
+def file_layout(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Per day of a table: its rows, the files they lie in, and whether it is ``fragmented``."""
+    files = warehouse.read(table).select(
+        F.col(table.day).alias("day"), "_metadata.file_path", "_metadata.file_size"
+    )
+    return (
+        files.groupBy(*files.columns)
+        .count()
+        .groupBy("day")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("files"),
+            ((F.count("*") > 1) & (F.avg("file_size") < SMALL_FILE_BYTES)).alias("fragmented"),
+        )
+    )
 
-def compact_sessions(
-    warehouse: Warehouse, days: Sequence[date] | None = None, into: Warehouse | None = None
-) -> DataFrame:
-    """Rewrite some or all days without copies, in few clustered files, and report on each day.
+
+def fragmented_days(warehouse: Warehouse, table: Table) -> list[date]:
+    """The days that are worth compacting."""
+    return distinct_days(file_layout(warehouse, table).where("fragmented"), "day")
+
+
+def compact(
+    warehouse: Warehouse,
+    table: Table,
+    days: Sequence[date] | None = None,
+    into: Warehouse | None = None,
+) -> int:
+    """Rewrite some or all days without copies, in few clustered files, and count the rows kept.
 
     The days are replaced in place, or written to ``into`` if that is given.
     """
-    target = into or warehouse
+    stored = _chosen_days(warehouse, table, days)
+    # Copies that were loaded from different lines are still copies. The first line is kept.
+    source = ["source_file", "source_line"]
+    values = [name for name in stored.columns if name not in source]
+    return (into or warehouse).replace_days(table, first_per_key(stored, values, source))
 
-    def chosen_days(tables: Warehouse) -> DataFrame:
-        return tables.read_or_empty(SESSIONS) if days is None else tables.read_days(SESSIONS, days)
 
-    stored = chosen_days(warehouse)
+def compact_sessions(
+    warehouse: Warehouse, days: Sequence[date] | None = None, into: Warehouse | None = None
+) -> DataFrame:
+    """:func:`compact` the sessions, and report what each day held before and holds now."""
+    stored = _chosen_days(warehouse, SESSIONS, days)
     before = pin(stored.groupBy("session_date").agg(F.count("*").alias("rows_before")))
-    # Copies that were loaded from different lines are still copies.
-    values = [name for name in stored.columns if name not in ("source_file", "source_line")]
-    target.replace_days(SESSIONS, stored.dropDuplicates(values))
+    compact(warehouse, SESSIONS, days, into)
     after = (
-        session_counts(chosen_days(target), "session_date", "loaded_on")
+        session_counts(_chosen_days(into or warehouse, SESSIONS, days), "session_date", "loaded_on")
         .groupBy("session_date")
         .agg(
             F.sum("sessions").alias("rows_after"),
@@ -51,13 +85,17 @@ def compact_sessions(
     )
 
 
+def _chosen_days(warehouse: Warehouse, table: Table, days: Sequence[date] | None) -> DataFrame:
+    return warehouse.read_or_empty(table) if days is None else warehouse.read_days(table, days)
+
+
 def open_pending_orders(warehouse: Warehouse, sessions: DataFrame, orders: DataFrame) -> int:
     """Reserve the next order ids for the conversions that have no order, real or pending.
 
     They are numbered in the order of their session numbers. Returns how many were opened.
     """
     known = stack([orders, warehouse.read_or_empty(PENDING_ORDERS)])
-    conversions = sessions.where("converted").dropDuplicates(["session_id"])
+    conversions = first_per_key(sessions.where("converted"), ["session_id"])
     missing = without_keys(conversions, known, ["session_id"]).select(
         "session_id",
         "channel",
@@ -68,5 +106,5 @@ def open_pending_orders(warehouse: Warehouse, sessions: DataFrame, orders: DataF
         SESSION_IDS.number().alias("session_no"),
     )
     in_number_order = [F.asc_nulls_last("session_no"), "session_id"]
-    opened = assign_ids(missing, ORDER_IDS, in_number_order, high_water(known, ORDER_IDS))
-    return warehouse.append(PENDING_ORDERS, opened)
+    opened = continue_ids(missing, ORDER_IDS, in_number_order, known)
+    return warehouse.append(PENDING_ORDERS, opened.rows)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.ids import SESSION_IDS
 from clickledger.functions.money import dollars
-from clickledger.operators.joins import without_keys
+from clickledger.operators.joins import with_keys, without_keys
 from clickledger.operators.totals import orders_per_session, stack, sums
 from clickledger.sources.tables import CAMPAIGNS, ORDERS, SESSIONS, Table
 
@@ -54,11 +54,12 @@ def fk_orphans(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame) ->
         orphans = without_keys(named, parents, [key]).withColumnRenamed(key, "missing_key")
         return orphans.select(F.lit(link).alias("link_name"), "*")
 
+    named_sessions = with_keys(sessions, orders, ["session_id"])
     return stack(
         [
             missing("session_campaign", sessions, campaigns, "campaign_id"),
             missing("order_campaign", orders, campaigns, "campaign_id"),
-            missing("order_session", orders, sessions, "session_id"),
+            missing("order_session", orders, named_sessions, "session_id"),
         ]
     )
 
@@ -73,8 +74,9 @@ def conversion_order_gaps(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         .when(converted & (order_count > 1), "multiple_orders")
     )
     visits = sessions.select("session_id", "converted", "session_date")
+    unconverted = with_keys(visits.where(~converted), orders, ["session_id"])
     return (
-        stack([visits, orders_per_session(orders)])
+        stack([visits.where(converted), unconverted, orders_per_session(orders)])
         .groupBy("session_id")
         .agg(
             F.max("converted").alias("converted"),

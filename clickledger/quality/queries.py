@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.quality import keys, runs, values
+from clickledger.quality import health, keys, runs, values
 from clickledger.sources.csv_files import read_export
 from clickledger.sources.tables import CAMPAIGNS, CHANNELS, ORDERS, PRODUCTS, SESSIONS
 from clickledger.sources.warehouse import read_tables
 
 
+def health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check on the stored tables, with the number of its findings."""
+    tables = read_tables(spark, folder, CAMPAIGNS, SESSIONS, ORDERS, CHANNELS, PRODUCTS)
+    return health.health_report(*tables)
+
+
 def id_high_water(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's size, highest id number and next id: where a daily run starts from."""
     return keys.id_high_water(*read_tables(spark, folder, CAMPAIGNS, SESSIONS, ORDERS))

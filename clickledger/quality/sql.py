@@ -169,3 +169,20 @@ LATE_ARRIVAL_PROFILE = """
             count(converted) as sessions, count(order_id) as orders,
             coalesce(sum(revenue_usd::decimal(18,2)), 0) as revenue
         from (from web_sessions union all by name from web_orders) group by all)"""
+
+HEALTH_REPORT = " union all ".join(
+    f"""select '{name}' as check_name, coalesce(sum({each}), 0)::bigint as findings,
+        '{unit}' as unit, findings = 0 as passed
+    from ({check})"""
+    for name, unit, check, each in [
+        ("duplicate_keys", "ids", DUPLICATE_KEYS, "1"),
+        ("fk_orphans", "rows", FK_ORPHANS, "orphan_rows"),
+        ("conversion_order_gaps", "sessions", CONVERSION_ORDER_GAPS, "1"),
+        ("id_sequence_gaps", "ids", ID_SEQUENCE_GAPS, "missing"),
+        ("domain_violations", "values", DOMAIN_VIOLATIONS, "violations"),
+        ("order_reconcile", "orders", ORDER_RECONCILE, "1"),
+        ("attribution_violations", "sessions", ATTRIBUTION_VIOLATIONS, "1"),
+        ("margin_rate_bounds", "orders", MARGIN_RATE_BOUNDS, "below_band + above_band"),
+        ("daily_summary", "runs", DAILY_SUMMARY, "torn::int"),
+    ]
+)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clickledger import policy
 from clickledger.functions.money import exact, less_rate, times_quantity
 from clickledger.functions.rates import is_paid, margin_rate
+from clickledger.operators.attribution import with_offers
 from clickledger.operators.calendar import covered_periods, has_window, is_live_on
-from clickledger.operators.joins import join_parents, lookup
+from clickledger.operators.joins import join_parents, with_keys
+from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import order_measures, stack
 from clickledger.sources.exports import DATASETS, Dataset, split_lines
 
@@ -100,8 +102,8 @@ def order_reconcile(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         "bad_date": "order_date",
     }
     visits = (
-        sessions.withColumnRenamed("session_date", "order_date")
-        .dropDuplicates(["session_id"])
+        first_per_key(with_keys(sessions, orders, ["session_id"]), ["session_id"])
+        .withColumnRenamed("session_date", "order_date")
         .select("session_id", F.struct(*inherited.values()).alias("visit"))
     )
     price = exact(F.col("final_price_usd"))
@@ -123,13 +125,6 @@ def order_reconcile(orders: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def attribution_violations(sessions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The sessions whose campaign or discount breaks a crediting rule, with the first it breaks."""
-    offers = campaigns.select(
-        "campaign_id",
-        "start_date",
-        "end_date",
-        F.col("channel").alias("offered_on"),
-        F.col("discount_pct").alias("offered_pct"),
-    )
     periods = covered_periods(campaigns.where(is_paid())).withColumnRenamed("channel", "covered")
     day, discount = F.col("session_date"), F.col("discount_pct")
     in_period = (F.col("channel") == F.col("covered")) & day.between(
@@ -147,7 +142,7 @@ def attribution_violations(sessions: DataFrame, campaigns: DataFrame) -> DataFra
     )
     problem = F.when(F.isnotnull("campaign_id"), if_credited).otherwise(if_not_credited)
     return (
-        lookup(sessions, offers, ["campaign_id"])
+        with_offers(sessions, campaigns)
         .join(F.broadcast(periods), in_period, "left")
         .select("session_id", "channel", "campaign_id", problem.alias("problem"))
         .where("problem is not null")

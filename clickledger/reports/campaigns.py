@@ -4,12 +4,20 @@ Sessions and orders are summed per campaign, or per campaign and day, before the
 campaigns table. A campaign that holds most of the traffic is then no larger than any other.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import cents, dollars
 from clickledger.functions.rates import cvr, held_within
-from clickledger.operators.calendar import has_window, is_live_on, month_of, window_days
+from clickledger.operators.calendar import (
+    day_literal,
+    has_window,
+    is_live_on,
+    month_of,
+    window_days,
+)
 from clickledger.operators.joins import lookup
 from clickledger.operators.ordering import running_totals
 from clickledger.operators.totals import (
@@ -23,6 +31,26 @@ from clickledger.operators.totals import (
 from clickledger.scratch import pin
 
 
+def live_campaigns(campaigns: DataFrame, sessions: DataFrame, day: date) -> DataFrame:
+    """The campaigns that are live on a day, with the days and budget they have left after it."""
+    today = day_literal(day)
+    clicks = session_measures(sessions.where(F.col("session_date") <= today), "campaign_id")
+    return (
+        campaign_totals(campaigns.where(is_live_on(today)), clicks)
+        .withColumn("budget_left_cents", cents("budget_usd") - F.col("sessions") * cents("cpc_usd"))
+        .select(
+            today.alias("report_date"),
+            "campaign_id",
+            "channel",
+            "campaign_name",
+            "discount_pct",
+            F.datediff("end_date", today).alias("days_left"),
+            F.col("sessions").alias("click_count"),
+            dollars("budget_left"),
+        )
+    )
+
+
 def campaign_budget_pacing(sessions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign's click spend so far, on each day with a click, against an even pace."""
     tracked = campaigns.where(has_window() & (F.col("budget_usd") > 0) & F.isnotnull("cpc_usd"))

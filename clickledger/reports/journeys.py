@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from clickledger.functions.money import dollars
 from clickledger.functions.rates import cvr
 from clickledger.operators.joins import join_children, lookup
+from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import orders_per_session, session_measures, sums
 
 
 def session_order_join(sessions: DataFrame, orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every session with its campaign's name, once per order or else once without one."""
     sold = orders.select("session_id", "order_id", "product", "quantity", "revenue_usd").distinct()
-    journeys = join_children(sessions.dropDuplicates(["session_id"]), sold, ["session_id"])
+    journeys = join_children(first_per_key(sessions, ["session_id"]), sold, ["session_id"])
     names = campaigns.select("campaign_id", "campaign_name")
     return lookup(journeys, names, ["campaign_id"], skewed_like=sessions).select(
         "session_id",
@@ -37,7 +38,7 @@ def segment_cube(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """
     segment = ["channel", "device", "country"]
     totals = sums("sessions", "conversions", "revenue_cents")
-    visits = sessions.dropDuplicates(["session_id"])
+    visits = first_per_key(sessions, ["session_id"])
     valued = visits.join(orders_per_session(orders), "session_id", "left")
     return (
         session_measures(valued, *segment, "revenue_cents")

@@ -1,8 +1,11 @@
 """The reports, run on the tables in a folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickledger.operators import spend
+from clickledger.operators import attribution, spend
 from clickledger.reports import (
     campaigns,
     channels,
@@ -22,6 +25,12 @@ def channel_daily(spark: SparkSession, folder: str) -> DataFrame:
     return views.channel_daily(*read_tables(spark, folder, SESSIONS, ORDERS, CAMPAIGNS))
 
 
+def channel_daily_by_click(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily channel view with spend counted per click instead of spread from budgets."""
+    tables = read_tables(spark, folder, SESSIONS, ORDERS, CAMPAIGNS)
+    return views.channel_daily(*tables, spend_model="cpc")
+
+
 def discount_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion lift and implied price elasticity per channel and discount."""
     return views.discount_elasticity(*read_tables(spark, folder, SESSIONS))
@@ -107,6 +116,18 @@ def fractional_credit(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.fractional_credit(*read_tables(spark, folder, CAMPAIGNS, SESSIONS, ORDERS))
 
 
+def attribute_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored session with the campaign and discount that the crediting rules give it."""
+    return attribution.recredit_sessions(*read_tables(spark, folder, SESSIONS, CAMPAIGNS))
+
+
+def live_campaigns_on(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The campaigns live on a day, by default the last with sessions, and what they have left."""
+    stored, sessions = read_tables(spark, folder, CAMPAIGNS, SESSIONS)
+    day = day or sessions.agg(F.max("session_date")).first()[0] or date.min
+    return campaigns.live_campaigns(stored, sessions, day)
+
+
 def campaign_budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's click spend, day by day, against its budget and an even pace."""
     return campaigns.campaign_budget_pacing(*read_tables(spark, folder, SESSIONS, CAMPAIGNS))

@@ -154,6 +154,34 @@ SPEND_BY_CLICK = f"""with {_TABLES}
         avg(cpc)::double as avg_cpc_usd
     from s join c using (campaign_id) group by all"""
 
+CHANNEL_DAILY_BY_CLICK = f"""
+    select d.* exclude (spend_usd, roas), coalesce(k.spend_usd, 0) as spend_usd,
+        revenue_usd / nullif(k.spend_usd, 0) as roas
+    from ({CHANNEL_DAILY}) d
+    left join ({SPEND_BY_CLICK}) k on k.channel = d.channel and spend_date = report_date
+    where sessions + orders > 0"""
+
+ATTRIBUTE_SESSIONS = f"""with {_TABLES},
+    offers as (
+        select v.*, c.campaign_id as offer, coalesce(c.discount_pct, 0) as offered_pct,
+            coalesce(try_cast(regexp_extract(session_id, '^S([0-9]+)$', 1) as bigint), 0)
+                % count(*) over visit + 1 = row_number() over (visit order by c.campaign_id) as drawn
+        from (select distinct * from s) v
+        left join (from c where channel in {_PAID}) c
+            on c.channel = v.channel and session_date between start_date and end_date
+        window visit as (partition by session_id))
+    select distinct on (session_id) session_id, session_date, channel, offer as campaign_id,
+        offered_pct as discount_pct,
+        offer is distinct from offers.campaign_id or offered_pct != offers.discount_pct as corrected
+    from offers order by coalesce(offer = offers.campaign_id, false) desc, drawn desc"""
+
+LIVE_CAMPAIGNS_ON = f"""with {_TABLES}
+    select report_date, campaign_id, channel, campaign_name, discount_pct,
+        (end_date - report_date)::int as days_left, sessions as click_count,
+        (budget - sessions * cpc)::double as budget_left_usd
+    from (select *, (select max(session_date) from s) as report_date from results)
+    where report_date between start_date and end_date"""
+
 SESSION_ORDER_JOIN = """
     select s.session_id, order_id, session_ts, s.channel, s.campaign_id, campaign_name, converted,
         device, product, quantity, revenue_usd

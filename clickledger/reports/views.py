@@ -18,6 +18,18 @@ from clickledger.operators.totals import (
 RETURNS = ("gross_margin", "revenue")
 
 
+def dashboard_views(
+    campaigns: DataFrame, sessions: DataFrame, orders: DataFrame
+) -> dict[str, DataFrame]:
+    """All four views, by the names that they are published under."""
+    return {
+        "channel_daily": channel_daily(sessions, orders, campaigns),
+        "discount_elasticity": discount_elasticity(sessions),
+        "campaign_roas": campaign_roas(campaigns, sessions, orders),
+        "product_discount_summary": product_discount_summary(orders),
+    }
+
+
 def sales_figures() -> list[str | Column]:
     """Sessions, conversion and revenue, as reports show them for a row of totals."""
     return ["sessions", "conversions", cvr(), "orders", dollars("revenue")]

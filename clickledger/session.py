@@ -1,56 +1,79 @@
-"""Spark sessions and settings."""
+"""Spark sessions, their settings, and running several actions at once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Per session and setting, the values that the open ``overriding`` blocks found, oldest first.
+_displaced: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_displaced_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session; leave ``master`` out to take the one given to ``spark-submit``."""
-    builder = SparkSession.builder.appName("clickledger").config(
-        map={**DEFAULTS, **(settings or {})}
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session; leave ``master`` out to take the one given to ``spark-submit``.
+
+    Unless told otherwise, a local session shuffles into one partition per core, not Spark's 200.
+    """
+    builder = SparkSession.builder.appName("clickledger")
+    builder = builder.config(map={**DEFAULTS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block.
 
-    A setting that already has the wanted value is left alone, so blocks may overlap in threads.
+    Threads may hold the same setting at once. It is put back when the last of them is done.
     """
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    changed = {key: value for key, value in previous.items() if value != settings[key]}
-    for key in changed:
-        spark.conf.set(key, settings[key])
+    with _displaced_lock:
+        displaced = _displaced.setdefault(spark, {})
+        for key, value in settings.items():
+            displaced.setdefault(key, []).append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in changed.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _displaced_lock:
+            for key in settings:
+                previous = displaced[key].pop()
+                if previous is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, previous)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions at the same time, so that none leaves the cluster idle."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that none leaves the cluster idle.
+
+    Returns their results in order. If one fails, the others still end before its error is raised.
+    """
     with ThreadPoolExecutor(len(steps)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,5 +1,7 @@
 """CSV files in the export layout: ``<folder>/<dataset>.csv``, a file or a folder of files."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -8,6 +10,7 @@ from pyspark.sql.types import DoubleType, StructField
 from clickledger.operators.joins import lookup
 from clickledger.operators.totals import stack
 from clickledger.scratch import pin
+from clickledger.session import side_by_side
 from clickledger.sources import storage
 from clickledger.sources.exports import DATASETS, Dataset
 from clickledger.sources.tables import EXPORT_LINES
@@ -18,6 +21,7 @@ _FORMAT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
@@ -42,6 +46,12 @@ def write_csv(rows: DataFrame, dataset: Dataset, folder: str) -> None:
     writer.csv(csv_path(folder, dataset), mode="overwrite", emptyValue="")
 
 
+def export_tables(warehouse: Warehouse, folder: str) -> None:
+    """Export a warehouse's campaigns, sessions and orders, replacing an earlier export."""
+    steps = [partial(write_csv, warehouse.read(d.table), d, folder) for d in DATASETS]
+    side_by_side(warehouse.spark, *steps)
+
+
 def _spelled(field: StructField) -> Column:
     """The field as it is written; the layout has no exponents, which Spark uses from 1e7 up."""
     value = F.col(field.name)
@@ -85,61 +95,69 @@ def read_text(
 
 
 def to_records(text: DataFrame) -> DataFrame:
-    """Turn freshly read text lines into export lines, each numbered by where its record starts.
+    """Turn freshly read text lines into export lines: whole records, numbered within their file.
 
     Large files are read in parallel pieces even though quoted fields may hold line breaks. A line
     with an odd number of quotes opens or closes such a field, so only the count of these lines is
     carried from piece to piece, and pieces without any are not shuffled. A file in which a quote
     is never closed is taken line by line, so that the fault spoils no other line.
     """
-    lines = pin(
-        text.selectExpr(
-            "*",
-            "monotonically_increasing_id() as place",
-            """(octet_length(text) - octet_length(replace(text, '"'))) % 2 as toggles""",
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    lines = pin(text.withColumns({"place": F.monotonically_increasing_id(), "toggles": quotes % 2}))
+    if lines.where("toggles = 1").isEmpty():
+        return _numbered(lines)
+    marked = lookup(lines, pin(_quoting(lines)), _PIECE)
+    return _numbered(stack([marked.where("not tangled"), pin(_stitched(marked.where("tangled")))]))
+
+
+def _quoting(lines: DataFrame) -> DataFrame:
+    """Per piece: the openings and closings before it, and whether a record in it spans lines."""
+    file = Window.partitionBy("dataset", "file_name")
+    toggles = F.col("toggles")
+    before = F.sum(toggles).over(file.orderBy("piece")) - toggles
+    well_formed = F.sum(toggles).over(file) % 2 == 0
+    return (
+        lines.groupBy(*_PIECE)
+        .agg(F.sum(toggles).alias("toggles"))
+        .select(
+            *_PIECE,
+            before.alias("toggles_before"),
+            (well_formed & ((toggles > 0) | (before % 2 == 1))).alias("tangled"),
         )
     )
-    numbered = lookup(lines, pin(_pieces(lines)), _PIECE).selectExpr(
-        "*", "place + id_shift as line_id", "place + line_shift as line_no"
-    )
-    records = stack([numbered.where("not tangled"), _stitched(numbered.where("tangled"))])
-    return records.selectExpr(
-        "line_id",
-        "dataset",
-        "file_name",
-        "line_no",
-        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) as line_text",
-    )
-
-
-def _pieces(lines: DataFrame) -> DataFrame:
-    """Per piece of a file: what precedes it, and whether any of its records spans lines."""
-    file = "partition by dataset, file_name"
-    counts = lines.groupBy(*_PIECE).agg(
-        F.count("*").alias("lines"), F.max("place").alias("last"), F.sum("toggles").alias("toggles")
-    )
-    toggles_before = f"sum(toggles) over ({file} order by piece) - toggles"
-    return counts.selectExpr(
-        *_PIECE,
-        "sum(lines) over (order by dataset, file_name, piece) - last as id_shift",
-        f"sum(lines) over ({file} order by piece) - last as line_shift",
-        f"{toggles_before} as toggles_before",
-        f"sum(toggles) over ({file}) % 2 = 0 and toggles + ({toggles_before}) % 2 > 0 as tangled",
-    )
 
 
 def _stitched(lines: DataFrame) -> DataFrame:
-    """Join the lines from each opening of a field with line breaks to its closing."""
-    in_piece = Window.partitionBy(*_PIECE).orderBy("line_no")
+    """Join the lines from each opening to its closing. A record stays in the piece it starts in."""
+    in_piece = Window.partitionBy(*_PIECE).orderBy("place")
     before = F.col("toggles_before") + F.sum("toggles").over(in_piece) - F.col("toggles")
-    record = F.expr("if(toggles = 1 or before % 2 = 1, before div 2, -line_no)").alias("record")
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    # Lines between the same pair of toggles share a number; any other gets a negative one to itself.
+    record = F.expr("if(toggles = 1 or before % 2 = 1, before div 2, -1 - place)")
+    parts = F.sort_array(F.collect_list(F.struct("piece", "place", "text")))
     return (
         lines.withColumn("before", before)
-        .groupBy("dataset", "file_name", record)
+        .groupBy("dataset", "file_name", record.alias("record"))
         .agg(
-            F.min("line_id").alias("line_id"),
-            F.min("line_no").alias("line_no"),
+            parts[0]["piece"].alias("piece"),
+            parts[0]["place"].alias("place"),
             F.array_join(parts["text"], "\n").alias("text"),
         )
+        .withColumn("place", F.row_number().over(in_piece))
+    )
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Number records whose places are consecutive within each piece, without moving them."""
+    size, last = F.count("*"), F.max("place")
+    in_file = Window.partitionBy("dataset", "file_name").orderBy("piece")
+    shifts = records.groupBy(*_PIECE).agg(
+        (F.sum(size).over(Window.orderBy(*_PIECE)) - last).alias("id_shift"),
+        (F.sum(size).over(in_file) - last).alias("line_shift"),
+    )
+    return lookup(records, pin(shifts), _PIECE).selectExpr(
+        "place + id_shift as line_id",
+        "dataset",
+        "file_name",
+        "place + line_shift as line_no",
+        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) as line_text",
     )

@@ -23,6 +23,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, hadoop_path = _resolve(spark, source)
+    if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators.calendar import distinct_days, on_days
+from clickledger.operators.calendar import on_days
 from clickledger.operators.joins import without_keys
 from clickledger.scratch import new_folder
 from clickledger.session import overriding, side_by_side
@@ -52,9 +52,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema and its day column. A missing table is an error."""
-        cores = self.spark.sparkContext.defaultParallelism
-        with overriding(self.spark, {_LISTING_TASKS: str(cores)}):
-            return table.with_day(self.spark.read.schema(table.schema).parquet(self.path(table)))
+        return self._read(table, [self.path(table)])
 
     def empty(self, table: Table) -> DataFrame:
         """The table's columns without any rows."""
@@ -66,8 +64,13 @@ class Warehouse:
         return self.read(table) if self.has(table) else self.empty(table)
 
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
-        """The rows of some days; the files of other days are not opened."""
-        return self.read_or_empty(table).where(on_days(table.day, days))
+        """The rows of some days. The folders of other days are not even listed."""
+        root, prefix = self.path(table), f"{table.day}="
+        stored = {name for name in storage.children(self.spark, root) if name.startswith(prefix)}
+        if not stored:
+            return self.read_or_empty(table).where(on_days(table.day, days))
+        folders = [f"{root}/{prefix}{day}" for day in set(days) if f"{prefix}{day}" in stored]
+        return self._read(table, folders, basePath=root) if folders else self.empty(table)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole contents of the table."""
@@ -86,19 +89,32 @@ class Warehouse:
         """Add rows; stored files stay as they are."""
         return self._write(table, rows, "append")
 
+    def read_near(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows that could be copies of ``rows``: on their days, in their value range.
+
+        Where ``column`` rises over time, as ids do, Parquet skips most files of these days too.
+        """
+        days = [F.collect_set(table.day)] if table.day else []
+        low, high, *days = table.with_day(rows).agg(F.min(column), F.max(column), *days).first()
+        stored = self.read_days(table, *days) if days else self.read_or_empty(table)
+        return stored.where(F.col(column).between(low, high))
+
     def unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold on their days yet."""
         if not self.has(table):
             return rows
-        if table.day is None:
-            return without_keys(rows, self.read(table), key)
-        days = distinct_days(table.with_day(rows), table.day)
-        return without_keys(rows, self.read_days(table, days), key)
+        return without_keys(rows, self.read_near(table, rows, key[0]), key)
 
     def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows that are not stored yet, so that repeating the call adds nothing."""
         return self.append(table, self.unseen(table, rows, key))
 
+    def _read(self, table: Table, paths: Sequence[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(table.schema).options(**options)
+        cores = self.spark.sparkContext.defaultParallelism
+        with overriding(self.spark, {_LISTING_TASKS: str(cores)}):
+            return table.with_day(reader.parquet(*paths))
+
     def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
         writer = _laid_out(table, rows, written).mode(mode).options(**options)

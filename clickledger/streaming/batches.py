@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from clickledger.operators.calendar import distinct_days
 from clickledger.operators.joins import without_keys
 from clickledger.scratch import pin
 from clickledger.session import side_by_side
@@ -42,7 +41,8 @@ class Stream:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table's Parquet files as they land, with its declared schema."""
-        return table.with_day(self.reader().schema(table.schema).parquet(self.landing.path(table)))
+        rows = self.reader().schema(table.schema).parquet(self.landing.path(table))
+        return table.with_day(rows.select(*table.schema.names))
 
     def start(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
@@ -85,9 +85,8 @@ class LiveTotals:
         key_type = rows.schema[self.key].dataType.simpleString()
         columns = f"{self.key} {key_type}, {self.run} date, batch bigint"
         seen = Table(f"{self.table.name}_seen", columns, day=self.run)
-        same_runs = stream.target.read_days(seen, distinct_days(rows, self.run))
         # Keys that a failed attempt at this very batch noted must not hide its rows.
-        earlier = same_runs.where(F.col("batch") < batch)
+        earlier = stream.target.read_near(seen, rows, self.key).where(F.col("batch") < batch)
         new = pin(without_keys(rows.distinct(), earlier, [self.key]))
         versions = stream.versions(self.table)
         side_by_side(

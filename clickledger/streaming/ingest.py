@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickledger.operators.attribution import credit_visits
 from clickledger.operators.totals import stack
 from clickledger.operators.visits import REQUIRED, complete_visits, incomplete_visits
-from clickledger.plans.daily import store_orders, store_sessions
+from clickledger.plans.daily import admit_visits, store_orders, store_sessions
 from clickledger.plans.loading import check_export
 from clickledger.scratch import pin
 from clickledger.session import side_by_side
@@ -54,7 +54,7 @@ def ingest_visits(stream: Stream, campaigns: DataFrame, products: DataFrame) ->
     def handle(feed: DataFrame, _batch: int) -> None:
         first_run = feed.agg(F.min("run_date")).first()[0]
         if first_run:
-            store_sessions(stream.target, feed, campaigns)
+            store_sessions(stream.target, admit_visits(stream.target, feed).rows, campaigns)
             store_orders(stream.target, products, first_run)
 
     return stream.start("visits", stream.read(VISIT_FEED), handle)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickledger.operators.calendar import spanned_days
+from clickledger.operators.calendar import day_literal, distinct_days
 from clickledger.session import side_by_side
+from clickledger.sources import storage
 from clickledger.sources.tables import Table
 from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.batches import Stream
@@ -18,9 +19,9 @@ DELIVERIES = 3
 
 def by_run(rows: DataFrame, run: str) -> Column:
     """Deliver whole runs in date order, about equally many at a time."""
-    days = spanned_days(rows, run)
-    cuts = [days[len(days) * part // DELIVERIES] for part in range(1, DELIVERIES) if days]
-    return sum(((F.col(run) >= cut).cast("int") for cut in cuts), F.lit(0))
+    runs = distinct_days(rows, run)
+    cuts = [runs[len(runs) * part // DELIVERIES] for part in range(1, DELIVERIES) if runs]
+    return sum(((F.col(run) >= day_literal(cut)).cast("int") for cut in cuts), F.lit(0))
 
 
 def by_file() -> Column:
@@ -36,16 +37,23 @@ def replay(
 ) -> Stream:
     """Land the rows in ``DELIVERIES`` parts; after each, start the stream and let it catch up.
 
-    ``delivery`` gives each row's part, from 0. The stream writes to ``target`` or a scratch folder.
+    ``delivery`` gives each row's part, from 0. All parts are prepared in one pass over the rows.
+    The stream writes to ``target``, or else to a scratch folder.
     """
     spark = next(iter(stored.values())).sparkSession
-    landing = Warehouse.scratch(spark, "landing")
+    prepared, landing = Warehouse.scratch(spark, "deliveries"), Warehouse.scratch(spark, "landing")
     stream = Stream(landing, target or Warehouse.scratch(spark, "stream"))
+
+    def prepare(table: Table) -> None:
+        parts = stored[table].withColumn("delivery", delivery)
+        parts.write.partitionBy("delivery").parquet(prepared.path(table))
+        storage.make_folder(spark, landing.path(table))
+
+    side_by_side(spark, *[partial(prepare, table) for table in stored])
     for part in range(DELIVERIES):
-        writes = [
-            partial(rows.where(delivery == part).write.parquet, landing.path(table), mode="append")
-            for table, rows in stored.items()
-        ]
-        side_by_side(spark, *writes)
+        for table in stored:
+            ready = f"{prepared.path(table)}/delivery={part}"
+            if storage.exists(spark, ready):
+                storage.move(spark, ready, f"{landing.path(table)}/delivery={part}")
         start(stream).awaitTermination()
     return stream
