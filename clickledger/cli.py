@@ -62,7 +62,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     loading.require_every_dataset(lines)
     load = loading.load_good_lines if args.line_by_line else loading.load_whole_files
     report = load(lines, warehouse, args.run_date)
-    loading.add_default_plan(warehouse)
+    loading.store_plan(warehouse, Warehouse(spark, args.plan) if args.plan else None)
     return report
 
 
@@ -176,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("history", _history, "input", "export")
     load = command("load", _load, "export", "warehouse")
     load.add_argument("--line-by-line", action="store_true", help="load a file despite bad lines")
+    load.add_argument("--plan", metavar="FOLDER", help="take channels and products from there")
     append = command("append", _append, "export", "warehouse")
     append.add_argument("dataset", choices=_DATASETS)
     append.add_argument("--keep-repeats", action="store_true", help="do not check ids")

@@ -35,6 +35,7 @@ def budget_reallocation(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _pull() -> Column:
+    """The squared return on spend, to which a budget's growth is proportional."""
     return (F.col("revenue_usd") / F.col("budget_usd")) ** 2
 
 
@@ -50,15 +51,15 @@ def _levels(results: DataFrame) -> DataFrame:
     def bend(level: Column, fixed: float, rate: Column) -> Column:
         return F.struct(level.alias("level"), (budget * fixed).alias("fixed"), rate.alias("rate"))
 
+    # A bend without a level comes first, and sets the campaign's spending at the highest levels.
     earning = F.array(
         bend(F.lit(None), MOST - 1, F.lit(0.0)),
         bend(MOST / pull, -MOST, budget * pull),
         bend(LEAST / pull, LEAST, -budget * pull),
     )
     idle = F.array(bend(F.lit(None).cast("double"), LEAST - 1, F.lit(0.0)))
-    bends = results.select(
-        "channel", "campaign_id", F.inline(F.when(F.col("revenue_usd") > 0, earning).otherwise(idle))
-    )
+    own_bends = F.when(F.col("revenue_usd") > 0, earning).otherwise(idle)
+    bends = results.select("channel", "campaign_id", F.inline(own_bends))
     walked = running_totals(
         bends,
         [F.desc_nulls_first("level"), "campaign_id"],

@@ -19,8 +19,8 @@ def best_discount(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """
     list_value = (cents("base_price_usd") * F.col("quantity")).alias("list_value_cents")
     at_list_price = dollars("list_value") / F.col("orders") * margin_rate()
-    margins = add_up([order_measures(orders, "channel", list_value)], ["channel"])
-    margins = margins.where("revenue_cents > 0").select("channel", at_list_price.alias("full_margin"))
+    sales = add_up([order_measures(orders, "channel", list_value)], ["channel"])
+    margins = sales.where("revenue_cents > 0").select("channel", at_list_price.alias("full_margin"))
 
     discount, margin = F.col("discount_pct"), F.col("margin_per_session")
     fitted_cvr = held_within(F.col("base_cvr") + F.col("slope") * discount, 0.0, 1.0)

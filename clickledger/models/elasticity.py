@@ -27,19 +27,21 @@ LINE_WEIGHT_CONVERSIONS = 400
 def _with_line(tiers: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add each group's least-squares line of outcome on discount, from its counts per discount."""
     whole = Window.partitionBy(*group)
-    sessions, offset = F.col("sessions"), F.col("discount_pct") - F.col("mean_discount")
-    surplus = F.col("conversions") - sessions * F.col("mean_cvr")
-    slope = F.sum(offset * surplus).over(whole) / F.col("spread")
+
+    def in_all(value: Column) -> Column:
+        return F.sum(value).over(whole)
+
+    sessions, conversions, discount = map(F.col, ("sessions", "conversions", "discount_pct"))
+    offset, surplus = discount - F.col("mean_discount"), conversions - sessions * F.col("mean_cvr")
+    slope = in_all(offset * surplus) / F.col("spread")
     return (
         tiers.select(
             "*",
             F.count("*").over(whole).alias("discounts"),
-            (F.sum("conversions").over(whole) / F.sum(sessions).over(whole)).alias("mean_cvr"),
-            (F.sum(sessions * F.col("discount_pct")).over(whole) / F.sum(sessions).over(whole)).alias(
-                "mean_discount"
-            ),
+            (in_all(conversions) / in_all(sessions)).alias("mean_cvr"),
+            (in_all(sessions * discount) / in_all(sessions)).alias("mean_discount"),
         )
-        .withColumn("spread", F.sum(sessions * offset * offset).over(whole))
+        .withColumn("spread", in_all(sessions * offset * offset))
         .withColumn("slope", F.when(F.col("discounts") > 1, slope).otherwise(0.0))
         .withColumn("base_cvr", F.col("mean_cvr") - F.col("slope") * F.col("mean_discount"))
     )
@@ -53,7 +55,8 @@ def elasticity_regression(sessions: DataFrame) -> DataFrame:
     """Fit ``rate = base_cvr * (1 - elasticity * discount)`` to each channel by least squares."""
     hits, misses = F.col("conversions"), F.col("sessions") - F.col("conversions")
     residuals = hits * (1 - _on_line()) ** 2 + misses * _on_line() ** 2
-    elasticity = F.when(F.col("base_cvr") > LEAST_BASE_CVR, (0 - F.col("slope")) / F.col("base_cvr"))
+    base = F.col("base_cvr")
+    elasticity = F.when(base > LEAST_BASE_CVR, (0 - F.col("slope")) / base)
     return (
         _with_line(session_counts(sessions, "channel", "discount_pct"), ["channel"])
         .where("discounts > 1")
@@ -132,9 +135,8 @@ def discount_uplift(sessions: DataFrame) -> DataFrame:
         .groupBy(*group, "mean_cvr", "base_cvr", "slope")
         .agg(F.map_from_entries(F.collect_list(observed)).alias("observed"))
         .withColumn("discount_pct", F.explode(F.lit(list(DISCOUNT_TIERS))))
-        .selectExpr(
-            "*", *[f"zeroifnull(observed[discount_pct].{m}) as {m}" for m in ("sessions", "conversions")]
-        )
+        .withColumn("sessions", F.expr("zeroifnull(observed[discount_pct].sessions)"))
+        .withColumn("conversions", F.expr("zeroifnull(observed[discount_pct].conversions)"))
         .groupBy(*group, "slope")
         .agg(F.sort_array(F.collect_list(tier)).alias("tiers"))
         .withColumn("rates", _monotone_rates("tiers", "if(slope < 0, -1, 1)"))

@@ -30,8 +30,8 @@ def channel_forecast(sessions: DataFrame, held_out_days: int = HORIZON_DAYS) ->
     days += [day for day in stored if day < first][-7 * FITTED_WEEKS :]
 
     known = F.col("report_date") < first
-    channels = daily.where(known).select("channel").distinct()
-    grid = channels.select("*", F.explode(day_array(days)).alias("report_date"), F.lit(1).alias("used"))
+    channels = daily.where(known).select("channel", F.lit(1).alias("used")).distinct()
+    grid = channels.withColumn("report_date", F.explode(day_array(days)))
     series = add_up([grid, daily], ["channel", "report_date"]).where("used = 1")
     series = series.withColumns(
         {

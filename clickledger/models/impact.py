@@ -38,9 +38,12 @@ def campaign_causal_impact(
             F.expr("sum(pow(sessions, 2) * general_variance) as general_variance"),
         )
     )
-    variance = """greatest(0, expected_conversions * (1 - try_divide(expected_conversions, sessions)))
-        + pow(advantage, 2) * general_variance + pow(expected_conversions, 2) * relative_variance"""
-    extra, error = F.col("extra_conversions"), F.sqrt(F.expr(variance))
+    expected, extra = F.col("expected_conversions"), F.col("extra_conversions")
+    error = F.sqrt(
+        F.greatest(expected * (1 - F.try_divide(expected, "sessions")), F.lit(0))
+        + F.col("advantage") ** 2 * F.col("general_variance")
+        + expected**2 * F.col("relative_variance")
+    )
     return (
         paid.join(exposure, ["campaign_id", "channel"], "left")
         .fillna(0, exposure.columns[2:])

@@ -37,7 +37,8 @@ def media_mix_model(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame
     ``held_out_error`` is the relative error on the later ones. ``marginal_roas`` is what a further
     dollar would bring. A channel needs ``LEAST_DAYS`` days to get a row.
     """
-    best_first = Window.partitionBy("channel").orderBy("misfit", "carry_over", "half_saturation_usd")
+    shape = ["carry_over", "half_saturation_usd"]
+    best_first = Window.partitionBy("channel").orderBy("misfit", *shape)
     return (
         _paid_series(campaigns, sessions, orders)
         .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
@@ -78,7 +79,7 @@ def _fit_shapes(series: pd.DataFrame) -> pd.DataFrame:
     """Fit one channel's days at one carry-over, once for each saturation."""
     series = series.sort_values("report_date")
     carry_over, spend = series["carry_over"].iloc[0], series["spend_usd"].clip(lower=0).to_numpy()
-    carried = itertools.accumulate(spend, lambda old, new: carry_over * old + (1 - carry_over) * new)
+    carried = itertools.accumulate(spend, lambda old, new: new + carry_over * (old - new))
     pressure = np.fromiter(carried, float)
     usual_spend = spend.mean() or 1.0
     fits = [_fit(series, pressure, usual_spend * factor) for factor in HALF_SATURATIONS]

@@ -22,7 +22,7 @@ FEATURES = (*_TEXTS, "discount_pct", "session_duration_s", "pages_viewed")
 # timer or a crawler, go in band 0 with the unknown ones rather than count as great engagement.
 _BANDS = {
     "offer": "least(greatest(discount_pct, 0), 0.3d) * 10",
-    "duration": "if(session_duration_s between 1 and 7200, rint(3 * ln(1 + session_duration_s)), 0)",
+    "duration": "if(session_duration_s between 1 and 7200, rint(3 * log1p(session_duration_s)), 0)",
     "pages": "if(pages_viewed between 1 and 100, least(pages_viewed, 15), 0)",
 }
 

@@ -2,56 +2,91 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.calendar import month_of
 from clickledger.operators.totals import session_counts
+from clickledger.scratch import new_folder, pin
 
 DIMENSIONS = ("channel", "device", "country")
 PASSES = 25
 
+# A month with up to this many combinations of the dimensions is raked within one task.
+CELLS_PER_TASK = 500_000
 
-def mix_raking(sessions: DataFrame) -> DataFrame:
+
+def mix_raking(sessions: DataFrame, passes: int = PASSES) -> DataFrame:
     """Reweight each month to the channel, device and country shares of all months together.
 
-    Sessions that agree in all three get the same weight, so a month is raked on one row per
-    combination. ``effective_sessions`` shows how much precision the weighting costs.
+    This is iterative proportional fitting. Sessions that agree in all three get the same weight,
+    so it runs on one cell per month and combination. ``effective_sessions`` shows how much
+    precision the weighting costs.
     """
-    cells = session_counts(sessions.dropna(subset=DIMENSIONS), month_of("session_date"), *DIMENSIONS)
-    everyone = cells.agg(F.sum("sessions")).scalar()
-    targets = {
-        f"{name}_share": F.sum("sessions").over(Window.partitionBy(name)) / everyone
-        for name in DIMENSIONS
-    }
-    columns = "month_start date, sessions bigint, conversions bigint, weight double"
+    complete = sessions.dropna(subset=DIMENSIONS)
+    cells = pin(session_counts(complete, month_of("session_date"), *DIMENSIONS))
+    months = cells.groupBy("month_start").agg(
+        F.count("*").alias("cells"), F.sum("sessions").alias("month_sessions")
+    )
+    most_cells, all_sessions = months.agg(F.max("cells"), F.sum("month_sessions")).first()
+
+    targeted = cells.join(F.broadcast(months), "month_start")
+    for name in DIMENSIONS:
+        shares = cells.groupBy(name).agg((F.sum("sessions") / all_sessions).alias("share"))
+        target = F.col("share") * F.col("month_sessions")
+        targeted = targeted.join(shares, name).withColumn(f"{name}_target", target).drop("share")
+
+    rake = _rake_month_by_month if (most_cells or 0) <= CELLS_PER_TASK else _rake_with_joins
+    count, weight = F.col("sessions"), F.col("weight")
+    effective = F.sum(count * weight) ** 2 / F.sum(count * weight * weight)
     return (
-        cells.withColumns(targets)
-        .groupBy("month_start")
-        .applyInPandas(_rake, columns)
+        rake(targeted, passes)
         .groupBy("month_start")
         .agg(
-            F.expr("sum(sessions) as sessions"),
-            F.expr("sum(conversions) / sum(sessions) as cvr"),
-            F.expr("sum(conversions * weight) / sum(sessions * weight) as adjusted_cvr"),
-            F.least(
-                F.expr("pow(sum(sessions * weight), 2) / sum(sessions * weight * weight)"),
-                F.sum("sessions"),
-            ).alias("effective_sessions"),
+            F.sum(count).alias("sessions"),
+            (F.sum("conversions") / F.sum(count)).alias("cvr"),
+            (F.sum(F.col("conversions") * weight) / F.sum(count * weight)).alias("adjusted_cvr"),
+            F.least(effective, F.sum(count)).alias("effective_sessions"),
         )
     )
 
 
-def _rake(cells: pd.DataFrame) -> pd.DataFrame:
-    """Iterative proportional fitting of one month's cells."""
-    cells = cells.sort_values(list(DIMENSIONS))
-    sessions = cells["sessions"].to_numpy(float)
-    margins = [
-        (pd.factorize(cells[name])[0], cells[f"{name}_share"].to_numpy() * sessions.sum())
-        for name in DIMENSIONS
-    ]
-    weight = np.ones(len(cells))
-    for _ in range(PASSES):
-        for member, target in margins:
-            weight *= target / np.bincount(member, sessions * weight)[member]
-    return cells[["month_start", "sessions", "conversions"]].assign(weight=weight)
+def _rake_month_by_month(cells: DataFrame, passes: int) -> DataFrame:
+    """Few cells: all passes over a month are made in one task."""
+
+    def rake(month: pd.DataFrame) -> pd.DataFrame:
+        month = month.sort_values(list(DIMENSIONS))
+        members = {name: pd.factorize(month[name])[0] for name in DIMENSIONS}
+        weight = np.ones(len(month))
+        for name in DIMENSIONS * passes:
+            held = np.bincount(members[name], month["sessions"] * weight)
+            weight *= month[f"{name}_target"].to_numpy() / held[members[name]]
+        return month[["month_start", "sessions", "conversions"]].assign(weight=weight)
+
+    columns = "month_start date, sessions bigint, conversions bigint, weight double"
+    return cells.groupBy("month_start").applyInPandas(rake, columns)
+
+
+def _rake_with_joins(cells: DataFrame, passes: int) -> DataFrame:
+    """Any number of cells, as when devices are free text.
+
+    A cell's weight is the product of one factor per dimension. Each step works out one dimension's
+    factors anew, and writes them out so that the plan does not grow from step to step.
+    """
+    spark, unweighted = cells.sparkSession, pin(cells.withColumn("weight", F.lit(1.0)))
+    factors: dict[str, DataFrame] = {}
+
+    def weighted() -> DataFrame:
+        rows = unweighted
+        for name, table in factors.items():
+            rows = rows.join(table, ["month_start", name])
+            rows = rows.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        return rows
+
+    for name in DIMENSIONS * passes:
+        factors.pop(name, None)
+        factor = F.first(f"{name}_target") / F.sum(F.col("sessions") * F.col("weight"))
+        folder = new_folder(spark, "raking")
+        weighted().groupBy("month_start", name).agg(factor.alias("factor")).write.parquet(folder)
+        factors[name] = spark.read.parquet(folder)
+    return weighted()

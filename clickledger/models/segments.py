@@ -1,11 +1,16 @@
-"""Grouping sessions by how engaged the visitor was, with k-means."""
+"""Grouping sessions by how engaged the visitor was, with k-means.
+
+Sessions with the same duration and pages are one weighted point, and each step of the fit is one
+aggregation over these points. MLlib's KMeans is not used because its random start ignores the
+weights and depends on the partitioning, so reruns would disagree.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickledger.functions.rates import cvr
@@ -16,12 +21,12 @@ log = logging.getLogger(__name__)
 
 SEGMENTS = 4
 
-_MEASURES = ("session_duration_s", "pages_viewed")
+# The fit ends when a step moves at most this share of the sessions to another segment.
+SETTLED_SHARE = 0.005
+_MOST_STEPS = 100
 
-# The centres are sought on at most about GRID**2 weighted points, from this many starts.
-GRID = 200
-_STARTS = 8
-_MOST_STEPS = 200
+_MEASURES = ("session_duration_s", "pages_viewed")
+_AXES = tuple(f"ln({name})" for name in _MEASURES)
 
 
 @dataclass(frozen=True)
@@ -31,19 +36,21 @@ class Segmentation:
     centres: Sequence[Sequence[float]]
     spreads: Sequence[float]
 
+    def nearest(self) -> Column:
+        """The number of the nearest centre as ``segment``, and the squared ``distance`` to it."""
+        choices = ", ".join(
+            f"struct({self._distance(centre)} as distance, {number} as segment)"
+            for number, centre in enumerate(self.centres, start=1)
+        )
+        return F.expr(f"array_min(array({choices}))")
+
     def segment(self) -> Column:
-        """The number of the nearest centre; null unless duration and pages are above 0."""
-        if not self.centres:
-            return F.lit(None).cast("int")
-        distances = [
-            " + ".join(
-                f"pow((ln({name}) - {middle}d) / {spread}d, 2)"
-                for name, middle, spread in zip(_MEASURES, centre, self.spreads)
-            )
-            for centre in self.centres
-        ]
-        listed = f"array({', '.join(distances)})"
-        return F.expr(f"int(array_position({listed}, array_min({listed})))")
+        """A session's segment; null unless its duration and pages are above 0."""
+        return F.when(_is_measured(), self.nearest()["segment"]).alias("segment")
+
+    def _distance(self, centre: Sequence[float]) -> str:
+        terms = zip(_AXES, centre, self.spreads)
+        return " + ".join(f"pow(({axis} - {at}d) / {spread}d, 2)" for axis, at, spread in terms)
 
 
 def engagement_segments(sessions: DataFrame) -> DataFrame:
@@ -53,7 +60,7 @@ def engagement_segments(sessions: DataFrame) -> DataFrame:
     segmentation = _fit(points)
     for profile in sorted(_profiles(points, segmentation).collect()):
         log.info("engagement %s", profile.asDict())
-    return visits.select("session_id", "converted", segmentation.segment().alias("segment"))
+    return visits.select("session_id", "converted", segmentation.segment())
 
 
 def segment_profiles(sessions: DataFrame) -> DataFrame:
@@ -66,72 +73,70 @@ def _visits(sessions: DataFrame) -> DataFrame:
     return sessions.select("session_id", "converted", *_MEASURES).distinct()
 
 
+def _is_measured() -> Column:
+    return (F.col("session_duration_s") > 0) & (F.col("pages_viewed") > 0)
+
+
 def _points(visits: DataFrame) -> DataFrame:
-    return pin(session_counts(visits.where(F.least(*map(F.zeroifnull, _MEASURES)) > 0), *_MEASURES))
+    return pin(session_counts(visits.where(_is_measured()), *_MEASURES))
 
 
 def _mean(value: str) -> str:
-    return f"sum(sessions * {value}) / sum(sessions)"
+    """SQL for the mean over sessions. Ten decimals hide the order of adding, so reruns agree."""
+    return f"round(sum(sessions * {value}) / sum(sessions), 10)"
 
 
 def _profiles(points: DataFrame, segmentation: Segmentation) -> DataFrame:
+    duration, pages = (F.exp(F.expr(_mean(axis))) for axis in _AXES)
     return (
-        points.groupBy(segmentation.segment().alias("segment"))
+        points.groupBy(segmentation.segment())
         .agg(
             *sums("sessions", "conversions"),
-            F.expr(f"exp({_mean('ln(session_duration_s)')})").alias("typical_duration_s"),
-            F.expr(f"exp({_mean('ln(pages_viewed)')})").alias("typical_pages"),
+            duration.alias("typical_duration_s"),
+            pages.alias("typical_pages"),
         )
         .withColumn("cvr", cvr())
     )
 
 
 def _fit(points: DataFrame) -> Segmentation:
-    summary = np.array(sorted(_summary(points).collect()), dtype=float)
-    if not len(summary):
-        return Segmentation([], [])
-    logs, squares, weights = summary[:, :2], summary[:, 2:4], summary[:, 4]
-    means = np.average(logs, axis=0, weights=weights)
-    within_cells = np.maximum(squares - logs**2, 0)
-    spreads = np.sqrt(np.average((logs - means) ** 2 + within_cells, axis=0, weights=weights))
-    spreads[np.ptp(logs, axis=0) < 1e-12] = 1.0
-    draws = np.random.default_rng(0)
-    tries = [_k_means(logs / spreads, weights, draws) for _ in range(_STARTS)]
-    _, centres = min(tries, key=lambda outcome: outcome[0])
-    return Segmentation(sorted((centres * spreads).tolist()), spreads.tolist())
-
-
-def _summary(points: DataFrame) -> DataFrame:
-    """The points' logarithms, squares and weights; pooled in a grid if there are too many."""
-    logs = [f"ln({name})" for name in _MEASURES]
-    count, *widths = points.selectExpr("count(*)", *[f"max({x}) - min({x})" for x in logs]).first()
-    values = [*logs, *[f"pow({x}, 2)" for x in logs]]
-    if count <= GRID**2:
-        return points.selectExpr(*values, "sessions")
-    cells = [F.floor(F.expr(x) * GRID / (width or 1)) for x, width in zip(logs, widths)]
-    # Twelve decimals hide the order in which Spark happened to add, so that reruns agree.
-    pooled = [F.round(F.expr(_mean(value)), 12).alias(f"mean_{n}") for n, value in enumerate(values)]
-    grid = points.groupBy(*cells).agg(*pooled, *sums("sessions"))
-    return grid.select(*grid.columns[2:])
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, draws: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means from one k-means++ start: the sum of squared distances, and the centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((points[:, axis] - centres[:, axis, None]) ** 2 for axis in range(2))
-
-    centres, odds = points[:0], weights
-    while len(centres) < SEGMENTS and odds.any():
-        centres = np.vstack([centres, draws.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=0)
-    for _ in range(_MOST_STEPS):
-        members = weights * (distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None])
-        if not members.any(axis=1).all():
-            return np.inf, centres
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
+    """Lloyd's algorithm. A segment that falls empty starts anew at the point served worst."""
+    previous = current = _one_centre_per_quadrant(points)
+    for step in range(_MOST_STEPS):
+        segments = _members(points, current, previous)
+        centres = [row.centre for row in segments]
+        divisible = [row.farthest for row in segments if row.points > 1]
+        if len(centres) < SEGMENTS and divisible:
+            centres.append(max(divisible).point)
+        elif not segments or (step > 0 and _has_settled(segments)):
             break
-    return weights @ distances(centres).min(axis=0), centres
+        previous, current = current, Segmentation(sorted(centres), current.spreads)
+    return current
+
+
+def _one_centre_per_quadrant(points: DataFrame) -> Segmentation:
+    means = points.selectExpr(*[f"zeroifnull({_mean(axis)})" for axis in _AXES]).first()
+    variances = points.selectExpr(*[_mean(f"pow({x} - {m}d, 2)") for x, m in zip(_AXES, means)])
+    spreads = [(variance or 1.0) ** 0.5 for variance in variances.first()]
+    sides = [(mean - spread, mean + spread) for mean, spread in zip(means, spreads)]
+    return Segmentation(list(product(*sides)), spreads)
+
+
+def _members(points: DataFrame, current: Segmentation, previous: Segmentation) -> list[Row]:
+    """One row for each segment that has points, in segment order."""
+    assigned = points.withColumns({"now": current.nearest(), "before": previous.nearest()})
+    summary = assigned.groupBy("now.segment").agg(
+        F.expr(f"array({', '.join(map(_mean, _AXES))})").alias("centre"),
+        F.expr(f"max(struct(now.distance, array({', '.join(_AXES)}) as point))").alias("farthest"),
+        F.count("*").alias("points"),
+        F.sum("sessions").alias("sessions"),
+        F.expr("sum(if(now.segment = before.segment, 0, sessions))").alias("newcomers"),
+    )
+    return sorted(summary.collect())
+
+
+def _has_settled(segments: Sequence[Row]) -> bool:
+    """Whether few sessions still move, and the segments are numbered by their new centres."""
+    by_centre = [row.segment for row in sorted(segments, key=lambda row: row.centre)]
+    moved = sum(row.newcomers for row in segments) / sum(row.sessions for row in segments)
+    return moved <= SETTLED_SHARE and by_centre == list(range(1, len(segments) + 1))

@@ -51,7 +51,9 @@ def _priors(counts: DataFrame) -> DataFrame:
     step = (high - low) / _STEPS
     coarse = _evaluate(terms.withColumns({"low": F.lit(low), "high": F.lit(high)}))
     best = F.max_by("log_strength", "likelihood")
-    brackets = coarse.groupBy("channel").agg((best - step).alias("low"), (best + step).alias("high"))
+    brackets = coarse.groupBy("channel").agg(
+        (best - step).alias("low"), (best + step).alias("high")
+    )
     peaks = _zero_of_slope(_evaluate(terms.join(brackets, "channel")))
     strength = held_within(F.exp("log_strength"), WEAKEST, STRONGEST)
     return channels.join(peaks, "channel", "left").select(

@@ -33,7 +33,8 @@ PRODUCT_ELASTICITY = """
         sum(if(discount_pct > 0, quantity, 0))::bigint as discounted_units,
         sum(if(discount_pct = 0, quantity, 0) * ratio) as expected_units,
         (expected_units - discounted_units)
-            / nullif(sum(if(discount_pct = 0, quantity, 0) * ratio * mean_discount), 0) as elasticity
+            / nullif(sum(if(discount_pct = 0, quantity, 0) * ratio * mean_discount), 0)
+            as elasticity
     from web_orders join (
         select channel, count_if(discount_pct > 0) / count_if(discount_pct = 0) as ratio,
             avg(discount_pct) filter (discount_pct > 0) as mean_discount

@@ -68,8 +68,9 @@ def running_totals(
     earlier_pieces = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*piece).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
 
-    sums = placed.groupBy(*piece).agg(*[total(value).alias(name) for name, value in amounts.items()])
-    carried = sums.select(
+    sums = [total(value).alias(name) for name, value in amounts.items()]
+    piece_totals = placed.groupBy(*piece).agg(*sums)
+    carried = piece_totals.select(
         *piece,
         *[F.sum(name).over(earlier_pieces).alias(f"{name}_carried") for name in amounts],
         *[F.sum(name).over(group).alias(f"{name}_in_all") for name in amounts],

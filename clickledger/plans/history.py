@@ -34,7 +34,8 @@ def build_history(spark: SparkSession, input_folder: str, output_folder: str) ->
         spark, input_folder, tables.VISIT_FEED, tables.CAMPAIGNS, tables.PRODUCTS
     )
     output = Warehouse(spark, output_folder)
-    sessions = credit_visits(assign_ids(complete_visits(feed), SESSION_IDS, ["visit_id"]), campaigns)
+    visits = assign_ids(complete_visits(feed), SESSION_IDS, ["visit_id"])
+    sessions = credit_visits(visits, campaigns)
 
     def export_orders() -> None:
         baskets = pin(price_baskets(sessions, products))

@@ -39,10 +39,15 @@ log = logging.getLogger(__name__)
 _FILE = ("dataset", "file_name")
 
 
-def add_default_plan(warehouse: Warehouse) -> None:
-    """Write the default channel plan and catalogue, unless the warehouse has its own."""
+def store_plan(warehouse: Warehouse, source: Warehouse | None = None) -> None:
+    """Give a warehouse the channel plan and the catalogue of ``source``.
+
+    Without a source it keeps its own, or gets the default ones if it has none.
+    """
     for table, defaults in ((CHANNELS, CHANNEL_PLAN), (PRODUCTS, CATALOGUE)):
-        if not warehouse.has(table):
+        if source:
+            warehouse.replace(table, pin(source.read(table)))
+        elif not warehouse.has(table):
             rows = warehouse.spark.createDataFrame(defaults, table.schema)
             warehouse.replace(table, rows.repartition(1))
 

@@ -114,8 +114,8 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     target = Warehouse.scratch(spark, "reload")
     loading.load_good_lines(read_export(spark, export), target, date.today())
 
-    def rows_in(warehouse: Warehouse) -> DataFrame:
-        return stack(warehouse.read(d.table).select(F.lit(d.name).alias("dataset")) for d in DATASETS)
+    def rows_in(tables: Warehouse) -> DataFrame:
+        return stack(tables.read(d.table).select(F.lit(d.name).alias("dataset")) for d in DATASETS)
 
     counts = _row_counts(
         "dataset",
@@ -196,7 +196,8 @@ def partition_pruned_scan(
 
 def compact_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the sessions without copies, clustered by day, and report on each day."""
-    return upkeep.compact_sessions(Warehouse(spark, folder), into=Warehouse.scratch(spark, "compact"))
+    target = Warehouse.scratch(spark, "compact")
+    return upkeep.compact_sessions(Warehouse(spark, folder), into=target)
 
 
 def repair_missing_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,8 @@ def credited_and_priced(offers: str = "select *, null::date as added_on from cam
             on c.channel = v.channel and session_date between start_date and end_date
             and coalesce(added_on, '0001-01-01') <= v.run_date
         window visit as (partition by visit_id)
-        qualify live_campaigns = 0
-            or row_number() over (visit order by campaign_id) = visit_id % nullif(live_campaigns, 0) + 1),
+        qualify live_campaigns = 0 or row_number() over (visit order by campaign_id)
+            = visit_id % nullif(live_campaigns, 0) + 1),
     priced as (
         select v.*, product, category, base_price_usd, basket.quantity as quantity,
             round(base_price_usd::decimal(12,2) * (1 - discount_pct::decimal(4,2)), 2) as price,
@@ -59,7 +59,8 @@ ALLOCATE_IDS = f"""with {COMPLETE_VISITS}
     from visits"""
 
 ATTRIBUTE_VISITS = f"""with {credited_and_priced()}
-    select visit_id, session_date, channel, live_campaigns, campaign_id, discount_pct from credited"""
+    select visit_id, session_date, channel, live_campaigns, campaign_id, discount_pct
+    from credited"""
 
 PRICE_ORDERS = f"""with {credited_and_priced()}
     select visit_id, channel, campaign_id, session_date as order_date, product, category,
@@ -98,8 +99,10 @@ EXPORT_TO_REPORT = f"""with {CHECKED_LINES}
         coalesce(sum(revenue_usd::decimal(18,2)), 0)::double / nullif(spend_usd, 0) as roas
     from (
         (select distinct on (campaign_id) * from good_campaigns order by line_id desc)
-        union all by name (select distinct on (session_id) * from good_sessions order by line_id desc)
-        union all by name (select distinct on (order_id) * from good_orders order by line_id desc))
+        union all by name
+        (select distinct on (session_id) * from good_sessions order by line_id desc)
+        union all by name
+        (select distinct on (order_id) * from good_orders order by line_id desc))
     group by channel"""
 
 LOAD_ROW_COUNTS = """
@@ -109,7 +112,8 @@ LOAD_ROW_COUNTS = """
         select 'campaigns', campaign_id, '' not in (campaign_id, channel) from campaigns
         union all select 'sessions', session_id, '' not in (session_id, channel) from web_sessions
         union all
-        select 'orders', order_id, '' not in (order_id, session_id, channel, product) from web_orders
+        select 'orders', order_id, '' not in (order_id, session_id, channel, product)
+        from web_orders
     ) stored (dataset, id, filled)
     group by all"""
 
@@ -129,7 +133,8 @@ IDEMPOTENT_APPEND = f"""with {CHECKED_LINES}
 
 MERGE_SESSION_REVISIONS = f"""with {CHECKED_LINES}
     select session_id,
-        if(session_id in (select session_id from web_sessions), 'updated', 'inserted') as change_type,
+        if(session_id in (select session_id from web_sessions), 'updated', 'inserted')
+            as change_type,
         * exclude (session_id)
     from (
         (select distinct on (session_id) * exclude (line_id, file_name)

@@ -112,9 +112,10 @@ def _stored_runs(numbers: DataFrame) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, int(number & 63)))").alias("bits")
     )
 
-    def without_neighbour(shifted: str) -> str:
-        return f"filter(sequence(0, 63), bit -> getbit(bits & ~{shifted}(bits, 1), bit) = 1)"
+    def set_bits(mask: str) -> str:
+        return f"filter(sequence(0, 63), bit -> getbit({mask}, bit) = 1)"
 
-    ends = f"arrays_zip({without_neighbour('shiftleft')}, {without_neighbour('shiftrightunsigned')})"
-    runs = words.selectExpr("word", f"inline({ends}) as (first_bit, last_bit)")
-    return runs.selectExpr("word * 64 + first_bit as low", "word * 64 + last_bit as high")
+    firsts = set_bits("bits & ~shiftleft(bits, 1)")
+    lasts = set_bits("bits & ~shiftrightunsigned(bits, 1)")
+    runs = words.selectExpr("word", f"inline(arrays_zip({firsts}, {lasts})) as (first, last)")
+    return runs.selectExpr("word * 64 + first as low", "word * 64 + last as high")

@@ -119,7 +119,8 @@ ORDER_RECONCILE = """
         s.session_id is not null and o.campaign_id is distinct from s.campaign_id as bad_campaign,
         s.session_id is not null and o.discount_pct != s.discount_pct as bad_discount,
         s.session_id is not null and order_date != session_ts::date as bad_date
-    from web_orders o left join (select distinct * from web_sessions) s on s.session_id = o.session_id
+    from web_orders o
+    left join (select distinct * from web_sessions) s on s.session_id = o.session_id
     where bad_price or bad_revenue or bad_channel or bad_campaign or bad_discount or bad_date"""
 
 ATTRIBUTION_VIOLATIONS = f"""
@@ -141,7 +142,8 @@ ATTRIBUTION_VIOLATIONS = f"""
 
 MARGIN_RATE_BOUNDS = """
     select product, count(*) as orders, count(margin) as measured,
-        min(margin::double / revenue_usd) as min_rate, max(margin::double / revenue_usd) as max_rate,
+        min(margin::double / revenue_usd) as min_rate,
+        max(margin::double / revenue_usd) as max_rate,
         count(*) filter (margin < 0.55 * revenue - 0.005) as below_band,
         count(*) filter (margin > 0.75 * revenue + 0.005) as above_band
     from (

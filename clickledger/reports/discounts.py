@@ -14,7 +14,7 @@ from clickledger.scratch import pin
 
 def tiers_with_base(sessions: DataFrame) -> DataFrame:
     """Counts per channel and discount above 0, beside the channel's undiscounted counts."""
-    base = {f"base_{name}": F.zeroifnull(undiscounted(name)) for name in ("sessions", "conversions")}
+    base = {f"base_{m}": F.zeroifnull(undiscounted(m)) for m in ("sessions", "conversions")}
     tiers = session_counts(sessions, "channel", "discount_pct")
     return tiers.withColumns(base).where(F.col("discount_pct") > 0)
 

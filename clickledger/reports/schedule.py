@@ -7,13 +7,14 @@ days is bounded by the calendar, and no two campaigns are ever paired.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import dollars, total
 from clickledger.functions.rates import is_paid
 from clickledger.operators.calendar import (
     day_array,
+    day_literal,
     distinct_days,
     has_window,
     live_on,
@@ -26,6 +27,7 @@ from clickledger.scratch import pin
 
 _WINDOW = ("channel", "start_date", "end_date")
 _OFFER = (*_WINDOW, "discount_pct")
+_TIER_DAY = ("channel", "report_date", "discount_pct")
 
 
 def campaign_coverage(sessions: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -119,33 +121,20 @@ def campaign_overlap(campaigns: DataFrame) -> DataFrame:
     So it is enough to count live and starting campaigns on the days when any starts or stops.
     """
     campaigns = campaigns.where(has_window()).select("campaign_id", *_OFFER)
-    turns = campaigns.select(F.explode(F.array("start_date", F.date_add("end_date", 1))))
-    running = _live_counts(campaigns, _OFFER, distinct_days(turns, "col"))
-    is_first_day = F.col("report_date") == F.col("start_date")
-
-    tier = ["channel", "report_date", "discount_pct"]
-    everyone = Window.partitionBy("channel", "report_date")
-    deeper = everyone.orderBy(F.desc("discount_pct")).rowsBetween(Window.unboundedPreceding, -1)
-    crowd = (
-        running.groupBy(*tier)
-        .agg(
-            F.sum("live_campaigns").alias("live"),
-            F.sum(F.when(is_first_day, F.col("live_campaigns"))).alias("starting"),
-        )
-        .select(
-            *tier,
-            *[F.sum(name).over(everyone).alias(f"all_{name}") for name in ("live", "starting")],
-            *[F.sum(name).over(deeper).alias(f"deeper_{name}") for name in ("live", "starting")],
-        )
+    turn = F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("turn")
+    turns = campaigns.select(turn).where(F.col("turn") <= day_literal(date.max))
+    running = _live_counts(campaigns, _OFFER, distinct_days(turns, "turn")).withColumn(
+        "is_first_day", F.col("report_date") == F.col("start_date")
     )
 
-    def met(who: str):
-        return total(F.when(is_first_day, F.col(f"{who}_live")).otherwise(F.col(f"{who}_starting")))
+    def met(who: str) -> Column:
+        live, starting = F.col(f"{who}_live"), F.col(f"{who}_starting")
+        return total(F.when(F.col("is_first_day"), live).otherwise(starting))
 
     next_turn = F.lead("report_date").over(Window.partitionBy(*_OFFER).orderBy("report_date"))
     days = F.datediff(F.coalesce(next_turn, F.date_add("end_date", 1)), "report_date")
     rivalry = (
-        running.join(crowd, tier)
+        running.join(_crowds(running), list(_TIER_DAY))
         .withColumn("days", days)
         .groupBy(*_OFFER)
         .agg(
@@ -158,3 +147,21 @@ def campaign_overlap(campaigns: DataFrame) -> DataFrame:
     return lookup(campaigns, pin(rivalry), _OFFER).select(
         "campaign_id", "channel", "rivals", "deeper_rivals", "peak_live", "solo_days"
     )
+
+
+def _crowds(running: DataFrame) -> DataFrame:
+    """Per channel, day and discount: the live and starting campaigns, in all and at deeper ones."""
+    everyone = Window.partitionBy("channel", "report_date")
+    deeper = everyone.orderBy(F.desc("discount_pct")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        running.groupBy(*_TIER_DAY)
+        .agg(
+            F.sum("live_campaigns").alias("live"),
+            F.sum(F.when(F.col("is_first_day"), F.col("live_campaigns"))).alias("starting"),
+        )
+        .select(
+            *_TIER_DAY,
+            *[F.sum(name).over(everyone).alias(f"all_{name}") for name in ("live", "starting")],
+            *[F.sum(name).over(deeper).alias(f"deeper_{name}") for name in ("live", "starting")],
+        )
+    )

@@ -57,14 +57,17 @@ def daily_sketches(sessions: DataFrame) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Distinct sessions and campaigns per channel and month; a null month covers all months."""
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}")
-        for name in ("sessions", "campaigns")
-    ]
+
+    def estimate(name: str) -> Column:
+        # A sketch that grew value by value uses an estimator that depends on their order. Merging
+        # it with itself switches to the one that depends only on which values there were.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"distinct_{name}")
+
     return (
         sketches.withColumn("month_start", month_of("session_date"))
         .groupingSets([["channel", "month_start"], ["channel"]], "channel", "month_start")
-        .agg(F.sum("row_count").alias("row_count"), *estimates)
+        .agg(F.sum("row_count").alias("row_count"), estimate("sessions"), estimate("campaigns"))
     )
 
 
@@ -79,7 +82,9 @@ def heavy_campaigns(sessions: DataFrame) -> DataFrame:
             F.count("*").alias("channel_sessions"),
         )
         .select(
-            "channel", F.inline("top").alias("campaign_id", "estimated_sessions"), "channel_sessions"
+            "channel",
+            F.inline("top").alias("campaign_id", "estimated_sessions"),
+            "channel_sessions",
         )
         .where(F.col("estimated_sessions") >= HEAVY_SHARE * F.col("channel_sessions"))
     )

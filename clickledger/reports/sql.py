@@ -84,7 +84,8 @@ PRODUCT_DISCOUNT_SUMMARY = f"""with {_TABLES}
 OVERALL_KPIS = f"""with {_TABLES}
     select (select count(*) from c) as campaigns, sessions, conversions,
         conversions / nullif(sessions, 0) as cvr, orders, revenue_usd,
-        printf('%.2f%%', round_even(10000 * conversions / nullif(sessions, 0), 0) / 100) as cvr_text,
+        printf('%.2f%%', round_even(10000 * conversions / nullif(sessions, 0), 0) / 100)
+            as cvr_text,
         printf('$%,d', round_even(revenue_usd, 0)::bigint) as revenue_text
     from (select count(*) as sessions, count(*) filter (converted) as conversions from s)
     positional join (
@@ -112,7 +113,8 @@ CHANNEL_ROLLING_ROAS = f"""with {_TABLES},
         select channel, unnest((select list(report_date) from calendar)) as report_date
         from (select distinct channel from s)),
     trailing_days as (
-        select g.*, g.report_date - d.report_date < 7 as recent, sessions, conversions, revenue, spend
+        select g.*, g.report_date - d.report_date < 7 as recent,
+            sessions, conversions, revenue, spend
         from grid g left join days d
             on d.channel = g.channel and d.report_date between g.report_date - 13 and g.report_date)
     select channel, report_date, coalesce(sum(sessions) filter (recent), 0)::bigint as sessions_7d,
@@ -127,7 +129,8 @@ TRAFFIC_HEATMAP = """
     select *, conversions / sessions as cvr,
         sessions / sum(sessions) over (partition by channel) as channel_share
     from (
-        select channel, isodow(session_ts)::int as iso_weekday, hour(session_ts)::int as hour_of_day,
+        select channel, isodow(session_ts)::int as iso_weekday,
+            hour(session_ts)::int as hour_of_day,
             count(*) as sessions, count(*) filter (converted) as conversions
         from web_sessions group by all)"""
 
@@ -165,7 +168,8 @@ ATTRIBUTE_SESSIONS = f"""with {_TABLES},
     offers as (
         select v.*, c.campaign_id as offer, coalesce(c.discount_pct, 0) as offered_pct,
             coalesce(try_cast(regexp_extract(session_id, '^S([0-9]+)$', 1) as bigint), 0)
-                % count(*) over visit + 1 = row_number() over (visit order by c.campaign_id) as drawn
+                % count(*) over visit + 1 = row_number() over (visit order by c.campaign_id)
+                as drawn
         from (select distinct * from s) v
         left join (from c where channel in {_PAID}) c
             on c.channel = v.channel and session_date between start_date and end_date
@@ -373,8 +377,8 @@ SEGMENT_ADJUSTED_LIFT = """
 
 REVENUE_BRIDGE = f"""with {_TABLES},
     sold as (
-        select product, date_trunc('month', order_date)::date as month_start, sum(quantity) as units,
-            (sum(revenue) * 100)::hugeint as cents
+        select product, date_trunc('month', order_date)::date as month_start,
+            sum(quantity) as units, (sum(revenue) * 100)::hugeint as cents
         from o group by all),
     months as (
         select generate_series(

@@ -131,7 +131,7 @@ def _stitched(lines: DataFrame) -> DataFrame:
     """Join the lines from each opening to its closing. A record stays in the piece it starts in."""
     in_piece = Window.partitionBy(*_PIECE).orderBy("place")
     before = F.col("toggles_before") + F.sum("toggles").over(in_piece) - F.col("toggles")
-    # Lines between the same pair of toggles share a number; any other gets a negative one to itself.
+    # Lines between the same pair of toggles share a number; any other has a negative one.
     record = F.expr("if(toggles = 1 or before % 2 = 1, before div 2, -1 - place)")
     parts = F.sort_array(F.collect_list(F.struct("piece", "place", "text")))
     return (

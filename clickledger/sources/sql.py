@@ -17,9 +17,12 @@ def _fits(number: int, kind: str) -> str:
 def _checked(dataset: str, layout: str) -> str:
     """``<dataset>_lines`` and ``good_<dataset>``, from names and types; ``!`` marks required."""
     fields = [(n, *field.split()) for n, field in enumerate(layout.split(","), start=1)]
-    mistyped = " ".join(f"when not {_fits(n, kind)} then {n}" for n, _, kind in fields if kind != "text")
+    parsed = [(n, kind) for n, _, kind in fields if kind != "text"]
+    mistyped = " ".join(f"when not {_fits(n, kind)} then {n}" for n, kind in parsed)
     missing = " ".join(f"when f[{n}] is null then {n}" for n, name, _ in fields if "!" in name)
-    typed = ", ".join(f"try_cast(f[{n}] as {kind}) as {name.strip('!')}" for n, name, kind in fields)
+    typed = ", ".join(
+        f"try_cast(f[{n}] as {kind}) as {name.strip('!')}" for n, name, kind in fields
+    )
     return f"""
     {dataset}_lines as (
         select *, case {mistyped} end as mistyped, case {missing} end as missing,

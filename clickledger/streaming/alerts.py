@@ -11,13 +11,16 @@ from clickledger.functions.money import cents, dollars
 from clickledger.operators.calendar import distinct_days, on_days
 from clickledger.operators.totals import add_up, orders_per_session, stack, sums
 from clickledger.scratch import pin
+from clickledger.session import side_by_side
 from clickledger.sources.tables import ORDERS, SESSIONS, Table
 from clickledger.streaming.batches import Stream
 
 # An order is timely when it is stored at most this many days before or after its session.
 ORDER_GRACE_DAYS = 2
 
-CAMPAIGN_CLICKS = Table("campaign_clicks", "campaign_id string not null, click_count bigint not null")
+CAMPAIGN_CLICKS = Table(
+    "campaign_clicks", "campaign_id string not null, click_count bigint not null"
+)
 
 BUDGET_ALERTS = Table(
     "budget_alerts",
@@ -88,15 +91,21 @@ def watch_orders(stream: Stream) -> StreamingQuery:
     A conversion is overdue until such an order comes. Either may come first: a batch matches anew
     the few runs that its rows can affect.
     """
-    conversions = stream.read(SESSIONS).where("converted").select("session_id", "loaded_on", "channel")
-    orders = stream.read(ORDERS).select("session_id", "loaded_on", "order_id", "revenue_usd")
+    shared = ["session_id", "loaded_on"]
+    conversions = stream.read(SESSIONS).where("converted").select(*shared, "channel")
+    orders = stream.read(ORDERS).select(*shared, "order_id", "revenue_usd")
 
     def handle(rows: DataFrame, _batch: int) -> None:
-        stream.target.append(ARRIVALS, rows.distinct())
-        affected = _within_grace(distinct_days(rows, "loaded_on"))
-        nearby = stream.target.read_days(ARRIVALS, _within_grace(affected))
+        new = pin(rows.distinct())
+        affected = _within_grace(distinct_days(new, "loaded_on"))
+        nearby = stack([stream.target.read_days(ARRIVALS, _within_grace(affected)), new])
         due = nearby.where(F.isnull("order_id") & on_days("loaded_on", affected))
-        stream.target.replace_days(ORDER_MATCHES, _match(due, nearby.where("order_id is not null")))
+        matches = _match(due, nearby.where("order_id is not null"))
+        side_by_side(
+            stream.spark,
+            lambda: stream.target.append(ARRIVALS, new),
+            lambda: stream.target.replace_days(ORDER_MATCHES, matches),
+        )
 
     return stream.start("orders", stack([conversions, orders]), handle)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from clickledger.operators.joins import without_keys
+from clickledger.operators.ordering import first_per_key
 from clickledger.scratch import pin
 from clickledger.session import side_by_side
 from clickledger.sources import storage
@@ -87,7 +88,7 @@ class LiveTotals:
         seen = Table(f"{self.table.name}_seen", columns, day=self.run)
         # Keys that a failed attempt at this very batch noted must not hide its rows.
         earlier = stream.target.read_near(seen, rows, self.key).where(F.col("batch") < batch)
-        new = pin(without_keys(rows.distinct(), earlier, [self.key]))
+        new = pin(without_keys(first_per_key(rows, [self.key]), earlier, [self.key]))
         versions = stream.versions(self.table)
         side_by_side(
             stream.spark,

@@ -53,7 +53,9 @@ def _add_visits(stored: DataFrame, visits: DataFrame) -> DataFrame:
 
 def _add_orders(stored: DataFrame, orders: DataFrame) -> DataFrame:
     tier = ["product", "discount_pct"]
-    in_cents = stored.withColumns({f"{m}_cents": cents(f"{m}_usd") for m in ("revenue", "gross_margin")})
+    in_cents = stored.withColumns(
+        {"revenue_cents": cents("revenue_usd"), "gross_margin_cents": cents("gross_margin_usd")}
+    )
     new = order_measures(orders, *tier, F.col("order_date").alias("last_order_date"))
     return (
         stack([in_cents, new])

@@ -1,4 +1,4 @@
-"""A small made-up shop with every flaw that the tables may have; its CSV text is broken on purpose."""
+"""A small made-up shop with every flaw the tables may have. Its CSV text is broken on purpose."""
 
 import random
 
@@ -15,7 +15,8 @@ from tests.shop import (
     visit,
 )
 
-CHANNELS = ["email"] * 4 + ["paid_search"] * 3 + ["paid_social", "direct", "Email", "paid_search ", ""]
+MISSPELLED_CHANNELS = ["Email", "paid_search ", ""]
+CHANNELS = ["email"] * 4 + ["paid_search"] * 3 + ["paid_social", "direct", *MISSPELLED_CHANNELS]
 DAYS = [-62, -31, -4, -3, -1, 0, 1, 3, 4, 11, 38]
 DISCOUNTS = [0.0, 0.0, 0.0, 0.05, 0.1, 0.25, 0.12, 0.5]
 NAMES = [None, "", "  padded  ", 'a "quoted", name', "two\nlines", "back\\slash\\", "é🎈" * 30]
@@ -156,8 +157,11 @@ def _visits(pick):
 
 
 def _export(pick, campaigns, sessions):
-    revised = [row | pick([{}, {"country": None}, {"session_ts": moment(5)}]) for row in sessions[:30]]
-    fresh = [session(20_000_000 + n % 9, pick(DAYS[:4]), channel=pick(CHANNELS[:9])) for n in range(15)]
+    revisions = [{}, {"country": None}, {"session_ts": moment(5)}]
+    revised = [row | pick(revisions) for row in sessions[:30]]
+    fresh = [
+        session(20_000_000 + n % 9, pick(DAYS[:4]), channel=pick(CHANNELS[:9])) for n in range(15)
+    ]
     broken = [csv_line(session(30_000_000), **texts) for texts in BROKEN_SESSION_FIELDS]
     odd = [csv_line(session(40_000_000 + n), **texts) for n, texts in enumerate(ODD_SESSION_FIELDS)]
     sold = [csv_line(order(9_999_950 + n % 4, pick(DAYS), revenue_usd=n + 0.5)) for n in range(6)]

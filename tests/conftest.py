@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from clickledger.operators import joins
-from clickledger.session import build_session, overriding
+from clickledger.session import build_session
 from clickledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.faults import plans_for_large_tables
 from tests.shop import write_shop
 
 
@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # On tables this small, the JVM's slower compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Australia/Adelaide",
@@ -54,14 +57,6 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes small tables take the paths of large ones: no broadcasts, hot keys, many ranges."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 4)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with overriding(spark, settings):
+def as_if_large(spark):
+    with plans_for_large_tables(spark):
         yield

@@ -1,15 +1,17 @@
-"""Making a job stop at a chosen write, as a lost machine would."""
+"""Conditions that small test runs would not meet by themselves."""
 
 from contextlib import contextmanager
 
 import pytest
 
+from clickledger.operators import joins
+from clickledger.session import overriding
 from clickledger.sources.warehouse import Warehouse
 
 
 @contextmanager
 def stopping_at(table_name, method="append"):
-    """Within the block, writing that table fails, and the failure must end the block."""
+    """Writing that table fails, as on a lost machine, and the failure must end the block."""
     write = getattr(Warehouse, method)
 
     def failing(warehouse, table, rows):
@@ -17,6 +19,21 @@ def stopping_at(table_name, method="append"):
             raise OSError("stopped for the test")
         return write(warehouse, table, rows)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Warehouse, method, failing)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
+@contextmanager
+def plans_for_large_tables(spark):
+    """Small tables take the paths of large ones: no broadcasts, hot keys, many ranges."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, overriding(spark, settings):
+        patch.setattr(joins, "BROADCAST_BYTES", -1)
+        patch.setattr(joins, "HOT_KEY_ROWS", 3)
+        patch.setattr(joins, "MAX_HOT_KEYS", 4)
         yield

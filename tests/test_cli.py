@@ -1,12 +1,27 @@
 """The commands, chained as a team would run them."""
 
+import pytest
+
 from clickledger.catalog import QUERIES
 from clickledger.cli import main
 from clickledger.plans.rollups import CAMPAIGN_TOTALS, CHANNEL_REPORT
+from clickledger.sources.csv_files import read_csv
+from clickledger.sources.exports import ORDER_EXPORT
 from clickledger.sources.tables import ORDERS, SESSIONS, VISIT_FEED
 from clickledger.sources.versions import Versions
 from clickledger.sources.warehouse import Warehouse
-from tests.shop import basket, campaign, day, land, request, values, visit
+from tests.shop import (
+    basket,
+    campaign,
+    day,
+    export_lines,
+    land,
+    moment,
+    request,
+    session,
+    values,
+    visit,
+)
 
 
 def run(*arguments):
@@ -27,20 +42,46 @@ def test_from_raw_visits_to_the_dashboard(spark, shop, warehouse, tmp_path):
     run("history", past.root, export)
     run("load", export, warehouse.root, "--run-date", day(0))
     run("append", export, warehouse.root, "sessions", "--keep-repeats", "--run-date", day(0))
-    run("compact", warehouse.root, "--day", day(0))
+    run("compact", warehouse.root)
     run("merge", export, warehouse.root)
     run("refresh", warehouse.root, warehouse.root)
     run("daily", feeds.root, warehouse.root, "--run-date", day(1))
     run("refresh", warehouse.root, warehouse.root, "--run-date", day(1))
     run("stream", "visits", landing.root, warehouse.root)
     run("repair", warehouse.root)
+    # The one flaw: the feeds sold a product that the default catalogue does not list.
+    with pytest.raises(SystemExit, match="failed checks: domain_violations$"):
+        run("check", warehouse.root)
     run("totals", warehouse.root, tmp_path / "totals", "2024-03")
     run("dashboard", warehouse.root, tmp_path / "dashboard")
     run("query", "cvr_gap", warehouse.root, "--save", tmp_path / "gap")
+    run("export", warehouse.root, export)
 
     assert values(warehouse.read(SESSIONS), "session_no") == [1, 2, 3, 4]
-    assert values(warehouse.read(ORDERS), "revenue_usd") == [22.05, 22.05, 26.1]
-    assert values(warehouse.read(CHANNEL_REPORT), "report_date", "sessions") == [(day(0), 2), (day(1), 1)]
-    assert values(Versions(spark, str(tmp_path / "totals")).read(CAMPAIGN_TOTALS), "orders") == [1, 1]
+    for orders in (warehouse.read(ORDERS), read_csv(spark, ORDER_EXPORT, str(export))):
+        assert values(orders, "revenue_usd") == [22.05, 22.05, 26.1]
+    report, totals = warehouse.read(CHANNEL_REPORT), Versions(spark, str(tmp_path / "totals"))
+    assert values(report, "report_date", "sessions") == [(day(0), 2), (day(1), 1)]
+    assert values(totals.read(CAMPAIGN_TOTALS), "orders") == [1, 1]
     assert Versions(spark, str(tmp_path / "dashboard")).latest() == 1
     assert values(spark.read.parquet(str(tmp_path / "gap")), "sessions", "conversions") == [(4, 3)]
+
+
+def test_findings_fail_the_check_unless_they_are_allowed(shop):
+    source = shop(web_sessions=[session(1, device="watch")] * 2)
+    with pytest.raises(SystemExit, match="failed checks: duplicate_keys$"):
+        run("check", source.root, "--allow", "domain_violations")
+
+
+def test_sql_sees_tables_and_views_under_their_exported_names(spark, shop, tmp_path):
+    statement = "select timestamp, cvr from sessions join channel_daily using (channel)"
+    run("sql", shop(web_sessions=[session(1)]).root, statement, "--save", tmp_path / "result")
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == [(moment(0), 0.0)]
+
+
+def test_missing_input_ends_with_a_one_line_message(shop, warehouse):
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        run("query", "channel_daily", warehouse.root)
+    sessions_only = shop(export_lines=export_lines({"sessions-1.csv": []}))
+    with pytest.raises(SystemExit, match="no file for: campaigns, orders"):
+        run("load", sessions_only.root, warehouse.root, "--line-by-line")

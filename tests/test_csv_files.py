@@ -1,4 +1,7 @@
-"""Real CSV files: writing them, reading them back, and cutting them into records."""
+"""Real CSV files: writing them, reading them back, and cutting them into records.
+
+The damaged files are made up for these tests.
+"""
 
 import csv
 import random

@@ -76,8 +76,8 @@ def test_orders_are_priced_even_if_an_old_orphan_names_their_session(undisturbed
 
 
 def test_unusable_visits_and_baskets_are_set_aside(undisturbed):
-    assert values(undisturbed.read(REJECTED_VISITS), "visit_id", "reason") == [(23, "missing_channel")]
-    unpriced = undisturbed.read(UNPRICED_CONVERSIONS)
+    rejected, unpriced = map(undisturbed.read, (REJECTED_VISITS, UNPRICED_CONVERSIONS))
+    assert values(rejected, "visit_id", "reason") == [(23, "missing_channel")]
     assert values(unpriced, "visit_id", "reason") == [(22, "unknown_product")]
 
 

@@ -1,5 +1,8 @@
 """Every query that has a plain SQL definition returns exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from clickledger.catalog import QUERIES
@@ -8,6 +11,7 @@ from clickledger.plans import sql as plans
 from clickledger.quality import sql as quality
 from clickledger.reports import sql as reports
 from clickledger.streaming import sql as streaming
+from tests.faults import plans_for_large_tables
 from tests.shop import assert_agrees, export_lines
 
 DEFINITIONS = {
@@ -20,51 +24,67 @@ DEFINITIONS = {
 # The queries that choose a different plan for large tables or hot keys.
 SIZE_DEPENDENT = [
     "allocate_ids",
+    "attribute_sessions",
     "attribute_visits",
     "attribution_violations",
     "campaign_incremental_margin",
     "campaign_overlap",
     "campaign_revenue_concentration",
+    "conversion_order_gaps",
     "daily_increment",
     "engagement_profile",
     "expected_cvr",
+    "fk_orphans",
     "fractional_credit",
+    "idempotent_append",
+    "load_row_counts",
     "merge_session_revisions",
     "order_reconcile",
     "session_order_join",
     "warehouse_load",
 ]
 
-
-@pytest.fixture(scope="module")
-def empty(shop):
-    headers_only = {"campaigns-1.csv": [], "sessions-1.csv": [], "orders-1.csv": []}
-    return shop(export_lines=export_lines(headers_only))
+CASES = [
+    *[("awkward", name) for name in DEFINITIONS],
+    *[("sample", name) for name in DEFINITIONS],
+    *[("empty", name) for name in QUERIES],
+    *[("as_if_large", name) for name in SIZE_DEPENDENT],
+]
 
 
 def check(spark, name, folder):
-    assert_agrees(QUERIES[name](spark, str(folder)), folder, DEFINITIONS[name])
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, awkward, name):
-    check(spark, name, awkward.root)
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, samples, name):
-    check(spark, name, samples / "sf0.001")
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_plans_for_large_tables(spark, awkward, name):
-    check(spark, name, awkward.root)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
+    result = QUERIES[name](spark, str(folder))
     if name in DEFINITIONS:
-        check(spark, name, empty.root)
+        assert_agrees(result, folder, DEFINITIONS[name])
     else:
-        assert QUERIES[name](spark, empty.root).collect() == []
+        assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, shop, awkward, samples):
+    """Runs the selected cases several at a time, since each keeps only a core or two busy."""
+    headers_only = {"campaigns-1.csv": [], "sessions-1.csv": [], "orders-1.csv": []}
+    folders = {
+        "awkward": awkward.root,
+        "sample": samples / "sf0.001",
+        "empty": shop(export_lines=export_lines(headers_only)).root,
+        "as_if_large": awkward.root,
+    }
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "outcomes" in item.fixturenames
+    ]
+    started = {}
+    for tables, folder in folders.items():
+        plans = plans_for_large_tables(spark) if tables == "as_if_large" else nullcontext()
+        with plans, ThreadPoolExecutor(6) as threads:
+            for case in reversed(selected):
+                if case[0] == tables:
+                    started[case] = threads.submit(check, spark, case[1], folder)
+    return started
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_a_query_returns_what_its_definition_does(outcomes, tables, name):
+    outcomes[tables, name].result()

@@ -1,5 +1,9 @@
-"""Loading, appending and merging exports, and the layout of what is written."""
+"""Loading, appending and merging exports, and the layout of what is written.
 
+The bad lines are made up for these tests.
+"""
+
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +12,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickledger.plans import ReconciliationError, deliveries, loading
-from clickledger.plans.upkeep import compact_sessions
+from clickledger.plans.queries import clustered_write
+from clickledger.plans.upkeep import compact, compact_sessions, file_layout, fragmented_days
 from clickledger.sources.exports import SESSION_EXPORT
-from clickledger.sources.tables import CAMPAIGNS, EXPORT_LINES, ORDERS, QUARANTINE, SESSIONS
+from clickledger.sources.tables import (
+    CAMPAIGNS,
+    EXPORT_LINES,
+    ORDERS,
+    PRODUCTS,
+    QUARANTINE,
+    SESSIONS,
+)
+from tests.faults import stopping_at
 from tests.shop import campaign, csv_line, data_files, day, export_lines, order, session, values
 
 
@@ -37,6 +50,12 @@ def test_a_load_replaces_all_earlier_contents(export, warehouse):
     assert warehouse.read(CAMPAIGNS).count() == warehouse.read(QUARANTINE).count() == 0
 
 
+def test_a_catalogue_of_the_shop_replaces_the_default_and_is_kept(shop, warehouse):
+    for source in (None, shop(), None):
+        loading.store_plan(warehouse, source)
+    assert values(warehouse.read(PRODUCTS), "product") == ["clinic", "course", "relay"]
+
+
 def test_a_missing_dataset_fails_before_anything_is_written(export, warehouse):
     with pytest.raises(FileNotFoundError, match="orders"):
         loading.load_whole_files(export(campaigns=[campaign(1)], sessions=[]), warehouse, day(0))
@@ -106,3 +125,38 @@ def test_compaction_in_place_can_be_limited_to_some_days(shop, warehouse):
     assert len(data_files(warehouse, SESSIONS)) == 3
     removed = values(compact_sessions(warehouse), "session_date", "copies_removed")
     assert removed == [(day(0), 0), (day(1), 1)]
+
+
+def test_only_days_with_several_small_files_count_as_fragmented(shop, warehouse):
+    rows = shop(web_orders=[order(1, on=0), order(2, on=1)]).read(ORDERS)
+    warehouse.append(ORDERS, rows)
+    warehouse.append(ORDERS, rows.where(rows.order_date == day(1)))
+    assert fragmented_days(warehouse, ORDERS) == [day(1)]
+    assert compact(warehouse, ORDERS, [day(1)]) == 1
+    layout = values(file_layout(warehouse, ORDERS), "day", "row_count", "files", "fragmented")
+    assert layout == [(day(0), 1, 1, False), (day(1), 1, 1, False)]
+
+
+def test_a_clustered_write_keeps_every_order_in_one_file_per_day(spark, awkward):
+    per_day = Counter(values(awkward.read(ORDERS), "order_date"))
+    found = values(clustered_write(spark, awkward.root), "day", "row_count", "files")
+    assert found == [(day, count, 1) for day, count in per_day.items()]
+
+
+def test_reading_some_days_lists_no_others(shop, warehouse):
+    source = shop(web_sessions=[session(n, on=n) for n in range(3)])
+    warehouse.replace(SESSIONS, source.read(SESSIONS))
+    for tables in (source, warehouse):
+        some_days = tables.read_days(SESSIONS, [day(1), day(7)])
+        assert values(some_days, "session_date") == [day(1)]
+        assert len(some_days.inputFiles()) == 1
+        assert tables.read_days(SESSIONS, [day(7)]).isEmpty()
+
+
+def test_a_stopped_merge_is_finished_by_merging_again(shop, export, warehouse):
+    warehouse.replace(SESSIONS, shop(web_sessions=[session(1, on=0)]).read(SESSIONS))
+    lines = export(sessions=[session(1, on=5)])
+    with stopping_at(SESSIONS.name, "replace_days"):
+        deliveries.merge_sessions(warehouse, lines, day(9))
+    deliveries.merge_sessions(warehouse, lines, day(9))
+    assert values(warehouse.read(SESSIONS), "session_no", "session_date") == [(1, day(5))]

@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.models import forecast, propensity, queries, segments
+from clickledger.models import forecast, propensity, queries, raking, segments
 from clickledger.sources.tables import SESSIONS
+from clickledger.sources.warehouse import Warehouse
 from tests.shop import campaign, day, order, session, values
 
 
@@ -60,7 +61,8 @@ def test_prior_strength_in_the_extreme_cases(spark, shop):
         for pair in pairs:
             campaigns.append(campaign(len(campaigns), channel=channel))
             sessions += outcomes(*pair, campaign_id=campaigns[-1]["campaign_id"])
-    result = queries.campaign_cvr_shrinkage(spark, shop(campaigns=campaigns, web_sessions=sessions).root)
+    source = shop(campaigns=campaigns, web_sessions=sessions)
+    result = queries.campaign_cvr_shrinkage(spark, source.root)
     strengths = dict(values(result, "channel", "prior_strength"))
     assert [strengths[channel] for channel in counts] == [1, 10_000, 10_000, 10_000, None]
 
@@ -79,7 +81,8 @@ def best_budgets(budget, revenue):
 def test_reallocation_equals_bisection(spark, folder):
     result = queries.budget_reallocation(spark, folder).toPandas()
     for _, rows in result.groupby("channel"):
-        assert np.allclose(rows.new_budget_usd, best_budgets(rows.budget_usd, rows.revenue_usd), 1e-9)
+        best = best_budgets(rows.budget_usd, rows.revenue_usd)
+        assert np.allclose(rows.new_budget_usd, best, 1e-9)
     projected = result.revenue_usd * np.sqrt(result.new_budget_usd / result.budget_usd)
     assert np.allclose(result.projected_revenue_usd, projected)
 
@@ -88,7 +91,9 @@ def test_reallocation_when_every_budget_ends_at_a_limit(spark, shop):
     cases = [("a", 0.1, 9e9), ("a", 0.2, 0.01), ("b", 1.0, 5.0), ("b", 90.0, -1.0), ("c", 4.0, 0.0)]
     source = shop(
         campaigns=[campaign(n, channel=c, budget_usd=b) for n, (c, b, _) in enumerate(cases)],
-        web_orders=[order(n, campaign_id=f"CMP{n:04}", revenue_usd=c[2]) for n, c in enumerate(cases)],
+        web_orders=[
+            order(n, campaign_id=f"CMP{n:04}", revenue_usd=r) for n, (_, _, r) in enumerate(cases)
+        ],
     )
     found = values(queries.budget_reallocation(spark, source.root), "campaign_id", "new_budget_usd")
     assert [budget for _, budget in found] == pytest.approx([0.2, 0.1, 2.0, 45.0, 2.0])
@@ -109,6 +114,28 @@ def test_raking_equals_raking_session_by_session(spark, folder):
     assert np.allclose(found, expected, rtol=1e-9)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_raking_very_many_cells_gives_the_same_rates(awkward, monkeypatch):
+    def raked():
+        result = raking.mix_raking(awkward.read(SESSIONS), passes=2)
+        return result.toPandas().set_index("month_start").sort_index()
+
+    within_tasks = raked()
+    monkeypatch.setattr(raking, "CELLS_PER_TASK", 0)
+    assert np.allclose(raked(), within_tasks, rtol=1e-9)
+
+
+def test_a_planted_elasticity_gives_the_known_best_discount(spark, shop):
+    """With rates of ``base * (1 + 1.25 * d)``, the margin ``rate * (1 - d)`` peaks at d = 0.1."""
+    sessions = outcomes(200, 80) + outcomes(200, 100, discount_pct=0.2)
+    buyers = [row for row in sessions if row["converted"]]
+    orders = [order(n, discount_pct=row["discount_pct"]) for n, row in enumerate(buyers)]
+    folder = shop(web_sessions=sessions, web_orders=orders).root
+    for fit in (queries.elasticity_regression, queries.product_elasticity):
+        assert values(fit(spark, folder), "elasticity") == pytest.approx([-1.25])
+    assert values(queries.best_discount(spark, folder).where("is_best"), "discount_pct") == [0.1]
+
+
 def test_bootstrap_intervals_repeat_and_match_the_normal_approximation(spark, shop):
     tiers = {0.0: (900, 30), 0.05: (400, 29), 0.1: (9000, 900), 0.12: (30, 30)}
     rows = [row for pct, counts in tiers.items() for row in outcomes(*counts, discount_pct=pct)]
@@ -119,7 +146,7 @@ def test_bootstrap_intervals_repeat_and_match_the_normal_approximation(spark, sh
     for row in found:
         ratio = row.conversions / row.sessions * 900 / 30
         spread = 1.96 * math.sqrt(1 / row.conversions - 1 / row.sessions + 1 / 30 - 1 / 900)
-        low, mid, high = ((1 - ratio * math.exp(s)) / row.discount_pct for s in (spread, 0, -spread))
+        low, mid, high = (1 - ratio * np.exp([spread, 0, -spread])) / row.discount_pct
         assert row.implied_elasticity == pytest.approx(mid)
         assert [row.ci_low, row.ci_high] == pytest.approx([low, high], abs=0.2 * (high - low))
 
@@ -146,7 +173,8 @@ def test_uplift_follows_a_falling_line_into_unobserved_tiers(spark, shop):
 def test_propensity_ranks_and_is_calibrated_on_held_out_days(spark, samples):
     scored = queries.conversion_propensity(spark, str(samples / "sf0.01")).toPandas()
     buyers, others = scored.converted.sum(), (~scored.converted).sum()
-    area_under_curve = (scored.probability.rank()[scored.converted].mean() - (buyers + 1) / 2) / others
+    mean_rank = scored.probability.rank()[scored.converted].mean()
+    area_under_curve = (mean_rank - (buyers + 1) / 2) / others
     assert area_under_curve >= 0.75
     assert scored.probability.mean() == pytest.approx(scored.converted.mean(), rel=0.2)
 
@@ -164,12 +192,11 @@ def test_propensity_scores_odd_rows_and_never_sees_held_out_outcomes(awkward):
     assert all(0 <= probability <= 1 for _, probability in scores)
 
 
-@pytest.mark.parametrize("grid", [segments.GRID, 40], ids=["exact", "pooled"])
-def test_segments_are_tight_ordered_and_repeatable(spark, folder, grid, monkeypatch):
-    monkeypatch.setattr(segments, "GRID", grid)
+def test_segments_are_tight_ordered_and_repeatable(spark, folder):
+    sessions = Warehouse(spark, folder).read(SESSIONS)
     found, again = (
-        queries.engagement_segments(spark, folder).toPandas().set_index("session_id").sort_index()
-        for _ in range(2)
+        segments.engagement_segments(rows).toPandas().set_index("session_id").sort_index()
+        for rows in (sessions, sessions.repartition(5))
     )
     assert found.equals(again)
     visits = stored_sessions(folder).drop_duplicates().set_index("session_id").sort_index()
@@ -193,8 +220,9 @@ def test_few_points_each_get_their_own_segment(spark, shop, durations):
     assert typical == pytest.approx(sorted(set(durations)))
 
 
-def test_the_forecast_beats_repeating_last_week(spark, samples):
-    result = queries.channel_forecast(spark, str(samples / "sf0.1")).toPandas()
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_forecast_beats_repeating_last_week(spark, samples, size):
+    result = queries.channel_forecast(spark, str(samples / size)).toPandas()
     errors = result[["forecast_sessions", "naive_sessions"]].sub(result.actual_sessions, axis=0)
     assert errors.abs().sum().is_monotonic_increasing
 
@@ -215,7 +243,8 @@ def test_the_forecast_follows_trend_and_weekday_but_not_a_rush_or_held_out_rows(
     assert list(email.forecast_sessions) == pytest.approx([usual(on) for on in range(70, 84)], 0.06)
 
     ahead = forecast.channel_forecast(source.read(SESSIONS), held_out_days=0)
-    assert set(values(ahead, "report_date", "actual_sessions")) == {(day(n), None) for n in range(84, 98)}
+    unknown_days = {(day(n), None) for n in range(84, 98)}
+    assert set(values(ahead, "report_date", "actual_sessions")) == unknown_days
 
 
 def test_causal_impact_tells_a_campaign_from_a_general_rise(spark, shop):

@@ -3,6 +3,8 @@
 import itertools
 import math
 from collections import Counter
+from contextlib import ExitStack
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from types import SimpleNamespace
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 from clickledger import scratch
 from clickledger.functions import money, stats, text
 from clickledger.functions.ids import SESSION_IDS
+from clickledger.operators.attribution import recredit_sessions
 from clickledger.operators.ordering import number_rows, running_totals
 from clickledger.operators.spend import spend_daily
 from clickledger.plans.queries import attribute_visits
 from clickledger.quality.keys import id_sequence_gaps
+from clickledger.quality.values import attribution_violations
 from clickledger.reports import schedule, views
 from clickledger.session import overriding
 from clickledger.sources.tables import CAMPAIGNS, ORDERS, SESSIONS
@@ -57,7 +61,8 @@ def test_only_a_prefix_and_digits_make_an_id(spark):
 def test_special_functions(spark):
     points = numbers(spark, 1e-4, 0.5, 1.96, 7.0, 1e9)
     functions = [F.expr(stats.log_gamma("n")), F.expr(stats.digamma("n"))]
-    for x, log_gamma, digamma, tail in values(points, "n", *functions, stats.two_sided_p_value(points.n)):
+    found = values(points, "n", *functions, stats.two_sided_p_value(points.n))
+    for x, log_gamma, digamma, tail in found:
         step = x * 1e-5
         assert log_gamma == pytest.approx(math.lgamma(x), 1e-12, 1e-10)
         assert digamma == pytest.approx((math.lgamma(x + step) - math.lgamma(x - step)) / 2 / step)
@@ -96,12 +101,22 @@ def test_visits_are_split_evenly_within_the_window_only(spark, shop):
 
 def test_spare_cents_go_to_the_earliest_days(shop):
     spend = spend_daily(shop(campaigns=[campaign(1, -1, 1)]).read(CAMPAIGNS))
-    assert values(spend, "spend_date", "spend_cents") == [(day(-1), 3334), (day(0), 3333), (day(1), 3333)]
+    expected = [(day(-1), 3334), (day(0), 3333), (day(1), 3333)]
+    assert values(spend, "spend_date", "spend_cents") == expected
 
 
 def test_an_open_ended_campaign_is_not_laid_out_day_by_day(shop):
-    campaigns = shop(campaigns=[campaign(1, 0, 2_900_000), campaign(2, 5, 9)]).read(CAMPAIGNS)
-    assert values(schedule.campaign_overlap(campaigns), "solo_days") == [0, 2_900_001 - 5]
+    source = shop(campaigns=[campaign(1, end_date=date.max), campaign(2, 5, 9)])
+    window = (date.max - day(0)).days + 1
+    assert values(schedule.campaign_overlap(source.read(CAMPAIGNS)), "solo_days") == [0, window - 5]
+
+
+def test_recrediting_corrects_exactly_the_sessions_that_break_a_rule(awkward):
+    sessions, campaigns = awkward.read(SESSIONS), awkward.read(CAMPAIGNS)
+    credited = scratch.pin(recredit_sessions(sessions, campaigns))
+    broken = values(attribution_violations(sessions, campaigns), "session_id")
+    assert broken and values(credited.where("corrected"), "session_id") == broken
+    assert attribution_violations(credited, campaigns).isEmpty()
 
 
 def test_views_can_cost_clicks_and_measure_return_on_revenue(shop):
@@ -130,6 +145,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_overridden_settings_are_put_back(spark):
     before = spark.conf.getAll
-    with pytest.raises(KeyError), overriding(spark, {"spark.sql.shuffle.partitions": "3", "x.y": "1"}):
+    settings = {"spark.sql.shuffle.partitions": "3", "x.y": "1"}
+    with pytest.raises(KeyError), overriding(spark, settings):
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_a_setting_stays_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(overriding(spark, {"x.y": "1"}))
+    first.close()
+    assert spark.conf.get("x.y") == "1"
+    second.close()
+    assert spark.conf.get("x.y", None) is None

@@ -3,13 +3,15 @@
 import pytest
 
 from clickledger.plans import ReconciliationError, rollups
-from clickledger.plans.dashboard import refresh_dashboard
+from clickledger.plans.dashboard import published_view, refresh_dashboard
 from clickledger.reports import sql, views
 from clickledger.sources.tables import ORDERS, SESSIONS
 from clickledger.sources.versions import Versions
 from tests.faults import stopping_at
 from tests.shop import assert_agrees, data_files, day, order, session, values
 
+VIEWS = ("channel_daily", "discount_elasticity", "campaign_roas", "product_discount_summary")
+
 
 def test_only_a_whole_and_reconciled_refresh_is_published(spark, awkward, shop, tmp_path):
     target, later = str(tmp_path), shop(web_sessions=[session(1)])
@@ -21,13 +23,10 @@ def test_only_a_whole_and_reconciled_refresh_is_published(spark, awkward, shop,
         patch.setattr(views, "discount_elasticity", lambda rows: view(rows.where("converted")))
         refresh_dashboard(spark, later.root, target)
 
-    def published(name):
-        return spark.read.parquet(f"{Versions(spark, target).current().root}/{name}.parquet")
-
-    for name in ("channel_daily", "discount_elasticity", "campaign_roas", "product_discount_summary"):
-        assert_agrees(published(name), awkward.root, getattr(sql, name.upper()))
+    for name in VIEWS:
+        assert_agrees(published_view(spark, target, name), awkward.root, getattr(sql, name.upper()))
     refresh_dashboard(spark, later.root, target)
-    assert values(published("channel_daily"), "sessions") == [1]
+    assert values(published_view(spark, target, "channel_daily"), "sessions") == [1]
 
 
 def test_a_refresh_writes_only_the_days_that_the_run_touched(shop, warehouse):
@@ -36,7 +35,8 @@ def test_a_refresh_writes_only_the_days_that_the_run_touched(shop, warehouse):
         web_orders=[order(1, on=2, loaded_on=day(9))],
     )
     facts = source.read(SESSIONS), source.read(ORDERS)
-    rollups.build_channel_report(warehouse, *[rows.where(rows.loaded_on < day(9)) for rows in facts])
+    earlier = [rows.where(rows.loaded_on < day(9)) for rows in facts]
+    rollups.build_channel_report(warehouse, *earlier)
     before = data_files(warehouse, rollups.CHANNEL_REPORT)
     for _ in range(2):
         assert rollups.refresh_channel_report(warehouse, *facts, day(9)) == [day(0), day(2)]

@@ -5,7 +5,9 @@ import pytest
 from clickledger.catalog import QUERIES
 
 READ_ONLY = [
-    name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("reports", "quality")
+    name
+    for name, query in QUERIES.items()
+    if query.__module__.split(".")[1] in ("reports", "quality")
 ]
 
 
@@ -40,6 +42,10 @@ def test_top_campaigns_are_cut_down_before_the_shuffle(plan):
     assert "row_number(), 5, Partial" in plan("top_campaigns")
 
 
+def test_copies_are_dropped_before_the_shuffle(plan):
+    assert "row_number(), 1, Partial" in plan("session_order_join")
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_many_campaigns_are_never_gathered_into_lists(plan):
     assert "collect_list" not in plan("attribute_visits")

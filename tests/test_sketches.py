@@ -43,6 +43,21 @@ def test_distinct_counts_are_within_five_percent(spark, folder, sessions):
         assert [row.distinct_sessions, row.distinct_campaigns] == pytest.approx(exact, 0.05, 2)
 
 
+def test_copies_and_row_order_do_not_change_distinct_counts(spark):
+    sessions = spark.range(30_000, numPartitions=1).selectExpr(
+        "string(id) as session_id",
+        "string(id % 5000) as campaign_id",
+        "'email' as channel",
+        "date'2024-02-29' as session_date",
+    )
+    with_copies = sessions.union(sessions).coalesce(1).sortWithinPartitions("session_id")
+    found, found_with_copies = (
+        set(sketches.distinct_counts(sketches.daily_sketches(rows)).drop("row_count").collect())
+        for rows in (sessions, with_copies)
+    )
+    assert found == found_with_copies
+
+
 def assert_finds_heavy_campaigns(result, sessions):
     counts = sessions.groupby(["channel", "campaign_id"]).size()
     totals = counts.groupby("channel").transform("sum")
@@ -50,7 +65,8 @@ def assert_finds_heavy_campaigns(result, sessions):
     must, may = (set(counts.index[counts >= share * totals]) for share in (0.01, 0.005))
     assert must and must <= set(found.index) <= may
     assert (found.channel_sessions == totals[found.index]).all()
-    assert ((found.estimated_sessions - counts[found.index]).abs() <= 0.005 * totals[found.index]).all()
+    errors = (found.estimated_sessions - counts[found.index]).abs()
+    assert (errors <= 0.005 * totals[found.index]).all()
 
 
 def test_heavy_campaigns(spark, folder, sessions):

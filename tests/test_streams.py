@@ -1,4 +1,7 @@
-"""Streams give the same result however rows are batched, and after stopping in mid-batch."""
+"""Streams give the same result however rows are batched, and after stopping in mid-batch.
+
+The bad lines are made up for these tests.
+"""
 
 import random
 from functools import partial
@@ -75,7 +78,8 @@ def test_a_batch_replayed_after_its_merge_changes_nothing(stream, awkward):
     land_in_disorder(stream, VISIT_FEED)
     run_with_a_stop(partial(monitors.track_sliding_windows, stream), monitors.LATE_VISITS)
     assert_agrees(monitors.SLIDING_TRAFFIC.read(stream), awkward.root, sql.SLIDING_CVR_STREAM)
-    late = f"with {sql.COMPLETE_VISITS} select visit_id from visits where run_date - session_date > 2"
+    late = f"""with {sql.COMPLETE_VISITS}
+        select visit_id from visits where run_date - session_date > 2"""
     assert_agrees(stream.target.read(monitors.LATE_VISITS).select("visit_id"), awkward.root, late)
 
 
@@ -104,10 +108,14 @@ def test_sessions_and_orders_stay_in_step_across_a_stop_between_them(stream, awk
 
 
 def test_a_retried_export_keeps_repeated_lines_but_adds_none(stream):
-    files = {"sessions-1.csv": [csv_line(session(1))] * 2 + ["bad"], "orders-1.csv": [csv_line(order(1))]}
+    files = {
+        "sessions-1.csv": [csv_line(session(1))] * 2 + ["bad"],
+        "orders-1.csv": [csv_line(order(1))],
+    }
     land(stream.landing, EXPORT_LINES, export_lines(files))
     run_with_a_stop(partial(ingest.ingest_exports, stream), ORDERS)
-    assert [stream.target.read(table).count() for table in (SESSIONS, ORDERS, QUARANTINE)] == [2, 1, 1]
+    counts = [stream.target.read(table).count() for table in (SESSIONS, ORDERS, QUARANTINE)]
+    assert counts == [2, 1, 1]
 
 
 def test_csv_files_are_taken_in_as_they_land(stream):
@@ -117,8 +125,9 @@ def test_csv_files_are_taken_in_as_they_land(stream):
         records = [",".join(SESSION_EXPORT.header), csv_line(session(number, device="a\nb")), "bad"]
         (folder / f"{number}.csv").write_text("\n".join(records))
         ingest.ingest_exports(stream).awaitTermination()
-    assert values(stream.target.read(SESSIONS), "session_no", "device") == [(1, "a\nb"), (2, "a\nb")]
-    assert values(stream.target.read(QUARANTINE), "file_name", "line_no") == [("1.csv", 3), ("2.csv", 3)]
+    sessions, quarantine = map(stream.target.read, (SESSIONS, QUARANTINE))
+    assert values(sessions, "session_no", "device") == [(1, "a\nb"), (2, "a\nb")]
+    assert values(quarantine, "file_name", "line_no") == [("1.csv", 3), ("2.csv", 3)]
 
 
 def test_orders_are_matched_whichever_side_comes_first(stream, awkward):
