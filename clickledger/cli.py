@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.catalog import QUERIES
+from clickledger.errors import JobError
 from clickledger.plans import daily, dashboard, deliveries, history, loading, rollups, upkeep
 from clickledger.quality.queries import health_report
 from clickledger.reports.named_views import create_views
@@ -45,6 +46,7 @@ _FOLDERS = {
     "input": "folder with the tables visit_feed, campaigns and products",
     "export": "folder of campaigns.csv, sessions.csv and orders.csv",
     "feeds": "folder with the table visit_feed, and optionally campaign_feed and products",
+    "tables": "folder with the tables campaigns, web_sessions and web_orders",
     "warehouse": "folder of the stored tables",
     "landing": "folder in which new files arrive",
     "target": "folder for the results",
@@ -59,13 +61,26 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the warehouse's campaigns, sessions and orders with an export."""
     warehouse, lines = Warehouse(spark, args.warehouse), read_export(spark, args.export)
-    loading.require_every_dataset(lines)
-    load = loading.load_good_lines if args.line_by_line else loading.load_whole_files
-    report = load(lines, warehouse, args.run_date)
+    if args.skip == "lines":
+        loading.require_every_dataset(lines)
+        report = loading.load_good_lines(lines, warehouse, args.run_date)
+    else:
+        report = loading.load_whole_files(lines, warehouse, args.run_date, strict=not args.skip)
     loading.store_plan(warehouse, Warehouse(spark, args.plan) if args.plan else None)
     return report
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Start a new warehouse from Parquet tables of any layout."""
+    source, warehouse = Warehouse(spark, args.tables), Warehouse(spark, args.warehouse)
+    tables = [dataset.table for dataset in DATASETS]
+    if any(map(warehouse.has, tables)):
+        raise JobError(f"{warehouse.root} holds tables already; import into a new folder")
+    for table, rows in zip(tables, warehouse.take_over(source, *tables)):
+        log.info("imported %d rows into %s", rows, table.name)
+    loading.store_plan(warehouse, source)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the warehouse's campaigns, sessions and orders as CSV."""
     export_tables(Warehouse(spark, args.warehouse), args.export)
@@ -100,7 +115,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored daily channel report up to date with one run; the first call builds it."""
     target = Warehouse(spark, args.target)
     facts = read_tables(spark, args.warehouse, SESSIONS, ORDERS)
-    if target.has(rollups.CHANNEL_REPORT):
+    if target.has(rollups.CHANNEL_REPORT) and not args.all:
         rollups.refresh_channel_report(target, *facts, args.run_date)
     else:
         rollups.build_channel_report(target, *facts)
@@ -122,7 +137,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all checks on the stored tables, and fail if one has findings."""
-    report = pin(health_report(spark, args.warehouse))
+    report = pin(health_report(spark, args.warehouse, args.since))
     failed = {row.check_name for row in report.where("not passed").collect()} - set(args.allow)
     if failed:
         _deliver(report, args)
@@ -175,22 +190,27 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("history", _history, "input", "export")
     load = command("load", _load, "export", "warehouse")
-    load.add_argument("--line-by-line", action="store_true", help="load a file despite bad lines")
+    load.add_argument(
+        "--skip", choices=["files", "lines"], help="leave out bad lines or their files, and go on"
+    )
     load.add_argument("--plan", metavar="FOLDER", help="take channels and products from there")
     append = command("append", _append, "export", "warehouse")
     append.add_argument("dataset", choices=_DATASETS)
     append.add_argument("--keep-repeats", action="store_true", help="do not check ids")
     merge = command("merge", _merge, "export", "warehouse")
+    command("import", _import, "tables", "warehouse")
     command("export", _export, "warehouse", "export")
 
     run = command("daily", _daily, "feeds", "warehouse")
     run.add_argument("--since", type=date.fromisoformat, help="catch up on the runs from this date")
     publish = command("dashboard", _dashboard, "warehouse", "target")
     refresh = command("refresh", _refresh, "warehouse", "target")
+    refresh.add_argument("--all", action="store_true", help="rebuild every day")
     totals = command("totals", _totals, "warehouse", "target")
     totals.add_argument("month", type=_month, help="such as 2024-05")
 
     check = command("check", _check, "warehouse")
+    check.add_argument("--since", type=date.fromisoformat, help="leave out the days before this")
     check.add_argument("--allow", nargs="+", default=[], help="checks that may have findings")
     compact = command("compact", _compact, "warehouse").add_mutually_exclusive_group()
     compact.add_argument("--day", type=date.fromisoformat, action="append", help="these days")
@@ -235,5 +255,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
         if result is not None:
             _deliver(result, args)
-    except (FileNotFoundError, AnalysisException) as error:
+    except (JobError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"clickledger: {str(error).splitlines()[0]}") from error

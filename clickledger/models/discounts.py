@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import cents, dollars
-from clickledger.functions.rates import held_within, margin_rate, undiscounted
+from clickledger.functions.rates import held_within, is_paid, margin_rate, undiscounted
 from clickledger.models.elasticity import elasticity_regression
 from clickledger.operators.totals import add_up, order_measures, session_counts
 from clickledger.policy import DISCOUNT_TIERS
 
 
 def best_discount(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """The margin that a session should earn at each tier, and each channel's best tier.
+    """The margin that a session should earn at each tier, and each paid channel's best tier.
 
     Observed margins per tier are noisy, so this takes the conversion rate from the channel's
     fitted line, and the list value of an order and the margin rate from all its orders. Cost of
@@ -26,7 +26,7 @@ def best_discount(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     fitted_cvr = held_within(F.col("base_cvr") + F.col("slope") * discount, 0.0, 1.0)
     best_first = Window.partitionBy("channel").orderBy(F.round(margin, 9).desc(), discount)
     return (
-        elasticity_regression(sessions)
+        elasticity_regression(sessions.where(is_paid()))
         .join(margins, "channel")
         .withColumn("discount_pct", F.explode(F.lit(list(DISCOUNT_TIERS))))
         .withColumn("margin_per_session", fitted_cvr * F.col("full_margin") * (1 - discount))

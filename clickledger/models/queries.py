@@ -34,7 +34,7 @@ def discount_uplift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_discount(spark: SparkSession, folder: str) -> DataFrame:
-    """The margin per session to expect at each discount, and the best one for each channel."""
+    """The margin per session to expect at each discount, and the best one per paid channel."""
     return discounts.best_discount(*read_tables(spark, folder, SESSIONS, ORDERS))
 
 

@@ -18,7 +18,8 @@ BEST_DISCOUNT = f"""
             fitted_cvr * list_value * (1 - discount_pct) * margin_rate as margin_per_session
         from (
             select *, unnest([0, 0.05, 0.1, 0.15, 0.2, 0.25])::double as discount_pct
-            from ({ELASTICITY_REGRESSION}))
+            from ({ELASTICITY_REGRESSION})
+            where channel in ('paid_search', 'email', 'paid_social'))
         join (
             select channel, avg(base_price_usd * quantity) as list_value,
                 coalesce(sum(gross_margin_usd), 0) / sum(revenue_usd) as margin_rate

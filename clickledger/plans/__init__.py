@@ -1,5 +1 @@
 """Batch jobs of several steps that write tables: history, loads, the daily run and upkeep."""
-
-
-class ReconciliationError(RuntimeError):
-    """What a job wrote does not add up to what it read."""

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.errors import ReconciliationError
 from clickledger.functions.money import cents, dollars, total
 from clickledger.operators.calendar import has_window
 from clickledger.operators.totals import add_up, order_measures, session_measures, stack
-from clickledger.plans import ReconciliationError
 from clickledger.reports import views
 from clickledger.scratch import pin
 from clickledger.session import side_by_side

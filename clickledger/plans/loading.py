@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clickledger.errors import BadLinesError, ReconciliationError
 from clickledger.functions.money import dollars, total
 from clickledger.functions.rates import roas
 from clickledger.operators.joins import lookup
@@ -18,7 +19,6 @@ from clickledger.operators.totals import (
     stack,
     sums,
 )
-from clickledger.plans import ReconciliationError
 from clickledger.policy import CATALOGUE, CHANNEL_PLAN
 from clickledger.reports.views import sales_figures
 from clickledger.scratch import pin
@@ -42,10 +42,10 @@ _FILE = ("dataset", "file_name")
 def store_plan(warehouse: Warehouse, source: Warehouse | None = None) -> None:
     """Give a warehouse the channel plan and the catalogue of ``source``.
 
-    Without a source it keeps its own, or gets the default ones if it has none.
+    Where there is none to take, it keeps its own, or else gets the default one.
     """
     for table, defaults in ((CHANNELS, CHANNEL_PLAN), (PRODUCTS, CATALOGUE)):
-        if source:
+        if source and source.has(table):
             warehouse.replace(table, pin(source.read(table)))
         elif not warehouse.has(table):
             rows = warehouse.spark.createDataFrame(defaults, table.schema)
@@ -70,17 +70,23 @@ def check_export(lines: DataFrame) -> dict[Dataset, DataFrame]:
     return dict(zip(DATASETS, side_by_side(lines.sparkSession, *steps)))
 
 
-def load_whole_files(lines: DataFrame, warehouse: Warehouse, loaded_on: date) -> DataFrame:
+def load_whole_files(
+    lines: DataFrame, warehouse: Warehouse, loaded_on: date, strict: bool = False
+) -> DataFrame:
     """Load every line of the files that have no bad line, and report on each file.
 
     The bad lines go to the quarantine, so that a refused file can be mended. Nothing is written
-    if a dataset has no file at all.
+    if a dataset has no file at all or, with ``strict``, if any line is bad.
     """
     checked, _ = side_by_side(
         warehouse.spark, lambda: check_export(lines), lambda: require_every_dataset(lines)
     )
     bad = stack(map(bad_lines, checked.values()))
     refused = pin(bad.groupBy(*_FILE).agg(F.count("*").alias("bad_lines")))
+    if strict and not refused.isEmpty():
+        line = bad.orderBy(*_FILE, "line_no").first()
+        place = f"{line.dataset}, {line.file_name}, line {line.line_no}"
+        raise BadLinesError(f"nothing was loaded; the first bad line is {place}: {line.reason}")
 
     def load_in_order() -> None:
         for dataset, rows in checked.items():

@@ -1,9 +1,12 @@
 """All checks on the stored tables at once, to run after each load or daily run."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import total
+from clickledger.operators.calendar import day_literal
 from clickledger.operators.totals import stack
 from clickledger.quality import keys, runs, values
 
@@ -14,18 +17,26 @@ def health_report(
     orders: DataFrame,
     channels: DataFrame,
     products: DataFrame,
+    since: date | None = None,
 ) -> DataFrame:
     """One row per check: how many ``findings`` it has, and the ``unit`` that they are counted in.
 
-    A check is named after the query that lists its findings.
+    A check is named after the query that lists its findings. With ``since``, only the sessions
+    and orders from that day on are read, and only the ids that were handed out from then on.
     """
+    numbered = sessions
+    if since:
+        first_day = day_literal(since)
+        numbered = sessions.where(F.col("loaded_on") >= first_day)
+        sessions = sessions.where(F.col("session_date") >= first_day)
+        orders = orders.where(F.col("order_date") >= first_day)
     out_of_domain = values.domain_violations(campaigns, sessions, orders, channels, products)
     margins = values.margin_rate_bounds(orders)
     checks = [
         _count("duplicate_keys", "ids", keys.duplicate_keys(sessions, orders)),
         _count("fk_orphans", "rows", keys.fk_orphans(campaigns, sessions, orders), "orphan_rows"),
         _count("conversion_order_gaps", "sessions", keys.conversion_order_gaps(sessions, orders)),
-        _count("id_sequence_gaps", "ids", keys.id_sequence_gaps(sessions), "missing"),
+        _count("id_sequence_gaps", "ids", keys.id_sequence_gaps(numbered), "missing"),
         _count("domain_violations", "values", out_of_domain, "violations"),
         _count("order_reconcile", "orders", values.order_reconcile(orders, sessions)),
         _count(

@@ -1,5 +1,7 @@
 """The checks, run on the tables in a folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.quality import health, keys, runs, values
@@ -8,10 +10,10 @@ from clickledger.sources.tables import CAMPAIGNS, CHANNELS, ORDERS, PRODUCTS, SE
 from clickledger.sources.warehouse import read_tables
 
 
-def health_report(spark: SparkSession, folder: str) -> DataFrame:
+def health_report(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
     """Every check on the stored tables, with the number of its findings."""
     tables = read_tables(spark, folder, CAMPAIGNS, SESSIONS, ORDERS, CHANNELS, PRODUCTS)
-    return health.health_report(*tables)
+    return health.health_report(*tables, since)
 
 
 def id_high_water(spark: SparkSession, folder: str) -> DataFrame:

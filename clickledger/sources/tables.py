@@ -15,8 +15,9 @@ class Table:
     """A table's columns and how its files are laid out.
 
     ``day`` names the date column that partitions the table. It is either one of ``columns`` or
-    taken from the timestamp column ``day_from``. A table with ``ids`` also stores the number of
-    each id, whose file statistics make the highest id cheap to find.
+    taken from the timestamp column ``day_from``. Each file is sorted by ``cluster_by``. A table
+    with ``ids`` also stores the number of each id, whose file statistics make the highest id cheap
+    to find.
     """
 
     name: str
@@ -154,7 +155,11 @@ PRODUCTS = Table(
 )
 
 # Rows that a job sets aside instead of loading, each with the reason.
-QUARANTINE = Table("quarantine", f"{EXPORT_LINES.columns}, reason string not null, field_no int")
+QUARANTINE = Table(
+    "quarantine",
+    f"{EXPORT_LINES.columns}, reason string not null, field_no int",
+    cluster_by=("dataset", "file_name"),
+)
 
 REJECTED_VISITS = Table(
     "rejected_visits", f"{VISIT_FEED.columns}, reason string not null", day="run_date"

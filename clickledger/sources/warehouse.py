@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.errors import LayoutError
 from clickledger.operators.calendar import on_days
 from clickledger.operators.joins import without_keys
-from clickledger.scratch import new_folder
+from clickledger.scratch import new_folder, pin
 from clickledger.session import overriding, side_by_side
 from clickledger.sources import storage
 from clickledger.sources.tables import Table
@@ -39,9 +40,13 @@ class Warehouse:
     def working_copy(self, label: str, *tables: Table) -> "Warehouse":
         """A scratch warehouse holding some of these tables, for trying a job out."""
         copy = Warehouse.scratch(self.spark, label)
-        side_by_side(self.spark, *[partial(copy.replace, t, self.read(t)) for t in tables])
+        copy.take_over(self, *tables)
         return copy
 
+    def take_over(self, source: "Warehouse", *tables: Table) -> list[int]:
+        """Replace some tables with those of ``source``, in whatever layout it has them."""
+        return side_by_side(self.spark, *[partial(self.replace, t, source.read(t)) for t in tables])
+
     def path(self, table: Table) -> str:
         """Where the table lies."""
         return f"{self.root}/{table.name}.parquet"
@@ -78,15 +83,23 @@ class Warehouse:
 
     def replace_days(self, table: Table, rows: DataFrame) -> int:
         """Replace the days on which ``rows`` fall and leave all other days unwritten."""
+        self._require_own_layout(table)
         return self._write(table, rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def empty_day(self, table: Table, day: date) -> None:
         """Replace one day with no rows, which :meth:`replace_days` cannot express."""
+        self._require_own_layout(table)
         nothing = self.read(table).drop(table.day).limit(0)
         nothing.write.parquet(f"{self.path(table)}/{table.day}={day}", mode="overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows; stored files stay as they are."""
+        self._require_own_layout(table)
+        if table.day is None and self.has(table):
+            # For such a table Spark would write an empty file each time there is nothing to add.
+            rows = pin(rows)
+            if rows.isEmpty():
+                return 0
         return self._write(table, rows, "append")
 
     def read_near(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
@@ -94,13 +107,13 @@ class Warehouse:
 
         Where ``column`` rises over time, as ids do, Parquet skips most files of these days too.
         """
-        days = [F.collect_set(table.day)] if table.day else []
-        low, high, *days = table.with_day(rows).agg(F.min(column), F.max(column), *days).first()
-        stored = self.read_days(table, *days) if days else self.read_or_empty(table)
+        their_days = F.collect_set(table.day) if table.day else F.lit(None)
+        low, high, days = table.with_day(rows).agg(F.min(column), F.max(column), their_days).first()
+        stored = self.read_days(table, days) if table.day else self.read_or_empty(table)
         return stored.where(F.col(column).between(low, high))
 
     def unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key the table does not hold on their days yet."""
+        """The rows whose key the table does not hold on their days yet. Keys must not be null."""
         if not self.has(table):
             return rows
         return without_keys(rows, self.read_near(table, rows, key[0]), key)
@@ -109,6 +122,13 @@ class Warehouse:
         """Add the rows that are not stored yet, so that repeating the call adds nothing."""
         return self.append(table, self.unseen(table, rows, key))
 
+    def _require_own_layout(self, table: Table) -> None:
+        """A single file cannot grow, and Spark overlooks files that lie beside day folders."""
+        names = storage.children(self.spark, self.path(table))
+        loose = [name for name in names if not name.startswith((f"{table.day}=", "_", "."))]
+        if names == [f"{table.name}.parquet"] or (table.day and loose):
+            raise LayoutError(f"cannot add to {self.path(table)}; import it into a new warehouse")
+
     def _read(self, table: Table, paths: Sequence[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(table.schema).options(**options)
         cores = self.spark.sparkContext.defaultParallelism
@@ -118,22 +138,23 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
         writer = _laid_out(table, rows, written).mode(mode).options(**options)
-        with overriding(rows.sparkSession, {_SMALLEST_TASK: "16k"}):
+        with overriding(rows.sparkSession, {_SMALLEST_TASK: "16k"} if table.day else {}):
             writer.parquet(self.path(table))
         return written.get["rows"]
 
 
 def _laid_out(table: Table, rows: DataFrame, written: Observation) -> DataFrameWriter:
-    """Gather each day's rows and sort them by the clustering columns.
+    """Gather the rows by day, or else by the clustering columns, and sort them by the latter.
 
     Rebalancing gives a quiet day one file and splits a busy day over many tasks.
     """
-    rows = table.conform(rows)
-    count = F.count("*").alias("rows")
-    if table.day is None:
+    days = [table.day] if table.day else []
+    order = [*days, *table.cluster_by]
+    rows, count = table.conform(rows), F.count("*").alias("rows")
+    if not order:
         return rows.observe(written, count).write
-    gathered = rows.hint("rebalance", table.day).observe(written, count)
-    return gathered.sortWithinPartitions(table.day, *table.cluster_by).write.partitionBy(table.day)
+    gathered = rows.hint("rebalance", *(days or order)).observe(written, count)
+    return gathered.sortWithinPartitions(*order).write.partitionBy(days)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

@@ -67,10 +67,21 @@ def test_from_raw_visits_to_the_dashboard(spark, shop, warehouse, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "gap")), "sessions", "conversions") == [(4, 3)]
 
 
-def test_findings_fail_the_check_unless_they_are_allowed(shop):
-    source = shop(web_sessions=[session(1, device="watch")] * 2)
+def test_existing_tables_are_imported_once_and_can_then_grow(shop, warehouse):
+    source = shop(web_sessions=[session(7)], visit_feed=[visit(1)])
+    run("import", source.root, warehouse.root)
+    run("daily", source.root, warehouse.root, "--run-date", day(0))
+    with pytest.raises(SystemExit, match="holds tables already"):
+        run("import", source.root, warehouse.root)
+    assert values(warehouse.read(SESSIONS), "session_no") == [7, 8]
+
+
+def test_findings_fail_the_check_unless_they_are_allowed_or_old(shop):
+    late_and_flawed = session(2, on=0, loaded_on=day(5), converted=True)
+    recent = [session(1, on=5, device="watch"), session(3, on=5), session(3, on=5)]
+    source = shop(web_sessions=[late_and_flawed, *recent])
     with pytest.raises(SystemExit, match="failed checks: duplicate_keys$"):
-        run("check", source.root, "--allow", "domain_violations")
+        run("check", source.root, "--since", day(5), "--allow", "domain_violations")
 
 
 def test_sql_sees_tables_and_views_under_their_exported_names(spark, shop, tmp_path):
@@ -84,4 +95,4 @@ def test_missing_input_ends_with_a_one_line_message(shop, warehouse):
         run("query", "channel_daily", warehouse.root)
     sessions_only = shop(export_lines=export_lines({"sessions-1.csv": []}))
     with pytest.raises(SystemExit, match="no file for: campaigns, orders"):
-        run("load", sessions_only.root, warehouse.root, "--line-by-line")
+        run("load", sessions_only.root, warehouse.root, "--skip", "lines")

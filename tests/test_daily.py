@@ -130,3 +130,4 @@ def test_registering_the_same_requests_again_adds_nothing(feeds, warehouse):
         register_campaigns(warehouse, feeds.read(CAMPAIGN_FEED))
     registered = values(warehouse.read(CAMPAIGNS), "campaign_id", "campaign_name")
     assert registered == [("CMP0001", "Email – Fresh start")]
+    assert len(data_files(warehouse, CAMPAIGNS)) == 1

@@ -11,9 +11,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clickledger.plans import ReconciliationError, deliveries, loading
+from clickledger.errors import BadLinesError, LayoutError, ReconciliationError
+from clickledger.plans import deliveries, loading
 from clickledger.plans.queries import clustered_write
 from clickledger.plans.upkeep import compact, compact_sessions, file_layout, fragmented_days
+from clickledger.session import overriding
 from clickledger.sources.exports import SESSION_EXPORT
 from clickledger.sources.tables import (
     CAMPAIGNS,
@@ -62,6 +64,29 @@ def test_a_missing_dataset_fails_before_anything_is_written(export, warehouse):
     assert not Path(warehouse.root).exists()
 
 
+def test_a_strict_load_with_a_bad_line_leaves_the_tables_as_they_were(export, warehouse):
+    good = export(campaigns=[], sessions=[session(1)], orders=[])
+    flawed = export(campaigns=[], sessions=[session(2), "bad line"], orders=[])
+    loading.load_whole_files(good, warehouse, day(0), strict=True)
+    with pytest.raises(BadLinesError, match="sessions-1.csv, line 3: field_count"):
+        loading.load_whole_files(flawed, warehouse, day(1), strict=True)
+    assert values(warehouse.read(SESSIONS), "session_no") == [1]
+
+
+def test_rows_are_not_added_to_tables_of_another_layout(shop, warehouse):
+    single_files = shop(campaigns=[campaign(1)], web_sessions=[session(1)])
+    sessions = single_files.read(SESSIONS)
+    sessions.write.parquet(warehouse.path(SESSIONS))
+    for write in (single_files.append, warehouse.append, warehouse.replace_days):
+        with pytest.raises(LayoutError):
+            write(SESSIONS, sessions)
+    with pytest.raises(LayoutError):
+        warehouse.empty_day(SESSIONS, day(0))
+    with pytest.raises(LayoutError):
+        single_files.append(CAMPAIGNS, single_files.read(CAMPAIGNS))
+    assert warehouse.read(SESSIONS).count() == 1
+
+
 def test_lines_that_end_up_nowhere_fail_the_load(export, warehouse):
     lines = export(campaigns=[], sessions=[session(1)], orders=[])
     strays = lines.withColumn("dataset", F.lit("refunds"))
@@ -82,6 +107,13 @@ def test_each_day_is_one_sorted_file(awkward, warehouse, table):
         assert keys == sorted(keys)
 
 
+def test_a_hot_day_is_split_over_tasks_even_if_all_its_rows_are_copies(spark, shop, warehouse):
+    rows = shop(web_sessions=[session(1)] * 20_000).read(SESSIONS).repartition(4)
+    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        assert warehouse.replace(SESSIONS, rows.checkpoint()) == 20_000
+    assert len(data_files(warehouse, SESSIONS)) == 4
+
+
 def test_a_null_in_a_required_column_fails_the_write(awkward, warehouse):
     with pytest.raises(Exception, match="web_sessions.channel is required"):
         warehouse.append(SESSIONS, awkward.read(SESSIONS).replace("direct", None))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from clickledger.plans import ReconciliationError, rollups
+from clickledger.errors import ReconciliationError
+from clickledger.plans import rollups
 from clickledger.plans.dashboard import published_view, refresh_dashboard
 from clickledger.reports import sql, views
 from clickledger.sources.tables import ORDERS, SESSIONS
