@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.ordering import first_per_key
 from clickledger.scratch import pin
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -58,14 +59,18 @@ def join_parents(
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep every parent, once for each of its children; hot keys as in :func:`join_parents`."""
+    """Keep every parent, once for each of its children; hot keys as in :func:`join_parents`.
+
+    Copies of a parent count once. They are dropped in the shuffle that the join needs anyway.
+    """
     key = list(key)
     children = children.dropna(subset=key)
     hot = _hot_keys(children, key)
     if hot is None:
-        return parents.join(children, key, "left")
-    crowded = children.join(F.broadcast(_sift(parents, hot, key, "left_semi")), key)
-    others = _sift(parents, hot, key, "left_anti")
+        return first_per_key(parents, key).join(children, key, "left")
+    hot_parents = first_per_key(_sift(parents, hot, key, "left_semi"), key)
+    others = first_per_key(_sift(parents, hot, key, "left_anti"), key)
+    crowded = children.join(F.broadcast(hot_parents), key)
     return others.join(_sift(children, hot, key, "left_anti"), key, "left").unionByName(crowded)
 
 
@@ -86,6 +91,7 @@ def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
 
 
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
+    """The hot keys, in columns named ``hot_<key>``, if there are any."""
     counts = rows.groupBy(*key).count().where(F.col("count") > HOT_KEY_ROWS)
     hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     hot = pin(hottest.select([F.col(name).alias(f"hot_{name}") for name in key]))
@@ -93,5 +99,6 @@ def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
 
 
 def _sift(rows: DataFrame, hot: DataFrame, key: list[str], how: str) -> DataFrame:
+    """The rows with (``left_semi``) or without (``left_anti``) a hot key."""
     same_key = [F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in key]
     return rows.join(F.broadcast(hot), functools.reduce(operator.and_, same_key), how)

@@ -168,11 +168,12 @@ def _row_counts(key: str, **states: DataFrame) -> list[DataFrame]:
 
 def merge_session_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the exported sessions into the stored ones, and list those inserted or replaced."""
-    merged = Warehouse.scratch(spark, "merge")
+    merged, today = Warehouse.scratch(spark, "merge"), date.today()
     changes = deliveries.merge_sessions(
-        Warehouse(spark, folder), read_export(spark, folder), date.today(), into=merged
+        Warehouse(spark, folder), read_export(spark, folder), today, into=merged
     )
-    records = merged.read(SESSIONS).select(*SESSION_EXPORT.schema.names)
+    loaded_now = merged.read(SESSIONS).where(F.col("loaded_on") == today)
+    records = loaded_now.select(*SESSION_EXPORT.schema.names)
     return changes.select("session_id", "change_type").join(records, "session_id")
 
 

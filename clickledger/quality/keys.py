@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.ids import SESSION_IDS
 from clickledger.functions.money import dollars
-from clickledger.operators.joins import with_keys, without_keys
+from clickledger.operators.joins import fits_broadcast, with_keys, without_keys
 from clickledger.operators.totals import orders_per_session, stack, sums
+from clickledger.scratch import pin
 from clickledger.sources.tables import CAMPAIGNS, ORDERS, SESSIONS, Table
 
 # Id numbers are compared in blocks of 2^22, these blocks in blocks of 2^43, and those all
@@ -14,6 +15,19 @@ from clickledger.sources.tables import CAMPAIGNS, ORDERS, SESSIONS, Table
 _BLOCK_BITS = (22, 43, 63)
 
 
+def possible_buyers(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The sessions, less those that neither converted nor are named by an order, where feasible.
+
+    That is nearly all of them, and they are dropped before any shuffle. If there are too many
+    orders to broadcast their session ids, the few that name no converted session are enough.
+    """
+    key = ["session_id"]
+    converted, named = sessions.where("converted"), orders.select(key)
+    if not fits_broadcast(named):
+        named = pin(without_keys(named.distinct(), converted, key))
+    return converted.unionByName(with_keys(sessions.where("not converted"), named, key))
+
+
 def id_high_water(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Each table's size, its highest id number and the id that would come next."""
 
@@ -54,12 +68,11 @@ def fk_orphans(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame) ->
         orphans = without_keys(named, parents, [key]).withColumnRenamed(key, "missing_key")
         return orphans.select(F.lit(link).alias("link_name"), "*")
 
-    named_sessions = with_keys(sessions, orders, ["session_id"])
     return stack(
         [
             missing("session_campaign", sessions, campaigns, "campaign_id"),
             missing("order_campaign", orders, campaigns, "campaign_id"),
-            missing("order_session", orders, named_sessions, "session_id"),
+            missing("order_session", orders, possible_buyers(sessions, orders), "session_id"),
         ]
     )
 
@@ -73,10 +86,9 @@ def conversion_order_gaps(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         .when(converted & (order_count == 0), "missing_order")
         .when(converted & (order_count > 1), "multiple_orders")
     )
-    visits = sessions.select("session_id", "converted", "session_date")
-    unconverted = with_keys(visits.where(~converted), orders, ["session_id"])
+    visits = possible_buyers(sessions, orders).select("session_id", "converted", "session_date")
     return (
-        stack([visits.where(converted), unconverted, orders_per_session(orders)])
+        stack([visits, orders_per_session(orders)])
         .groupBy("session_id")
         .agg(
             F.max("converted").alias("converted"),

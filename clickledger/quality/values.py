@@ -10,9 +10,10 @@ from clickledger.functions.money import exact, less_rate, times_quantity
 from clickledger.functions.rates import is_paid, margin_rate
 from clickledger.operators.attribution import with_offers
 from clickledger.operators.calendar import covered_periods, has_window, is_live_on
-from clickledger.operators.joins import join_parents, with_keys
+from clickledger.operators.joins import join_parents
 from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import order_measures, stack
+from clickledger.quality.keys import possible_buyers
 from clickledger.sources.exports import DATASETS, Dataset, split_lines
 
 
@@ -102,7 +103,7 @@ def order_reconcile(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         "bad_date": "order_date",
     }
     visits = (
-        first_per_key(with_keys(sessions, orders, ["session_id"]), ["session_id"])
+        first_per_key(possible_buyers(sessions, orders), ["session_id"])
         .withColumnRenamed("session_date", "order_date")
         .select("session_id", F.struct(*inherited.values()).alias("visit"))
     )

@@ -13,7 +13,7 @@ from clickledger.operators.totals import orders_per_session, session_measures, s
 def session_order_join(sessions: DataFrame, orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every session with its campaign's name, once per order or else once without one."""
     sold = orders.select("session_id", "order_id", "product", "quantity", "revenue_usd").distinct()
-    journeys = join_children(first_per_key(sessions, ["session_id"]), sold, ["session_id"])
+    journeys = join_children(sessions, sold, ["session_id"])
     names = campaigns.select("campaign_id", "campaign_name")
     return lookup(journeys, names, ["campaign_id"], skewed_like=sessions).select(
         "session_id",

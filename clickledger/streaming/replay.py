@@ -1,4 +1,4 @@
-"""Feeding stored rows to a stream, to back-fill its tables or to try it on real data."""
+"""Feeding stored rows to a stream, to try it on real data before it goes live."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -30,19 +30,16 @@ def by_file() -> Column:
 
 
 def replay(
-    start: Callable[[Stream], StreamingQuery],
-    stored: Mapping[Table, DataFrame],
-    delivery: Column,
-    target: Warehouse | None = None,
+    start: Callable[[Stream], StreamingQuery], stored: Mapping[Table, DataFrame], delivery: Column
 ) -> Stream:
     """Land the rows in ``DELIVERIES`` parts; after each, start the stream and let it catch up.
 
     ``delivery`` gives each row's part, from 0. All parts are prepared in one pass over the rows.
-    The stream writes to ``target``, or else to a scratch folder.
+    The stream reads and writes scratch folders only.
     """
     spark = next(iter(stored.values())).sparkSession
     prepared, landing = Warehouse.scratch(spark, "deliveries"), Warehouse.scratch(spark, "landing")
-    stream = Stream(landing, target or Warehouse.scratch(spark, "stream"))
+    stream = Stream(landing, Warehouse.scratch(spark, "stream"))
 
     def prepare(table: Table) -> None:
         parts = stored[table].withColumn("delivery", delivery)

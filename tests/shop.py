@@ -146,10 +146,12 @@ def write_shop(folder, **rows):
 
 
 def land(landing, table, rows):
-    """Add one file of rows to a stream's landing folder."""
+    """Add one file of rows to a stream's landing folder. It is hidden until it is complete."""
     folder = Path(landing.path(table))
     folder.mkdir(parents=True, exist_ok=True)
-    write_table(folder / f"{uuid4().hex}.parquet", table.name, rows)
+    hidden = folder / ".incoming"
+    write_table(hidden, table.name, rows)
+    hidden.rename(folder / f"{uuid4().hex}.parquet")
 
 
 def values(rows, *columns):

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from clickledger import scratch
 from clickledger.functions import money, stats, text
 from clickledger.functions.ids import SESSION_IDS
+from clickledger.operators import joins
 from clickledger.operators.attribution import recredit_sessions
 from clickledger.operators.ordering import number_rows, running_totals
 from clickledger.operators.spend import spend_daily
 from clickledger.plans.queries import attribute_visits
-from clickledger.quality.keys import id_sequence_gaps
+from clickledger.quality.keys import id_sequence_gaps, possible_buyers
 from clickledger.quality.values import attribution_violations
 from clickledger.reports import schedule, views
 from clickledger.session import overriding
@@ -91,6 +92,17 @@ def test_gaps_are_found_across_word_and_block_borders(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes, kept", [(10_000, 21), (100, 21), (-1, 30)])
+def test_no_buyer_is_lost_however_little_fits_a_broadcast(shop, monkeypatch, broadcast_bytes, kept):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    source = shop(
+        web_sessions=[session(n, converted=n < 20) for n in range(30)],
+        web_orders=[order(n) for n in range(1, 21)],
+    )
+    buyers = possible_buyers(source.read(SESSIONS), source.read(ORDERS))
+    assert values(buyers, SESSION_IDS.number()) == list(range(kept))
+
+
 def test_visits_are_split_evenly_within_the_window_only(spark, shop):
     inside = [visit(n, session_ts=[moment(1, 0, 0), moment(3, 23, 59)][n % 2]) for n in range(6)]
     outside = [visit(7, session_ts=moment(0, 23, 59)), visit(8, session_ts=moment(4, 0, 0))]

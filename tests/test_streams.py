@@ -4,6 +4,7 @@ The bad lines are made up for these tests.
 """
 
 import random
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -74,6 +75,21 @@ def test_totals_count_each_row_once(stream, awkward, start, source, totals, defi
     assert_agrees(totals.read(stream), awkward.root, definition)
 
 
+def test_a_stream_with_an_interval_takes_in_files_while_it_runs(stream):
+    land(stream.landing, SESSIONS, [session(1)])
+    running = monitors.track_channels(replace(stream, every="100 milliseconds"))
+    try:
+        running.processAllAvailable()
+        land(stream.landing, SESSIONS, [session(1), session(2, on=-20)])
+        # The first call may be answered by a look at the folder from before the file landed.
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    totals = monitors.CHANNEL_TRAFFIC.read(stream)
+    assert values(totals, "report_date", "sessions") == [(day(-20), 1), (day(0), 1)]
+
+
 def test_a_batch_replayed_after_its_merge_changes_nothing(stream, awkward):
     land_in_disorder(stream, VISIT_FEED)
     run_with_a_stop(partial(monitors.track_sliding_windows, stream), monitors.LATE_VISITS)
