@@ -26,18 +26,7 @@ def campaign_causal_impact(
     """
     general, advantage = _baselines(sessions, days_before)
     paid = campaigns.where(is_paid() & has_window())
-    exposure = (
-        session_counts(sessions, "campaign_id", "channel", "session_date")
-        .join(F.broadcast(general), "session_date")
-        .join(paid, ["campaign_id", "channel"])
-        .where(is_live_on(F.col("session_date")))
-        .groupBy("campaign_id", "channel")
-        .agg(
-            *sums("sessions", "conversions"),
-            F.expr("sum(sessions * general_cvr) as at_general_rate"),
-            F.expr("sum(pow(sessions, 2) * general_variance) as general_variance"),
-        )
-    )
+    exposure = _exposure(paid, sessions, general)
     expected, extra = F.col("expected_conversions"), F.col("extra_conversions")
     error = F.sqrt(
         F.greatest(expected * (1 - F.try_divide(expected, "sessions")), F.lit(0))
@@ -66,8 +55,27 @@ def campaign_causal_impact(
     )
 
 
+def _exposure(campaigns: DataFrame, sessions: DataFrame, general: DataFrame) -> DataFrame:
+    """Each campaign's sessions while it was live, and what they would convert if unpaid."""
+    return (
+        session_counts(sessions, "campaign_id", "channel", "session_date")
+        .join(F.broadcast(general), "session_date")
+        .join(campaigns, ["campaign_id", "channel"])
+        .where(is_live_on(F.col("session_date")))
+        .groupBy("campaign_id", "channel")
+        .agg(
+            *sums("sessions", "conversions"),
+            F.expr("sum(sessions * general_cvr) as at_general_rate"),
+            F.expr("sum(pow(sessions, 2) * general_variance) as general_variance"),
+        )
+    )
+
+
 def _baselines(sessions: DataFrame, days_before: int) -> tuple[DataFrame, DataFrame]:
-    """The unpaid rate on each date, and each paid channel's advantage over it before each date."""
+    """The unpaid rate on each date, and each paid channel's advantage over it before each date.
+
+    Both have at most four rows per date, so they can be broadcast.
+    """
     source = F.when(is_paid(), F.col("channel")).alias("paid_channel")
     daily = pin(session_counts(sessions.where("discount_pct = 0"), source, "session_date"))
     general = daily.where("paid_channel is null").selectExpr(

@@ -26,6 +26,7 @@ def credit_visits(visits: DataFrame, campaigns: DataFrame, as_of_run: bool = Fal
     candidates = live_on(campaigns.where(is_paid()), days, "session_date")
     if as_of_run:
         pool.append("run_date")
+        # Pairs of dates: bounded by the calendar, not by the traffic.
         runs = F.broadcast(paid.select("session_date", "run_date").distinct())
         added_by_then = F.coalesce("added_on", "run_date") <= F.col("run_date")
         candidates = candidates.join(runs, "session_date").where(added_by_then)
@@ -93,6 +94,7 @@ def _choose_from_lists(visits: DataFrame, candidates: DataFrame, pool: list[str]
 def _choose_by_slot(visits: DataFrame, candidates: DataFrame, pool: list[str]) -> DataFrame:
     """Any number of candidates: number them, and let each visit fetch the one it computes."""
     slots = number_rows(candidates, [*pool, "campaign_id"], "slot")
+    # One row per paid channel and date, so this side can always be broadcast.
     pools = slots.groupBy(*pool).agg(
         F.min("slot").alias("first_slot"), F.count("*").alias("live_campaigns")
     )

@@ -181,6 +181,7 @@ def _summary(
         session_measures(sessions.rows, "run_date"),
         order_measures(orders.rows, "run_date"),
     ]
+    # The window sees one row per run.
     so_far = Window.orderBy("run_date")
     return add_up(parts, ["run_date"]).select(
         "run_date",

@@ -55,43 +55,54 @@ def domain_violations(
     Sessions and orders are reduced to counts of their tested values before any list is joined.
     """
     listed_channels = channels.select("channel", F.lit(True).alias("is_listed"))
-    catalogue = products.select("product", F.col("category").alias("listed_category"))
-    is_listed = F.isnotnull("is_listed")
-    is_tier = F.col("discount_pct").isin(*policy.DISCOUNT_TIERS)
-
     campaign_rules = {
         "campaign_channel": is_paid(),
-        "campaign_discount": is_tier,
+        "campaign_discount": _is_tier(),
         "campaign_window": has_window(),
     }
-    session_values = sessions.groupBy("channel", "discount_pct", "device", "country").count()
-    session_rules = {
-        "session_channel": is_listed,
-        "session_discount": is_tier,
+    return stack(
+        [
+            _tally(campaigns, campaign_rules),
+            _session_violations(sessions, listed_channels),
+            _order_violations(orders, listed_channels, products),
+        ]
+    )
+
+
+def _is_tier() -> Column:
+    return F.col("discount_pct").isin(*policy.DISCOUNT_TIERS)
+
+
+def _session_violations(sessions: DataFrame, listed_channels: DataFrame) -> DataFrame:
+    counts = sessions.groupBy("channel", "discount_pct", "device", "country").count()
+    rules = {
+        "session_channel": F.isnotnull("is_listed"),
+        "session_discount": _is_tier(),
         "session_device": F.col("device").isin(*policy.DEVICE_SHARES),
         "session_country": F.col("country").isin(*policy.COUNTRY_SHARES),
     }
+    return _tally(counts.join(listed_channels, "channel", "left"), rules, weight="count")
+
+
+def _order_violations(
+    orders: DataFrame, listed_channels: DataFrame, products: DataFrame
+) -> DataFrame:
+    catalogue = products.select("product", F.col("category").alias("listed_category"))
     has_price = (F.col("final_price_usd") > 0).alias("has_price")
-    order_values = (
+    counts = (
         orders.groupBy("channel", "product", "category", "discount_pct", "quantity", has_price)
         .count()
         .join(catalogue, "product", "left")
     )
-    order_rules = {
-        "order_channel": is_listed,
+    rules = {
+        "order_channel": F.isnotnull("is_listed"),
         "order_product": F.isnotnull("listed_category"),
         "order_category": F.col("category") == F.col("listed_category"),
-        "order_discount": is_tier,
+        "order_discount": _is_tier(),
         "order_price": F.col("has_price"),
         "order_quantity": F.col("quantity").isin(*policy.QUANTITY_SHARES),
     }
-    return stack(
-        [
-            _tally(campaigns, campaign_rules),
-            _tally(session_values.join(listed_channels, "channel", "left"), session_rules, "count"),
-            _tally(order_values.join(listed_channels, "channel", "left"), order_rules, "count"),
-        ]
-    )
+    return _tally(counts.join(listed_channels, "channel", "left"), rules, weight="count")
 
 
 def order_reconcile(orders: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -126,6 +137,7 @@ def order_reconcile(orders: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def attribution_violations(sessions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The sessions whose campaign or discount breaks a crediting rule, with the first it breaks."""
+    # Periods do not overlap, so there are fewer per paid channel than days: few enough to send out.
     periods = covered_periods(campaigns.where(is_paid())).withColumnRenamed("channel", "covered")
     day, discount = F.col("session_date"), F.col("discount_pct")
     in_period = (F.col("channel") == F.col("covered")) & day.between(

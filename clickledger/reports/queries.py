@@ -116,6 +116,11 @@ def fractional_credit(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.fractional_credit(*read_tables(spark, folder, CAMPAIGNS, SESSIONS, ORDERS))
 
 
+def attribution_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's return on spend under its stored credit and under fractional credit."""
+    return schedule.attribution_comparison(*read_tables(spark, folder, CAMPAIGNS, SESSIONS, ORDERS))
+
+
 def attribute_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored session with the campaign and discount that the crediting rules give it."""
     return attribution.recredit_sessions(*read_tables(spark, folder, SESSIONS, CAMPAIGNS))

@@ -21,7 +21,15 @@ from clickledger.operators.calendar import (
     spanned_days,
 )
 from clickledger.operators.joins import lookup
-from clickledger.operators.totals import add_up, daily_totals, session_measures, stack, sums
+from clickledger.operators.totals import (
+    add_up,
+    campaign_totals,
+    daily_totals,
+    order_measures,
+    session_measures,
+    stack,
+    sums,
+)
 from clickledger.policy import PAID_CHANNELS
 from clickledger.scratch import pin
 
@@ -102,6 +110,7 @@ def fractional_credit(campaigns: DataFrame, sessions: DataFrame, orders: DataFra
         "credited_orders": F.col("orders"),
         "credited_revenue_usd": dollars("revenue"),
     }
+    # One row per paid channel and date, so it can be broadcast.
     traffic = pin(daily_totals(sessions.where(is_paid()), orders.where(is_paid())))
     credit = (
         _live_counts(campaigns, _WINDOW, distinct_days(traffic, "report_date"))
@@ -114,6 +123,30 @@ def fractional_credit(campaigns: DataFrame, sessions: DataFrame, orders: DataFra
     return credited.select("campaign_id", "channel", *shared).fillna(0.0, list(shared))
 
 
+def attribution_comparison(
+    campaigns: DataFrame, sessions: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """Each campaign's results as they are credited in the tables, beside its fractional credit.
+
+    Where the two returns differ much, the verdict on a campaign rests on how credit was given.
+    """
+    totals = campaign_totals(
+        campaigns.select("campaign_id", "budget_usd"),
+        session_measures(sessions, "campaign_id"),
+        order_measures(orders, "campaign_id"),
+    )
+    return totals.join(fractional_credit(campaigns, sessions, orders), "campaign_id").select(
+        "campaign_id",
+        "channel",
+        "sessions",
+        F.col("credited_sessions").alias("fractional_sessions"),
+        dollars("revenue"),
+        F.col("credited_revenue_usd").alias("fractional_revenue_usd"),
+        F.try_divide(dollars("revenue"), "budget_usd").alias("roas"),
+        F.try_divide("credited_revenue_usd", "budget_usd").alias("fractional_roas"),
+    )
+
+
 def campaign_overlap(campaigns: DataFrame) -> DataFrame:
     """Count, for each campaign, the others of its channel that share a day with it.
 

@@ -255,6 +255,12 @@ FRACTIONAL_CREDIT = f"""with {_TABLES}
             and report_date between start_date and end_date)
     group by all"""
 
+ATTRIBUTION_COMPARISON = f"""
+    select campaign_id, channel, sessions, credited_sessions as fractional_sessions, revenue_usd,
+        credited_revenue_usd as fractional_revenue_usd, roas,
+        credited_revenue_usd / nullif(spend_usd, 0) as fractional_roas
+    from ({CAMPAIGN_ROAS}) join ({FRACTIONAL_CREDIT}) using (campaign_id, channel)"""
+
 CAMPAIGN_BUDGET_PACING = f"""with {_TABLES}
     select campaign_id, report_date, click_count, (so_far * cpc)::double as spend_to_date_usd,
         budget_usd * least(length, greatest(0, report_date - start_date + 1)) / length

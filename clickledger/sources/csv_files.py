@@ -147,7 +147,10 @@ def _stitched(lines: DataFrame) -> DataFrame:
 
 
 def _numbered(records: DataFrame) -> DataFrame:
-    """Number records whose places are consecutive within each piece, without moving them."""
+    """Number records whose places are consecutive within each piece, without moving them.
+
+    The windows see one row per piece, that is, per input split.
+    """
     size, last = F.count("*"), F.max("place")
     in_file = Window.partitionBy("dataset", "file_name").orderBy("piece")
     shifts = records.groupBy(*_PIECE).agg(
