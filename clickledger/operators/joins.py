@@ -77,12 +77,15 @@ def join_children(parents: DataFrame, children: DataFrame, key: Sequence[str]) -
 def with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows, less many whose key is not in ``wanted``.
 
-    A small delivery's keys are broadcast, which spares a large table the shuffle of a later join.
+    This spares a large table most of a later join. Parquet skips the files outside the range of
+    the wanted keys, and if these keys are few they are also broadcast to sift the rest.
     """
     keys = wanted.select(*key)
+    low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
+    in_range = stored.where(F.col(key[0]).between(low, high))
     if fits_broadcast(keys):
-        return stored.join(F.broadcast(keys), list(key), "left_semi")
-    return stored
+        return in_range.join(F.broadcast(keys), list(key), "left_semi")
+    return in_range
 
 
 def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -92,15 +92,15 @@ def test_gaps_are_found_across_word_and_block_borders(spark):
     ]
 
 
-@pytest.mark.parametrize("broadcast_bytes, kept", [(10_000, 21), (100, 21), (-1, 30)])
-def test_no_buyer_is_lost_however_little_fits_a_broadcast(shop, monkeypatch, broadcast_bytes, kept):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("most_bytes, spare", [(10_000, []), (100, []), (-1, [21, 22])])
+def test_no_buyer_is_lost_however_little_fits_a_broadcast(shop, monkeypatch, most_bytes, spare):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", most_bytes)
     source = shop(
         web_sessions=[session(n, converted=n < 20) for n in range(30)],
-        web_orders=[order(n) for n in range(1, 21)],
+        web_orders=[order(n) for n in [*range(1, 21), 23]],
     )
     buyers = possible_buyers(source.read(SESSIONS), source.read(ORDERS))
-    assert values(buyers, SESSION_IDS.number()) == list(range(kept))
+    assert values(buyers, SESSION_IDS.number()) == [*range(21), *spare, 23]
 
 
 def test_visits_are_split_evenly_within_the_window_only(spark, shop):
