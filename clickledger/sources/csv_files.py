@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickledger.operators.joins import lookup
 from clickledger.operators.totals import stack
@@ -63,9 +63,13 @@ def _spelled(field: StructField) -> Column:
 
 
 def read_csv(spark: SparkSession, dataset: Dataset, folder: str) -> DataFrame:
-    """Read a trusted export with its declared schema; an unreadable value fails the job."""
-    reader = spark.read.schema(dataset.schema).options(**_FORMAT, multiLine=True, mode="FAILFAST")
-    return dataset.table.with_day(reader.csv(csv_path(folder, dataset)))
+    """Read a trusted export with its declared schema; a wrong header or value fails the job."""
+    named = zip(dataset.header, dataset.schema)
+    schema = StructType([StructField(title, field.dataType) for title, field in named])
+    rows = spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST", enforceSchema=False).csv(
+        csv_path(folder, dataset), schema
+    )
+    return dataset.table.with_day(rows.toDF(*dataset.schema.names))
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

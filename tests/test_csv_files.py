@@ -64,6 +64,13 @@ def test_the_trusting_reader_fails_on_a_bad_value(spark, tmp_path):
         read_csv(spark, CAMPAIGN_EXPORT, str(tmp_path)).collect()
 
 
+def test_the_trusting_reader_fails_on_swapped_columns(spark, tmp_path):
+    swapped = HEADER.replace("budget_usd,cpc_usd", "cpc_usd,budget_usd")
+    (tmp_path / "campaigns.csv").write_text(f"{swapped}\n{csv_line(campaign(1))}\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, CAMPAIGN_EXPORT, str(tmp_path)).collect()
+
+
 def test_a_folder_without_an_export_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_export(spark, str(tmp_path))
