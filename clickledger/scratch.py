@@ -44,3 +44,11 @@ def pin(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Like ``pin``, but as a Parquet table, whose readers skip the columns they do not need."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
