@@ -6,21 +6,35 @@ runs can be compared cheaply.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.credentials import STRONG_KINDS, find_secrets
 from clickledger.llm.decontamination import find_contamination
+from clickledger.llm.identifiers import SEED_KINDS
+from clickledger.llm.neighbours import nearest_neighbours
 from clickledger.llm.packing import pack_pieces
+from clickledger.llm.passages import remove_repeated_passages
+from clickledger.llm.personal_data import find_personal_data
 from clickledger.llm.quality import fit_quality_model, score_quality
 from clickledger.llm.simhash import near_duplicate_groups
 from clickledger.llm.tables import read_table
 from clickledger.llm.tokens import cut_pieces, tokenizer_file
+from clickledger.llm.urls import ALLOW, BLOCK, judge_urls
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER = "byte_bpe_50k.json"
 
+# Host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+
 
 def is_held_out() -> Column:
     """The third of all ids whose labels are kept for measuring the quality model."""
@@ -89,3 +103,34 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document, and the logins and endpoints that belong to them."""
     findings = find_secrets(read_table(spark, folder, "documents"))
     return _span_report(findings, [kind.name for kind in STRONG_KINDS])
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses and numbers in every document, and identifiers that are used like them."""
+    return _span_report(find_personal_data(read_table(spark, folder, "documents")), SEED_KINDS)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all vectors to each vector whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    asking = vectors.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id"), "embedding")
+    return nearest_neighbours(vectors, asking, k=10).withColumnRenamed("distance", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has too."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), window=50)
+    removed = F.expr("aggregate(removed, 0L, (total, run) -> total + run.end - run.start)")
+    return cleaned.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule. Without one it is allowed."""
+    rules = pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"])
+    return judge_urls(read_table(spark, folder, "pages"), spark.createDataFrame(rules))
