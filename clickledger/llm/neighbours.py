@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.buffers import ranges
@@ -22,6 +22,7 @@ TASK_VALUES = 1 << 21
 
 _SMALLEST_SHARD = 1 << 15
 _CELL = ["dimensions", "shard", "block"]
+_FOUND = "query_id long, vec_id long, distance double"
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
@@ -49,7 +50,10 @@ def _contenders(shard: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[kept], vectors[kept]
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, *, k: int, trees: int, recall: float):
+def _search_shard(
+    shard: pa.Table, queries: pa.Table, *, k: int, trees: int, recall: float
+) -> pa.Table:
+    """Index one shard and search it for one block of queries."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(queries):
         ids, vectors = _contenders(shard, k + 1)
@@ -62,7 +66,9 @@ def _search_shard(shard: pa.Table, queries: pa.Table, *, k: int, trees: int, rec
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
 
 
-def _dealt(rows: DataFrame, id_column: str, counts: dict[str, int], own: str, other: str):
+def _dealt(
+    rows: DataFrame, id_column: str, counts: dict[str, int], own: str, other: str
+) -> GroupedData:
     """Give each row one of its ``own`` parts by id, and copy it to all of the ``other`` side's."""
     return rows.select(
         "*",
@@ -104,14 +110,16 @@ def nearest_neighbours(
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
 
     def search(with_reach: DataFrame) -> DataFrame:
-        return (
-            shards.cogroup(_dealt(with_reach, "query_id", counts, "block", "shard"))
-            .applyInArrow(search_shard, "query_id long, vec_id long, distance double")
-            .select("query_id", rank.alias("rank"), "vec_id", "distance")
-            .where(F.col("rank") <= k)
-        )
-
-    shallow = search(queries.withColumn("reach", F.lit(None).cast("double")))
-    bounds = stage(shallow.where(F.col("rank") == k).select("query_id", "distance"), "reaches")
+        blocks = _dealt(with_reach, "query_id", counts, "block", "shard")
+        return shards.cogroup(blocks).applyInArrow(search_shard, _FOUND)
+
+    def nearest(found: DataFrame) -> DataFrame:
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
+        return ranked.where(F.col("rank") <= k)
+
+    shallow = nearest(search(queries.withColumn("reach", F.lit(None).cast("double"))))
+    shallow = stage(shallow, "first-neighbours")
+    bounds = shallow.where(F.col("rank") == k).select("query_id", "distance")
     reach = F.coalesce("distance", F.lit(float("inf"))).alias("reach")
-    return search(queries.join(bounds, "query_id", "left").select(*queries.columns, reach))
+    deep = search(queries.join(bounds, "query_id", "left").select(*queries.columns, reach))
+    return nearest(deep.unionByName(shallow.drop("rank")).distinct())
