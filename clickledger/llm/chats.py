@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -141,14 +141,14 @@ def _observe(transcripts: list[str]) -> tuple[list[list[_Line]], np.ndarray, np.
             size = line.end - line.body
             width = (size >= 16) + (size >= 64) + (size >= 256)
             features += (cue.value, 2 if asked else line.new_paragraph, width)
-            asked = transcript.endswith(("?", "?\r"), line.start, line.end)
+            asked = transcript.endswith("?", line.start, line.end)
     return parsed, np.array(features, np.int8).reshape(-1, 3), offsets_of(list(map(len, parsed)))
 
 
 def _turns(transcript: str, lines: list[_Line], states: list[int]) -> Iterator[tuple[str, str]]:
     opening = [number for number, state in enumerate(states) if state < len(ROLES)]
     for first, following in pairwise([*opening, len(lines)]):
-        text = transcript[lines[first].body : lines[following - 1].end].replace("\r\n", "\n")
+        text = transcript[lines[first].body : lines[following - 1].end]
         yield ROLES[states[first]], text.rstrip().removesuffix(TURN_END).strip("\n")
 
 
@@ -169,6 +169,10 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     return "".join(parts), spans
 
 
+def _transcript() -> Column:
+    return F.replace(F.coalesce("transcript", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+
+
 def _count_paths(transcripts: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +189,7 @@ def _count_paths(transcripts: DataFrame, model: HiddenMarkovModel) -> np.ndarray
 
 def fit_role_model(transcripts: DataFrame, passes: int = 2) -> HiddenMarkovModel:
     """Adapt ``PRIOR`` to the ``transcript`` column of all rows by Viterbi training, without labels."""
-    only_text = transcripts.select(F.coalesce("transcript", F.lit("")).alias("text"))
+    only_text = transcripts.select(_transcript().alias("text"))
     model = PRIOR
     for _ in range(passes):
         model = PRIOR.adapted(_count_paths(only_text, model), _TRUST_IN_CORPUS)
@@ -210,5 +214,5 @@ def format_chats(transcripts: DataFrame, model: HiddenMarkovModel = PRIOR) -> Da
             parts.append(pa.array([(turns, *render(turns)) for turns in chats], _CHAT))
         return pa.concat_arrays(parts)
 
-    formatted = canonical_chat(F.coalesce("transcript", F.lit("")))
+    formatted = canonical_chat(_transcript())
     return transcripts.withColumns({field.name: formatted[field.name] for field in _CHAT})
