@@ -59,18 +59,19 @@ class Cue(IntEnum):
     """What a line's beginning suggests."""
 
     SYSTEM, USER, ASSISTANT = range(3)
-    FIRST_NAME, SECOND_NAME, ONLY_NAME, STRAY_LABEL, PARAGRAPH, NOTHING = range(3, 9)
+    FIRST_NAME, SECOND_NAME, ONLY_NAME, STRAY_LABEL, PREAMBLE, PARAGRAPH, NOTHING = range(3, 10)
 
 
-# States 0 to 2 open a turn of each role, and 3 to 5 continue it.
+# States 0 to 2 open a turn of each role, and 3 to 5 continue it. The tables are the weights of the
+# first state, of each state after each, and for each state of the cues and the traits below.
 PRIOR = HiddenMarkovModel.from_weights(
     [20, 75, 5, 0, 0, 0],
     [[1, 55, 4, 40, 0, 0], [0.5, 2, 47, 0, 50, 0], [0.5, 33, 1.5, 0, 0, 65]] * 2,
     [
-        [85, 0.001, 0.001, 0.1, 0.1, 0.1, 0.1, 15, 0.001],
-        [0.001, 70, 0.001, 15, 0.05, 5, 0.1, 10, 0.001],
-        [0.001, 0.001, 70, 0.05, 15, 5, 0.1, 10, 0.001],
-        *[[0.01, 0.01, 0.01, 0.05, 0.05, 0.2, 2, 0.5, 97]] * 3,
+        [80, 0.001, 0.001, 0.1, 0.1, 0.1, 0.1, 10, 10, 0.001],
+        [0.001, 70, 0.001, 15, 0.05, 5, 0.1, 1, 10, 0.001],
+        [0.001, 0.001, 70, 0.05, 15, 5, 0.1, 1, 10, 0.001],
+        *[[0.01, 0.01, 0.01, 0.05, 0.05, 0.2, 2, 0, 0.5, 97]] * 3,
     ],
     # Whether the line follows text, a blank line or a question.
     [[4, 5, 1], [4, 5, 1], [3, 4, 3], *[[7, 2, 1]] * 3],
@@ -108,13 +109,23 @@ def _lines(transcript: str) -> list[_Line]:
     return lines
 
 
+def _style(lines: list[_Line]) -> int | None:
+    """A transcript keeps to one style of marker.
+
+    It is that of its first role label, or else of its first line, or else one that two labels share.
+    """
+    markers = dict.fromkeys((line.style, line.label) for line in lines if line.style)
+    labels_per_style = Counter(style for style, _ in markers)
+    shared = next((style for style, count in labels_per_style.items() if count > 1), None)
+    return next((line for line in lines if line.label in _ROLE_OF), lines[0]).style or shared
+
+
 def _cues(lines: list[_Line]) -> list[Cue]:
     """Classify each line's marker against the rest of its transcript.
 
-    A transcript keeps to one style of marker: that of its first role label, or else of its first
-    line. The commonest other labels in that style may stand for the roles that are not named.
+    The commonest unknown labels in the transcript's style may stand for roles that are not named.
     """
-    style = next((line for line in lines if line.label in _ROLE_OF), lines[0]).style
+    style = _style(lines)
     labels = Counter(line.label for line in lines if style and line.style == style)
     cue_of = {label: Cue(_ROLE_OF[label]) for label in labels if label in _ROLE_OF}
     unnamed = len({Cue.USER, Cue.ASSISTANT} - set(cue_of.values()))
@@ -125,7 +136,9 @@ def _cues(lines: list[_Line]) -> list[Cue]:
     def cue(line: _Line) -> Cue:
         if style and line.style == style and line.label in cue_of:
             return cue_of[line.label]
-        if line.new_paragraph and (not style or line is lines[0]):
+        if style and line is lines[0]:
+            return Cue.PREAMBLE
+        if line.new_paragraph and not style:
             return Cue.PARAGRAPH
         return Cue.STRAY_LABEL if line.style else Cue.NOTHING
 
