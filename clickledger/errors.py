@@ -15,3 +15,7 @@ class LayoutError(JobError):
 
 class ReconciliationError(JobError):
     """What a job wrote does not add up to what it read."""
+
+
+class UnsettledFitError(JobError):
+    """A model was still changing when its fit ran out of steps."""

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.operators.calendar import day_array, spanned_days
@@ -11,8 +11,8 @@ from clickledger.scratch import pin
 
 HORIZON_DAYS = 14
 
-# Trend and weekday pattern are learned from this many of the latest weeks.
-FITTED_WEEKS = 12
+# Trend and weekday pattern are learned from all days; one this many weeks older counts half.
+HALF_LIFE_WEEKS = 4
 
 
 def channel_forecast(sessions: DataFrame, held_out_days: int = HORIZON_DAYS) -> DataFrame:
@@ -27,7 +27,7 @@ def channel_forecast(sessions: DataFrame, held_out_days: int = HORIZON_DAYS) ->
     last = stored[-1] if stored else date.today()
     first = last + timedelta(1 - held_out_days)
     days = [first + timedelta(ahead) for ahead in range(HORIZON_DAYS)]
-    days += [day for day in stored if day < first][-7 * FITTED_WEEKS :]
+    days += [day for day in stored if day < first]
 
     known = F.col("report_date") < first
     channels = daily.where(known).select("channel", F.lit(1).alias("used")).distinct()
@@ -60,11 +60,16 @@ def _fit(series: DataFrame) -> DataFrame:
     usual = F.percentile("seen", 0.5).over(weekday.orderBy("week").rowsBetween(-2, 2))
     slack = 3 * F.sqrt(usual + 1) + usual / 20
     steady = F.when(F.abs(F.col("seen") - usual) > slack, usual).otherwise(F.col("seen"))
-    count = F.col("steady")
-    slope = F.zeroifnull(F.regr_slope(count, "week").over(channel))
-    mean = F.avg(count).over(channel)
-    level = mean + slope * (F.col("week") - F.regr_avgx(count, "week").over(channel))
-    factor = F.coalesce(F.try_divide(F.avg(count).over(weekday), mean), F.lit(1.0))
+    count, week = F.col("steady"), F.col("week")
+    weight = F.when(count.isNotNull(), F.pow(2, week / HALF_LIFE_WEEKS))
+
+    def mean(values: Column, days: WindowSpec = channel) -> Column:
+        return F.try_divide(F.sum(weight * values).over(days), F.sum(weight).over(days))
+
+    spread = mean(week * week) - mean(week) ** 2
+    slope = F.when(spread > 1e-9, (mean(count * week) - mean(count) * mean(week)) / spread)
+    level = mean(count) + F.zeroifnull(slope) * (week - mean(week))
+    factor = F.coalesce(F.try_divide(mean(count, weekday), mean(count)), F.lit(1.0))
     last_week = F.max(F.when(F.col("week") == -1, F.col("seen"))).over(weekday)
     return series.withColumn("steady", steady).withColumns(
         {

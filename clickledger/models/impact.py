@@ -1,10 +1,10 @@
 """The conversions that campaigns caused."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.functions.rates import is_paid
-from clickledger.functions.stats import Z_95, is_beyond
+from clickledger.functions.stats import Z_95
 from clickledger.operators.calendar import day_array, has_window, is_live_on, spanned_days
 from clickledger.operators.totals import session_counts, sums
 from clickledger.policy import PAID_CHANNELS
@@ -21,12 +21,22 @@ def campaign_causal_impact(
     the campaign's channel converts without a discount. The product is the counterfactual rate for
     the sessions credited to the campaign while it was live.
 
-    The 95 percent interval allows for chance in all four counts involved. Estimates are null for a
-    campaign without a baseline. Sessions that a campaign attracted are not counted as its effect.
+    ``baseline`` is ``days_before``, or ``all_days`` where those hold no undiscounted conversions
+    to compare. ``unmatched_sessions`` came on days without unpaid traffic, and are held against
+    the unpaid rate of all days. If even all days give no baseline, the estimates are null and
+    ``reason`` is ``no_baseline``.
+
+    The 95 percent interval allows for chance in all four counts involved. Sessions that a campaign
+    attracted are not counted as its effect.
     """
-    general, advantage = _baselines(sessions, days_before)
+    source = F.when(is_paid(), F.col("channel")).alias("paid_channel")
+    # At most four rows per date, so whatever is derived from these can be broadcast.
+    daily = pin(session_counts(sessions.where("discount_pct = 0"), source, "session_date"))
+    in_time = Window.partitionBy("paid_channel").orderBy(F.unix_date("session_date"))
+    recent = _advantage(daily, in_time.rangeBetween(-days_before, -1), "days_before")
+    overall = _advantage(daily, Window.partitionBy("paid_channel"), "all_days")
     paid = campaigns.where(is_paid() & has_window())
-    exposure = _exposure(paid, sessions, general)
+    exposure = _exposure(paid, sessions, daily.where("paid_channel is null"))
     expected, extra = F.col("expected_conversions"), F.col("extra_conversions")
     error = F.sqrt(
         F.greatest(expected * (1 - F.try_divide(expected, "sessions")), F.lit(0))
@@ -36,7 +46,10 @@ def campaign_causal_impact(
     return (
         paid.join(exposure, ["campaign_id", "channel"], "left")
         .fillna(0, exposure.columns[2:])
-        .join(F.broadcast(advantage), ["channel", "start_date"], "left")
+        .join(F.broadcast(recent), ["channel", "start_date"], "left")
+        .join(F.broadcast(overall.drop("start_date").distinct()), "channel", "left")
+        .withColumn("chosen", F.coalesce("days_before", "all_days"))
+        .select("*", "chosen.*")
         .withColumn("expected_conversions", F.col("advantage") * F.col("at_general_rate"))
         .withColumn("extra_conversions", F.col("conversions") - F.col("expected_conversions"))
         .select(
@@ -45,57 +58,51 @@ def campaign_causal_impact(
             "discount_pct",
             "sessions",
             "conversions",
+            "unmatched_sessions",
+            "baseline",
             "expected_conversions",
             extra,
             F.try_divide(extra, "expected_conversions").alias("relative_lift"),
             (extra - Z_95 * error).alias("ci_low"),
             (extra + Z_95 * error).alias("ci_high"),
-            is_beyond(F.try_divide(extra, error), Z_95).alias("significant"),
+            ((F.abs(extra) > Z_95 * error) & (error > 0)).alias("significant"),
+            F.when(F.isnull("baseline"), "no_baseline").alias("reason"),
         )
     )
 
 
-def _exposure(campaigns: DataFrame, sessions: DataFrame, general: DataFrame) -> DataFrame:
+def _exposure(campaigns: DataFrame, sessions: DataFrame, unpaid: DataFrame) -> DataFrame:
     """Each campaign's sessions while it was live, and what they would convert if unpaid."""
+    count, conversions = unpaid.agg(*sums("sessions", "conversions")).first()
+    general = unpaid.selectExpr(
+        "session_date", "conversions / sessions as rate", "sessions as basis", "true as matched"
+    )
+    of_all_days = {"rate": conversions / max(count, 1), "basis": max(count, 1), "matched": False}
     return (
         session_counts(sessions, "campaign_id", "channel", "session_date")
-        .join(F.broadcast(general), "session_date")
+        .join(F.broadcast(general), "session_date", "left")
+        .fillna(of_all_days)
         .join(campaigns, ["campaign_id", "channel"])
         .where(is_live_on(F.col("session_date")))
         .groupBy("campaign_id", "channel")
         .agg(
             *sums("sessions", "conversions"),
-            F.expr("sum(sessions * general_cvr) as at_general_rate"),
-            F.expr("sum(pow(sessions, 2) * general_variance) as general_variance"),
+            F.expr("sum(if(matched, 0, sessions)) as unmatched_sessions"),
+            F.expr("sum(sessions * rate) as at_general_rate"),
+            F.expr("sum(pow(sessions, 2) * rate * (1 - rate) / basis) as general_variance"),
         )
     )
 
 
-def _baselines(sessions: DataFrame, days_before: int) -> tuple[DataFrame, DataFrame]:
-    """The unpaid rate on each date, and each paid channel's advantage over it before each date.
-
-    Both have at most four rows per date, so they can be broadcast.
-    """
-    source = F.when(is_paid(), F.col("channel")).alias("paid_channel")
-    daily = pin(session_counts(sessions.where("discount_pct = 0"), source, "session_date"))
-    general = daily.where("paid_channel is null").selectExpr(
-        "session_date",
-        "conversions / sessions as general_cvr",
-        "general_cvr * (1 - general_cvr) / sessions as general_variance",
-    )
-
-    before = (
-        Window.partitionBy("paid_channel")
-        .orderBy(F.unix_date("session_date"))
-        .rangeBetween(-days_before, -1)
-    )
-    earlier = (
-        sessions.sparkSession.range(1, numPartitions=1)
+def _advantage(daily: DataFrame, days: WindowSpec, name: str) -> DataFrame:
+    """Per paid channel and start date, its rate on ``days`` as a multiple of the unpaid rate."""
+    counted = (
+        daily.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit([*PAID_CHANNELS, None])).alias("paid_channel"))
         .withColumn("session_date", F.explode(day_array(spanned_days(daily, "session_date"))))
         .unionByName(daily, allowMissingColumns=True)
         .groupBy("paid_channel", "session_date")
-        .agg(*[F.sum(F.sum(m)).over(before).alias(m) for m in ("sessions", "conversions")])
+        .agg(*[F.sum(F.sum(m)).over(days).alias(m) for m in ("sessions", "conversions")])
         .where("conversions > 0")
     )
     rate = F.col("conversions") / F.col("sessions")
@@ -104,10 +111,13 @@ def _baselines(sessions: DataFrame, days_before: int) -> tuple[DataFrame, DataFr
     unpaid_rate, unpaid_noise = (
         F.max(F.when(F.isnull("paid_channel"), value)).over(same_day) for value in (rate, noise)
     )
-    advantage = earlier.select(
-        F.col("paid_channel").alias("channel"),
-        F.col("session_date").alias("start_date"),
+    figures = F.struct(
+        F.lit(name).alias("baseline"),
         (rate / unpaid_rate).alias("advantage"),
         (noise + unpaid_noise).alias("relative_variance"),
     )
-    return general, advantage
+    return counted.select(
+        F.col("paid_channel").alias("channel"),
+        F.col("session_date").alias("start_date"),
+        figures.alias(name),
+    ).where(f"{name}.advantage is not null")

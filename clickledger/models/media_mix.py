@@ -22,10 +22,13 @@ HALF_SATURATIONS = (0.25, 0.5, 1.0, 2.0, 4.0)
 HELD_OUT_SHARE = 0.2
 LEAST_DAYS = 28
 
+# The best of so many shapes often lies two standard errors from zero by chance, but rarely three.
+IDENTIFIED_Z = 3.0
+
 _COLUMNS = """channel string, days bigint, carry_over double, half_saturation_usd double,
     spend_usd double, revenue_usd double, base_revenue_usd double, media_revenue_usd double,
     media_stderr_usd double, discount_revenue_usd double, marginal_roas double,
-    held_out_error double, misfit double"""
+    held_out_error double, misfit double, reason string"""
 
 
 def media_mix_model(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -35,7 +38,11 @@ def media_mix_model(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame
     that day's unpaid traffic, which carries growth, weekdays and rushes. The response is spend
     carried over from day to day and then saturated. Its shape is chosen on the earlier days, and
     ``held_out_error`` is the relative error on the later ones. ``marginal_roas`` is what a further
-    dollar would bring. A channel needs ``LEAST_DAYS`` days to get a row.
+    dollar would bring.
+
+    Every paid channel in the tables gets a row. Unless its effect is ``identified``, the shape and
+    the marginal return are null and ``reason`` says why: ``no_spend``, ``no_clear_effect``, or
+    ``too_few_days``, in which case all estimates are null.
     """
     shape = ["carry_over", "half_saturation_usd"]
     best_first = Window.partitionBy("channel").orderBy("misfit", *shape)
@@ -47,13 +54,15 @@ def media_mix_model(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame
         .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")
         .drop("place", "misfit")
+        .withColumn("identified", F.isnull("reason"))
+        .withColumns({n: F.when(F.col("identified"), F.col(n)) for n in (*shape, "marginal_roas")})
         .withColumn("media_share", F.try_divide("media_revenue_usd", "revenue_usd"))
         .withColumn("media_roas", F.try_divide("media_revenue_usd", "spend_usd"))
     )
 
 
 def _paid_series(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Demand, spend, mean discount and revenue per paid channel on every day the sessions span."""
+    """Demand, spend, mean discount and revenue per paid channel on every day of trading."""
     day = ["report_date", "channel"]
     points_off = F.round(100 * F.col("discount_pct")).cast("long").alias("points_off")
     parts = [
@@ -62,8 +71,8 @@ def _paid_series(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame) -
         spend_measures(sessions, campaigns),
     ]
     daily = pin(add_up(parts, day))
-    days = spanned_days(daily.where("sessions > 0"), "report_date")
-    every_day = F.explode(day_array(days if len(days) >= LEAST_DAYS else [])).alias("report_date")
+    days = spanned_days(daily.where("sessions > 0 or orders > 0"), "report_date")
+    every_day = F.explode(day_array(days)).alias("report_date")
     paid = daily.where(is_paid()).select("channel").distinct()
     demand = F.sum(F.when(~is_paid(), F.col("sessions"))).over(Window.partitionBy("report_date"))
     return (
@@ -82,8 +91,16 @@ def _fit_shapes(series: pd.DataFrame) -> pd.DataFrame:
     carried = itertools.accumulate(spend, lambda old, new: new + carry_over * (old - new))
     pressure = np.fromiter(carried, float)
     usual_spend = spend.mean() or 1.0
-    fits = [_fit(series, pressure, usual_spend * factor) for factor in HALF_SATURATIONS]
-    return pd.DataFrame(fits).assign(
+    fits = pd.DataFrame(_fit(series, pressure, usual_spend * half) for half in HALF_SATURATIONS)
+    if len(series) < LEAST_DAYS:
+        fits, reason = fits * np.nan, "too_few_days"
+    elif not spend.any():
+        reason = "no_spend"
+    else:
+        clear = fits["media_revenue_usd"].round(2) > IDENTIFIED_Z * fits["media_stderr_usd"]
+        reason = np.where(clear & (np.ptp(spend) > 0), None, "no_clear_effect")
+    return fits.assign(
+        reason=reason,
         channel=series["channel"].iloc[0],
         days=len(series),
         carry_over=carry_over,
@@ -103,7 +120,7 @@ def _fit(series: pd.DataFrame, pressure: np.ndarray, half_saturation: float) ->
     errors = revenue - causes @ _least_squares(design[:known], target[:known])
     effects = _least_squares(design, target)
     base, media, discounts = causes.sum(axis=0) * effects
-    scatter = np.sum((target - design @ effects) ** 2) / (len(series) - len(effects))
+    scatter = np.sum((target - design @ effects) ** 2) / max(len(series) - len(effects), 1)
     effect_stderr = np.sqrt(scatter * np.linalg.pinv(design.T @ design)[1, 1])
     marginal_revenue = effects[1] * demand @ (response * (1 - response))
     spend, later_revenue = series["spend_usd"].sum(), np.abs(revenue[known:]).sum()

@@ -1,15 +1,15 @@
 """Which visits are likely to convert."""
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.rates import cvr
 from clickledger.operators.totals import session_counts, sums
 from clickledger.scratch import pin
 
@@ -18,70 +18,82 @@ HELD_OUT_DAYS = 28
 _TEXTS = ("channel", "device", "country")
 FEATURES = (*_TEXTS, "discount_pct", "session_duration_s", "pages_viewed")
 
-# The numbers as the model sees them, in a few bands. Values that no real visit has, from a stuck
-# timer or a crawler, go in band 0 with the unknown ones rather than count as great engagement.
-_BANDS = {
-    "offer": "least(greatest(discount_pct, 0), 0.3d) * 10",
-    "duration": "if(session_duration_s between 1 and 7200, rint(3 * log1p(session_duration_s)), 0)",
-    "pages": "if(pages_viewed between 1 and 100, least(pages_viewed, 15), 0)",
+# Beyond these, a duration or page count speaks of a stuck timer or a crawler, not of engagement.
+_PLAUSIBLE = {"session_duration_s": 7200, "pages_viewed": 100}
+
+# Each number has a trend on a log scale and, since text is hashed, an effect for each of its
+# open-ended bands. Implausible values keep their band, but follow an indicator and not the trend.
+_TERMS = {
+    "offer_trend": "signum(discount_pct) * log1p(10 * abs(discount_pct))",
+    "offer_band": "string(discount_pct)",
+} | {
+    f"{name}_{term}": value
+    for name, most in _PLAUSIBLE.items()
+    for term, value in (
+        ("trend", f"if({name} between 1 and {most}, rint(3 * log1p({name})) / 3, 0)"),
+        ("band", f"string(rint(3 * log1p(greatest({name}, 0))))"),
+        ("range", f"case when {name} > {most} then 'extreme' when {name} > 0 then 'plausible' end"),
+    )
 }
 
-# Only the commonest channels, devices and countries get an effect of their own.
-_MOST_TEXT_VALUES = 40
+_HASHED_FEATURES = 1 << 18
+# Every weight has a normal prior with this precision, which steadies those of rare values.
+_PRIOR_PRECISION = 2.0
 
 
 @dataclass(frozen=True)
 class Propensity:
-    """A logistic model: the log-odds are ``intercept`` plus ``weights`` times the terms."""
+    """A logistic model, or only a ``base_rate`` if the sessions all had the same outcome."""
 
-    intercept: float
-    weights: Sequence[float] = ()
-    text_values: Sequence[tuple[str, str]] = ()
+    base_rate: float
+    model: PipelineModel | None = None
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add the ``probability`` to convert, which is never null, to rows with the features."""
-        products = zip(_terms(self.text_values), self.weights)
-        log_odds = sum((term * weight for term, weight in products), F.lit(self.intercept))
-        probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-        return _banded(sessions).select(*sessions.columns, probability)
+        if self.model is None:
+            return sessions.withColumn("probability", F.lit(self.base_rate))
+        # Six decimals hide the order in which Spark happened to add, so that reruns agree.
+        probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability")
+        return self.model.transform(_hashed(_with_terms(sessions))).select(
+            *sessions.columns, probability
+        )
 
 
-def _banded(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumns({name: F.expr(band) for name, band in _BANDS.items()})
+def _with_terms(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumns({name: F.expr(value) for name, value in _TERMS.items()})
 
 
-def _terms(text_values: Sequence[tuple[str, str]]) -> list[Column]:
-    terms = [F.expr(f"double({term})") for term in (*_BANDS, "duration = 0", "pages = 0")]
-    return terms + [F.col(name).eqNullSafe(value).cast("double") for name, value in text_values]
+def _hashed(rows: DataFrame) -> DataFrame:
+    columns = [*_TEXTS, *_TERMS]
+    hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(rows)
 
 
 def fit_propensity(sessions: DataFrame) -> Propensity:
-    """Learn ``converted`` from the ``FEATURES``.
+    """Learn ``converted`` from the ``FEATURES``, with an effect for every value, however rare.
 
     Sessions that look alike to the model are counted together first, so the passes of the fit run
     over these counts and not over the sessions.
     """
-    cells = pin(session_counts(_banded(sessions), *_TEXTS, *_BANDS))
+    cells = pin(session_counts(_with_terms(sessions), *_TEXTS, *_TERMS, "converted"))
     count, conversions = cells.agg(*sums("sessions", "conversions")).first()
+    base_rate = (conversions + 1) / (count + 2)
     if conversions in (0, count):
-        return Propensity(math.log((conversions + 1) / (count - conversions + 1)))
-
-    commonest = (
-        cells.unpivot("sessions", list(_TEXTS), "name", "value")
-        .groupBy("name", "value")
-        .agg(*sums("sessions"))
-        .orderBy(F.desc("sessions"), "name", "value")
-        .limit(_MOST_TEXT_VALUES)
+        return Propensity(base_rate)
+    examples = _hashed(cells).withColumn("label", F.col("converted").cast("double"))
+    # Leaving out the slots that no value hashes to changes nothing, and makes each pass cheap.
+    uses = examples.select(Summarizer.numNonZeros(F.col("features"))).first()[0]
+    in_use = VectorSlicer(
+        inputCol="features", outputCol="used", indices=uses.toArray().nonzero()[0].tolist()
     )
-    text_values = [(row.name, row.value) for row in commonest.collect()]
-    features = array_to_vector(F.array(_terms(text_values))).alias("features")
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="cvr", weightCol="sessions", regParam=1e-3, tol=1e-3
+    regression = LogisticRegression(
+        featuresCol="used",
+        weightCol="sessions",
+        regParam=_PRIOR_PRECISION / count,
+        standardization=False,
+        tol=1e-5,
     )
-    model = regression.fit(cells.select(features, cvr(), "sessions"))
-    # Eight decimals hide the order in which Spark happened to add, so that reruns agree.
-    weights = [round(float(weight), 8) for weight in model.coefficients]
-    return Propensity(round(model.intercept, 8), weights, text_values)
+    return Propensity(base_rate, Pipeline(stages=[in_use, regression]).fit(examples))
 
 
 def conversion_propensity(sessions: DataFrame) -> DataFrame:

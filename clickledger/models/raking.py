@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.calendar import month_of
 from clickledger.operators.totals import session_counts
-from clickledger.scratch import new_folder, pin
+from clickledger.scratch import pin
 
 DIMENSIONS = ("channel", "device", "country")
 PASSES = 25
 
-# A month with up to this many combinations of the dimensions is raked within one task.
-CELLS_PER_TASK = 500_000
-
 
 def mix_raking(sessions: DataFrame, passes: int = PASSES) -> DataFrame:
     """Reweight each month to the channel, device and country shares of all months together.
@@ -25,10 +22,8 @@ def mix_raking(sessions: DataFrame, passes: int = PASSES) -> DataFrame:
     """
     complete = sessions.dropna(subset=DIMENSIONS)
     cells = pin(session_counts(complete, month_of("session_date"), *DIMENSIONS))
-    months = cells.groupBy("month_start").agg(
-        F.count("*").alias("cells"), F.sum("sessions").alias("month_sessions")
-    )
-    most_cells, all_sessions = months.agg(F.max("cells"), F.sum("month_sessions")).first()
+    months = cells.groupBy("month_start").agg(F.sum("sessions").alias("month_sessions"))
+    all_sessions = cells.agg(F.sum("sessions")).first()[0]
 
     targeted = cells.join(F.broadcast(months), "month_start")
     for name in DIMENSIONS:
@@ -36,11 +31,10 @@ def mix_raking(sessions: DataFrame, passes: int = PASSES) -> DataFrame:
         target = F.col("share") * F.col("month_sessions")
         targeted = targeted.join(shares, name).withColumn(f"{name}_target", target).drop("share")
 
-    rake = _rake_month_by_month if (most_cells or 0) <= CELLS_PER_TASK else _rake_with_joins
     count, weight = F.col("sessions"), F.col("weight")
     effective = F.sum(count * weight) ** 2 / F.sum(count * weight * weight)
     return (
-        rake(targeted, passes)
+        _rake(targeted, passes)
         .groupBy("month_start")
         .agg(
             F.sum(count).alias("sessions"),
@@ -51,8 +45,8 @@ def mix_raking(sessions: DataFrame, passes: int = PASSES) -> DataFrame:
     )
 
 
-def _rake_month_by_month(cells: DataFrame, passes: int) -> DataFrame:
-    """Few cells: all passes over a month are made in one task."""
+def _rake(cells: DataFrame, passes: int) -> DataFrame:
+    """All passes over a month's cells are made in one task, at about 70 bytes per cell."""
 
     def rake(month: pd.DataFrame) -> pd.DataFrame:
         month = month.sort_values(list(DIMENSIONS))
@@ -64,29 +58,5 @@ def _rake_month_by_month(cells: DataFrame, passes: int) -> DataFrame:
         return month[["month_start", "sessions", "conversions"]].assign(weight=weight)
 
     columns = "month_start date, sessions bigint, conversions bigint, weight double"
-    return cells.groupBy("month_start").applyInPandas(rake, columns)
-
-
-def _rake_with_joins(cells: DataFrame, passes: int) -> DataFrame:
-    """Any number of cells, as when devices are free text.
-
-    A cell's weight is the product of one factor per dimension. Each step works out one dimension's
-    factors anew, and writes them out so that the plan does not grow from step to step.
-    """
-    spark, unweighted = cells.sparkSession, pin(cells.withColumn("weight", F.lit(1.0)))
-    factors: dict[str, DataFrame] = {}
-
-    def weighted() -> DataFrame:
-        rows = unweighted
-        for name, table in factors.items():
-            rows = rows.join(table, ["month_start", name])
-            rows = rows.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        return rows
-
-    for name in DIMENSIONS * passes:
-        factors.pop(name, None)
-        factor = F.first(f"{name}_target") / F.sum(F.col("sessions") * F.col("weight"))
-        folder = new_folder(spark, "raking")
-        weighted().groupBy("month_start", name).agg(factor.alias("factor")).write.parquet(folder)
-        factors[name] = spark.read.parquet(folder)
-    return weighted()
+    coded = cells.withColumns({name: F.xxhash64(name) for name in DIMENSIONS})
+    return coded.groupBy("month_start").applyInPandas(rake, columns)

@@ -13,6 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickledger.errors import UnsettledFitError
 from clickledger.functions.rates import cvr
 from clickledger.operators.totals import session_counts, sums
 from clickledger.scratch import pin
@@ -23,7 +24,7 @@ SEGMENTS = 4
 
 # The fit ends when a step moves at most this share of the sessions to another segment.
 SETTLED_SHARE = 0.005
-_MOST_STEPS = 100
+MOST_STEPS = 1000
 
 _MEASURES = ("session_duration_s", "pages_viewed")
 _AXES = tuple(f"ln({name})" for name in _MEASURES)
@@ -102,16 +103,16 @@ def _profiles(points: DataFrame, segmentation: Segmentation) -> DataFrame:
 def _fit(points: DataFrame) -> Segmentation:
     """Lloyd's algorithm. A segment that falls empty starts anew at the point served worst."""
     previous = current = _one_centre_per_quadrant(points)
-    for step in range(_MOST_STEPS):
+    for step in range(MOST_STEPS):
         segments = _members(points, current, previous)
         centres = [row.centre for row in segments]
         divisible = [row.farthest for row in segments if row.points > 1]
         if len(centres) < SEGMENTS and divisible:
             centres.append(max(divisible).point)
         elif not segments or (step > 0 and _has_settled(segments)):
-            break
+            return current
         previous, current = current, Segmentation(sorted(centres), current.spreads)
-    return current
+    raise UnsettledFitError(f"the engagement segments still moved after {MOST_STEPS} steps")
 
 
 def _one_centre_per_quadrant(points: DataFrame) -> Segmentation:

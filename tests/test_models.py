@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.models import forecast, propensity, queries, raking, segments
+from clickledger.errors import UnsettledFitError
+from clickledger.models import forecast, propensity, queries, segments
+from clickledger.policy import PAID_CHANNELS
 from clickledger.sources.tables import SESSIONS
 from clickledger.sources.warehouse import Warehouse
 from tests.shop import campaign, day, order, session, values
@@ -99,7 +101,7 @@ def test_reallocation_when_every_budget_ends_at_a_limit(spark, shop):
     assert [budget for _, budget in found] == pytest.approx([0.2, 0.1, 2.0, 45.0, 2.0])
 
 
-def test_raking_equals_raking_session_by_session(spark, folder):
+def assert_raked_like_session_by_session(spark, folder):
     rows = stored_sessions(folder).dropna(subset=["device", "country"])
     expected = []
     for _, month in rows.groupby(rows.session_ts.dt.to_period("M")):
@@ -114,15 +116,18 @@ def test_raking_equals_raking_session_by_session(spark, folder):
     assert np.allclose(found, expected, rtol=1e-9)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_raking_very_many_cells_gives_the_same_rates(awkward, monkeypatch):
-    def raked():
-        result = raking.mix_raking(awkward.read(SESSIONS), passes=2)
-        return result.toPandas().set_index("month_start").sort_index()
+def test_raking_equals_raking_session_by_session(spark, folder):
+    assert_raked_like_session_by_session(spark, folder)
 
-    within_tasks = raked()
-    monkeypatch.setattr(raking, "CELLS_PER_TASK", 0)
-    assert np.allclose(raked(), within_tasks, rtol=1e-9)
+
+@pytest.mark.usefixtures("as_if_large")
+def test_raking_very_many_cells_gives_the_same_rates(spark, shop):
+    pick = random.Random(8).randrange
+    rows = [
+        session(n, pick(60), device=f"d{pick(400)}", country=f"c{pick(90)}", converted=not pick(5))
+        for n in range(6000)
+    ]
+    assert_raked_like_session_by_session(spark, shop(web_sessions=rows).root)
 
 
 def test_a_planted_elasticity_gives_the_known_best_discount(spark, shop):
@@ -170,8 +175,9 @@ def test_uplift_follows_a_falling_line_into_unobserved_tiers(spark, shop):
     assert list(curve.toPandas().predicted_cvr) == pytest.approx([0.3, 0.25, 0.2, 0.15, 0.1, 0.05])
 
 
-def test_propensity_ranks_and_is_calibrated_on_held_out_days(spark, samples):
-    scored = queries.conversion_propensity(spark, str(samples / "sf0.01")).toPandas()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_propensity_ranks_and_is_calibrated_on_held_out_days(spark, samples, size):
+    scored = queries.conversion_propensity(spark, str(samples / size)).toPandas()
     buyers, others = scored.converted.sum(), (~scored.converted).sum()
     mean_rank = scored.probability.rank()[scored.converted].mean()
     area_under_curve = (mean_rank - (buyers + 1) / 2) / others
@@ -192,6 +198,24 @@ def test_propensity_scores_odd_rows_and_never_sees_held_out_outcomes(awkward):
     assert all(0 <= probability <= 1 for _, probability in scores)
 
 
+def test_propensity_learns_rare_channels_among_many_countries_and_large_numbers(shop):
+    unusual = [{"channel": "rare"}, {"discount_pct": 0.6}, {"pages_viewed": 60}]
+    usual = [{}, {"discount_pct": 0.3}, {"pages_viewed": 15}]
+    rows = [row for n in range(200) for row in outcomes(300, 15, country=f"country {n}")]
+    rows += [row for seen in unusual for row in outcomes(200, 100, **seen)]
+    rows += [row for seen in usual for row in outcomes(200, 10, **seen)]
+    model = propensity.fit_propensity(shop(web_sessions=rows).read(SESSIONS))
+    asked = shop(web_sessions=[session(n, **seen) for n, seen in enumerate(unusual + usual)])
+    found = values(model.score(asked.read(SESSIONS)), "session_id", "probability")
+    assert [chance for _, chance in found] == pytest.approx([0.5] * 3 + [0.05] * 3, abs=0.05)
+
+
+def test_segments_that_have_not_settled_are_an_error(awkward, monkeypatch):
+    monkeypatch.setattr(segments, "MOST_STEPS", 1)
+    with pytest.raises(UnsettledFitError):
+        segments.engagement_segments(awkward.read(SESSIONS))
+
+
 def test_segments_are_tight_ordered_and_repeatable(spark, folder):
     sessions = Warehouse(spark, folder).read(SESSIONS)
     found, again = (
@@ -247,6 +271,17 @@ def test_the_forecast_follows_trend_and_weekday_but_not_a_rush_or_held_out_rows(
     assert set(values(ahead, "report_date", "actual_sessions")) == unknown_days
 
 
+def test_the_oldest_weeks_count_in_the_forecast(shop):
+    def forecast_total(sessions_at_first):
+        counts = {on: sessions_at_first if on < 35 else 20 for on in range(150)}
+        rows = [row for on, count in counts.items() for row in outcomes(count, 0, on=on)]
+        result = forecast.channel_forecast(shop(web_sessions=rows).read(SESSIONS))
+        return sum(values(result, "forecast_sessions"))
+
+    assert forecast_total(20) == pytest.approx(14 * 20)
+    assert forecast_total(5) > 14 * 20.5
+
+
 def test_causal_impact_tells_a_campaign_from_a_general_rise(spark, shop):
     before = outcomes(1000, 50, channel="direct") + outcomes(1000, 100)
     during = (
@@ -258,19 +293,33 @@ def test_causal_impact_tells_a_campaign_from_a_general_rise(spark, shop):
     campaigns = [campaign(1, 3), campaign(2, 3), campaign(3, 0), campaign(4, 3), campaign(5, 9, 3)]
     source = shop(campaigns=campaigns, web_sessions=before + during)
     found = sorted(queries.campaign_causal_impact(spark, source.root).collect())
-    assert [row.extra_conversions for row in found] == pytest.approx([0, 100, None, 0])
+    assert [row.extra_conversions for row in found] == pytest.approx([0, 100, 0, 0])
+    assert [row.baseline for row in found] == [*["days_before"] * 2, "all_days", "days_before"]
     assert [row.significant for row in found] == [False, True, False, False]
     assert found[0].ci_low < 0 < found[0].ci_high
 
 
-def test_the_media_mix_model_recovers_a_planted_response(spark, shop):
+def test_causal_impact_counts_days_without_unpaid_traffic_and_explains_gaps(spark, shop):
+    credited = {"campaign_id": "CMP0001", "discount_pct": 0.1}
+    rows = outcomes(100, 10, channel="direct") + outcomes(100, 10)
+    rows += outcomes(50, 10, **credited) + outcomes(50, 40, on=1, **credited)
+    source = shop(campaigns=[campaign(1), campaign(2, channel="paid_social")], web_sessions=rows)
+    known, unknown = sorted(queries.campaign_causal_impact(spark, source.root).collect())
+    assert (known.sessions, known.conversions, known.unmatched_sessions) == (100, 50, 50)
+    assert (known.extra_conversions, known.reason) == (pytest.approx(40), None)
+    assert (unknown.extra_conversions, unknown.significant) == (None, None)
+    assert unknown.reason == "no_baseline"
+
+
+def advertised_shop(shop, effect):
+    """Ninety days of email campaigns, and the revenue that was planted as their effect."""
     draw, pressure, planted = random.Random(5), None, 0.0
     spend = [draw.choice([0.0, 0.0, 100.0, 300.0]) for _ in range(90)]
     campaigns, sessions, orders = [], [], []
     for on, budget in enumerate(spend):
         pressure = budget if pressure is None else 0.6 * pressure + 0.4 * budget
         demand, discount = draw.randint(40, 80), draw.choice([0.0, 0.2])
-        media = demand * 30 * pressure / (pressure + np.mean(spend))
+        media = demand * effect * pressure / (pressure + np.mean(spend))
         planted += media
         revenue = media + demand * (10 + 25 * discount) + draw.gauss(0, 10)
         campaigns.append(campaign(on, on, on, budget_usd=budget))
@@ -278,9 +327,32 @@ def test_the_media_mix_model_recovers_a_planted_response(spark, shop):
         sessions += outcomes(1, 0, on=on, discount_pct=discount)
         orders.append(order(on, on, revenue_usd=round(revenue, 2)))
     sessions += outcomes(1, 0, channel="paid_social")
-    source = shop(campaigns=campaigns, web_sessions=sessions, web_orders=orders)
+    return shop(campaigns=campaigns, web_sessions=sessions, web_orders=orders), planted
+
+
+def test_the_media_mix_model_recovers_a_planted_response(spark, shop):
+    source, planted = advertised_shop(shop, effect=30)
     email, idle = sorted(queries.media_mix_model(spark, source.root).collect())
     assert email.carry_over == 0.6 and email.held_out_error < 0.02
     assert email.media_revenue_usd == pytest.approx(planted, rel=0.03)
     assert 0 < email.marginal_roas < email.media_roas
     assert (idle.media_revenue_usd, idle.media_roas, idle.held_out_error) == (0, None, None)
+    assert (email.identified, idle.reason) == (True, "no_spend")
+
+
+def test_spend_without_an_effect_is_reported_without_a_shape(spark, shop):
+    email, _ = sorted(queries.media_mix_model(spark, advertised_shop(shop, 0)[0].root).collect())
+    assert (email.identified, email.reason) == (False, "no_clear_effect")
+    assert (email.carry_over, email.half_saturation_usd, email.marginal_roas) == (None,) * 3
+
+
+@pytest.mark.parametrize("days", [1, 27])
+def test_too_few_days_still_give_each_paid_channel_its_totals(spark, shop, days):
+    source = shop(
+        campaigns=[campaign(n, 0, 0, channel=name) for n, name in enumerate(PAID_CHANNELS)],
+        web_sessions=[session(on, on) for on in range(days)],
+        web_orders=[order(n, channel=name) for n, name in enumerate(PAID_CHANNELS)],
+    )
+    result = queries.media_mix_model(spark, source.root)
+    found = values(result, "spend_usd", "revenue_usd", "media_revenue_usd", "reason")
+    assert found == [(100.0, 24.5, None, "too_few_days")] * 3
