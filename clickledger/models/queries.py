@@ -8,13 +8,14 @@ from clickledger.models import (
     elasticity,
     forecast,
     impact,
+    markov,
     media_mix,
     propensity,
     raking,
     segments,
     shrinkage,
 )
-from clickledger.sources.tables import CAMPAIGNS, ORDERS, SESSIONS
+from clickledger.sources.tables import CAMPAIGNS, ORDERS, SESSIONS, VISITORS
 from clickledger.sources.warehouse import read_tables
 
 
@@ -86,3 +87,8 @@ def channel_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def media_mix_model(spark: SparkSession, folder: str) -> DataFrame:
     """What spend and discounts add to each paid channel's revenue."""
     return media_mix.media_mix_model(*read_tables(spark, folder, CAMPAIGNS, SESSIONS, ORDERS))
+
+
+def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions credited to channels by how many would be lost without each."""
+    return markov.markov_attribution(*read_tables(spark, folder, SESSIONS, VISITORS))

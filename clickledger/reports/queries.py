@@ -15,8 +15,9 @@ from clickledger.reports import (
     schedule,
     sketches,
     views,
+    visitors,
 )
-from clickledger.sources.tables import CAMPAIGNS, CHANNELS, ORDERS, SESSIONS
+from clickledger.sources.tables import CAMPAIGNS, CHANNELS, ORDERS, SESSIONS, VISITORS
 from clickledger.sources.warehouse import Warehouse, read_tables
 
 
@@ -230,3 +231,13 @@ def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     daily = sketches.daily_sketches(*read_tables(spark, folder, SESSIONS))
     store.replace(sketches.DAILY_SKETCHES, daily)
     return sketches.distinct_counts(store.read(sketches.DAILY_SKETCHES))
+
+
+def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sequence of channels that visitors take, how often it ends in a purchase, and how fast."""
+    return visitors.conversion_paths(*read_tables(spark, folder, SESSIONS, ORDERS, VISITORS))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning buyers and margin, month by month after the first order, by how it was won."""
+    return visitors.customer_cohorts(*read_tables(spark, folder, ORDERS, VISITORS))

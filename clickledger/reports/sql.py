@@ -454,3 +454,54 @@ ELASTICITY_RECOVERY = f"""with {_TABLES}
         sum(sessions * implied_elasticity) / sum(sessions) as observed_elasticity,
         elasticity as planned_elasticity
     from channels p left join tiers t on t.channel = p.channel and discount_pct > 0 group by all"""
+
+JOURNEY_STEPS = """
+    steps as (
+        select *, sum(opens::int) over (order by step) as journey
+        from (
+            select *, row_number() over in_order as step, lag(channel) over in_order as previous,
+                not coalesce(visitor_id = lag(visitor_id) over in_order
+                    and not lag(converted) over in_order
+                    and session_ts <= lag(session_ts) over in_order + interval 720 hour, false) as opens
+            from (select distinct * from web_sessions) left join session_visitors using (session_id)
+            window in_order as (order by visitor_id, session_ts, session_id)))"""
+
+CONVERSION_PATHS = f"""with {JOURNEY_STEPS},
+    sold as (
+        select session_id, sum(revenue_usd::decimal(18,2)) as revenue
+        from (select distinct * from web_orders) group by all)
+    select path, count(*) as journeys, sum(n)::bigint as sessions,
+        count(*) filter (converted) as conversions, avg(converted::int) as cvr,
+        coalesce(sum(revenue), 0)::double as revenue_usd,
+        median(took) filter (converted) as median_hours
+    from (
+        select string_agg(channel, ' > ' order by step) filter (opens or channel != previous) as path,
+            count(*) as n, bool_or(converted) as converted, sum(revenue) as revenue,
+            epoch(max(session_ts) - min(session_ts)) / 3600 as took
+        from steps left join sold using (session_id) group by journey)
+    group by all"""
+
+CUSTOMER_COHORTS = """with
+    sold as (
+        select visitor_id, order_date, revenue_usd::decimal(18,2) as revenue,
+            gross_margin_usd::decimal(18,2) as margin,
+            date_trunc('month', first(order_date) over customer)::date as cohort_month,
+            first(channel) over customer as channel,
+            first(discount_pct) over customer > 0 as discounted
+        from (select distinct * from web_orders) join session_visitors using (session_id)
+        where visitor_id is not null
+        window customer as (partition by visitor_id order by order_date, order_id)),
+    months as (
+        select *, datediff('month', cohort_month, order_date) as bought_in,
+            unnest(range(datediff('month', cohort_month, last_day) + 1)) as month_no
+        from sold, (select max(order_date) as last_day from web_orders))
+    select cohort_month, channel, discounted, month_no::int as month_no,
+        count(distinct visitor_id) as customers,
+        count(distinct visitor_id) filter (bought_in = month_no) as buyers,
+        count(*) filter (bought_in = month_no) as orders,
+        coalesce(sum(revenue) filter (bought_in = month_no), 0)::double as revenue_usd,
+        coalesce(sum(margin) filter (bought_in = month_no), 0)::double as gross_margin_usd,
+        buyers / customers as retention,
+        coalesce(sum(margin) filter (bought_in <= month_no), 0)::double / customers
+            as margin_per_customer_usd
+    from months group by cohort_month, channel, discounted, month_no"""

@@ -16,8 +16,8 @@ class Table:
 
     ``day`` names the date column that partitions the table. It is either one of ``columns`` or
     taken from the timestamp column ``day_from``. Each file is sorted by ``cluster_by``. A table
-    with ``ids`` also stores the number of each id, whose file statistics make the highest id cheap
-    to find.
+    with ``ids`` also stores the number of each id, and keeps a summary of its runs. New rows that
+    meet the condition ``unsettled`` mark their days there as needing a further step.
     """
 
     name: str
@@ -26,6 +26,7 @@ class Table:
     day_from: str | None = None
     cluster_by: tuple[str, ...] = ()
     ids: IdFormat | None = None
+    unsettled: str = "false"
 
     @cached_property
     def schema(self) -> StructType:
@@ -113,6 +114,8 @@ SESSIONS = Table(
     day_from="session_ts",
     cluster_by=("channel", "converted"),
     ids=SESSION_IDS,
+    # A conversion that a daily run took in is owed an order.
+    unsettled="converted and visit_id is not null and source_file is null",
 )
 
 ORDERS = Table(
@@ -143,6 +146,14 @@ EXPORT_LINES = Table(
     line_no bigint not null, line_text string not null""",
 )
 
+EXPORT_FILES = Table(
+    "export_files",
+    """file_id bigint not null, delivered_on date not null, dataset string not null,
+    file_path string not null, content string not null""",
+)
+
+VISITORS = Table("session_visitors", "session_id string not null, visitor_id bigint")
+
 CHANNELS = Table(
     "channels",
     """channel string not null, planned_share double not null, base_cvr double not null,

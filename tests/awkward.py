@@ -65,6 +65,10 @@ def awkward_tables(seed=7):
             for n, slogan in enumerate(NAMES)
         ],
         "export_lines": _export(pick, campaigns, sessions),
+        "session_visitors": [
+            {"session_id": row["session_id"], "visitor_id": pick([None, *[1] * 8, *range(2, 20)])}
+            for row in [*sessions[20:], session(5)]
+        ],
     }
 
 

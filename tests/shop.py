@@ -22,6 +22,8 @@ COLUMNS = {
     "visit_feed": tables.VISIT_FEED.columns,
     "campaign_feed": tables.CAMPAIGN_FEED.columns,
     "export_lines": tables.EXPORT_LINES.columns,
+    "export_files": tables.EXPORT_FILES.columns,
+    "session_visitors": tables.VISITORS.columns,
     "channels": tables.CHANNELS.columns,
     "products": tables.PRODUCTS.columns,
 }
@@ -137,7 +139,7 @@ def write_table(path, name, rows):
 
 
 def write_shop(folder, **rows):
-    """Write all eight tables. Those not given are empty, except the plan and the catalogue."""
+    """Write all tables. Those not given are empty, except the plan and the catalogue."""
     plan = [dict(zip(tables.CHANNELS.schema.names, row)) for row in policy.CHANNEL_PLAN]
     rows = {"channels": plan, "products": PRODUCTS} | rows
     for name in COLUMNS:
