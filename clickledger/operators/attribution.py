@@ -1,28 +1,37 @@
 """Crediting visits to the campaigns that were live when they came."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.ids import SESSION_IDS
 from clickledger.functions.rates import is_paid
 from clickledger.operators.calendar import distinct_days, is_live_on, live_on
-from clickledger.operators.joins import fits_broadcast, join_parents, lookup
+from clickledger.operators.joins import fits_broadcast, lookup
 from clickledger.operators.ordering import number_rows
 from clickledger.scratch import pin
 
 
-def credit_visits(visits: DataFrame, campaigns: DataFrame, as_of_run: bool = False) -> DataFrame:
+def credit_visits(
+    visits: DataFrame,
+    campaigns: DataFrame,
+    as_of_run: bool = False,
+    days: Sequence[date] | None = None,
+) -> DataFrame:
     """Add ``live_campaigns``, ``campaign_id`` and ``discount_pct`` to each visit.
 
     Of the n campaigns live on its channel and date, in id order, a paid visit takes the one at
     ``visit_id mod n``: an even split that every rerun repeats. Other visits get no campaign and
     no discount. With ``as_of_run`` a visit cannot take a campaign added after its ``run_date``.
 
-    A visit is never paired with all its n candidates, whose number grows with the shop.
+    A visit is never paired with all its n candidates, whose number grows with the shop. A caller
+    that knows the ``days`` of the visits spares a pass over them.
     """
     pool = ["channel", "session_date"]
     paid = visits.where(is_paid())
-    days = distinct_days(paid, "session_date")
+    days = distinct_days(paid, "session_date") if days is None else days
     candidates = live_on(campaigns.where(is_paid()), days, "session_date")
     if as_of_run:
         pool.append("run_date")
@@ -98,7 +107,9 @@ def _choose_by_slot(visits: DataFrame, candidates: DataFrame, pool: list[str]) -
     pools = slots.groupBy(*pool).agg(
         F.min("slot").alias("first_slot"), F.count("*").alias("live_campaigns")
     )
-    seated = visits.join(F.broadcast(pools), pool, "left").withColumn(
-        "slot", F.col("first_slot") + F.pmod("visit_id", "live_campaigns")
+    # Visits without candidates each get a negative slot of their own, so that they do not crowd.
+    slot = F.coalesce(
+        F.col("first_slot") + F.pmod("visit_id", "live_campaigns"), -F.pmod("visit_id", F.lit(2**62))
     )
-    return join_parents(seated, slots.select("slot", "campaign_id", "discount_pct"), ["slot"])
+    seated = visits.join(F.broadcast(pools), pool, "left").withColumn("slot", slot)
+    return seated.join(slots.select("slot", "campaign_id", "discount_pct"), "slot", "left")

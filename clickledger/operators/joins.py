@@ -1,10 +1,8 @@
 """Many-to-one joins that hold up when the small side is large or one key is on most rows."""
 
-import functools
-import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.ordering import first_per_key
@@ -12,10 +10,10 @@ from clickledger.scratch import pin
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot when it is on more rows than one task should join. Keys beyond the hottest
-# MAX_HOT_KEYS each hold under 1/MAX_HOT_KEYS of the rows and are joined the ordinary way.
+# A key is hot when it is on more rows than one task should join. Hot keys are tracked by buckets
+# of their hashes, so that any number of them takes a table of bounded size.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
+HOT_KEY_BUCKETS = 1 << 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -45,33 +43,45 @@ def join_parents(
 ) -> DataFrame:
     """Keep every child and add its parent, of which each key has at most one.
 
-    Children of hot keys, the null key included, stay where they are and have their few parents
-    broadcast to them; only the rest is shuffled. Where the children are costly to compute,
-    ``skewed_like`` gives cheaper rows in which to look for hot keys. It never affects the result.
+    It is a single join, in which the children of a hot key, the null key included, are salted by
+    their first other column, and their parent is copied to each salt. Where the children are
+    costly to compute, ``skewed_like`` gives cheaper rows in which to look for hot keys. It never
+    affects the result.
     """
     key = list(key)
-    hot = _hot_keys(children if skewed_like is None else skewed_like, key)
+    hot = _hot_buckets(children if skewed_like is None else skewed_like, key)
     if hot is None:
         return children.join(parents, key, "left")
-    hot_parents = F.broadcast(_sift(parents, hot, key, "left_semi"))
-    crowded = _sift(children, hot, key, "left_semi").join(hot_parents, key, "left")
-    return _sift(children, hot, key, "left_anti").join(parents, key, "left").unionByName(crowded)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.join(F.broadcast(hot), _bucket(key) == F.col("_bucket"), "left")
+        return counted.fillna(1, "_salts").select(*rows.columns, salt.alias("_salt"))
+
+    copies = salted(parents, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    spread = salted(children, _salt(children, key, F.col("_salts")))
+    return spread.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep every parent, once for each of its children; hot keys as in :func:`join_parents`.
+    """Keep every parent, once for each of its children, in a single join.
 
-    Copies of a parent count once. They are dropped in the shuffle that the join needs anyway.
+    Copies of a parent count once. If some key is hot, the children are salted by their first other
+    column, and each parent goes to the salts that its own children have.
     """
     key = list(key)
     children = children.dropna(subset=key)
-    hot = _hot_keys(children, key)
-    if hot is None:
+    if _hot_buckets(children, key) is None:
         return first_per_key(parents, key).join(children, key, "left")
-    hot_parents = first_per_key(_sift(parents, hot, key, "left_semi"), key)
-    others = first_per_key(_sift(parents, hot, key, "left_anti"), key)
-    crowded = children.join(F.broadcast(hot_parents), key)
-    return others.join(_sift(children, hot, key, "left_anti"), key, "left").unionByName(crowded)
+    children = children.withColumn("_salt", _salt(children, key, F.lit(_most_salts(children))))
+    copies = (
+        parents.select(*key, F.struct("*").alias("parent"))
+        .unionByName(children.select(*key, "_salt"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.any_value("parent", True).alias("parent"), F.collect_set("_salt").alias("salts"))
+        .where("parent is not null")
+        .select("parent.*", F.explode_outer("salts").alias("_salt"))
+    )
+    return copies.join(children, [*key, "_salt"], "left").drop("_salt")
 
 
 def with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -93,15 +103,22 @@ def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return rows.join(stored.select(*key).dropna().distinct(), list(key), "left_anti")
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
-    """The hot keys, in columns named ``hot_<key>``, if there are any."""
-    counts = rows.groupBy(*key).count().where(F.col("count") > HOT_KEY_ROWS)
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot = pin(hottest.select([F.col(name).alias(f"hot_{name}") for name in key]))
-    return None if hot.isEmpty() else hot
+def _bucket(key: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(HOT_KEY_BUCKETS))
+
 
+def _salt(rows: DataFrame, key: list[str], salts: Column) -> Column:
+    """Rows that are equal in that column stay together, for Spark's own skew handling to split."""
+    return F.pmod(F.hash(next(name for name in rows.columns if name not in key)), salts)
 
-def _sift(rows: DataFrame, hot: DataFrame, key: list[str], how: str) -> DataFrame:
-    """The rows with (``left_semi``) or without (``left_anti``) a hot key."""
-    same_key = [F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in key]
-    return rows.join(F.broadcast(hot), functools.reduce(operator.and_, same_key), how)
+
+def _most_salts(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_buckets(rows: DataFrame, key: list[str]) -> DataFrame | None:
+    """Each ``_bucket`` that holds a hot key, with the ``_salts`` it needs, if there are any."""
+    counts = rows.groupBy(*key).count().where(F.col("count") > HOT_KEY_ROWS)
+    salts = F.least(F.ceil(F.max("count") / HOT_KEY_ROWS), F.lit(_most_salts(rows))).cast("int")
+    hot = pin(counts.groupBy(_bucket(key).alias("_bucket")).agg(salts.alias("_salts")))
+    return None if hot.isEmpty() else hot

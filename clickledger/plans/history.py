@@ -14,7 +14,7 @@ from clickledger.operators.pricing import price_baskets, priced, unpriced
 from clickledger.operators.totals import add_up, campaign_measures, order_measures, session_measures
 from clickledger.operators.visits import complete_visits, incomplete_visits
 from clickledger.reports.channels import headline
-from clickledger.scratch import pin
+from clickledger.scratch import pin, stage
 from clickledger.session import side_by_side
 from clickledger.sources import tables
 from clickledger.sources.csv_files import read_csv, write_csv
@@ -35,7 +35,7 @@ def build_history(spark: SparkSession, input_folder: str, output_folder: str) ->
     )
     output = Warehouse(spark, output_folder)
     visits = assign_ids(complete_visits(feed), SESSION_IDS, ["visit_id"])
-    sessions = credit_visits(visits, campaigns)
+    sessions = stage(credit_visits(visits, campaigns), "history")
 
     def export_orders() -> None:
         baskets = pin(price_baskets(sessions, products))

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from clickledger.operators import joins
+from clickledger.operators import joins, journeys
 from clickledger.session import overriding
 from clickledger.sources.warehouse import Warehouse
 
@@ -35,5 +35,6 @@ def plans_for_large_tables(spark):
     with pytest.MonkeyPatch.context() as patch, overriding(spark, settings):
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         patch.setattr(joins, "HOT_KEY_ROWS", 3)
-        patch.setattr(joins, "MAX_HOT_KEYS", 4)
+        patch.setattr(joins, "HOT_KEY_BUCKETS", 4)
+        patch.setattr(journeys, "BLOCK_ROWS", 3)
         yield

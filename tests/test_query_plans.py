@@ -1,5 +1,7 @@
 """The properties of the physical plans that keep the queries fast on large tables."""
 
+import re
+
 import pytest
 
 from clickledger.catalog import QUERIES
@@ -49,3 +51,8 @@ def test_copies_are_dropped_before_the_shuffle(plan):
 @pytest.mark.usefixtures("as_if_large")
 def test_many_campaigns_are_never_gathered_into_lists(plan):
     assert "collect_list" not in plan("attribute_visits")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sessions_meet_their_orders_in_one_join_even_with_hot_keys(plan):
+    assert len(re.findall(r"Left keys \[\d\]: \[session_id", plan("session_order_join"))) == 1
