@@ -1,59 +1,22 @@
 """Handing out ids that continue a table's sequence."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.ids import IdFormat
 from clickledger.operators.ordering import number_rows
-from clickledger.session import side_by_side
 
 
-class Numbered(NamedTuple):
-    """New rows with their ids, and the highest id number that was in use before them."""
+def high_water(stored: DataFrame, ids: IdFormat) -> int:
+    """The highest id number among some rows, 0 if they have none."""
+    return stored.agg(F.max(ids.number())).first()[0] or 0
 
-    rows: DataFrame
-    after: int
 
-
-def high_water(stored: DataFrame, ids: IdFormat, recent: Column | None = None) -> int:
-    """The highest id number in a table, 0 if it has none.
-
-    ``recent`` picks a few rows that probably hold high ids, such as the last days. The rest of the
-    table is then only searched for numbers above theirs, which lets Parquet skip nearly all of it.
-    The answer is the same whichever rows are picked.
-    """
-    floor = 0
-    if recent is not None:
-        floor = high_water(stored.where(recent), ids)
-        number = F.col(ids.number_column)
-        stored = stored.where((number > floor) | number.isNull())
-    return max(floor, stored.agg(F.max(ids.number())).first()[0] or 0)
-
-
-def assign_ids(rows: DataFrame, ids: IdFormat, order_by: Sequence[str | Column]) -> DataFrame:
-    """Add ids, and their numbers, from 1 and without gaps in the given order."""
-    return _with_ids(number_rows(rows, order_by, ids.number_column), ids, after=0)
-
-
-def continue_ids(
-    rows: DataFrame,
-    ids: IdFormat,
-    order_by: Sequence[str | Column],
-    stored: DataFrame,
-    recent: Column | None = None,
-) -> Numbered:
-    """Like :func:`assign_ids`, but following the :func:`high_water` mark of ``stored``."""
-    counted, after = side_by_side(
-        rows.sparkSession,
-        lambda: number_rows(rows, order_by, ids.number_column),
-        lambda: high_water(stored, ids, recent),
-    )
-    return Numbered(_with_ids(counted, ids, after), after)
-
-
-def _with_ids(counted: DataFrame, ids: IdFormat, after: int) -> DataFrame:
-    number = F.col(ids.number_column) + after
-    return counted.withColumns({ids.number_column: number, ids.column: ids.spell(number)})
+def assign_ids(
+    rows: DataFrame, ids: IdFormat, order_by: Sequence[str | Column], after: int = 0
+) -> DataFrame:
+    """Add ids, and their numbers, from ``after + 1`` and without gaps in the given order."""
+    numbered = number_rows(rows, order_by, ids.number_column, after)
+    return numbered.withColumn(ids.column, ids.spell(F.col(ids.number_column)))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 REQUIRED = ("session_ts", "channel", "converted")
 
 
-def _fault() -> Column:
+def fault() -> Column:
+    """The first required value that a visit lacks, as a reason; null if it is complete."""
     return F.coalesce(*[F.when(F.col(name).isNull(), f"missing_{name}") for name in REQUIRED])
 
 
@@ -18,4 +19,4 @@ def complete_visits(feed: DataFrame) -> DataFrame:
 
 def incomplete_visits(feed: DataFrame) -> DataFrame:
     """Each other visit, once, with the first value it lacks as ``reason``."""
-    return feed.withColumn("reason", _fault()).where(F.col("reason").isNotNull()).distinct()
+    return feed.withColumn("reason", fault()).where(F.col("reason").isNotNull()).distinct()

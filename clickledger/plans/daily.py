@@ -3,24 +3,27 @@
 The three appends are not one transaction. Instead each step looks at what is stored and adds only
 what is missing, so a run that stopped anywhere is finished by running it again. Orders that it
 left out are also made by any later run.
+
+A run reads only the days of its own visits. The highest ids, and the days that still lack orders,
+come from the summaries that every write leaves with its table.
 """
 
 import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.ids import CAMPAIGN_IDS, ORDER_IDS, SESSION_IDS
 from clickledger.functions.text import campaign_name
 from clickledger.operators.attribution import credit_visits
-from clickledger.operators.calendar import day_literal, distinct_days, on_days
+from clickledger.operators.calendar import day_literal
 from clickledger.operators.joins import without_keys
-from clickledger.operators.numbering import Numbered, continue_ids
+from clickledger.operators.numbering import assign_ids, high_water
 from clickledger.operators.pricing import price_baskets, priced, unpriced
 from clickledger.operators.totals import add_up, order_measures, session_measures, stack
-from clickledger.operators.visits import complete_visits, incomplete_visits
+from clickledger.operators.visits import complete_visits, fault, incomplete_visits
 from clickledger.reports.views import sales_figures
 from clickledger.scratch import pin
 from clickledger.session import side_by_side
@@ -55,6 +58,13 @@ class Arrivals(NamedTuple):
         return cls(feeds.read_or_empty(CAMPAIGN_FEED).where(due), feeds.read(VISIT_FEED).where(due))
 
 
+class Numbered(NamedTuple):
+    """New rows, and the highest id number that was in use before them."""
+
+    rows: DataFrame
+    after: int
+
+
 def run_daily(
     warehouse: Warehouse, feeds: Warehouse, run_date: date, since: date | None = None
 ) -> DataFrame:
@@ -67,119 +77,134 @@ def run_daily(
     arrivals = Arrivals.of_runs(feeds, first_run, run_date)
     products = (feeds if feeds.has(PRODUCTS) else warehouse).read(PRODUCTS)
     campaigns, sessions = store_arrivals(warehouse, arrivals, several_runs=first_run < run_date)
-    orders = store_orders(warehouse, products, first_run)
+    orders = store_orders(warehouse, products)
     return _summary(arrivals, campaigns, sessions, orders)
 
 
 def store_arrivals(
     warehouse: Warehouse, arrivals: Arrivals, several_runs: bool = False
-) -> tuple[Numbered, Numbered]:
+) -> tuple[DataFrame, Numbered]:
     """The first two appends: the new campaigns, then the sessions that may be credited to them."""
-    campaigns, visits = side_by_side(
+    campaigns, (visits, days) = side_by_side(
         warehouse.spark,
         lambda: register_campaigns(warehouse, arrivals.requests),
         lambda: admit_visits(warehouse, arrivals.visits),
     )
-    store_sessions(warehouse, visits.rows, warehouse.read(CAMPAIGNS), as_of_run=several_runs)
+    store_sessions(warehouse, visits.rows, days, warehouse.read(CAMPAIGNS), as_of_run=several_runs)
     return campaigns, visits
 
 
-def register_campaigns(warehouse: Warehouse, requests: DataFrame) -> Numbered:
-    """Append each request that is not registered yet, with the next id and a display name."""
-    stored = warehouse.read_or_empty(CAMPAIGNS)
-    unregistered = without_keys(requests, stored, ["request_id"])
-    new = continue_ids(unregistered, CAMPAIGN_IDS, ["run_date", "request_id"], stored)
-    campaigns = new.rows.withColumns(
+def register_campaigns(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Append, and return, each request that is not registered yet, with the next id and a name."""
+    if warehouse.has(CAMPAIGNS) and requests.isEmpty():
+        return requests.limit(0)
+    unregistered = without_keys(requests, warehouse.read_or_empty(CAMPAIGNS), ["request_id"])
+    after = warehouse.runs(CAMPAIGNS).highest
+    campaigns = assign_ids(unregistered, CAMPAIGN_IDS, ["run_date", "request_id"], after).withColumns(
         {
             "campaign_name": campaign_name(F.col("channel"), F.col("slogan")),
             "added_on": F.col("run_date"),
         }
     )
     log.info("%d campaigns appended", warehouse.append(CAMPAIGNS, campaigns))
-    return new
+    return campaigns
 
 
-def admit_visits(warehouse: Warehouse, feed: DataFrame) -> Numbered:
+def admit_visits(warehouse: Warehouse, feed: DataFrame) -> tuple[Numbered, list[date]]:
     """Give session ids to the complete visits that are not stored yet; set the others aside.
 
-    A copy has the date of its original, so only the visits' own days are searched for them.
+    Returns them and the days of the feed. A copy has the date of its original, so only these days
+    are searched for it.
     """
-
-    def number_new_visits() -> Numbered:
-        visits, stored = complete_visits(feed), warehouse.read_or_empty(SESSIONS)
-        same_days = on_days("session_date", distinct_days(visits, "session_date"))
-        new = without_keys(visits, stored.where(same_days), ["visit_id"])
-        return continue_ids(new, SESSION_IDS, ARRIVAL_ORDER, stored, recent=same_days)
-
-    numbered, rejected = side_by_side(
-        warehouse.spark,
-        number_new_visits,
-        lambda: warehouse.append_unseen(REJECTED_VISITS, incomplete_visits(feed), ["visit_id"]),
+    days, incomplete = feed.agg(
+        F.collect_set(F.col("session_ts").cast("date")), F.count(fault())
+    ).first()
+    after = warehouse.runs(SESSIONS).highest
+    new = without_keys(complete_visits(feed), warehouse.read_days(SESSIONS, days), ["visit_id"])
+
+    def set_aside() -> None:
+        if incomplete:
+            count = warehouse.append_unseen(REJECTED_VISITS, incomplete_visits(feed), ["visit_id"])
+            log.info("%d visits set aside", count)
+
+    numbered, _ = side_by_side(
+        warehouse.spark, lambda: assign_ids(new, SESSION_IDS, ARRIVAL_ORDER, after), set_aside
     )
-    log.info("%d visits set aside", rejected)
-    return numbered
+    return Numbered(numbered, after), days
 
 
 def store_sessions(
-    warehouse: Warehouse, visits: DataFrame, campaigns: DataFrame, as_of_run: bool = False
+    warehouse: Warehouse,
+    visits: DataFrame,
+    days: list[date],
+    campaigns: DataFrame,
+    as_of_run: bool = False,
 ) -> None:
-    """Credit admitted visits and append them as sessions.
+    """Credit admitted visits, which lie on ``days``, and append them as sessions.
 
     A session keeps its basket, so that its order can be made from the stored row alone.
     """
     if warehouse.has(SESSIONS) and visits.isEmpty():
         log.info("no new sessions")
         return
-    credited = credit_visits(visits, campaigns, as_of_run)
+    credited = credit_visits(visits, campaigns, as_of_run, days)
     sessions = credited.withColumnRenamed("run_date", "loaded_on")
     log.info("%d sessions appended", warehouse.append(SESSIONS, sessions))
 
 
-def store_orders(warehouse: Warehouse, products: DataFrame, first_run: date) -> Numbered:
-    """Price and append an order for each conversion that daily runs stored without one."""
-    orders, pending = warehouse.read_or_empty(ORDERS), warehouse.read_or_empty(PENDING_ORDERS)
-    recent = _of_unfinished_runs(orders, first_run)
-    conversions = warehouse.read(SESSIONS).where(recent & F.col("converted"))
-    waiting = without_keys(conversions, orders.where(recent), ["visit_id"])
-    waiting = without_keys(waiting, pending, ["session_id"])
+def store_orders(warehouse: Warehouse, products: DataFrame) -> Numbered:
+    """Price and append an order for each conversion that daily runs stored without one.
+
+    A conversion with a pending order gets that order's id, and is pending no more.
+    """
+    days, after = warehouse.runs(SESSIONS).unsettled_days(), warehouse.runs(ORDERS).highest
+    pending = warehouse.read(PENDING_ORDERS) if warehouse.has(PENDING_ORDERS) else None
+    if pending is not None:
+        after = max(after, high_water(pending, ORDER_IDS))
+    if not days and warehouse.has(ORDERS):
+        return Numbered(warehouse.empty(ORDERS), after)
+
+    conversions = warehouse.read_days(SESSIONS, days).where(SESSIONS.unsettled)
+    waiting = without_keys(conversions, warehouse.read_days(ORDERS, days), ["visit_id"])
     baskets = pin(price_baskets(waiting.withColumn("run_date", F.col("loaded_on")), products))
 
-    def append_priced() -> Numbered:
-        in_use = stack([orders, pending])
-        new = continue_ids(priced(baskets), ORDER_IDS, ARRIVAL_ORDER, in_use, recent)
-        log.info("%d orders appended", warehouse.append(ORDERS, new.rows))
-        return new
+    def append_priced() -> DataFrame:
+        orders = _with_order_ids(priced(baskets), pending, after)
+        log.info("%d orders appended", warehouse.append(ORDERS, orders))
+        return orders
 
-    numbered, set_aside = side_by_side(
-        warehouse.spark,
-        append_priced,
-        lambda: warehouse.append_unseen(UNPRICED_CONVERSIONS, unpriced(baskets), ["visit_id"]),
-    )
-    log.info("%d conversions could not be priced", set_aside)
-    return numbered
+    def set_aside() -> None:
+        if not unpriced(baskets).isEmpty():
+            count = warehouse.append_unseen(UNPRICED_CONVERSIONS, unpriced(baskets), ["visit_id"])
+            log.info("%d conversions could not be priced", count)
 
+    orders, _ = side_by_side(warehouse.spark, append_priced, set_aside)
+    if pending is not None:
+        still_open = without_keys(pending, warehouse.read_days(ORDERS, days), ["order_id"])
+        if still_open.count() < pending.count():
+            warehouse.replace(PENDING_ORDERS, still_open)
+    warehouse.settle(SESSIONS)
+    return Numbered(orders, after)
 
-def _of_unfinished_runs(orders: DataFrame, first_run: date) -> Column:
-    """A filter for the sessions and orders of daily runs that may still lack orders.
 
-    These go back to ``first_run``, or further to the last run that stored any order, which takes
-    in an earlier run that stopped and was never restarted.
-    """
-    from_feed = F.isnotnull("visit_id")
-    last_run = orders.where(from_feed).agg(F.max("loaded_on")).first()[0]
-    since = min(first_run, last_run) if last_run else date.min
-    return from_feed & F.isnull("source_file") & (F.col("loaded_on") >= day_literal(since))
+def _with_order_ids(orders: DataFrame, pending: DataFrame | None, after: int) -> DataFrame:
+    if pending is None:
+        return assign_ids(orders, ORDER_IDS, ARRIVAL_ORDER, after)
+    reserved = orders.join(pending.select("session_id", "order_id"), "session_id")
+    others = without_keys(orders, pending, ["session_id"])
+    return pin(stack([reserved, assign_ids(others, ORDER_IDS, ARRIVAL_ORDER, after)]))
 
 
 def _summary(
-    arrivals: Arrivals, campaigns: Numbered, sessions: Numbered, orders: Numbered
+    arrivals: Arrivals, campaigns: DataFrame, sessions: Numbered, orders: Numbered
 ) -> DataFrame:
+    newly_numbered = (F.col("order_no") > orders.after).cast("int").alias("new_order_ids")
     parts = [
         arrivals.requests.select("run_date"),
         arrivals.visits.select("run_date"),
-        campaigns.rows.select("run_date", F.lit(1).alias("new_campaigns")),
+        campaigns.select("run_date", F.lit(1).alias("new_campaigns")),
         session_measures(sessions.rows, "run_date"),
-        order_measures(orders.rows, "run_date"),
+        order_measures(orders.rows, F.col("loaded_on").alias("run_date"), newly_numbered),
     ]
     # The window sees one row per run.
     so_far = Window.orderBy("run_date")
@@ -188,5 +213,5 @@ def _summary(
         "new_campaigns",
         *sales_figures(),
         (F.sum("sessions").over(so_far) + sessions.after).alias("last_session_no"),
-        (F.sum("orders").over(so_far) + orders.after).alias("last_order_no"),
+        (F.sum("new_order_ids").over(so_far) + orders.after).alias("last_order_no"),
     )

@@ -1,15 +1,16 @@
 """Stored reports that are kept current without being rebuilt."""
 
+import calendar
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import cents, total
-from clickledger.operators.calendar import day_literal, distinct_days, on_days
 from clickledger.operators.totals import daily_totals, stack, sums
 from clickledger.reports.views import sales_figures
-from clickledger.sources.tables import Table
+from clickledger.reports.visitors import ATTRIBUTION_MODELS, order_touches
+from clickledger.sources.tables import ORDERS, SESSIONS, VISITORS, Table
 from clickledger.sources.versions import Versions
 from clickledger.sources.warehouse import Warehouse
 
@@ -29,27 +30,32 @@ CAMPAIGN_TOTALS = Table(
     last_order_date date not null, batches bigint not null""",
 )
 
+ORDER_TOUCHES = Table(
+    "order_touches",
+    f"""order_id string not null, revenue_usd double not null, session_id string,
+    channel string not null, campaign_id string,
+    {", ".join(f"{model} double not null" for model in ATTRIBUTION_MODELS)}""",
+)
+
+
+def store_order_touches(target: Warehouse, source: Warehouse) -> int:
+    """Store the visits that led to each order, with their shares under every attribution model."""
+    touches = order_touches(*map(source.read, (SESSIONS, ORDERS, VISITORS)))
+    return target.replace(ORDER_TOUCHES, touches)
+
 
 def build_channel_report(target: Warehouse, sessions: DataFrame, orders: DataFrame) -> int:
     """Store the daily channel report for all rows, replacing an earlier one."""
     return target.replace(CHANNEL_REPORT, _channel_days(sessions, orders))
 
 
-def refresh_channel_report(
-    target: Warehouse, sessions: DataFrame, orders: DataFrame, run_date: date
-) -> list[date]:
+def refresh_channel_report(target: Warehouse, source: Warehouse, run_date: date) -> list[date]:
     """Recompute the days on which one run stored rows, however late, and return these days.
 
     Each is replaced whole and marked with the run, so repeating the refresh changes nothing.
     """
-    of_run = F.col("loaded_on") == run_date
-    new_rows = sessions.where(of_run).select("session_date").union(
-        orders.where(of_run).select("order_date")
-    )
-    days = distinct_days(new_rows, "session_date")
-    rows = _channel_days(
-        sessions.where(on_days("session_date", days)), orders.where(on_days("order_date", days))
-    )
+    days = (source.runs(SESSIONS) | source.runs(ORDERS)).days_of(run_date, run_date)
+    rows = _channel_days(source.read_days(SESSIONS, days), source.read_days(ORDERS, days))
     target.replace_days(CHANNEL_REPORT, rows.withColumn("refreshed_for", F.lit(run_date)))
     return days
 
@@ -58,10 +64,10 @@ def _channel_days(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return daily_totals(sessions, orders).select("report_date", "channel", *sales_figures())
 
 
-def merge_month(totals: Versions, orders: DataFrame, month: date) -> bool:
+def merge_month(totals: Versions, source: Warehouse, month: date) -> bool:
     """Merge the orders that were loaded in one finished calendar month, as one batch."""
-    first_day = day_literal(month.replace(day=1))
-    loaded = orders.where(F.col("loaded_on").between(first_day, F.last_day(first_day)))
+    _, length = calendar.monthrange(month.year, month.month)
+    loaded = source.read_runs(ORDERS, month.replace(day=1), month.replace(day=length))
     return merge_campaign_totals(totals, loaded, batch=100 * month.year + month.month)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.ids import ORDER_IDS, SESSION_IDS
 from clickledger.operators.calendar import distinct_days
 from clickledger.operators.joins import without_keys
-from clickledger.operators.numbering import continue_ids
+from clickledger.operators.numbering import assign_ids, high_water
 from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import session_counts, stack
 from clickledger.scratch import pin
@@ -92,7 +92,8 @@ def _chosen_days(warehouse: Warehouse, table: Table, days: Sequence[date] | None
 def open_pending_orders(warehouse: Warehouse, sessions: DataFrame, orders: DataFrame) -> int:
     """Reserve the next order ids for the conversions that have no order, real or pending.
 
-    They are numbered in the order of their session numbers. Returns how many were opened.
+    They are numbered in the order of their session numbers. Where a stopped run stored the basket,
+    the next run completes the order under that id. Returns how many were opened.
     """
     known = stack([orders, warehouse.read_or_empty(PENDING_ORDERS)])
     conversions = first_per_key(sessions.where("converted"), ["session_id"])
@@ -106,5 +107,5 @@ def open_pending_orders(warehouse: Warehouse, sessions: DataFrame, orders: DataF
         SESSION_IDS.number().alias("session_no"),
     )
     in_number_order = [F.asc_nulls_last("session_no"), "session_id"]
-    opened = continue_ids(missing, ORDER_IDS, in_number_order, known)
-    return warehouse.append(PENDING_ORDERS, opened.rows)
+    opened = assign_ids(missing, ORDER_IDS, in_number_order, high_water(known, ORDER_IDS))
+    return warehouse.append(PENDING_ORDERS, opened)

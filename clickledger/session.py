@@ -19,8 +19,6 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # Per session and setting, the values that the open ``overriding`` blocks found, oldest first.
 _displaced: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
 _displaced_lock = threading.Lock()
@@ -31,13 +29,19 @@ def build_session(
 ) -> SparkSession:
     """Start a session; leave ``master`` out to take the one given to ``spark-submit``.
 
-    Unless told otherwise, a local session shuffles into one partition per core, not Spark's 200.
+    Unless told otherwise, a local session shuffles into one partition per core, not Spark's 200,
+    and uses them even for small tables, whose many day files one task would take long to write.
     """
     builder = SparkSession.builder.appName("clickledger")
     builder = builder.config(map={**DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    local_defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    for key, value in local_defaults.items():
+        if is_local(spark) and spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

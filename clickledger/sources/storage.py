@@ -1,5 +1,7 @@
 """The few file operations Spark has no Python call for, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +42,25 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, with its file system's scheme."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return ""
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the contents of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(bytearray(text.encode()))

@@ -12,6 +12,7 @@ from clickledger.sources.warehouse import Warehouse
 
 _FOLDER = re.compile(r"v([0-9]+)")
 _MARKER = "_PUBLISHED"
+_NEWEST = "_NEWEST"
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,10 @@ class Versions:
         return Warehouse(self.spark, f"{self.root}/v{number}")
 
     def latest(self) -> int | None:
-        """The number of the version in force, if any."""
+        """The number of the version in force, if any. As a rule no other version is listed."""
+        noted = storage.read_note(self.spark, f"{self.root}/{_NEWEST}")
+        if noted.endswith("\n") and storage.exists(self.spark, self._marker(int(noted))):
+            return int(noted)
         for number in sorted(self._started(), reverse=True):
             if storage.exists(self.spark, self._marker(number)):
                 return number
@@ -49,6 +53,7 @@ class Versions:
 
     def publish(self, number: int) -> None:
         """Put a completely written version in force."""
+        storage.write_note(self.spark, f"{self.root}/{_NEWEST}", f"{number}\n")
         storage.touch(self.spark, self._marker(number))
 
     def read(self, table: Table) -> DataFrame:

@@ -1,25 +1,26 @@
 """A folder of Parquet tables."""
 
+import dataclasses
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.errors import LayoutError
-from clickledger.operators.calendar import on_days
+from clickledger.operators.calendar import day_literal, on_days
 from clickledger.operators.joins import without_keys
 from clickledger.scratch import new_folder, pin
 from clickledger.session import overriding, side_by_side
 from clickledger.sources import storage
+from clickledger.sources.runs import Runs
 from clickledger.sources.tables import Table
 
-# Spark would start a task for every day folder it lists, and would leave all the day files of a
-# small write to a single task. Both run several times faster with one task per core.
+# Spark would start a task for every day folder it lists; one per core is several times faster.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True)
@@ -68,18 +69,58 @@ class Warehouse:
         """Like :meth:`read`, but a table that was never written has no rows."""
         return self.read(table) if self.has(table) else self.empty(table)
 
+    def days(self, table: Table) -> set[date]:
+        """The days that have a folder in the table."""
+        names, prefix = storage.children(self.spark, self.path(table)), f"{table.day}="
+        return {date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)}
+
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
         """The rows of some days. The folders of other days are not even listed."""
-        root, prefix = self.path(table), f"{table.day}="
-        stored = {name for name in storage.children(self.spark, root) if name.startswith(prefix)}
+        root, stored = self.path(table), self.days(table)
         if not stored:
             return self.read_or_empty(table).where(on_days(table.day, days))
-        folders = [f"{root}/{prefix}{day}" for day in set(days) if f"{prefix}{day}" in stored]
+        folders = [f"{root}/{table.day}={day}" for day in stored.intersection(days)]
         return self._read(table, folders, basePath=root) if folders else self.empty(table)
 
+    def runs(self, table: Table) -> Runs:
+        """The summary of a table with ids. Only if no write has left one is the table scanned."""
+        if noted := Runs.parse(storage.read_note(self.spark, self._runs_path(table))):
+            return noted
+        if not self.has(table):
+            return Runs()
+        rows = self.read(table).withColumn(table.ids.number_column, table.ids.number())
+        return Runs.parse(rows.agg(Runs.measure(table)).first()[0])
+
+    def read_runs(self, table: Table, first: date, last: date) -> DataFrame:
+        """The rows that the runs from ``first`` to ``last`` stored, read from their days alone."""
+        rows = self.read_days(table, self.runs(table).days_of(first, last))
+        return rows.where(F.col("loaded_on").between(day_literal(first), day_literal(last)))
+
+    def settle(self, table: Table) -> None:
+        """Note that no day of the table needs a further step any more."""
+        settled = dataclasses.replace(self.runs(table), unsettled=frozenset())
+        storage.write_note(self.spark, self._runs_path(table), settled.text())
+
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make ``rows`` the whole contents of the table."""
-        return self._write(table, rows, "overwrite", partitionOverwriteMode="static")
+        """Make ``rows`` the whole contents of the table; if that fails, the table stays as it was.
+
+        The rows are written beside it and then swapped in. The earlier table is kept under
+        ``_replaced``, for a retention rule of the storage to expire.
+        """
+        if not self.has(table):
+            return self._write(table, rows, "error")
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        incoming = Warehouse(self.spark, f"{self.root}/_incoming/{stamp}")
+        retired = Warehouse(self.spark, f"{self.root}/_replaced/{stamp}")
+        written = incoming._write(table, rows, "error")
+        storage.make_folder(self.spark, retired.root)
+        storage.move(self.spark, self.path(table), retired.path(table))
+        try:
+            storage.move(self.spark, incoming.path(table), self.path(table))
+        except BaseException:
+            storage.move(self.spark, retired.path(table), self.path(table))
+            raise
+        return written
 
     def replace_days(self, table: Table, rows: DataFrame) -> int:
         """Replace the days on which ``rows`` fall and leave all other days unwritten."""
@@ -135,25 +176,41 @@ class Warehouse:
         with overriding(self.spark, {_LISTING_TASKS: str(cores)}):
             return table.with_day(reader.parquet(*paths))
 
+    def _runs_path(self, table: Table) -> str:
+        return f"{self.path(table)}/_runs.json"
+
     def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
         writer = _laid_out(table, rows, written).mode(mode).options(**options)
-        with overriding(rows.sparkSession, {_SMALLEST_TASK: "16k"} if table.day else {}):
-            writer.parquet(self.path(table))
+        earlier = self.runs(table) if table.ids else None
+        if earlier and self.has(table):
+            # Should the write stop halfway, the next job finds no summary and scans the table.
+            storage.write_note(self.spark, self._runs_path(table), "")
+        writer.parquet(self.path(table))
+        if earlier:
+            runs = earlier | Runs.parse(written.get["runs"])
+            storage.write_note(self.spark, self._runs_path(table), runs.text())
         return written.get["rows"]
 
 
 def _laid_out(table: Table, rows: DataFrame, written: Observation) -> DataFrameWriter:
     """Gather the rows by day, or else by the clustering columns, and sort them by the latter.
 
-    Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+    Rebalancing gives a quiet day one file and splits a busy day over many tasks. Spark splits by
+    compressed size, so each row takes some noise along, or a day of copies would look tiny.
     """
     days = [table.day] if table.day else []
     order = [*days, *table.cluster_by]
-    rows, count = table.conform(rows), F.count("*").alias("rows")
+    rows = table.conform(rows)
+    measures = [F.count("*").alias("rows"), *([Runs.measure(table)] if table.ids else [])]
     if not order:
-        return rows.observe(written, count).write
-    gathered = rows.hint("rebalance", *(days or order)).observe(written, count)
+        return rows.observe(written, *measures).write
+    gathered = (
+        rows.withColumn("noise", F.xxhash64(F.monotonically_increasing_id()))
+        .hint("rebalance", *(days or order))
+        .observe(written, *measures, F.max("noise").alias("noise"))
+        .drop("noise")
+    )
     return gathered.sortWithinPartitions(*order).write.partitionBy(days)
 
 

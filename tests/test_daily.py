@@ -1,20 +1,39 @@
 """The daily run: order of work, repeats, and recovery."""
 
+from pathlib import Path
+
 import pytest
 
+from clickledger.plans import deliveries, loading, rollups
 from clickledger.plans.daily import register_campaigns, run_daily
 from clickledger.plans.upkeep import open_pending_orders
+from clickledger.sources import storage
+from clickledger.sources.exports import SESSION_EXPORT
 from clickledger.sources.tables import (
     CAMPAIGN_FEED,
     CAMPAIGNS,
+    EXPORT_LINES,
     ORDERS,
     PENDING_ORDERS,
     REJECTED_VISITS,
     SESSIONS,
     UNPRICED_CONVERSIONS,
 )
+from clickledger.sources.versions import Versions
 from tests.faults import stopping_at
-from tests.shop import basket, campaign, data_files, day, order, request, session, values, visit
+from tests.shop import (
+    basket,
+    campaign,
+    csv_line,
+    data_files,
+    day,
+    export_lines,
+    order,
+    request,
+    session,
+    values,
+    visit,
+)
 
 STORED = (CAMPAIGNS, SESSIONS, ORDERS)
 
@@ -120,6 +139,73 @@ def test_numbers_reserved_by_a_repair_are_not_used_again(feeds, stored):
     assert values(stored.read(ORDERS), "order_no") == [41, 42, 44]
 
 
+def test_a_repair_before_the_restart_loses_no_revenue_and_uses_no_id_twice(
+    feeds, stored, undisturbed
+):
+    with stopping_at(ORDERS.name):
+        run_daily(stored, feeds, day(3), since=day(1))
+    assert open_pending_orders(stored, stored.read(SESSIONS), stored.read(ORDERS)) == 2
+    summary = run_daily(stored, feeds, day(3), since=day(1))
+    sales = [values(w.read(ORDERS), "session_id", "revenue_usd") for w in (stored, undisturbed)]
+    assert sales[0] == sales[1]
+    assert values(stored.read(ORDERS), "order_no", "visit_id") == [(41, None), (43, 10), (44, 20)]
+    assert values(stored.read(PENDING_ORDERS), "order_id") == ["ORD0000042"]
+    assert max(values(summary, "last_order_no")) == 44
+
+
+def test_a_run_and_its_reports_open_no_other_days_and_take_few_jobs(spark, shop, tmp_path):
+    feeds = shop(
+        campaigns=[campaign(1)],
+        web_sessions=[session(70, on=-40)],
+        web_orders=[order(70, on=-40)],
+        visit_feed=[visit(1, on=1, basket=basket())],
+    )
+    stored = feeds.working_copy("daily", *STORED)
+    for table in (SESSIONS, ORDERS):
+        for file in data_files(stored, table):
+            Path(stored.path(table), file).write_text("spoiled for the test, so reading it fails")
+
+    spark.sparkContext.setJobGroup("one run", "")
+    run_daily(stored, feeds, day(1)).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one run")) <= 35
+
+    assert values(stored.read_days(ORDERS, [day(1)]), "order_no", "session_id") == [(71, "S0000071")]
+    assert rollups.refresh_channel_report(stored, stored, day(1)) == [day(1)]
+    assert rollups.merge_month(Versions(spark, str(tmp_path)), stored, day(1))
+
+
+def test_the_highest_id_stays_right_after_a_load_an_append_and_a_merge(shop, stored):
+    def export(number):
+        files = {"campaigns-1": [], "sessions-1": [csv_line(session(number))], "orders-1": []}
+        return shop(export_lines=export_lines(files)).read(EXPORT_LINES)
+
+    loading.load_whole_files(export(50), stored, day(0))
+    assert [stored.runs(table).highest for table in STORED] == [0, 50, 0]
+    deliveries.append_new(stored, export(70), SESSION_EXPORT, day(1))
+    deliveries.append_new(stored, export(60), SESSION_EXPORT, day(1))
+    assert stored.runs(SESSIONS).highest == 70
+    deliveries.merge_sessions(stored, export(80), day(2))
+    assert stored.runs(SESSIONS).highest == 80
+
+
+def test_a_stop_between_a_write_and_its_summary_is_made_up_for_by_a_scan(
+    feeds, stored, undisturbed
+):
+    write_note = storage.write_note
+
+    def failing(spark, path, text):
+        if text and SESSIONS.name in path:
+            raise OSError("stopped for the test")
+        write_note(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "write_note", failing)
+        run_daily(stored, feeds, day(1))
+    run_daily(stored, feeds, day(3), since=day(2))
+    assert contents(stored) == contents(undisturbed)
+
+
 def test_the_first_run_starts_an_empty_warehouse(feeds, warehouse):
     run_daily(warehouse, feeds, day(1))
     assert values(warehouse.read(ORDERS), "order_id", "session_id") == [("ORD0000001", "S0000001")]

@@ -119,6 +119,13 @@ def test_a_null_in_a_required_column_fails_the_write(awkward, warehouse):
         warehouse.append(SESSIONS, awkward.read(SESSIONS).replace("direct", None))
 
 
+def test_a_replacement_that_fails_halfway_leaves_the_table_as_it_was(shop, awkward, warehouse):
+    warehouse.replace(SESSIONS, shop(web_sessions=[session(1)]).read(SESSIONS))
+    with pytest.raises(Exception, match="channel is required"):
+        warehouse.replace(SESSIONS, awkward.read(SESSIONS).replace("direct", None))
+    assert values(warehouse.read(SESSIONS), "session_no") == [warehouse.runs(SESSIONS).highest] == [1]
+
+
 def test_reading_a_missing_table_fails(warehouse):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         warehouse.read(SESSIONS)

@@ -40,7 +40,7 @@ def test_a_refresh_writes_only_the_days_that_the_run_touched(shop, warehouse):
     rollups.build_channel_report(warehouse, *earlier)
     before = data_files(warehouse, rollups.CHANNEL_REPORT)
     for _ in range(2):
-        assert rollups.refresh_channel_report(warehouse, *facts, day(9)) == [day(0), day(2)]
+        assert rollups.refresh_channel_report(warehouse, source, day(9)) == [day(0), day(2)]
     (kept,) = before & data_files(warehouse, rollups.CHANNEL_REPORT)
     assert str(day(1)) in kept
     report = values(warehouse.read(rollups.CHANNEL_REPORT), "report_date", "sessions", "orders")
