@@ -10,15 +10,9 @@ from clickledger.operators.calendar import distinct_days
 from clickledger.operators.joins import with_keys, without_keys
 from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import stack
+from clickledger.plans.loading import check_export
 from clickledger.scratch import pin
-from clickledger.sources.exports import (
-    SESSION_EXPORT,
-    Dataset,
-    bad_lines,
-    check_lines,
-    good_lines,
-    one_line_per_id,
-)
+from clickledger.sources.exports import SESSION_EXPORT, Dataset, one_line_per_id
 from clickledger.sources.tables import QUARANTINE, SESSIONS
 from clickledger.sources.warehouse import Warehouse
 
@@ -33,9 +27,9 @@ def quarantine(warehouse: Warehouse, bad: DataFrame) -> int:
 
 def _receive(warehouse: Warehouse, lines: DataFrame, dataset: Dataset, day: date) -> DataFrame:
     """Quarantine the dataset's bad lines and return the good ones as rows loaded on ``day``."""
-    checked = pin(check_lines(lines, dataset))
-    log.info("%s: %d lines set aside", dataset.name, quarantine(warehouse, bad_lines(checked)))
-    return dataset.table.with_day(good_lines(checked)).withColumn("loaded_on", F.lit(day))
+    good, bad = check_export(lines, [dataset])
+    log.info("%s: %d lines set aside", dataset.name, quarantine(warehouse, bad))
+    return pin(dataset.table.with_day(good[dataset]).withColumn("loaded_on", F.lit(day)))
 
 
 def append_all(

@@ -1,16 +1,18 @@
 """Full loads: an export replaces the contents of the three tables."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.errors import BadLinesError, ReconciliationError
 from clickledger.functions.money import dollars, total
 from clickledger.functions.rates import roas
-from clickledger.operators.joins import lookup
+from clickledger.operators.joins import lookup, without_keys
 from clickledger.operators.totals import (
     add_up,
     campaign_measures,
@@ -30,6 +32,7 @@ from clickledger.sources.exports import (
     check_lines,
     good_lines,
     one_line_per_id,
+    wrong_headers,
 )
 from clickledger.sources.tables import CAMPAIGNS, CHANNELS, ORDERS, PRODUCTS, QUARANTINE, SESSIONS
 from clickledger.sources.warehouse import Warehouse
@@ -39,6 +42,13 @@ log = logging.getLogger(__name__)
 _FILE = ("dataset", "file_name")
 
 
+class Checked(NamedTuple):
+    """The typed good lines of each dataset, in load order, and all bad lines."""
+
+    good: dict[Dataset, DataFrame]
+    bad: DataFrame
+
+
 def store_plan(warehouse: Warehouse, source: Warehouse | None = None) -> None:
     """Give a warehouse the channel plan and the catalogue of ``source``.
 
@@ -60,14 +70,22 @@ def require_every_dataset(lines: DataFrame) -> None:
         raise FileNotFoundError(f"the export has no file for: {', '.join(absent)}")
 
 
-def check_export(lines: DataFrame) -> dict[Dataset, DataFrame]:
-    """The checked lines of each dataset, in load order. Every line is parsed only once."""
-
-    def checked(dataset: Dataset) -> DataFrame:
-        return pin(check_lines(lines, dataset))
+def check_export(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Checked:
+    """Sort the lines into good and bad. Under a wrong header every line of a file is bad.
 
-    steps = [partial(checked, dataset) for dataset in DATASETS]
-    return dict(zip(DATASETS, side_by_side(lines.sparkSession, *steps)))
+    Only the bad lines are kept in the shared folder. The good ones are typed again when they are
+    used, which costs less than writing them once more.
+    """
+    bad, headers = side_by_side(
+        lines.sparkSession,
+        lambda: pin(stack(bad_lines(check_lines(lines, dataset)) for dataset in datasets)),
+        lambda: pin(stack(wrong_headers(lines, dataset) for dataset in datasets)),
+    )
+    if not headers.isEmpty():
+        marked = lookup(lines, headers.select(*_FILE, "reason").distinct(), _FILE)
+        bad = pin(stack([without_keys(bad, headers, _FILE), marked.where("reason is not null")]))
+        lines = marked.where("reason is null")
+    return Checked({dataset: good_lines(check_lines(lines, dataset)) for dataset in datasets}, bad)
 
 
 def load_whole_files(
@@ -78,10 +96,9 @@ def load_whole_files(
     The bad lines go to the quarantine, so that a refused file can be mended. Nothing is written
     if a dataset has no file at all or, with ``strict``, if any line is bad.
     """
-    checked, _ = side_by_side(
+    (good, bad), _ = side_by_side(
         warehouse.spark, lambda: check_export(lines), lambda: require_every_dataset(lines)
     )
-    bad = stack(map(bad_lines, checked.values()))
     refused = pin(bad.groupBy(*_FILE).agg(F.count("*").alias("bad_lines")))
     if strict and not refused.isEmpty():
         line = bad.orderBy(*_FILE, "line_no").first()
@@ -89,8 +106,9 @@ def load_whole_files(
         raise BadLinesError(f"nothing was loaded; the first bad line is {place}: {line.reason}")
 
     def load_in_order() -> None:
-        for dataset, rows in checked.items():
-            accepted = good_lines(lookup(rows, refused, _FILE).where("bad_lines is null"))
+        by_source = refused.withColumnRenamed("file_name", "source_file")
+        for dataset, rows in good.items():
+            accepted = lookup(rows, by_source, ["dataset", "source_file"]).where("bad_lines is null")
             written = warehouse.replace(dataset.table, _dated(accepted, loaded_on))
             log.info("loaded %d rows into %s", written, dataset.table.name)
 
@@ -130,21 +148,23 @@ def _report_on_files(lines: DataFrame, refused: DataFrame, warehouse: Warehouse)
 
 def load_good_lines(lines: DataFrame, warehouse: Warehouse, loaded_on: date) -> DataFrame:
     """Load the newest good line of each id, quarantine the bad ones, and report per channel."""
-    checked = check_export(lines)
+    good, bad = check_export(lines)
 
     def load(dataset: Dataset) -> int:
-        counted = Observation()
-        newest = one_line_per_id(good_lines(checked[dataset]), dataset, newest=True)
-        newest = pin(newest.observe(counted, total(F.col("versions") - 1).alias("superseded")))
-        written = warehouse.replace(dataset.table, _dated(newest, loaded_on))
-        superseded = counted.get["superseded"]
+        newest = one_line_per_id(good[dataset], dataset, newest=True)
+        written, superseded = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(dataset.table, _dated(newest, loaded_on)),
+            lambda: newest.agg(total(F.col("versions") - 1)).first()[0],
+        )
         log.info("%s: %d lines loaded, %d superseded", dataset.name, written, superseded)
         return written + superseded
 
+    # Each file is taken to have one header, whatever numbers its lines were given.
     read, *outcomes = side_by_side(
         warehouse.spark,
-        lines.where("line_no > 1").count,
-        lambda: warehouse.replace(QUARANTINE, stack(map(bad_lines, checked.values()))),
+        lambda: lines.groupBy(*_FILE).count().agg(total(F.col("count") - 1)).first()[0],
+        lambda: warehouse.replace(QUARANTINE, bad) - bad.where("line_no = 1").count(),
         *[partial(load, dataset) for dataset in DATASETS],
     )
     if sum(outcomes) != read:

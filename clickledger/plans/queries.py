@@ -12,14 +12,30 @@ from pyspark.sql import functions as F
 from clickledger.functions.money import cents, dollars
 from clickledger.functions.rates import is_paid
 from clickledger.operators.attribution import credit_visits
-from clickledger.operators.calendar import distinct_days, month_of
-from clickledger.operators.numbering import continue_ids
+from clickledger.operators.calendar import distinct_days
+from clickledger.operators.numbering import assign_ids, high_water
 from clickledger.operators.pricing import price_baskets, priced, unpriced
 from clickledger.operators.totals import add_up, stack
 from clickledger.operators.visits import REQUIRED, complete_visits
-from clickledger.plans import daily, dashboard, deliveries, history, loading, rollups, upkeep
+from clickledger.plans import (
+    daily,
+    dashboard,
+    deliveries,
+    history,
+    loading,
+    reloading,
+    rollups,
+    upkeep,
+)
+from clickledger.reports.visitors import credit_by_model
 from clickledger.scratch import new_folder, pin
-from clickledger.sources.csv_files import export_tables, read_csv, read_export, write_csv
+from clickledger.sources.csv_files import (
+    export_tables,
+    read_csv,
+    read_export,
+    unpack_files,
+    write_csv,
+)
 from clickledger.sources.exports import (
     CAMPAIGN_EXPORT,
     DATASETS,
@@ -28,10 +44,12 @@ from clickledger.sources.exports import (
     bad_lines,
     check_lines,
     good_lines,
+    one_line_per_id,
 )
 from clickledger.sources.tables import (
     CAMPAIGN_FEED,
     CAMPAIGNS,
+    EXPORT_FILES,
     ORDERS,
     PENDING_ORDERS,
     PRODUCTS,
@@ -39,6 +57,7 @@ from clickledger.sources.tables import (
     SESSIONS,
     UNPRICED_CONVERSIONS,
     VISIT_FEED,
+    VISITORS,
 )
 from clickledger.sources.versions import Versions
 from clickledger.sources.warehouse import Warehouse, read_tables
@@ -53,7 +72,7 @@ def allocate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The session id that each new visit would get, continuing the stored sequence."""
     feed, sessions = read_tables(spark, folder, VISIT_FEED, SESSIONS)
     visits = feed.dropna(subset=REQUIRED).select("visit_id", "run_date").distinct()
-    return continue_ids(visits, SESSIONS.ids, daily.ARRIVAL_ORDER, sessions).rows
+    return assign_ids(visits, SESSIONS.ids, daily.ARRIVAL_ORDER, high_water(sessions, SESSIONS.ids))
 
 
 def attribute_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +130,8 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored tables as CSV files, load these line by line, and count what arrives."""
     source, export = Warehouse(spark, folder), new_folder(spark, "export")
     export_tables(source, export)
-    target = Warehouse.scratch(spark, "reload")
-    loading.load_good_lines(read_export(spark, export), target, date.today())
+    lines, target = read_export(spark, export), Warehouse.scratch(spark, "reload")
+    loading.load_good_lines(lines, target, date.today())
 
     def rows_in(tables: Warehouse) -> DataFrame:
         return stack(tables.read(d.table).select(F.lit(d.name).alias("dataset")) for d in DATASETS)
@@ -123,7 +142,17 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         rows_loaded=rows_in(target),
         rows_quarantined=target.read(QUARANTINE),
     )
-    return add_up(counts, ["dataset"])
+    ids = stack(one_line_per_id(good_lines(check_lines(lines, d)), d, newest=True) for d in DATASETS)
+    superseded = ids.selectExpr("dataset", "versions - 1 as rows_superseded")
+    return add_up([*counts, superseded], ["dataset"])
+
+
+def reload_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored tables from each delivery of raw CSV files that is whole and clean."""
+    source, unpacked = Warehouse(spark, folder), new_folder(spark, "deliveries")
+    warehouse = source.working_copy("reload", CAMPAIGNS, SESSIONS, ORDERS)
+    unpack_files(source.read(EXPORT_FILES), unpacked)
+    return reloading.reload_deliveries(unpacked, source.read(EXPORT_FILES), warehouse)
 
 
 def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,7 +298,7 @@ def refresh_days(spark: SparkSession, folder: str) -> DataFrame:
     earlier = F.col("loaded_on") < newest
     target = Warehouse.scratch(spark, "report")
     rollups.build_channel_report(target, sessions.where(earlier), orders.where(earlier))
-    rollups.refresh_channel_report(target, sessions, orders, newest)
+    rollups.refresh_channel_report(target, Warehouse(spark, folder), newest)
     return target.read(rollups.CHANNEL_REPORT).select(
         *rollups.CHANNEL_REPORT.schema.names[:-1], F.isnotnull("refreshed_for").alias("refreshed")
     )
@@ -277,9 +306,16 @@ def refresh_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Order totals per campaign, merged month by month, with the last month delivered twice."""
-    orders = Warehouse(spark, folder).read(ORDERS)
+    warehouse = Warehouse(spark, folder).working_copy("by-day", ORDERS)
     totals = Versions(spark, new_folder(spark, "campaign-totals"))
-    months = distinct_days(orders.select(month_of("loaded_on")), "month_start")
+    months = sorted({run.replace(day=1) for run in warehouse.runs(ORDERS).dates()})
     for month in months + months[-1:]:
-        rollups.merge_month(totals, orders, month)
+        rollups.merge_month(totals, warehouse, month)
     return totals.read(rollups.CAMPAIGN_TOTALS)
+
+
+def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each order's touches, and total their credit per channel and campaign in five models."""
+    target = Warehouse.scratch(spark, "touches")
+    rollups.store_order_touches(target, Warehouse(spark, folder))
+    return credit_by_model(target.read(rollups.ORDER_TOUCHES))

@@ -11,7 +11,7 @@ def _high_water(table: str, key: str, prefix: str) -> str:
     return f"(select coalesce(max({number}), 0) from {table})"
 
 
-_LAST_CAMPAIGN = _high_water("campaigns", "campaign_id", "CMP")
+LAST_CAMPAIGN = _high_water("campaigns", "campaign_id", "CMP")
 _LAST_SESSION = _high_water("web_sessions", "session_id", "S")
 _LAST_ORDER = _high_water("web_orders", "order_id", "ORD")
 
@@ -107,7 +107,8 @@ EXPORT_TO_REPORT = f"""with {CHECKED_LINES}
 
 LOAD_ROW_COUNTS = """
     select dataset, count(*) as rows_exported, count(distinct id) filter (filled) as rows_loaded,
-        count(*) filter (not filled) as rows_quarantined
+        count(*) filter (not filled) as rows_quarantined,
+        rows_exported - rows_loaded - rows_quarantined as rows_superseded
     from (
         select 'campaigns', campaign_id, '' not in (campaign_id, channel) from campaigns
         union all select 'sessions', session_id, '' not in (session_id, channel) from web_sessions
@@ -165,7 +166,7 @@ REPAIR_MISSING_ORDERS = f"""
 
 _REGISTERED = f"""
     from campaigns union all by name
-    select printf('CMP%04d', {_LAST_CAMPAIGN} + row_number() over (order by run_date, request_id))
+    select printf('CMP%04d', {LAST_CAMPAIGN} + row_number() over (order by run_date, request_id))
             as campaign_id,
         array_to_string(
             [upper(word[1]) || lower(word[2:]) for word in regexp_split_to_array(channel, '[_ ]')],
@@ -229,3 +230,23 @@ CAMPAIGN_TOTALS_UPSERT = """
         min(order_date) as first_order_date, max(order_date) as last_order_date,
         count(distinct date_trunc('month', loaded_on)) as batches
     from (select distinct * from web_orders where campaign_id is not null) group by all"""
+
+MULTI_TOUCH_ATTRIBUTION = f"""with {reports.JOURNEY_STEPS},
+    touches as (
+        select revenue_usd, coalesce(t.channel, o.channel) as channel,
+            if(t.channel is null, o.campaign_id, t.campaign_id) as campaign_id,
+            count(*) over sale as n, row_number() over (sale order by t.step) as i,
+            coalesce(0.5 ** (epoch(e.session_ts - t.session_ts) / 3600 / 168), 1) as weight,
+            sum(weight) over sale as weights
+        from (select distinct * from web_orders) o
+        left join steps e using (session_id)
+        left join steps t on t.journey = e.journey and t.step <= e.step
+        window sale as (partition by order_id))
+    select model, channel, campaign_id, sum(share) as credited_orders,
+        sum(share * revenue_usd) as credited_revenue_usd
+    from (
+        select *, unnest(['first_touch', 'last_touch', 'linear', 'time_decay', 'position']) as model,
+            unnest([(i = 1)::double, (i = n)::double, 1 / n, weight / weights,
+                case when n < 3 then 1 / n when i in (1, n) then 0.4 else 0.2 / (n - 2) end]) as share
+        from touches)
+    group by all"""

@@ -1,18 +1,23 @@
 """CSV files in the export layout: ``<folder>/<dataset>.csv``, a file or a folder of files."""
 
+from collections.abc import Iterator
 from functools import partial
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickledger.operators.joins import lookup
 from clickledger.operators.totals import stack
-from clickledger.scratch import pin
 from clickledger.session import side_by_side
 from clickledger.sources import storage
 from clickledger.sources.exports import DATASETS, Dataset
+from clickledger.sources.records import to_records
 from clickledger.sources.tables import EXPORT_LINES
 from clickledger.sources.warehouse import Warehouse
 
@@ -31,8 +36,6 @@ _FORMAT = {
 # Spark cannot split a file whose fields may hold line breaks, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
-_PIECE = ("dataset", "file_name", "piece")
-
 
 def csv_path(folder: str, dataset: Dataset) -> str:
     """Where a dataset's files lie."""
@@ -83,88 +86,52 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 def read_text(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
-    """The text lines of a folder's CSV files, each with the piece of its file it was read in."""
+    """The text lines of a folder's CSV files, as ``to_records`` takes them."""
     present = [d for d in DATASETS if storage.exists(spark, csv_path(folder, d))]
     if not present:
         raise FileNotFoundError(f"no CSV export in {folder}")
+    root = storage.qualified(spark, folder)
     return stack(
-        reader.text(csv_path(folder, dataset), lineSep="\n").select(
-            F.lit(dataset.name).alias("dataset"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.col("value").alias("text"),
-        )
-        for dataset in present
+        _text_lines(reader, csv_path(folder, d), root).withColumn("dataset", F.lit(d.name))
+        for d in present
     )
 
 
-def to_records(text: DataFrame) -> DataFrame:
-    """Turn freshly read text lines into export lines: whole records, numbered within their file.
-
-    Large files are read in parallel pieces even though quoted fields may hold line breaks. A line
-    with an odd number of quotes opens or closes such a field, so only the count of these lines is
-    carried from piece to piece, and pieces without any are not shuffled. A file in which a quote
-    is never closed is taken line by line, so that the fault spoils no other line.
-    """
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    lines = pin(text.withColumns({"place": F.monotonically_increasing_id(), "toggles": quotes % 2}))
-    if lines.where("toggles = 1").isEmpty():
-        return _numbered(lines)
-    marked = lookup(lines, pin(_quoting(lines)), _PIECE)
-    return _numbered(stack([marked.where("not tangled"), pin(_stitched(marked.where("tangled")))]))
-
-
-def _quoting(lines: DataFrame) -> DataFrame:
-    """Per piece: the openings and closings before it, and whether a record in it spans lines."""
-    file = Window.partitionBy("dataset", "file_name")
-    toggles = F.col("toggles")
-    before = F.sum(toggles).over(file.orderBy("piece")) - toggles
-    well_formed = F.sum(toggles).over(file) % 2 == 0
-    return (
-        lines.groupBy(*_PIECE)
-        .agg(F.sum(toggles).alias("toggles"))
-        .select(
-            *_PIECE,
-            before.alias("toggles_before"),
-            (well_formed & ((toggles > 0) | (before % 2 == 1))).alias("tangled"),
-        )
-    )
+def read_listed(folder: str, files: DataFrame) -> DataFrame:
+    """The export lines of the ``files`` (file_path, dataset) in a folder of any layout."""
+    spark = files.sparkSession
+    text = _text_lines(spark.read, folder, storage.qualified(spark, folder))
+    datasets = files.select(F.col("file_path").alias("file_name"), "dataset")
+    return to_records(text, lambda lines: lookup(lines, datasets, ["file_name"]).dropna())
 
 
-def _stitched(lines: DataFrame) -> DataFrame:
-    """Join the lines from each opening to its closing. A record stays in the piece it starts in."""
-    in_piece = Window.partitionBy(*_PIECE).orderBy("place")
-    before = F.col("toggles_before") + F.sum("toggles").over(in_piece) - F.col("toggles")
-    # Lines between the same pair of toggles share a number; any other has a negative one.
-    record = F.expr("if(toggles = 1 or before % 2 = 1, before div 2, -1 - place)")
-    parts = F.sort_array(F.collect_list(F.struct("piece", "place", "text")))
-    return (
-        lines.withColumn("before", before)
-        .groupBy("dataset", "file_name", record.alias("record"))
-        .agg(
-            parts[0]["piece"].alias("piece"),
-            parts[0]["place"].alias("place"),
-            F.array_join(parts["text"], "\n").alias("text"),
-        )
-        .withColumn("place", F.row_number().over(in_piece))
+def _text_lines(reader: DataFrameReader | DataStreamReader, path: str, root: str) -> DataFrame:
+    """Each line under ``path``, its file's path from ``root``, and the piece it was read in."""
+    depth = len(PurePosixPath(urlsplit(root).path).parts) - 1
+    below_root = rf"\A[^/]*+(?://[^/]*+)?+/(?:[^/]++/){{{depth}}}(.*)"
+    escaped = F.regexp_extract("_metadata.file_path", below_root, 1)
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("value").alias("text"),
+        F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("piece"),
     )
 
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """Number records whose places are consecutive within each piece, without moving them.
-
-    The windows see one row per piece, that is, per input split.
-    """
-    size, last = F.count("*"), F.max("place")
-    in_file = Window.partitionBy("dataset", "file_name").orderBy("piece")
-    shifts = records.groupBy(*_PIECE).agg(
-        (F.sum(size).over(Window.orderBy(*_PIECE)) - last).alias("id_shift"),
-        (F.sum(size).over(in_file) - last).alias("line_shift"),
-    )
-    return lookup(records, pin(shifts), _PIECE).selectExpr(
-        "place + id_shift as line_id",
-        "dataset",
-        "file_name",
-        "place + line_shift as line_no",
-        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) as line_text",
-    )
+def unpack_files(files: DataFrame, folder: str) -> None:
+    """Have the executors write each row's ``content`` to its ``file_path`` in a shared folder."""
+    storage.make_folder(files.sparkSession, folder)
+    target = storage.qualified(files.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(target)
+        for batch in batches:
+            for name, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                if name.startswith("/") or ".." in name.split("/"):
+                    raise ValueError(f"{name} does not lie inside the data folder")
+                path = PurePosixPath(root, name)
+                file_system.create_dir(str(path.parent))
+                with file_system.open_output_stream(str(path), compression=None) as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["file_path"])
+
+    files.select("file_path", "content").mapInArrow(write, "file_path string").count()

@@ -27,8 +27,10 @@ _SPELLINGS = {
     "double": r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)",
 }
 
-# A comma and the field after it. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# Possessive quantifiers keep long fields off the regex stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f",({_QUOTED}|[^,]*+)"
+_WELL_QUOTED = rf'\A(?:,(?:{_QUOTED}|[^",]*+))++\z'
 
 _HEADER_NAMES = {"session_ts": "timestamp"}
 
@@ -87,27 +89,39 @@ def check_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The dataset's lines after the headers, with typed fields and a verdict.
 
     ``reason`` is null for a good line. Otherwise it is the first that applies of ``field_count``,
-    ``bad_type`` and ``missing_required``, and ``field_no`` is the leftmost field with that fault.
-    Only bad lines keep their ``line_text``.
+    ``bad_quoting``, ``bad_type`` and ``missing_required``. For the last two, ``field_no`` is the
+    leftmost field with that fault. Only bad lines keep their ``line_text``.
     """
     fields = dataset.schema.fields
     mistyped = _first_field(f"{f.name} is not null and typed_{f.name} is null" for f in fields)
     missing = _first_field("false" if f.nullable else f"{f.name} is null" for f in fields)
+    misquoted = f"""contains(line_text, '"') and ',' || line_text not rlike r'{_WELL_QUOTED}'"""
+    typed = [f"{_typed(field)} as typed_{field.name}" for field in fields]
     verdict = _computed_once(
         f"""case when field_count != {len(fields)} then 'field_count'
+            when misquoted then 'bad_quoting'
             when {mistyped} is not null then 'bad_type'
             when {missing} is not null then 'missing_required' end as reason""",
-        f"if(field_count = {len(fields)}, coalesce({mistyped}, {missing}), null) as field_no",
+        f"""if(field_count != {len(fields)} or misquoted, null, coalesce({mistyped}, {missing}))
+            as field_no""",
         *[f"typed_{field.name} as {field.name}" for field in fields],
     )
     return (
         split_lines(lines, dataset)
-        .selectExpr("*", *[f"{_typed(field)} as typed_{field.name}" for field in fields])
+        .selectExpr("*", f"{misquoted} as misquoted", *typed)
         .selectExpr(*_LINE, verdict)
         .withColumn("line_text", F.expr("if(reason is null, null, line_text)"))
     )
 
 
+def wrong_headers(lines: DataFrame, dataset: Dataset, allow_quotes: bool = True) -> DataFrame:
+    """The dataset's first lines that do not name its fields in order, as rows for the quarantine."""
+    text = F.replace("line_text", F.lit('"')) if allow_quotes else F.col("line_text")
+    first_lines = lines.where(f"dataset = '{dataset.name}' and line_no = 1")
+    wrong = first_lines.where(text != ",".join(dataset.header))
+    return wrong.select(*_LINE, F.lit("bad_header").alias("reason"))
+
+
 def good_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that can be loaded, placed by ``source_file`` and ``source_line``."""
     good = checked.where("reason is null").drop("line_text", "reason", "field_no")

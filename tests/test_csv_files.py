@@ -4,6 +4,7 @@ The damaged files are made up for these tests.
 """
 
 import csv
+import itertools
 import random
 from pathlib import Path
 
@@ -48,7 +49,8 @@ def test_records_are_whole_however_a_file_is_split(spark, tmp_path, line_end):
     (tmp_path / "campaigns.csv").write_text(line_end.join(records) + line_end, newline="")
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
         found = values(read_export(spark, str(tmp_path)), "line_no", "line_text")
-    assert found == list(enumerate(records, start=1))
+    starts = itertools.accumulate((record.count("\n") + 1 for record in records), initial=1)
+    assert found == list(zip(starts, records))
 
 
 def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path):
@@ -58,6 +60,16 @@ def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path):
     assert values(checked, "line_no", "reason") == [(2, "field_count"), (3, None), (4, None)]
 
 
+def test_two_cut_off_quotes_and_text_after_a_quote_spoil_only_their_own_lines(spark, tmp_path):
+    records = [csv_line(campaign(n)) for n in range(1000)]
+    for number, name in ((1, '"cut off'), (500, '"closed" late'), (998, '"cut off')):
+        records[number] = csv_line(campaign(number), campaign_name=name)
+    (tmp_path / "campaigns.csv").write_text("\n".join([HEADER, *records]))
+    checked = check_lines(read_export(spark, str(tmp_path)), CAMPAIGN_EXPORT)
+    reasons = dict(values(checked, "line_no", "reason"))
+    assert reasons == dict.fromkeys(range(2, 1002)) | dict.fromkeys((3, 502, 1000), "bad_quoting")
+
+
 def test_the_trusting_reader_fails_on_a_bad_value(spark, tmp_path):
     (tmp_path / "campaigns.csv").write_text(f"{HEADER}\n{csv_line(campaign(1), cpc_usd='cheap')}\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
