@@ -11,17 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.catalog import QUERIES
 from clickledger.errors import JobError
-from clickledger.plans import daily, dashboard, deliveries, history, loading, rollups, upkeep
+from clickledger.plans import (
+    daily,
+    dashboard,
+    deliveries,
+    history,
+    loading,
+    reloading,
+    rollups,
+    upkeep,
+)
 from clickledger.quality.queries import health_report
 from clickledger.reports.named_views import create_views
-from clickledger.scratch import pin
+from clickledger.scratch import new_folder, pin
 from clickledger.session import build_session
-from clickledger.sources.csv_files import export_tables, read_export
+from clickledger.sources.csv_files import export_tables, read_export, unpack_files
 from clickledger.sources.exports import DATASETS
-from clickledger.sources.tables import CAMPAIGNS, ORDERS, PRODUCTS, SESSIONS
+from clickledger.sources.tables import EXPORT_FILES, ORDERS, SESSIONS
 from clickledger.sources.versions import Versions
 from clickledger.sources.warehouse import Warehouse, read_tables
-from clickledger.streaming import alerts, ingest, monitors
+from clickledger.streaming import alerts, ingest, journeys, monitors
 from clickledger.streaming.batches import Stream
 
 log = logging.getLogger(__name__)
@@ -30,21 +39,27 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 
-# Each stream, and the stored tables that it needs beside the rows that land.
 _STREAMS = {
-    "visits": (ingest.ingest_visits, CAMPAIGNS, PRODUCTS),
-    "credit": (ingest.credit_arriving_visits, CAMPAIGNS),
-    "exports": (ingest.ingest_exports,),
-    "channels": (monitors.track_channels,),
-    "products": (monitors.track_products,),
-    "sliding": (monitors.track_sliding_windows,),
-    "budgets": (alerts.watch_budgets, CAMPAIGNS),
-    "orders": (alerts.watch_orders,),
+    "exports": ingest.ingest_exports,
+    "channels": monitors.track_channels,
+    "products": monitors.track_products,
+    "sliding": monitors.track_sliding_windows,
+    "orders": alerts.watch_orders,
+}
+
+# These also need the warehouse's campaigns, products or visitors.
+_SHOP_STREAMS = {
+    "visits": ingest.ingest_visits,
+    "credit": ingest.credit_arriving_visits,
+    "feeds": ingest.follow_both_feeds,
+    "budgets": alerts.watch_budgets,
+    "journeys": journeys.track_journeys,
 }
 
 _FOLDERS = {
     "input": "folder with the tables visit_feed, campaigns and products",
     "export": "folder of campaigns.csv, sessions.csv and orders.csv",
+    "deliveries": "folder with the table export_files, which holds whole CSV files",
     "feeds": "folder with the table visit_feed, and optionally campaign_feed and products",
     "tables": "folder with the tables campaigns, web_sessions and web_orders",
     "warehouse": "folder of the stored tables",
@@ -70,6 +85,13 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return report
 
 
+def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the warehouse's tables from each delivery of CSV files that is whole and clean."""
+    files, unpacked = Warehouse(spark, args.deliveries).read(EXPORT_FILES), new_folder(spark, "files")
+    unpack_files(files, unpacked)
+    return reloading.reload_deliveries(unpacked, files, Warehouse(spark, args.warehouse))
+
+
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Start a new warehouse from Parquet tables of any layout."""
     source, warehouse = Warehouse(spark, args.tables), Warehouse(spark, args.warehouse)
@@ -113,18 +135,21 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored daily channel report up to date with one run; the first call builds it."""
-    target = Warehouse(spark, args.target)
-    facts = read_tables(spark, args.warehouse, SESSIONS, ORDERS)
+    warehouse, target = Warehouse(spark, args.warehouse), Warehouse(spark, args.target)
     if target.has(rollups.CHANNEL_REPORT) and not args.all:
-        rollups.refresh_channel_report(target, *facts, args.run_date)
+        rollups.refresh_channel_report(target, warehouse, args.run_date)
     else:
-        rollups.build_channel_report(target, *facts)
+        rollups.build_channel_report(target, warehouse.read(SESSIONS), warehouse.read(ORDERS))
 
 
 def _totals(spark: SparkSession, args: Namespace) -> None:
     """Merge one finished month of orders into the running totals per campaign."""
-    orders = Warehouse(spark, args.warehouse).read(ORDERS)
-    rollups.merge_month(Versions(spark, args.target), orders, args.month)
+    rollups.merge_month(Versions(spark, args.target), Warehouse(spark, args.warehouse), args.month)
+
+
+def _touches(spark: SparkSession, args: Namespace) -> None:
+    """Store the visits that led to each order, with their shares under five attribution models."""
+    rollups.store_order_touches(Warehouse(spark, args.target), Warehouse(spark, args.warehouse))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -153,10 +178,13 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream over the files that land in a folder."""
-    start, *needed = _STREAMS[args.name]
     landing, target = Warehouse(spark, args.landing), Warehouse(spark, args.target)
     stream = Stream(landing, target, args.every, args.files_per_batch)
-    start(stream, *read_tables(spark, args.warehouse or args.target, *needed)).awaitTermination()
+    if args.name in _SHOP_STREAMS:
+        running = _SHOP_STREAMS[args.name](stream, Warehouse(spark, args.warehouse or args.target))
+    else:
+        running = _STREAMS[args.name](stream)
+    running.awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -194,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
         "--skip", choices=["files", "lines"], help="leave out bad lines or their files, and go on"
     )
     load.add_argument("--plan", metavar="FOLDER", help="take channels and products from there")
+    reload = command("reload", _reload, "deliveries", "warehouse")
     append = command("append", _append, "export", "warehouse")
     append.add_argument("dataset", choices=_DATASETS)
     append.add_argument("--keep-repeats", action="store_true", help="do not check ids")
@@ -208,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--all", action="store_true", help="rebuild every day")
     totals = command("totals", _totals, "warehouse", "target")
     totals.add_argument("month", type=_month, help="such as 2024-05")
+    command("touches", _touches, "warehouse", "target")
 
     check = command("check", _check, "warehouse")
     check.add_argument("--since", type=date.fromisoformat, help="leave out the days before this")
@@ -217,8 +247,8 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--all", action="store_true", help="every day, fragmented or not")
     command("repair", _repair, "warehouse")
 
-    stream = command("stream", _stream, "landing", "target", names=list(_STREAMS))
-    stream.add_argument("--warehouse", help="where campaigns and products are, if not in target")
+    stream = command("stream", _stream, "landing", "target", names=[*_SHOP_STREAMS, *_STREAMS])
+    stream.add_argument("--warehouse", help="where the stored tables are, if not in target")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
     query = command("query", _query, "warehouse", names=list(QUERIES))
@@ -229,7 +259,7 @@ def _parser() -> argparse.ArgumentParser:
         dated.add_argument(
             "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
         )
-    for reporting in (build, load, merge, run, publish, check, query, sql):
+    for reporting in (build, load, reload, merge, run, publish, check, query, sql):
         reporting.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
         reporting.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     return parser

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.functions.money import cents, dollars
 from clickledger.operators.calendar import distinct_days, on_days
+from clickledger.operators.joins import with_keys, without_keys
 from clickledger.operators.totals import add_up, orders_per_session, stack, sums
 from clickledger.scratch import pin
 from clickledger.session import side_by_side
-from clickledger.sources.tables import ORDERS, SESSIONS, Table
+from clickledger.sources.tables import CAMPAIGNS, ORDERS, SESSIONS, Table
+from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.batches import Stream
 
 # An order is timely when it is stored at most this many days before or after its session.
@@ -44,15 +46,15 @@ ORDER_MATCHES = Table(
 )
 
 
-def watch_budgets(stream: Stream, campaigns: DataFrame) -> StreamingQuery:
+def watch_budgets(stream: Stream, shop: Warehouse) -> StreamingQuery:
     """Add a row to ``BUDGET_ALERTS`` in the run in which a campaign's clicks use up its budget.
 
     Runs must land whole and in order. Only one click count per campaign is carried along.
     """
-    watched = campaigns.where("budget_usd > 0 and cpc_usd > 0")
-    watched = watched.select("campaign_id", "budget_usd", "cpc_usd")
 
     def handle(sessions: DataFrame, batch: int) -> None:
+        watched = shop.read(CAMPAIGNS).where("budget_usd > 0 and cpc_usd > 0")
+
         def alert_and_count(earlier: DataFrame) -> DataFrame:
             per_run = sessions.groupBy("campaign_id", "loaded_on")
             clicks = stack([earlier, pin(per_run.agg(F.count("*").alias("click_count")))])
@@ -89,22 +91,29 @@ def watch_orders(stream: Stream) -> StreamingQuery:
     """Keep ``ORDER_MATCHES``, each conversion with its timely orders, current.
 
     A conversion is overdue until such an order comes. Either may come first: a batch matches anew
-    the few runs that its rows can affect.
+    the sessions that it names, and rewrites only the days on which a match changes.
     """
-    shared = ["session_id", "loaded_on"]
+    target, shared = stream.target, ["session_id", "loaded_on"]
     conversions = stream.read(SESSIONS).where("converted").select(*shared, "channel")
     orders = stream.read(ORDERS).select(*shared, "order_id", "revenue_usd")
 
     def handle(rows: DataFrame, _batch: int) -> None:
         new = pin(rows.distinct())
         affected = _within_grace(distinct_days(new, "loaded_on"))
-        nearby = stack([stream.target.read_days(ARRIVALS, _within_grace(affected)), new])
+
+        def named_in(table: Table, days: list[date]) -> DataFrame:
+            return with_keys(target.read_days(table, days), new, ["session_id"])
+
+        nearby = stack([named_in(ARRIVALS, _within_grace(affected)), new])
         due = nearby.where(F.isnull("order_id") & on_days("loaded_on", affected))
         matches = _match(due, nearby.where("order_id is not null"))
+        changed = pin(matches.subtract(named_in(ORDER_MATCHES, affected).select(matches.columns)))
+        same_days = target.read_days(ORDER_MATCHES, distinct_days(changed, "loaded_on"))
+        rewritten = stack([without_keys(same_days, changed, ["session_id"]), changed])
         side_by_side(
             stream.spark,
-            lambda: stream.target.append(ARRIVALS, new),
-            lambda: stream.target.replace_days(ORDER_MATCHES, matches),
+            lambda: target.append(ARRIVALS, new),
+            lambda: target.replace_days(ORDER_MATCHES, rewritten),
         )
 
     return stream.start("orders", stack([conversions, orders]), handle)

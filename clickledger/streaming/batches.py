@@ -54,11 +54,11 @@ class Stream:
         return writer.start(checkpointLocation=f"{self._progress(name)}/checkpoint")
 
     def is_retry(self, name: str, batch: int) -> bool:
-        """Note that a batch has begun, and tell whether it had begun before."""
-        marker = f"{self._progress(name)}/begun/{batch}"
-        begun = storage.exists(self.spark, marker)
-        storage.touch(self.spark, marker)
-        return begun
+        """Note that a batch has begun, and tell whether it may have begun before."""
+        note = f"{self._progress(name)}/begun"
+        is_next = storage.read_note(self.spark, note) == f"{batch - 1}\n"
+        storage.write_note(self.spark, note, f"{batch}\n")
+        return not is_next
 
     def versions(self, table: Table) -> Versions:
         """A result table that gets a new version with each batch."""

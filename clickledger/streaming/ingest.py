@@ -1,5 +1,9 @@
-"""Streams that store arriving rows, each exactly once."""
+"""Streams that store arriving rows, each exactly once.
 
+Campaigns and products are read from ``shop`` anew for every batch, so a running stream sees changes.
+"""
+
+import dataclasses
 from datetime import date
 from functools import partial
 
@@ -10,52 +14,85 @@ from pyspark.sql.streaming import StreamingQuery
 from clickledger.operators.attribution import credit_visits
 from clickledger.operators.totals import stack
 from clickledger.operators.visits import REQUIRED, complete_visits, incomplete_visits
-from clickledger.plans.daily import admit_visits, store_orders, store_sessions
+from clickledger.plans.daily import admit_visits, register_campaigns, store_orders, store_sessions
 from clickledger.plans.loading import check_export
 from clickledger.scratch import pin
 from clickledger.session import side_by_side
-from clickledger.sources.csv_files import read_text, to_records
-from clickledger.sources.exports import bad_lines, good_lines
-from clickledger.sources.tables import EXPORT_LINES, QUARANTINE, REJECTED_VISITS, VISIT_FEED, Table
+from clickledger.sources.csv_files import read_text
+from clickledger.sources.records import to_records
+from clickledger.sources.tables import (
+    CAMPAIGN_FEED,
+    CAMPAIGNS,
+    EXPORT_LINES,
+    PRODUCTS,
+    QUARANTINE,
+    REJECTED_VISITS,
+    VISIT_FEED,
+    Table,
+)
+from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.batches import Stream
 
 CREDITED_VISITS = Table(
     "credited_visits",
     """visit_id bigint not null, session_ts timestamp_ntz not null, channel string not null,
-    converted boolean not null, campaign_id string, discount_pct double not null""",
+    converted boolean not null, campaign_id string, discount_pct double not null,
+    run_date date not null, live_campaigns bigint not null""",
     day="session_date",
     day_from="session_ts",
     cluster_by=("channel", "converted"),
 )
 
 
-def credit_arriving_visits(stream: Stream, campaigns: DataFrame) -> StreamingQuery:
-    """Append each complete visit to ``CREDITED_VISITS`` with its campaign; set the others aside."""
-    target = stream.target
-
-    def store(feed: DataFrame) -> None:
-        visits = complete_visits(feed.select("visit_id", *REQUIRED))
+def _credit_batch(target: Warehouse, feed: DataFrame, campaigns: DataFrame, as_of_run: bool) -> None:
+    def store() -> None:
+        visits = complete_visits(feed.select("visit_id", "run_date", *REQUIRED))
         new = pin(target.unseen(CREDITED_VISITS, visits, ["visit_id"]))
-        target.append(CREDITED_VISITS, credit_visits(new, campaigns))
+        target.append(CREDITED_VISITS, credit_visits(new, campaigns, as_of_run))
+
+    side_by_side(
+        target.spark,
+        store,
+        lambda: target.append_unseen(REJECTED_VISITS, incomplete_visits(feed), ["visit_id"]),
+    )
+
+
+def credit_arriving_visits(stream: Stream, shop: Warehouse) -> StreamingQuery:
+    """Append each complete visit to ``CREDITED_VISITS`` with its campaign; set the others aside."""
 
     def handle(feed: DataFrame, _batch: int) -> None:
-        side_by_side(
-            stream.spark,
-            lambda: store(feed),
-            lambda: target.append_unseen(REJECTED_VISITS, incomplete_visits(feed), ["visit_id"]),
-        )
+        _credit_batch(stream.target, feed, shop.read(CAMPAIGNS), as_of_run=False)
 
     return stream.start("credit", stream.read(VISIT_FEED), handle)
 
 
-def ingest_visits(stream: Stream, campaigns: DataFrame, products: DataFrame) -> StreamingQuery:
+def follow_both_feeds(stream: Stream, shop: Warehouse) -> StreamingQuery:
+    """Register arriving campaigns in ``shop``, and credit each visit from those known at its run.
+
+    Runs must land in order, and a run's campaigns together and no later than its visits. A campaign
+    that is added later, even a backdated one, never changes the credit of earlier runs.
+    """
+
+    def handle(rows: DataFrame, _batch: int) -> None:
+        requests, feed = (
+            rows.select(*table.schema.names).dropna(subset=table.schema.names[0])
+            for table in (CAMPAIGN_FEED, VISIT_FEED)
+        )
+        register_campaigns(shop, requests)
+        _credit_batch(stream.target, feed, shop.read(CAMPAIGNS), as_of_run=True)
+
+    # Visits are listed first, and campaigns without a limit, so no visit outruns its campaigns.
+    requests = dataclasses.replace(stream, files_per_batch=None).read(CAMPAIGN_FEED)
+    return stream.start("feeds", stack([stream.read(VISIT_FEED), requests]), handle)
+
+
+def ingest_visits(stream: Stream, shop: Warehouse) -> StreamingQuery:
     """Turn arriving visits into sessions and orders, with the steps of the daily run."""
 
     def handle(feed: DataFrame, _batch: int) -> None:
-        first_run = feed.agg(F.min("run_date")).first()[0]
-        if first_run:
-            store_sessions(stream.target, admit_visits(stream.target, feed).rows, campaigns)
-            store_orders(stream.target, products, first_run)
+        visits, days = admit_visits(stream.target, feed)
+        store_sessions(stream.target, visits.rows, days, shop.read(CAMPAIGNS))
+        store_orders(stream.target, shop.read(PRODUCTS))
 
     return stream.start("visits", stream.read(VISIT_FEED), handle)
 
@@ -74,12 +111,11 @@ def ingest_exports(stream: Stream) -> StreamingQuery:
         def append(table: Table, rows: DataFrame, *key: str) -> int:
             return target.append_unseen(table, rows, key) if retried else target.append(table, rows)
 
-        checked = check_export(lines)
-        bad = stack(map(bad_lines, checked.values()))
+        good, bad = check_export(lines)
         steps = [partial(append, QUARANTINE, bad, "dataset", "file_name", "line_no")]
-        for dataset, rows in checked.items():
-            good = good_lines(rows).withColumn("loaded_on", F.lit(date.today()))
-            steps.append(partial(append, dataset.table, good, "source_file", "source_line"))
+        for dataset, rows in good.items():
+            dated = rows.withColumn("loaded_on", F.lit(date.today()))
+            steps.append(partial(append, dataset.table, dated, "source_file", "source_line"))
         side_by_side(stream.spark, *steps)
 
     if stream.landing.has(EXPORT_LINES):

@@ -13,16 +13,16 @@ from clickledger.operators.totals import daily_totals, stack
 from clickledger.sources.csv_files import read_export
 from clickledger.sources.exports import DATASETS
 from clickledger.sources.tables import (
+    CAMPAIGN_FEED,
     CAMPAIGNS,
     EXPORT_LINES,
     ORDERS,
-    PRODUCTS,
     QUARANTINE,
     SESSIONS,
     VISIT_FEED,
 )
-from clickledger.sources.warehouse import read_tables
-from clickledger.streaming import alerts, ingest, monitors
+from clickledger.sources.warehouse import Warehouse, read_tables
+from clickledger.streaming import alerts, ingest, journeys, monitors
 from clickledger.streaming.replay import by_file, by_run, replay
 
 
@@ -49,16 +49,37 @@ def sliding_cvr_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Visits credited to a live campaign as they arrive, each stored once."""
-    feed, campaigns = read_tables(spark, folder, VISIT_FEED, CAMPAIGNS)
-    start = partial(ingest.credit_arriving_visits, campaigns=campaigns)
+    (feed,) = read_tables(spark, folder, VISIT_FEED)
+    start = partial(ingest.credit_arriving_visits, shop=Warehouse(spark, folder))
     stream = replay(start, {VISIT_FEED: feed}, by_run(feed, "run_date"))
-    return stream.target.read_or_empty(ingest.CREDITED_VISITS).drop("session_date")
+    return stream.target.read_or_empty(ingest.CREDITED_VISITS).select(
+        "visit_id", "session_ts", "channel", "converted", "campaign_id", "discount_pct"
+    )
+
+
+def campaign_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits credited from the campaigns known at their run, while new campaigns arrive too."""
+    source = Warehouse(spark, folder)
+    feeds = {table: source.read(table) for table in (CAMPAIGN_FEED, VISIT_FEED)}
+    start = partial(ingest.follow_both_feeds, shop=source.working_copy("register", CAMPAIGNS))
+    stream = replay(start, feeds, by_run(feeds[VISIT_FEED], "run_date"))
+    return stream.target.read_or_empty(ingest.CREDITED_VISITS).select(
+        "visit_id", "run_date", "channel", "live_campaigns", "campaign_id", "discount_pct"
+    )
+
+
+def journey_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's journeys, extended, joined and split as their sessions are stored."""
+    (sessions,) = read_tables(spark, folder, SESSIONS)
+    start = partial(journeys.track_journeys, shop=Warehouse(spark, folder))
+    stream = replay(start, {SESSIONS: sessions}, by_run(sessions, "loaded_on"))
+    return stream.target.read_or_empty(journeys.JOURNEYS).drop("last_session_id", "ended_on")
 
 
 def order_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals of the sessions and orders that arriving visits were turned into."""
-    feed, campaigns, products = read_tables(spark, folder, VISIT_FEED, CAMPAIGNS, PRODUCTS)
-    start = partial(ingest.ingest_visits, campaigns=campaigns, products=products)
+    (feed,) = read_tables(spark, folder, VISIT_FEED)
+    start = partial(ingest.ingest_visits, shop=Warehouse(spark, folder))
     target = replay(start, {VISIT_FEED: feed}, by_run(feed, "run_date")).target
     return daily_totals(target.read_or_empty(SESSIONS), target.read_or_empty(ORDERS)).select(
         "report_date", "channel", "sessions", "conversions", "orders", dollars("revenue")
@@ -97,7 +118,7 @@ def session_order_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per campaign, for the run in which its clicks used up its budget."""
-    sessions, campaigns = read_tables(spark, folder, SESSIONS, CAMPAIGNS)
-    start = partial(alerts.watch_budgets, campaigns=campaigns)
+    (sessions,) = read_tables(spark, folder, SESSIONS)
+    start = partial(alerts.watch_budgets, shop=Warehouse(spark, folder))
     stream = replay(start, {SESSIONS: sessions}, by_run(sessions, "loaded_on"))
     return stream.target.read_or_empty(alerts.BUDGET_ALERTS)

@@ -1,6 +1,7 @@
 """What each stream must end with, in plain DuckDB SQL. The tests hold the streams to it."""
 
-from clickledger.plans.sql import COMPLETE_VISITS, credited_and_priced
+from clickledger.plans.sql import COMPLETE_VISITS, LAST_CAMPAIGN, credited_and_priced
+from clickledger.reports.sql import JOURNEY_STEPS
 from clickledger.sources.sql import CHECKED_LINES
 
 CHANNEL_DAILY_STREAM = """
@@ -60,3 +61,20 @@ BUDGET_ALERT_STREAM = """
     where budget_usd > 0 and cpc_usd > 0
         and click_count * cpc_usd::decimal(18,2) >= budget_usd::decimal(18,2)
     order by loaded_on"""
+
+_STORED_AND_REQUESTED = f"""
+    from campaigns union all by name
+    select *, run_date as added_on,
+        printf('CMP%04d', {LAST_CAMPAIGN} + row_number() over (order by run_date, request_id))
+            as campaign_id
+    from campaign_feed"""
+
+CAMPAIGN_FEED_STREAM = f"""with {credited_and_priced(_STORED_AND_REQUESTED)}
+    select visit_id, run_date, channel, live_campaigns, campaign_id, discount_pct from credited"""
+
+JOURNEY_STREAM = f"""with {JOURNEY_STEPS}
+    select arg_min(session_id, step) as first_session_id, min(visitor_id) as visitor_id,
+        min(session_ts) as started_at, max(session_ts) as ended_at, count(*) as sessions,
+        arg_min(channel, step) as first_channel, arg_max(channel, step) as last_channel,
+        arg_max(converted, step) as converted
+    from steps group by journey"""

@@ -6,13 +6,14 @@ from clickledger.catalog import QUERIES
 from clickledger.cli import main
 from clickledger.plans.rollups import CAMPAIGN_TOTALS, CHANNEL_REPORT
 from clickledger.sources.csv_files import read_csv
-from clickledger.sources.exports import ORDER_EXPORT
-from clickledger.sources.tables import ORDERS, SESSIONS, VISIT_FEED
+from clickledger.sources.exports import DATASETS, ORDER_EXPORT, SESSION_EXPORT
+from clickledger.sources.tables import ORDERS, QUARANTINE, SESSIONS, VISIT_FEED
 from clickledger.sources.versions import Versions
 from clickledger.sources.warehouse import Warehouse
 from tests.shop import (
     basket,
     campaign,
+    csv_line,
     day,
     export_lines,
     land,
@@ -67,6 +68,35 @@ def test_from_raw_visits_to_the_dashboard(spark, shop, warehouse, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "gap")), "sessions", "conversions") == [(4, 3)]
 
 
+def write_export(folder, *session_headers):
+    """One file of a hundred sessions per header, all with the same name, and no other records."""
+    for dataset in set(DATASETS) - {SESSION_EXPORT}:
+        (folder / f"{dataset.name}.csv").write_text(",".join(dataset.header))
+    for part, header in enumerate(session_headers):
+        file = folder / f"sessions.csv/day={part} + 1%/part-0.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text("\n".join([header, *(csv_line(session(100 * part + n)) for n in range(100))]))
+
+
+@pytest.mark.parametrize("mode", [[], ["--skip", "files"], ["--skip", "lines"]], ids=str)
+def test_files_with_one_name_in_two_folders_are_both_loaded(warehouse, tmp_path, mode):
+    write_export(tmp_path, *[",".join(SESSION_EXPORT.header)] * 2)
+    run("load", tmp_path, warehouse.root, *mode)
+    assert values(warehouse.read(SESSIONS), "session_no", "source_file") == [
+        (n, f"sessions.csv/day={n // 100} + 1%/part-0.csv") for n in range(200)
+    ]
+
+
+def test_a_file_with_swapped_columns_is_never_loaded(warehouse, tmp_path):
+    header = ",".join(SESSION_EXPORT.header)
+    write_export(tmp_path, header, header.replace("device,country", "country,device"))
+    with pytest.raises(SystemExit, match="line 1: bad_header"):
+        run("load", tmp_path, warehouse.root)
+    run("load", tmp_path, warehouse.root, "--skip", "lines")
+    assert values(warehouse.read(SESSIONS), "session_no") == list(range(100))
+    assert values(warehouse.read(QUARANTINE), "reason") == ["bad_header"] * 101
+
+
 def test_existing_tables_are_imported_once_and_can_then_grow(shop, warehouse):
     source = shop(web_sessions=[session(7)], visit_feed=[visit(1)])
     run("import", source.root, warehouse.root)

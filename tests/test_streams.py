@@ -12,6 +12,7 @@ import pytest
 
 from clickledger.sources.exports import SESSION_EXPORT
 from clickledger.sources.tables import (
+    CAMPAIGN_FEED,
     CAMPAIGNS,
     EXPORT_LINES,
     ORDERS,
@@ -22,7 +23,7 @@ from clickledger.sources.tables import (
     VISIT_FEED,
 )
 from clickledger.sources.warehouse import Warehouse
-from clickledger.streaming import alerts, ingest, monitors, sql
+from clickledger.streaming import alerts, ingest, journeys, monitors, sql
 from clickledger.streaming.batches import Stream
 from tests.awkward import awkward_tables
 from tests.faults import stopping_at
@@ -31,10 +32,12 @@ from tests.shop import (
     basket,
     campaign,
     csv_line,
+    data_files,
     day,
     export_lines,
     land,
     order,
+    request,
     run_sql,
     session,
     values,
@@ -101,16 +104,17 @@ def test_a_batch_replayed_after_its_merge_changes_nothing(stream, awkward):
 
 def test_each_visit_is_credited_or_set_aside_once(stream, awkward):
     land_in_disorder(stream, VISIT_FEED)
-    start = partial(ingest.credit_arriving_visits, stream, awkward.read(CAMPAIGNS))
+    start = partial(ingest.credit_arriving_visits, stream, awkward)
     run_with_a_stop(start, REJECTED_VISITS)
     credited = stream.target.read(ingest.CREDITED_VISITS)
-    assert_agrees(credited.drop("session_date"), awkward.root, sql.ATTRIBUTE_STREAM)
+    shown = credited.drop("session_date", "run_date", "live_campaigns")
+    assert_agrees(shown, awkward.root, sql.ATTRIBUTE_STREAM)
     _, [(visits,)] = run_sql(awkward.root, "select count(distinct visit_id) from visit_feed")
     assert credited.count() + stream.target.read(REJECTED_VISITS).count() == visits
 
 
 def test_sessions_and_orders_stay_in_step_across_a_stop_between_them(stream, awkward):
-    start = partial(ingest.ingest_visits, stream, awkward.read(CAMPAIGNS), awkward.read(PRODUCTS))
+    start = partial(ingest.ingest_visits, stream, awkward)
     land(stream.landing, VISIT_FEED, [visit(5, on=9, basket=basket()), visit(6, on=9)])
     run_with_a_stop(start, ORDERS)
     land(stream.landing, VISIT_FEED, [visit(7, on=10)])
@@ -135,15 +139,64 @@ def test_a_retried_export_keeps_repeated_lines_but_adds_none(stream):
 
 
 def test_csv_files_are_taken_in_as_they_land(stream):
-    folder = Path(stream.landing.root, "sessions.csv")
-    folder.mkdir(parents=True)
-    for number in (1, 2):
+    paths = [f"sessions.csv/day={number}/part-0.csv" for number in range(3)]
+    for number, path in enumerate(paths):
         records = [",".join(SESSION_EXPORT.header), csv_line(session(number, device="a\nb")), "bad"]
-        (folder / f"{number}.csv").write_text("\n".join(records))
-        ingest.ingest_exports(stream).awaitTermination()
+        Path(stream.landing.root, path).parent.mkdir(parents=True)
+        Path(stream.landing.root, path).write_text("\n".join(records))
+        if number > 0:
+            ingest.ingest_exports(replace(stream, files_per_batch=None)).awaitTermination()
     sessions, quarantine = map(stream.target.read, (SESSIONS, QUARANTINE))
-    assert values(sessions, "session_no", "device") == [(1, "a\nb"), (2, "a\nb")]
-    assert values(quarantine, "file_name", "line_no") == [("1.csv", 3), ("2.csv", 3)]
+    assert values(sessions, "session_no", "device") == [(number, "a\nb") for number in range(3)]
+    assert values(quarantine, "file_name", "line_no") == [(path, 4) for path in paths]
+
+
+def test_a_running_ingest_credits_a_campaign_added_between_batches(stream, shop):
+    stored = shop().working_copy("shop", CAMPAIGNS, PRODUCTS)
+    land(stream.landing, VISIT_FEED, [visit(1)])
+    running = ingest.ingest_visits(replace(stream, every="100 milliseconds"), stored)
+    try:
+        running.processAllAvailable()
+        stored.append(CAMPAIGNS, shop(campaigns=[campaign(1)]).read(CAMPAIGNS))
+        land(stream.landing, VISIT_FEED, [visit(2)])
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(stream.target.read(SESSIONS), "campaign_id") == [None, "CMP0001"]
+
+
+def test_a_backdated_campaign_is_registered_once_and_changes_no_earlier_run(stream, shop):
+    stored = shop(campaigns=[campaign(7, 20, 29)]).working_copy("shop", CAMPAIGNS)
+    land(stream.landing, CAMPAIGN_FEED, [request(1, run=2, start_date=day(0))])
+    land(stream.landing, VISIT_FEED, [visit(1, on=1), visit(2, on=1, run=2)])
+    run_with_a_stop(partial(ingest.follow_both_feeds, stream, stored), ingest.CREDITED_VISITS)
+    assert values(stored.read(CAMPAIGNS), "campaign_no") == [7, 8]
+    credited = stream.target.read(ingest.CREDITED_VISITS)
+    assert values(credited, "visit_id", "campaign_id") == [(1, None), (2, "CMP0008")]
+
+
+def test_late_sessions_extend_join_and_split_stored_journeys(stream, awkward):
+    rows = awkward_tables()[SESSIONS.name]
+    random.Random(3).shuffle(rows)
+    start = partial(journeys.track_journeys, stream, awkward)
+    land(stream.landing, SESSIONS, rows[60:])
+    start().awaitTermination()
+    land(stream.landing, SESSIONS, rows[:60])
+    run_with_a_stop(start, journeys.TOUCHES)
+    found = stream.target.read(journeys.JOURNEYS).drop("last_session_id", "ended_on")
+    assert_agrees(found, awkward.root, sql.JOURNEY_STREAM)
+
+
+def test_one_order_rewrites_only_the_day_of_its_conversion(stream):
+    land(stream.landing, SESSIONS, [session(n, on=n, converted=True) for n in range(5)])
+    land(stream.landing, ORDERS, [])
+    alerts.watch_orders(stream).awaitTermination()
+    before = data_files(stream.target, alerts.ORDER_MATCHES)
+    land(stream.landing, ORDERS, [order(1, on=2)])
+    alerts.watch_orders(stream).awaitTermination()
+    (rewritten,) = before - data_files(stream.target, alerts.ORDER_MATCHES)
+    assert str(day(1)) in rewritten
 
 
 def test_orders_are_matched_whichever_side_comes_first(stream, awkward):
@@ -155,8 +208,8 @@ def test_orders_are_matched_whichever_side_comes_first(stream, awkward):
 
 
 def test_a_budget_raises_one_alert_across_restarts(stream, shop):
-    campaigns = shop(campaigns=[campaign(1, budget_usd=3.3, cpc_usd=1.1)]).read(CAMPAIGNS)
-    start = partial(alerts.watch_budgets, stream, campaigns)
+    stored = shop(campaigns=[campaign(1, budget_usd=3.3, cpc_usd=1.1)])
+    start = partial(alerts.watch_budgets, stream, stored)
     clicks = [session(run, on=run, campaign_id="CMP0001") for run in range(5)]
     land(stream.landing, SESSIONS, clicks[:1])
     start().awaitTermination()
