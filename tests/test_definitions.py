@@ -1,5 +1,6 @@
 """Every query that has a plain SQL definition returns exactly what the definition does."""
 
+import functools
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
@@ -25,21 +26,27 @@ DEFINITIONS = {
 SIZE_DEPENDENT = [
     "allocate_ids",
     "attribute_sessions",
+    "attribute_stream",
     "attribute_visits",
     "attribution_violations",
     "campaign_incremental_margin",
     "campaign_overlap",
     "campaign_revenue_concentration",
     "conversion_order_gaps",
+    "conversion_paths",
     "daily_increment",
     "engagement_profile",
     "expected_cvr",
     "fk_orphans",
     "fractional_credit",
+    "history_build",
     "idempotent_append",
     "load_row_counts",
     "merge_session_revisions",
+    "multi_touch_attribution",
+    "order_ingest_stream",
     "order_reconcile",
+    "price_orders",
     "session_order_join",
     "warehouse_load",
 ]
@@ -61,30 +68,28 @@ def check(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, shop, awkward, samples):
-    """Runs the selected cases several at a time, since each keeps only a core or two busy."""
+def outcomes(request, spark, shop, awkward):
+    """Runs the selected cases on some tables several at a time, as each keeps few cores busy."""
     headers_only = {"campaigns-1.csv": [], "sessions-1.csv": [], "orders-1.csv": []}
     folders = {
-        "awkward": awkward.root,
-        "sample": samples / "sf0.001",
-        "empty": shop(export_lines=export_lines(headers_only)).root,
-        "as_if_large": awkward.root,
+        "awkward": lambda: awkward.root,
+        "sample": lambda: request.getfixturevalue("samples") / "sf0.001",
+        "empty": lambda: shop(export_lines=export_lines(headers_only)).root,
+        "as_if_large": lambda: awkward.root,
     }
-    selected = [
-        (item.callspec.params["tables"], item.callspec.params["name"])
-        for item in request.session.items
-        if "outcomes" in item.fixturenames
-    ]
-    started = {}
-    for tables, folder in folders.items():
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+
+    @functools.cache
+    def on(tables):
+        folder = folders[tables]()
+        names = [case["name"] for case in reversed(cases) if case["tables"] == tables]
         plans = plans_for_large_tables(spark) if tables == "as_if_large" else nullcontext()
         with plans, ThreadPoolExecutor(6) as threads:
-            for case in reversed(selected):
-                if case[0] == tables:
-                    started[case] = threads.submit(check, spark, case[1], folder)
-    return started
+            return {name: threads.submit(check, spark, name, folder) for name in names}
+
+    return on
 
 
 @pytest.mark.parametrize("tables, name", CASES)
 def test_a_query_returns_what_its_definition_does(outcomes, tables, name):
-    outcomes[tables, name].result()
+    outcomes(tables)[name].result()
