@@ -1,20 +1,11 @@
-"""The corpus tables and their schemas."""
+"""Reading the corpus tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-    "pages": "page_id long, url string, html string",
-    "conversations": "conv_id long, turn long, role string, text string",
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, with any further columns that it has."""
+    """The table ``<folder>/<name>.parquet``, with all the columns that it has."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
