@@ -23,10 +23,6 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
 
-    def owners(self) -> np.ndarray:
-        """The number of each word's text."""
-        return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.int32), np.diff(self.bounds))
-
 
 def byte_classes(*members: Iterable[int]) -> np.ndarray:
     """A table that gives the bytes of the n-th argument class n, and all others class 0."""
@@ -115,7 +111,8 @@ def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes in each range, as an Arrow array."""
     view = memoryview(data)
     spans = zip(starts.tolist(), ends.tolist(), strict=True)
-    return pa.array([view[start:end] for start, end in spans], pa.binary())
+    # Arrow never lets go of a memoryview, and would so keep all of ``data`` alive.
+    return pa.array([view[start:end].tobytes() for start, end in spans], pa.binary())
 
 
 def nested(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:

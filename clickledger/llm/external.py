@@ -12,6 +12,9 @@ from typing import IO
 import numpy as np
 
 _MAX_STORED_RUNS = 32
+# A caller needs about this much room for each pair that it peeks at, and gets a few in any case.
+_WORKING_BYTES = 64
+_FEWEST_PAIRS = 64
 
 
 def _spill_file() -> IO[bytes]:
@@ -92,10 +95,13 @@ class PriorityQueue:
     def peek(self, count: int) -> np.ndarray:
         """Some of the smallest pairs, in order: at least one, and at most ``count`` per run."""
         runs = self._stored + self._held
-        limits = [run[count - 1, 0] for run in runs if len(run) > count]
-        if limits:
-            limit = min(limits)
-            runs = [run[: run[:count, 0].searchsorted(limit, "right")] for run in runs]
+        while True:
+            if limits := [run[count - 1, 0] for run in runs if len(run) > count]:
+                limit = min(limits)
+                runs = [run[: run[:count, 0].searchsorted(limit, "right")] for run in runs]
+            if count <= _FEWEST_PAIRS or sum(map(len, runs)) * _WORKING_BYTES <= self._memory:
+                break
+            count //= 2
         heads = np.concatenate(runs)
         order = heads[:, 0].argsort(kind="stable")
         self._peeked = order, list(map(len, runs))

@@ -12,20 +12,22 @@ once, so a passage in a third of the corpus costs one entry per block.
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.buffers import changes, cut_out, eight_bytes, mix, ranges, utf8
 from clickledger.llm.joins import shuffle_partitions
+from clickledger.llm.parcels import PARCELS, Post
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 MAX_WINDOWS = 1024
 
 _CHUNK = 1 << 15
 # Fragments also begin at one anchor in so many, which makes those of equal passages equal.
-_CUT_SPACING = 8
-_EXCHANGE = "block long, bucket long, entries binary"
+_CUT_SPACING = 16
+
+# The fields of a record about an anchor.
+_KEY, _FIRST_ID, _SHARED, _BLOCK = range(4)
 
 
 def _smallest_hashes(data: np.ndarray, window: int) -> np.ndarray:
@@ -63,7 +65,7 @@ class _Block:
             starts.append(first + found)
             anchors.append(hashes.take(found))
         edges = np.concatenate([*starts, [windows]])
-        owners = np.repeat(np.arange(len(documents)), np.diff(edges[:-1].searchsorted(self.offsets)))
+        owners = np.arange(len(documents)).repeat(np.diff(edges[:-1].searchsorted(self.offsets)))
         inside = edges[:-1] + window <= self.offsets[owners + 1]
         self.starts, self.ends, self.owners = edges[:-1][inside], edges[1:][inside], owners[inside]
         hashes = mix(np.concatenate(anchors)[inside]).view(np.int64)
@@ -71,7 +73,7 @@ class _Block:
 
 
 def _earliest(keys: np.ndarray, ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Columns of each distinct key, its smallest id and whether it is shared; and each row's column."""
+    """A column of key, smallest id and whether it is shared per key; and each input's column."""
     order = keys.argsort()
     new = changes(keys[order])
     firsts, columns = np.flatnonzero(new), np.empty(len(keys), np.int64)
@@ -83,26 +85,6 @@ def _earliest(keys: np.ndarray, ids: np.ndarray, shared: np.ndarray) -> tuple[np
     return np.array([keys[order[firsts]], smallest, several]), columns
 
 
-def _parcels(entries: np.ndarray, blocks: np.ndarray) -> pa.Table:
-    """One row per run of entries with the same block and bucket, compressed byte plane by plane."""
-    buckets = entries[0] >> 32
-    firsts = np.flatnonzero(changes(blocks) | changes(buckets))
-    planes = np.ascontiguousarray(entries.T).view(np.uint8)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(part.T.tobytes()) for part in np.split(planes, firsts)[1:]]
-    columns = [blocks[firsts], buckets[firsts], pa.array(parcels, pa.binary())]
-    return pa.table(columns, ["block", "bucket", "entries"])
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The entries in the parcels, and the block of each."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    raw = map(decompress, parcels["entries"].to_pylist())
-    planes = [np.frombuffer(parcel, np.uint8).reshape(3 * 8, -1) for parcel in raw]
-    entries = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(np.int64).T
-    return entries, parcels["block"].to_numpy().repeat([part.shape[1] for part in planes])
-
-
 def _cut(block: _Block, keys: np.ndarray, routes: np.ndarray) -> tuple[np.ndarray, ...]:
     """First window, window after the last, document and route of the fragments of a block."""
     order = keys.argsort()
@@ -118,31 +100,37 @@ def _cut(block: _Block, keys: np.ndarray, routes: np.ndarray) -> tuple[np.ndarra
     return starts, ends, block.owners[runs[firsts]].repeat(parts), routes[firsts].repeat(parts)
 
 
-def shared_fragments(corpus: DataFrame, window: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shared_fragments(corpus: DataFrame, window: int) -> DataFrame:
     """Fragments of ``corpus`` (doc_id, text_hash, text) with every window that two documents share.
 
     Returns ``doc_id``, ``text_hash``, ``start`` (in bytes), ``route`` and ``bytes``. Each such
     window is in exactly one fragment of its document, and equal windows have equal routes.
     """
     total = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(-(-total // block_bytes), min(shuffle_partitions(corpus), total // _CHUNK), 1)
+    count = max(-(-total // BLOCK_BYTES), min(shuffle_partitions(corpus), total // _CHUNK), 1)
+    post = Post.between(count, fields=4)
+
+    def bucket_of(records: np.ndarray) -> np.ndarray:
+        return records[_KEY] >> 32
 
     def list_anchors(documents: pa.Table) -> pa.Table:
-        block = _Block(documents, window, count)
+        block, here = _Block(documents, window, post.nodes), documents["node"][0].as_py()
         ids = documents["doc_id"].to_numpy()[block.owners]
-        entries, _ = _earliest(block.keys, ids, np.zeros(len(ids), bool))
-        return _parcels(entries, np.full(entries.shape[1], documents["block"][0].as_py()))
+        anchors, _ = _earliest(block.keys, ids, np.zeros(len(ids), bool))
+        records = np.vstack([anchors, np.full(anchors.shape[1], here)])
+        return post.send(records, here, bucket_of(records))
 
     def answer(parcels: pa.Table) -> pa.Table:
-        listed, blocks = _unpack(parcels)
-        entries, columns = _earliest(*listed)
-        shared = entries[2, columns] != 0
-        return _parcels(entries[:, columns[shared]], blocks[shared])
+        listed = post.unpack(parcels)
+        anchors, columns = _earliest(*listed[:_BLOCK])
+        shared = np.flatnonzero(anchors[_SHARED, columns])
+        records = np.vstack([anchors[:, columns[shared]], listed[_BLOCK, shared]])
+        return post.send(records, parcels["node"][0].as_py(), records[_BLOCK])
 
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(documents if len(answers) else documents[:0], window, count)
-        keys, routes, _ = _unpack(answers)[0] if len(answers) else np.zeros((3, 0), np.int64)
-        starts, ends, owners, routes = _cut(block, keys, routes)
+        block = _Block(documents if len(answers) else documents[:0], window, post.nodes)
+        shared = post.unpack(answers)
+        starts, ends, owners, routes = _cut(block, shared[_KEY], shared[_FIRST_ID])
         return pa.table(
             {
                 "doc_id": documents["doc_id"].take(owners),
@@ -153,8 +141,9 @@ def shared_fragments(corpus: DataFrame, window: int, block_bytes: int = BLOCK_BY
             }
         )
 
-    blocks = corpus.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("block")
-    listed = blocks.applyInArrow(list_anchors, _EXCHANGE)
-    answers = listed.groupBy("bucket").applyInArrow(answer, _EXCHANGE)
+    node = F.pmod(F.xxhash64("doc_id"), F.lit(post.nodes))
+    blocks = corpus.withColumn("node", node).groupBy("node")
+    buckets = post.deliver(blocks.applyInArrow(list_anchors, PARCELS), bucket_of)
+    answers = post.deliver(buckets.applyInArrow(answer, PARCELS), lambda records: records[_BLOCK])
     schema = "doc_id long, text_hash long, start long, route long, bytes binary"
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
+    return blocks.cogroup(answers).applyInArrow(cut, schema)

@@ -21,7 +21,7 @@ from clickledger.llm.external import PriorityQueue, Tape, zeros
 MAX_SHARED = 255
 
 _SHARED_BITS = 8
-_SMALLEST_BATCH, _LARGEST_BATCH = 64, 1 << 15
+_SMALLEST_BATCH = 128
 
 
 class _Batch(NamedTuple):
@@ -160,8 +160,7 @@ class _Level:
             # What the batch induces must come after all of it.
             size = int(symbols.searchsorted(before.min(where=induces, initial=self._symbols)))
             queue.discard(size)
-            count = 4 * count if size == len(keys) else size
-            count = min(max(count, _SMALLEST_BATCH), _LARGEST_BATCH)
+            count = (4 if size == len(keys) else 2) * size + _SMALLEST_BATCH
 
             keys, positions, induces = keys[:size], positions[:size], induces[:size]
             new = changes(keys)
@@ -197,7 +196,8 @@ class _Level:
     def _valleys_descending(self) -> np.ndarray:
         """Name the stretches between valleys, and recurse unless all names differ."""
         valleys, memory = self._valleys, self._memory
-        order, names = Tape(self._index, memory), zeros(len(self._text) // 2 + 1, self._index, memory)
+        order = Tape(self._index, memory)
+        names = zeros(len(self._text) // 2 + 1, self._index, memory)
         distinct, last_rank = 0, -1
         unsorted = (_Batch(valleys[part], 0, 0) for part in self._chunks(len(valleys)))
         for batch, rising, turns in self._induced(unsorted, 0, complete=False):

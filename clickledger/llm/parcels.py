@@ -1,0 +1,76 @@
+"""Shuffling billions of tiny integer records between groups as compressed parcels.
+
+A Spark row per record would cost several times the record itself. But with many groups, a parcel
+from each to each would hold one record again. So a record travels in a few hops, each of which
+settles one digit of its destination, and a group never sends to more than a few hundred others.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
+
+from clickledger.llm.buffers import changes
+
+PARCELS = "node long, records binary"
+MAX_FAN_OUT = 512
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries records, the columns of a matrix with ``fields`` rows, between numbered nodes."""
+
+    fields: int
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def between(cls, nodes: int, fields: int) -> "Post":
+        """A post for at least that many nodes, with as few hops as possible."""
+        hops = max(math.ceil(math.log(nodes, MAX_FAN_OUT)), 1)
+        return cls(fields, math.ceil(nodes ** (1 / hops)), hops)
+
+    @property
+    def nodes(self) -> int:
+        """How many nodes there are."""
+        return self.fan_out**self.hops
+
+    def send(self, records: np.ndarray, here: int, to: np.ndarray, hop: int = 0) -> pa.Table:
+        """The parcels that take records one hop on from the node ``here``.
+
+        They are compressed byte plane by plane, so bytes that hardly vary take no room.
+        """
+        unit = self.fan_out**hop
+        digits = (to // unit % self.fan_out).astype(np.int16)
+        order = digits.argsort(kind="stable")
+        firsts = np.flatnonzero(changes(digits[order]))
+        planes = np.ascontiguousarray(records.T).take(order, axis=0).view(np.uint8)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        parcels = [compress(part.T.tobytes()) for part in np.split(planes, firsts)[1:]]
+        nodes = here + (digits[order[firsts]].astype(np.int64) - here // unit % self.fan_out) * unit
+        return pa.table({"node": nodes, "records": pa.array(parcels, pa.binary())})
+
+    def unpack(self, parcels: pa.Table) -> np.ndarray:
+        """The records in some parcels."""
+        raw = map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist())
+        shape = 8 * self.fields, -1
+        planes = [np.frombuffer(part, np.uint8).reshape(shape) for part in (b"", *raw)]
+        return np.concatenate(planes, axis=1).T.ravel().view(np.int64).reshape(-1, self.fields).T
+
+    def deliver(self, sent: DataFrame, to: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
+        """Take parcels through the remaining hops; ``to`` gives the destinations of records."""
+
+        def forwarding(hop: int) -> Callable[[pa.Table], pa.Table]:
+            def forward(parcels: pa.Table) -> pa.Table:
+                records = self.unpack(parcels)
+                return self.send(records, parcels["node"][0].as_py(), to(records), hop)
+
+            return forward
+
+        for hop in range(1, self.hops):
+            sent = sent.groupBy("node").applyInArrow(forwarding(hop), PARCELS)
+        return sent.groupBy("node")

@@ -25,7 +25,7 @@ from clickledger.session import overriding
 
 SHARD_BYTES = 3 << 20
 ROUTE_BYTES = 64 << 20
-MEMORY_BYTES = 16 << 20
+MEMORY_BYTES = 4 << 20
 
 _MIN_WINDOW = 16
 _DIGEST_BYTES = 32
@@ -96,7 +96,7 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], window: int, memory: int) ->
 
 
 def _split_crowded(fragments: DataFrame, window: int) -> DataFrame:
-    """What ``_sort_shard`` returns, for routes too large for a task: each window goes its own way."""
+    """Like ``_sort_shard``, for routes too large for a task: each window goes its own way."""
     windows = fragments.withColumn(
         "start", F.explode(F.sequence(F.lit(0).cast("long"), F.length("bytes") - window))
     ).select(
@@ -187,14 +187,14 @@ def remove_repeated_passages(
     size = F.length("bytes").cast("long")
     with overriding(corpus.sparkSession, _FREE_SHUFFLES):
         fragments = stage(shared_fragments(corpus, window).withColumn("size", size), "fragments")
-        distinct = fragments.groupBy("route", "bytes", "size").agg(F.min("doc_id").alias("first_id"))
-        distinct = stage(distinct, "distinct-fragments")
+        copies = fragments.groupBy("route", "bytes", "size")
+        distinct = stage(copies.agg(F.min("doc_id").alias("first_id")), "distinct-fragments")
         verdicts = _verdicts(distinct, window, shard_bytes, route_bytes, memory_bytes)
 
         places = fragments.select(*TEXT_KEY, F.col("start").alias("place"), "size", _digest())
         whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
         lost = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("spans"))
-        shifted = F.struct(*((F.col("place") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+        shifted = F.expr("struct(place + start as start, place + end as end)")
         spans = stage(
             look_up(places, verdicts, "digest", spread_by="doc_id")
             .select(*TEXT_KEY, "place", F.inline(lost))
