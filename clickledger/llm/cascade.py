@@ -7,6 +7,7 @@ key of the universe that the cascade was built against, at a few bits per listed
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ _SEED = 42
 
 
 def _shape(held: int, tested: int) -> tuple[int, int]:
-    """Bits and probes of a filter that lets about a quarter as many keys slip through as it holds."""
+    """Bits and probes of a filter that wrongly passes a quarter as many keys as it holds."""
     probes = max(math.ceil(math.log2(4 * max(tested, 1) / held)), 2)
     return math.ceil(held * probes / math.log(2)), probes
 
@@ -65,7 +66,7 @@ class Cascade:
 def _passing_keys(keys: DataFrame, hashed: Column, bitmap: np.ndarray, probes: int) -> DataFrame:
     shared = keys.sparkSession.sparkContext.broadcast(bitmap)
 
-    def sift(batches):
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch["hash"].to_numpy().view(np.uint64)
             yield batch.select(["key"]).take(passing(shared.value, probes, hashes))

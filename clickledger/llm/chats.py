@@ -95,7 +95,8 @@ def _lines(transcript: str) -> list[_Line]:
     """The lines of a transcript. Inside a closed code fence nothing is a marker or a paragraph."""
     raw = transcript.split("\n")
     fences = [number for number, line in enumerate(raw) if line.count("```") % 2]
-    fenced = {n for first, last in zip(fences[::2], fences[1::2]) for n in range(first + 1, last + 1)}
+    blocks = zip(fences[::2], fences[1::2])
+    fenced = {number for first, last in blocks for number in range(first + 1, last + 1)}
     lines, start, after_blank = [], 0, True
     for number, line in enumerate(raw):
         blank, end = not line.strip(), start + len(line)
@@ -112,7 +113,7 @@ def _lines(transcript: str) -> list[_Line]:
 def _style(lines: list[_Line]) -> int | None:
     """A transcript keeps to one style of marker.
 
-    It is that of its first role label, or else of its first line, or else one that two labels share.
+    It is that of its first role label, or else of its first line, or else one with two labels.
     """
     markers = dict.fromkeys((line.style, line.label) for line in lines if line.style)
     labels_per_style = Counter(style for style, _ in markers)
@@ -201,7 +202,7 @@ def _count_paths(transcripts: DataFrame, model: HiddenMarkovModel) -> np.ndarray
 
 
 def fit_role_model(transcripts: DataFrame, passes: int = 2) -> HiddenMarkovModel:
-    """Adapt ``PRIOR`` to the ``transcript`` column of all rows by Viterbi training, without labels."""
+    """Adapt ``PRIOR`` to the ``transcript`` of all rows by Viterbi training, without labels."""
     only_text = transcripts.select(_transcript().alias("text"))
     model = PRIOR
     for _ in range(passes):

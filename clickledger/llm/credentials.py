@@ -33,13 +33,14 @@ class Kind(NamedTuple):
     check: str = ""
 
 
+_SIGNS = (":", "=")
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _NAMED_SECRET = "(?i)(?:password|passwd|secret|token|api_?key)"
 _SERVICE = r"postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|smtps?|ldaps?"
 
 STRONG_KINDS = (
-    Kind("assign", SECRET, f"{_NAMED_SECRET}{_IS}{_VALUE}+", (":", "="), rf"^\w+{_IS}{_VALUE}{{12}}"),
+    Kind("assign", SECRET, f"{_NAMED_SECRET}{_IS}{_VALUE}+", _SIGNS, rf"^\w+{_IS}{_VALUE}{{12}}"),
     Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", ("AKIA",)),
     Kind("hex", SECRET, "[0-9a-f]{16,}"),
 )
@@ -48,9 +49,9 @@ WEAK_KINDS = (
         "login",
         IDENTIFIER,
         rf"(?i)(?:user(?:_?name)?|login|(?:client|account|app|key)_?id){_IS}[\w.@+-]{{3,}}",
-        (":", "="),
+        _SIGNS,
     ),
-    Kind("password", SECRET, rf"""(?i)(?:{_NAMED_SECRET}|pwd){_IS}[^\s"',;]{{4,}}""", (":", "=")),
+    Kind("password", SECRET, rf"""(?i)(?:{_NAMED_SECRET}|pwd){_IS}[^\s"',;]{{4,}}""", _SIGNS),
     Kind("url_password", SECRET, r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", ("://",)),
     Kind(
         "key",
@@ -64,7 +65,7 @@ WEAK_KINDS = (
         "host",
         ENDPOINT,
         rf"""(?i)(?:host(?:name)?|endpoint|server){_IS}\w[^\s"',;]*""",
-        (":", "="),
+        _SIGNS,
         r"\w\.\w|localhost",
     ),
 )
@@ -77,7 +78,7 @@ _SCOPE_BREAK = Kind(
 
 
 def _matches(kind: Kind) -> Column:
-    """Each match of a kind in ``text``: the characters skipped before it, its own, and its verdict."""
+    """Each match of a kind in ``text``: the gap before it, its size and whether it counts."""
     text = F.col("text")
     described = F.zip_with(
         F.split(text, kind.pattern),
@@ -157,7 +158,7 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     linked = _linked(parts, reach)
 
     order = F.array_position(F.lit([kind.name for kind in kinds]), F.col("kind"))
-    sortable = F.struct("start", order.alias("order"), F.struct("kind", "start", "end").alias("span"))
+    sortable = F.struct("start", order, F.struct("kind", "start", "end").alias("span"))
     spans = (
         linked.unionByName(parts.where("strong").select(linked.columns))
         .groupBy(TEXT_KEY)

@@ -41,7 +41,7 @@ def _prefix(depth: int) -> Column:
 
 
 def _descend(rows: DataFrame, depth: int, levels: int, max_distance: int) -> DataFrame:
-    """Pair each row's node, ``levels`` further down, with those under its partner still in budget."""
+    """Go ``levels`` down, pairing each row's node with those in budget under its partner."""
     below = depth + levels
     own, budget = _prefix(below), _budget(below, max_distance)
     flips = [flip for flip in range(1 << levels) if flip.bit_count() <= budget]

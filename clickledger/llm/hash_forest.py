@@ -40,7 +40,7 @@ class HashForest:
         return (np.arange(self._trees) << _HASH_BITS | hashes) << _ROW_BITS
 
     def _chance_to_miss(self, query_radius: float, distance: float, prefix: int) -> float:
-        """At most how likely a vector within ``distance`` shares the prefix in none of the trees."""
+        """At most how likely a vector within ``distance`` shares the prefix in no tree."""
         squares = query_radius**2 - distance**2
         widest = min(max(math.sqrt(max(squares, 0)), self._inner), self._outer)
         cosine = (squares + widest**2) / max(2 * query_radius * widest, math.ulp(0))
@@ -66,8 +66,8 @@ class HashForest:
             new = np.flatnonzero(seen > earlier)
             apart = self._vectors.take(new, axis=0) - query
             rows = np.concatenate([rows, new])
-            distances = np.concatenate([distances, np.sqrt(np.square(apart, out=apart).sum(axis=1))])
-            worst = np.partition(distances, count - 1)[count - 1] if len(rows) >= count else math.inf
+            distances = np.append(distances, np.sqrt(np.square(apart, out=apart).sum(axis=1)))
+            worst = np.partition(distances, count - 1)[count - 1] if len(rows) >= count else np.inf
             rows, distances = rows[distances <= worst], distances[distances <= worst]
             if reach is None:
                 enough = np.count_nonzero(seen) >= max(self._trees, count)

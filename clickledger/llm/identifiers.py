@@ -85,7 +85,7 @@ def candidates(text: str, known: list[Span]) -> Iterator[Span]:
 
 
 def patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span, such as ``call me at {}``; each holds at least one word."""
+    """The patterns around a span, such as ``call me at {}``; each holds at least one word."""
     before = _CONTEXT_TOKEN.findall(text[max(start - _CONTEXT_CHARACTERS, 0) : start].lower())
     after = _CONTEXT_TOKEN.findall(text[end : end + _CONTEXT_CHARACTERS].lower())
     framed = (

@@ -97,8 +97,8 @@ def fit_network(
     ones, width = labels.sum(), features.shape[1]
     if ones in (0, len(labels)):
         odds = np.log([(ones + 1) / (len(labels) - ones + 1)])
-        nothing = np.zeros(0)
-        return Network(np.zeros(width), np.ones(width), np.zeros((width, 0)), nothing, nothing, odds)
+        no_units = np.zeros((width, 0)), np.zeros(0), np.zeros(0)
+        return Network(np.zeros(width), np.ones(width), *no_units, odds)
     random = np.random.default_rng(seed)
     calibrating = np.zeros(len(labels), bool)
     for label in (0, 1):

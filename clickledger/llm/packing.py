@@ -96,17 +96,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = GROUP_ROWS)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``.
+    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``.
 
     A trainer needs the lengths to keep attention from crossing between documents.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

@@ -40,7 +40,7 @@ _SCANNED = pa.schema(
 
 
 class Lexicon(NamedTuple):
-    """Trusted ``patterns`` (pattern, kind, confidence) and new ``instances`` (instance, kind, belief)."""
+    """Trusted patterns (pattern, kind, confidence) and new instances (instance, kind, belief)."""
 
     patterns: DataFrame
     instances: DataFrame
@@ -78,7 +78,8 @@ def _score_patterns(edges: DataFrame, beliefs: DataFrame) -> DataFrame:
         edges.join(beliefs, "instance")
         .groupBy("pattern", "instances", "kind")
         .agg(F.sum("belief").alias("support"), F.count("*").alias("known"))
-        .select("pattern", "kind", "known", F.round(F.col("support") / weight, 6).alias("confidence"))
+        .withColumn("confidence", F.round(F.col("support") / weight, 6))
+        .select("pattern", "kind", "known", "confidence")
     )
 
 
@@ -102,7 +103,8 @@ def bootstrap(
     mentions = scanned.select(F.inline("mentions"))
     known = mentions.where("kind is not null").groupBy("instance").agg(F.min("kind").alias("kind"))
     known = stage(known.withColumn("belief", F.lit(1.0)), "seeds")
-    edges = stage(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "edges")
+    edges = mentions.select("instance", F.explode("patterns").alias("pattern"))
+    edges = stage(edges.distinct(), "edges")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
     edges = look_up(edges, sizes, "pattern", spread_by="instance")
     edges = stage(edges.where(F.col("instances") >= min_support), "supported-edges")

@@ -83,7 +83,8 @@ def fit_quality_model(
         .sort_by("doc_id")
     )
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return QualityModel(vectors, fit_network(features, examples["quality"].to_numpy(), hidden_units))
+    network = fit_network(features, examples["quality"].to_numpy(), hidden_units)
+    return QualityModel(vectors, network)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -113,7 +113,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all vectors to each vector whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
-    asking = vectors.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id"), "embedding")
+    asking = vectors.where("vec_id % 100 = 0").selectExpr("vec_id as query_id", "embedding")
     return nearest_neighbours(vectors, asking, k=10).withColumnRenamed("distance", "score")
 
 

@@ -58,4 +58,5 @@ def redact(documents: DataFrame, findings: DataFrame, mask: str = "[REDACTED]")
         return F.when(ranges.isNull(), kept).otherwise(value).alias(name)
 
     same_text = (documents["doc_id"] == masks["doc_id"]) & (text_hash(text) == masks["text_hash"])
-    return identified(documents).join(masks, same_text, "left").select(*map(column, documents.columns))
+    joined = identified(documents).join(masks, same_text, "left")
+    return joined.select(*map(column, documents.columns))

@@ -44,7 +44,7 @@ def _asked_keys(shapes: list[tuple[str, int, int]]) -> Column:
         host = F.call_function("substring_index", "host", F.lit("."), -shape["1"])
         return F.concat(shape["0"], F.lit(" "), host, F.left("path", shape["2"]))
 
-    return F.transform(F.arrays_zip(verdicts, labels, characters), key)
+    return F.array_distinct(F.transform(F.arrays_zip(verdicts, labels, characters), key))
 
 
 def _precedence(key: Column) -> Column:

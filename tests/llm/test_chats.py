@@ -14,7 +14,7 @@ EXCHANGE = [("user", "Is it open?"), ("assistant", "Yes.\n\nUntil six."), ("user
 # Each transcript with its turns.
 TRANSCRIPTS = [
     ("User: Is it open?\nAssistant: Yes.\n\nUntil six.\nUser: Thanks", EXCHANGE),
-    ("### Human\r\nIs it open?\r\n### AI\r\nYes.\r\n\r\nUntil six.\r\n### Human\r\nThanks", EXCHANGE),
+    ("# Human\r\nIs it open?\r\n# AI\r\nYes.\r\n\r\nUntil six.\r\n# Human\r\nThanks", EXCHANGE),
     ("**Q:** Is it open?\n\n**A:** Yes.\n\nUntil six.\n\n**Q:** Thanks\n", EXCHANGE),
     ("Robin: Is it open?\nSasha: Yes.\n\nUntil six.\nRobin: Thanks", EXCHANGE),
     ("[9:41] <kim> Is it open?\n[9:42] <bot> Yes.\n\nUntil six.\n[9:43] <kim> Thanks", EXCHANGE),
@@ -34,7 +34,7 @@ TRANSCRIPTS = [
         [("user", "Fix this\n```\nUser: root\n```\n[assistant] is my tag"), ("assistant", "Done")],
     ),
     ("User: a\nUser: b\nAI:", [("user", "a"), ("user", "b"), ("assistant", "")]),
-    ("Is it open?\n\nYes.\nUntil six.", [("user", "Is it open?"), ("assistant", "Yes.\nUntil six.")]),
+    ("Open?\n\nYes.\nUntil six.", [("user", "Open?"), ("assistant", "Yes.\nUntil six.")]),
     ("Q: a\nA: b\n" * 5000, [("user", "a"), ("assistant", "b")] * 5000),
     (" \n", []),
     ("", []),
@@ -63,7 +63,8 @@ def test_viterbi_finds_the_likeliest_of_all_paths():
 @pytest.fixture(scope="module")
 def transcripts(spark):
     texts = [text for text, _ in TRANSCRIPTS]
-    return spark.createDataFrame(pa.table({"n": range(len(texts)), "transcript": texts, "chat": texts}))
+    table = pa.table({"n": range(len(texts)), "transcript": texts, "chat": texts})
+    return spark.createDataFrame(table)
 
 
 @pytest.mark.parametrize("passes", [0, 2])

@@ -63,7 +63,7 @@ def test_weak_parts_are_masked_only_beside_a_complement_in_their_scope(documents
     masked = redact(counted, findings, "#")
     assert masked.schema == counted.schema
     assert rows_of(masked.select("doc_id", "text", "n_chars")) == [
-        (number, text, None if text is None else len(text)) for number, (_, text) in enumerate(MASKED)
+        (n, text, None if text is None else len(text)) for n, (_, text) in enumerate(MASKED)
     ]
 
 

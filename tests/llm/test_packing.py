@@ -87,7 +87,7 @@ def test_one_length_on_most_rows_is_numbered_in_groups_whatever_the_partitioning
     pieces = spark.range(600).selectExpr(
         "id as doc_id", "0 as piece", "if(id < 500, 3, 5) as length", "'x' as offset", "id as _row"
     )
-    packed, again = (pack_pieces(rows, 20, group_rows=7) for rows in (pieces, pieces.repartition(3)))
+    packed, again = (pack_pieces(p, 20, group_rows=7) for p in (pieces, pieces.repartition(3)))
     assert packed.columns == ["doc_id", "piece", "length", "_row", "sequence_id", "offset"]
     assert assert_gapless(packed, 20) == 100
     assert rows_of(packed) == rows_of(again)

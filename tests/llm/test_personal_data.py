@@ -30,7 +30,8 @@ def test_long_runs_that_nearly_match_take_linear_time():
 def test_candidates_are_whole_tokens_without_their_punctuation():
     text = "in 1999 (see AB-12345), call (020) 7946 0018. or @made_up; not kim@example.org"
     found = identifiers.candidates(text, identifiers.seeds(text))
-    assert [text[start:end] for _, start, end in found] == ["AB-12345", "(020) 7946 0018", "@made_up"]
+    tokens = [text[start:end] for _, start, end in found]
+    assert tokens == ["AB-12345", "(020) 7946 0018", "@made_up"]
 
 
 def test_the_report_equals_brute_force_on_odd_rows(spark, corpus):
@@ -47,7 +48,7 @@ def chain_of_contexts():
     """Seeds teach "ring us on", whose national numbers teach "fax", which frames one more."""
     seeded = [f"ring us on +44 20 7946 0{n:03} {prose(n, 5)}" for n in range(40)]
     national = [f"{lead} 020 7946 1{n:03}" for n in range(20) for lead in ("ring us on", "fax")]
-    others = ["fax 555-0142", "555-0142 was seen again", "order 77-123456 is late", "ring us on Monday"]
+    others = ["fax 555-0142", "555-0142 was seen again", "order 77-123456", "ring us on Monday"]
     return list(enumerate([*others, *seeded, *national]))
 
 
@@ -67,7 +68,7 @@ def test_discoveries_are_masked_everywhere_and_copies_teach_nothing(spark, corpu
     assert [masked[n] for n in (0, 1, 2, 3, 1000)] == [
         "fax #",
         "# was seen again",
-        "order 77-123456 is late",
+        "order 77-123456",
         "ring us on Monday",
         "order #",
     ]

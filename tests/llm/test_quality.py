@@ -55,7 +55,7 @@ def test_odd_rows_get_scores_that_held_out_labels_cannot_change(spark, corpus):
 
     made = [(n, prose(n) if n % 2 else prose(n).replace(" ", "!!! ")) for n in range(120)]
     labels = [*[(n, n % 2) for n in range(120)], (1, 1), (9000, None), (404, 1)]
-    flipped = [(n, 1 - label if label is not None and is_held_out(n) else label) for n, label in labels]
+    flipped = [(n, int(not label) if is_held_out(n) else label) for n, label in labels]
     documents = made + odd_documents()
     found, again = (
         rows_of(queries.quality_scores(spark, corpus(documents=documents, labels=given)))

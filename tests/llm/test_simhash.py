@@ -47,7 +47,8 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
     star, ring = [(199, n) for n in range(100, 199)], [(-1, -2), (-2, -3), (-3, -1), (-3, -3)]
     edges = [*pairwise(chain), *star, *ring, *ring]
     labels = brute_force.components({node for edge in edges for node in edge}, edges)
-    found = connected_components(spark.createDataFrame(pa.table(list(zip(*edges)), ["left", "right"])))
+    table = pa.table(list(zip(*edges)), ["left", "right"])
+    found = connected_components(spark.createDataFrame(table))
     assert rows_of(found) == sorted(pair for pair in labels.items() if pair[0] != pair[1])
 
 
