@@ -2,14 +2,18 @@
 
 Each stage takes what the one before it kept. All but the last return the documents' own columns.
 Rows without a ``doc_id`` are left out, a null text counts as empty, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py <folder of documents, labels and benchmark> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.credentials import find_secrets
 from clickledger.llm.decontamination import drop_contaminated
-from clickledger.llm.packing import pack_pieces
+from clickledger.llm.packing import assemble_sequences, pack_pieces
 from clickledger.llm.quality import drop_junk, fit_quality_model
 from clickledger.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER, is_held_out
 from clickledger.llm.simhash import drop_near_duplicates
@@ -17,6 +21,7 @@ from clickledger.llm.spans import redact
 from clickledger.llm.tables import read_table
 from clickledger.llm.tokens import cut_pieces, tokenizer_file
 from clickledger.scratch import stage
+from clickledger.session import build_session
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a corpus as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
