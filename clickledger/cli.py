@@ -87,7 +87,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the warehouse's tables from each delivery of CSV files that is whole and clean."""
-    files, unpacked = Warehouse(spark, args.deliveries).read(EXPORT_FILES), new_folder(spark, "files")
+    files = Warehouse(spark, args.deliveries).read(EXPORT_FILES)
+    unpacked = new_folder(spark, "deliveries")
     unpack_files(files, unpacked)
     return reloading.reload_deliveries(unpacked, files, Warehouse(spark, args.warehouse))
 

@@ -108,8 +108,7 @@ def _choose_by_slot(visits: DataFrame, candidates: DataFrame, pool: list[str]) -
         F.min("slot").alias("first_slot"), F.count("*").alias("live_campaigns")
     )
     # Visits without candidates each get a negative slot of their own, so that they do not crowd.
-    slot = F.coalesce(
-        F.col("first_slot") + F.pmod("visit_id", "live_campaigns"), -F.pmod("visit_id", F.lit(2**62))
-    )
+    no_slot = -F.pmod("visit_id", F.lit(2**62))
+    slot = F.coalesce(F.col("first_slot") + F.pmod("visit_id", "live_campaigns"), no_slot)
     seated = visits.join(F.broadcast(pools), pool, "left").withColumn("slot", slot)
     return seated.join(slots.select("slot", "campaign_id", "discount_pct"), "slot", "left")

@@ -100,7 +100,8 @@ def register_campaigns(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         return requests.limit(0)
     unregistered = without_keys(requests, warehouse.read_or_empty(CAMPAIGNS), ["request_id"])
     after = warehouse.runs(CAMPAIGNS).highest
-    campaigns = assign_ids(unregistered, CAMPAIGN_IDS, ["run_date", "request_id"], after).withColumns(
+    numbered = assign_ids(unregistered, CAMPAIGN_IDS, ["run_date", "request_id"], after)
+    campaigns = numbered.withColumns(
         {
             "campaign_name": campaign_name(F.col("channel"), F.col("slogan")),
             "added_on": F.col("run_date"),

@@ -108,7 +108,8 @@ def load_whole_files(
     def load_in_order() -> None:
         by_source = refused.withColumnRenamed("file_name", "source_file")
         for dataset, rows in good.items():
-            accepted = lookup(rows, by_source, ["dataset", "source_file"]).where("bad_lines is null")
+            judged = lookup(rows, by_source, ["dataset", "source_file"])
+            accepted = judged.where("bad_lines is null")
             written = warehouse.replace(dataset.table, _dated(accepted, loaded_on))
             log.info("loaded %d rows into %s", written, dataset.table.name)
 

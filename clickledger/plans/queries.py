@@ -142,8 +142,8 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         rows_loaded=rows_in(target),
         rows_quarantined=target.read(QUARANTINE),
     )
-    ids = stack(one_line_per_id(good_lines(check_lines(lines, d)), d, newest=True) for d in DATASETS)
-    superseded = ids.selectExpr("dataset", "versions - 1 as rows_superseded")
+    ids = [one_line_per_id(good_lines(check_lines(lines, d)), d, newest=True) for d in DATASETS]
+    superseded = stack(ids).selectExpr("dataset", "versions - 1 as rows_superseded")
     return add_up([*counts, superseded], ["dataset"])
 
 
@@ -315,7 +315,7 @@ def campaign_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each order's touches, and total their credit per channel and campaign in five models."""
+    """Credit each order across the visits that led to it, under five attribution models."""
     target = Warehouse.scratch(spark, "touches")
     rollups.store_order_touches(target, Warehouse(spark, folder))
     return credit_by_model(target.read(rollups.ORDER_TOUCHES))

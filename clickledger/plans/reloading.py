@@ -80,7 +80,7 @@ def _counts(files: DataFrame, lines: DataFrame, bad: DataFrame) -> dict[tuple, t
 
 
 def _records(lines: DataFrame, files: DataFrame, dataset: Dataset, day: date) -> DataFrame:
-    due = files.where((F.col("delivered_on") == day_literal(day)) & (F.col("dataset") == dataset.name))
+    due = files.where(F.col("delivered_on") == day_literal(day))
     own = with_keys(lines, due, ["file_name"]).join(due, "file_name", "left_semi")
     return good_lines(check_lines(own, dataset)).withColumn("loaded_on", day_literal(day))
 

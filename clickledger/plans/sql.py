@@ -245,8 +245,10 @@ MULTI_TOUCH_ATTRIBUTION = f"""with {reports.JOURNEY_STEPS},
     select model, channel, campaign_id, sum(share) as credited_orders,
         sum(share * revenue_usd) as credited_revenue_usd
     from (
-        select *, unnest(['first_touch', 'last_touch', 'linear', 'time_decay', 'position']) as model,
+        select *,
+            unnest(['first_touch', 'last_touch', 'linear', 'time_decay', 'position']) as model,
             unnest([(i = 1)::double, (i = n)::double, 1 / n, weight / weights,
-                case when n < 3 then 1 / n when i in (1, n) then 0.4 else 0.2 / (n - 2) end]) as share
+                case when n < 3 then 1 / n when i in (1, n) then 0.4 else 0.2 / (n - 2) end])
+                as share
         from touches)
     group by all"""

@@ -234,7 +234,7 @@ def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sequence of channels that visitors take, how often it ends in a purchase, and how fast."""
+    """Each sequence of channels that visitors take, and how often and how fast it converts."""
     return visitors.conversion_paths(*read_tables(spark, folder, SESSIONS, ORDERS, VISITORS))
 
 

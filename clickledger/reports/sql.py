@@ -462,7 +462,8 @@ JOURNEY_STEPS = """
             select *, row_number() over in_order as step, lag(channel) over in_order as previous,
                 not coalesce(visitor_id = lag(visitor_id) over in_order
                     and not lag(converted) over in_order
-                    and session_ts <= lag(session_ts) over in_order + interval 720 hour, false) as opens
+                    and session_ts <= lag(session_ts) over in_order + interval 720 hour,
+                    false) as opens
             from (select distinct * from web_sessions) left join session_visitors using (session_id)
             window in_order as (order by visitor_id, session_ts, session_id)))"""
 
@@ -475,7 +476,8 @@ CONVERSION_PATHS = f"""with {JOURNEY_STEPS},
         coalesce(sum(revenue), 0)::double as revenue_usd,
         median(took) filter (converted) as median_hours
     from (
-        select string_agg(channel, ' > ' order by step) filter (opens or channel != previous) as path,
+        select string_agg(channel, ' > ' order by step) filter (opens or channel != previous)
+                as path,
             count(*) as n, bool_or(converted) as converted, sum(revenue) as revenue,
             epoch(max(session_ts) - min(session_ts)) / 3600 as took
         from steps left join sold using (session_id) group by journey)

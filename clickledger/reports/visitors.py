@@ -105,11 +105,12 @@ def customer_cohorts(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     last_day = orders.agg(F.max("order_date")).first()[0]
     known = first_per_key(orders, ["order_id"]).join(visitors.dropna(), "session_id")
     origin = F.struct("order_date", "order_id", "channel", F.expr("discount_pct > 0 as discounted"))
+    first_order = F.min(F.min("origin")).over(Window.partitionBy("visitor_id"))
     amounts = sums("orders", "revenue_cents", "gross_margin_cents")
     active = (
         order_measures(known, "visitor_id", month_of("order_date"), origin.alias("origin"))
         .groupBy("visitor_id", "month_start")
-        .agg(F.min(F.min("origin")).over(Window.partitionBy("visitor_id")).alias("origin"), *amounts)
+        .agg(first_order.alias("origin"), *amounts)
         .select("*", "origin.*", F.trunc("origin.order_date", "month").alias("cohort_month"))
         .withColumn("month_no", F.months_between("month_start", "cohort_month").cast("int"))
         .groupBy(*cohort, "month_no")
@@ -120,6 +121,7 @@ def customer_cohorts(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     every_month = F.explode(F.sequence(F.lit(0), months)).alias("month_no")
     so_far = Window.partitionBy(*cohort).orderBy("month_no")
     customers = F.first("buyers").over(so_far)
+    margin_so_far = F.sum("gross_margin_cents").over(so_far) / 100
     grid = active.where("month_no = 0").select(*cohort, every_month)
     return add_up([active, grid], [*cohort, "month_no"]).select(
         *cohort,
@@ -130,5 +132,5 @@ def customer_cohorts(orders: DataFrame, visitors: DataFrame) -> DataFrame:
         dollars("revenue"),
         dollars("gross_margin"),
         (F.col("buyers") / customers).alias("retention"),
-        (F.sum("gross_margin_cents").over(so_far) / 100 / customers).alias("margin_per_customer_usd"),
+        (margin_so_far / customers).alias("margin_per_customer_usd"),
     )

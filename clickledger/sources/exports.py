@@ -115,7 +115,7 @@ def check_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def wrong_headers(lines: DataFrame, dataset: Dataset, allow_quotes: bool = True) -> DataFrame:
-    """The dataset's first lines that do not name its fields in order, as rows for the quarantine."""
+    """The first lines that do not name the dataset's fields in order, as quarantine rows."""
     text = F.replace("line_text", F.lit('"')) if allow_quotes else F.col("line_text")
     first_lines = lines.where(f"dataset = '{dataset.name}' and line_no = 1")
     wrong = first_lines.where(text != ",".join(dataset.header))

@@ -56,9 +56,9 @@ class Stream:
     def is_retry(self, name: str, batch: int) -> bool:
         """Note that a batch has begun, and tell whether it may have begun before."""
         note = f"{self._progress(name)}/begun"
-        is_next = storage.read_note(self.spark, note) == f"{batch - 1}\n"
+        noted = storage.read_note(self.spark, note) if storage.exists(self.spark, note) else None
         storage.write_note(self.spark, note, f"{batch}\n")
-        return not is_next
+        return noted not in (None, f"{batch - 1}\n")
 
     def versions(self, table: Table) -> Versions:
         """A result table that gets a new version with each batch."""

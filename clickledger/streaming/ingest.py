@@ -1,6 +1,6 @@
 """Streams that store arriving rows, each exactly once.
 
-Campaigns and products are read from ``shop`` anew for every batch, so a running stream sees changes.
+Campaigns and products are read from ``shop`` anew for every batch, so changes need no restart.
 """
 
 import dataclasses
@@ -44,7 +44,9 @@ CREDITED_VISITS = Table(
 )
 
 
-def _credit_batch(target: Warehouse, feed: DataFrame, campaigns: DataFrame, as_of_run: bool) -> None:
+def _credit_batch(
+    target: Warehouse, feed: DataFrame, campaigns: DataFrame, as_of_run: bool
+) -> None:
     def store() -> None:
         visits = complete_visits(feed.select("visit_id", "run_date", *REQUIRED))
         new = pin(target.unseen(CREDITED_VISITS, visits, ["visit_id"]))

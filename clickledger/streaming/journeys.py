@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -80,7 +80,7 @@ def _within_reach(target: Warehouse, new: DataFrame, first_day: date) -> DataFra
 def _sessions_of(target: Warehouse, journeys: DataFrame) -> DataFrame:
     """The sessions in some journeys, of which each visitor's must follow one another."""
 
-    def place(time: str, session: str):
+    def place(time: str, session: str) -> Column:
         return F.struct(F.col(time).alias("time"), F.col(session).alias("session"))
 
     bounds = journeys.groupBy("visitor_id").agg(

@@ -6,6 +6,10 @@ from clickledger.catalog import QUERIES
 from tests.shop import campaign, day, moment, order, session, values
 
 
+def visit_by(number, visitor):
+    return {"session_id": f"S{number:07}", "visitor_id": visitor}
+
+
 def rows_of(spark, source, name):
     result = QUERIES[name](spark, source.root)
     rows = values(result, *result.columns)
@@ -16,14 +20,14 @@ def rows_of(spark, source, name):
 def sale(shop):
     """A two-day campaign costs $30. A quarter convert without its 20 % off, and half with it."""
     offer = {"campaign_id": "CMP0001", "discount_pct": 0.2}
-    amounts = {"final_price_usd": 19.6, "quantity": 3, "revenue_usd": 58.8, "gross_margin_usd": 44.1}
+    amounts = {"final_price_usd": 19.6, "revenue_usd": 58.8, "gross_margin_usd": 44.1}
     return shop(
         campaigns=[campaign(1, 1, 2, budget_usd=30.0, discount_pct=0.2)],
         web_sessions=[
             *[session(n, converted=n == 1) for n in range(1, 5)],
             *[session(n, on=1, converted=n == 5, **offer) for n in (5, 6)],
         ],
-        web_orders=[order(1, gross_margin_usd=14.7), order(5, on=1, **offer, **amounts)],
+        web_orders=[order(1, gross_margin_usd=14.7), order(5, 1, quantity=3, **offer, **amounts)],
     )
 
 
@@ -64,7 +68,7 @@ def visitors(shop):
     return shop(
         web_sessions=rows * 2,
         web_orders=[order(3, on=14, channel="c", revenue_usd=90.0)] * 2,
-        session_visitors=[{"session_id": f"S{n:07}", "visitor_id": 1 + n // 4} for n in range(7)],
+        session_visitors=[visit_by(n, 1 + n // 4) for n in range(7)],
     )
 
 
@@ -100,11 +104,11 @@ def test_every_channel_on_the_only_way_to_a_purchase_is_indispensable(spark, vis
 
 
 def test_a_removal_effect_allows_for_loops(spark, shop):
-    """With a > b > a and a both converting, a leads to b once in three, so a third would be lost."""
+    """Both a > b > a and a convert. As a leads to b once in three, a third depends on b."""
     steps = [(1, "a", False), (1, "b", False), (1, "a", True), (2, "a", True)]
     source = shop(
         web_sessions=[session(n, channel=c, converted=won) for n, (_, c, won) in enumerate(steps)],
-        session_visitors=[{"session_id": f"S{n:07}", "visitor_id": s[0]} for n, s in enumerate(steps)],
+        session_visitors=[visit_by(n, visitor) for n, (visitor, _, _) in enumerate(steps)],
     )
     found = rows_of(spark, source, "markov_attribution")
     assert found == [("a", 2, 1, 1.5), ("b", 1, round(1 / 3, 9), 0.5)]

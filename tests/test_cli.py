@@ -75,7 +75,8 @@ def write_export(folder, *session_headers):
     for part, header in enumerate(session_headers):
         file = folder / f"sessions.csv/day={part} + 1%/part-0.csv"
         file.parent.mkdir(parents=True)
-        file.write_text("\n".join([header, *(csv_line(session(100 * part + n)) for n in range(100))]))
+        records = [csv_line(session(100 * part + n)) for n in range(100)]
+        file.write_text("\n".join([header, *records]))
 
 
 @pytest.mark.parametrize("mode", [[], ["--skip", "files"], ["--skip", "lines"]], ids=str)

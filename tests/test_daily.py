@@ -170,7 +170,8 @@ def test_a_run_and_its_reports_open_no_other_days_and_take_few_jobs(spark, shop,
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one run")) <= 35
 
-    assert values(stored.read_days(ORDERS, [day(1)]), "order_no", "session_id") == [(71, "S0000071")]
+    new_orders = stored.read_days(ORDERS, [day(1)])
+    assert values(new_orders, "order_no", "session_id") == [(71, "S0000071")]
     assert rollups.refresh_channel_report(stored, stored, day(1)) == [day(1)]
     assert rollups.merge_month(Versions(spark, str(tmp_path)), stored, day(1))
 

@@ -77,7 +77,8 @@ def outcomes(request, spark, shop, awkward):
         "empty": lambda: shop(export_lines=export_lines(headers_only)).root,
         "as_if_large": lambda: awkward.root,
     }
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "outcomes" in item.fixturenames]
 
     @functools.cache
     def on(tables):

@@ -123,7 +123,8 @@ def test_a_replacement_that_fails_halfway_leaves_the_table_as_it_was(shop, awkwa
     warehouse.replace(SESSIONS, shop(web_sessions=[session(1)]).read(SESSIONS))
     with pytest.raises(Exception, match="channel is required"):
         warehouse.replace(SESSIONS, awkward.read(SESSIONS).replace("direct", None))
-    assert values(warehouse.read(SESSIONS), "session_no") == [warehouse.runs(SESSIONS).highest] == [1]
+    assert values(warehouse.read(SESSIONS), "session_no") == [1]
+    assert warehouse.runs(SESSIONS).highest == 1
 
 
 def test_reading_a_missing_table_fails(warehouse):

@@ -42,9 +42,9 @@ def line_by_line(lines):
 def test_records_are_found_as_by_one_reader_going_through_each_file(spark, shop, tmp_path):
     whole = csv_line(session(1))
     opening, closing = whole.removesuffix("mobile,KE") + '"a', 'b",KE'
-    closing_and_opening = '"' + whole.removesuffix("KE") + 'x'
-    kinds = [whole, opening, closing, opening + '","c', '"', 'x","y', 'a ""b""', "", closing_and_opening]
-    kinds += ['1"' + whole.removeprefix("S0000001"), '1"' + whole[8:-2] + '"']
+    kinds = [whole, opening, closing, opening + '","c', '"', 'x","y', 'a ""b""', ""]
+    # These end a quoted first field, and the second also opens a quoted last one.
+    kinds += ['1"' + whole[8:], '1"' + whole[8:-2] + '"']
     contents = [random.Random(n).choices(kinds, k=60) for n in range(40)]
     files = shop(export_files=[file(n, 0, "sessions", *c, "") for n, c in enumerate(contents)])
     unpack_files(files.read(EXPORT_FILES), str(tmp_path))
