@@ -56,7 +56,10 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def _train(
     features: np.ndarray, labels: np.ndarray, hidden_units: int, random: np.random.Generator
 ) -> Network:
-    """Minimise the log loss with Adam, at a rate that falls to zero."""
+    """Minimise the log loss with Adam, at a rate that falls to zero.
+
+    The first layer pays for the absolute size of its weights, and so leans on few, telling inputs.
+    """
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-4
     inputs, width = (features - centre) / scale, features.shape[1]
     parameters = [
@@ -73,7 +76,7 @@ def _train(
         error = (_sigmoid(hidden @ output_weights + output_bias) - labels[rows]) / _BATCH
         hidden_error = np.outer(error, output_weights) * (hidden > 0)
         gradients = (
-            inputs[rows].T @ hidden_error + _WEIGHT_DECAY * hidden_weights,
+            inputs[rows].T @ hidden_error + _WEIGHT_DECAY * np.sign(hidden_weights),
             hidden_error.sum(axis=0),
             hidden.T @ error + _WEIGHT_DECAY * output_weights,
             error.sum(),

@@ -83,7 +83,7 @@ def pool(batch: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """One row of features for each text, from all its words; zeros if it has none.
 
     They are the mean and the spread of its word vectors, the length of that mean, the number of
-    words, and the shares of vectors that are new to the text and that repeat the one before.
+    words, and the shares of vectors that are new to the text and that repeat the last but one.
     """
     pooled = np.zeros((len(batch), pooled_size(vectors)), np.float32)
     for part in slices(batch):
@@ -97,7 +97,7 @@ def pool(batch: pa.Array, vectors: np.ndarray) -> np.ndarray:
             used = vectors.take(ordered[firsts], axis=0)
             mean = shares @ used
             spread = np.sqrt(np.maximum(shares @ (used * used) - mean * mean, 0))
-            repeats = np.count_nonzero(own[1:] == own[:-1])
+            repeats = np.count_nonzero(own[2:] == own[:-2])
             summaries = (mean @ mean, np.log(len(own)), len(used) / len(own), repeats / len(own))
             features[:] = np.concatenate([mean, spread, summaries])
     return pooled
