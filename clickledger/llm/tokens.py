@@ -8,15 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from clickledger.llm.buffers import offsets_of, ranges, slices, utf8
+from clickledger.llm.buffers import hash_spans, offsets_of, ranges, slices, utf8
 from clickledger.llm.tables import texts
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 1 << 24
+_SLICE_BYTES = 1 << 22
+_REMEMBERED_BYTES = 12 << 20
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 256
 _PIECES = pa.schema(
     {
@@ -62,7 +65,10 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """A ``tokenizers`` tokenizer that, where the ids stay the same, encodes repeated words once."""
+    """A tokenizer that, where the ids stay the same, remembers the words it has seen.
+
+    They are found again through a table of hashes, and all forgotten when there are too many.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -72,6 +78,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
     def encode(self, batch: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, with no special tokens added."""
@@ -82,15 +89,36 @@ class Encoder:
         cuts = _word_cuts(data, offsets)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        distinct, entries = words.dictionary, words.indices.to_numpy()
-        calls = range(0, len(distinct), _WORDS_PER_CALL)
-        encoded = (self._ids(distinct.slice(first, _WORDS_PER_CALL).to_pylist()) for first in calls)
+        entries = self._entries(words.dictionary)
+        firsts, sizes = self._firsts[entries], self._firsts[entries + 1] - self._firsts[entries]
+        for own in np.split(words.indices.to_numpy(), np.searchsorted(cuts, offsets[1:-1])):
+            yield self._word_ids.take(ranges(firsts.take(own), sizes.take(own)))
+
+    def _forget(self) -> None:
+        """Entry ``i`` is a word whose ids begin at ``_firsts[i]``. Entry 0 marks a free slot."""
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = pa.array([""], pa.large_string())
+        self._word_ids, self._firsts = np.zeros(0, ID_TYPE), np.zeros(2, np.int64)
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The entry of each of some distinct words, encoding those that have none yet."""
+        if len(utf8(self._words)[0]) > _REMEMBERED_BYTES:
+            self._forget()
+        data, offsets = utf8(words)
+        slots = hash_spans(data, offsets[:-1], offsets[1:]) >> np.uint64(64 - _SLOT_BITS)
+        entries = self._slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        self._slots[slots[unknown]] = entries[unknown] = len(self._words) + np.arange(len(unknown))
+
+        new = words.take(unknown)
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        encoded = (self._ids(new.slice(first, _WORDS_PER_CALL).to_pylist()) for first in calls)
         ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), utf8(distinct)[1])
-        sizes = np.diff(firsts)
-        for start, end in pairwise(np.searchsorted(cuts, offsets)):
-            own = entries[start:end]
-            yield ids.take(ranges(firsts.take(own), sizes.take(own)))
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), utf8(new)[1][1:])
+        self._firsts = np.concatenate([self._firsts, len(self._word_ids) + ends])
+        self._word_ids = np.concatenate([self._word_ids, ids])
+        self._words = pa.concat_arrays([self._words, new])
+        return entries
 
     def _ids(self, text: str | list[str]) -> list[int]:
         options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
@@ -106,12 +134,15 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
     its pieces again. The tokenizer file is read where the job starts and sent to the executors.
     """
     context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    shared = context.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, ending = Encoder(definition.value), np.array([end_id], ID_TYPE)
+        # A worker keeps a broadcast's value from task to task, and with it the words it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, ending = shared.value["encoder"], np.array([end_id], ID_TYPE)
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
                 rows = []
