@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickledger.llm.configurations import plan_sequences
 from clickledger.scratch import stage
 
-GROUP_ROWS = 2_000
+GROUP_ROWS = 200
 
 _SLOT_COLUMNS = ["length", "from_rank", "to_rank", "first_sequence", "copies", "first_offset"]
 
