@@ -10,7 +10,7 @@ class BadLinesError(JobError):
 
 
 class LayoutError(JobError):
-    """A table's files are not laid out so that rows can be added to it."""
+    """Files are not named or laid out so that the job can read them or add to them."""
 
 
 class ReconciliationError(JobError):

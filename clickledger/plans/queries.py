@@ -57,7 +57,6 @@ from clickledger.sources.tables import (
     SESSIONS,
     UNPRICED_CONVERSIONS,
     VISIT_FEED,
-    VISITORS,
 )
 from clickledger.sources.versions import Versions
 from clickledger.sources.warehouse import Warehouse, read_tables

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from clickledger.errors import LayoutError
 from clickledger.operators.joins import lookup
 from clickledger.operators.totals import stack
 from clickledger.session import side_by_side
@@ -100,6 +101,8 @@ def read_text(
 def read_listed(folder: str, files: DataFrame) -> DataFrame:
     """The export lines of the ``files`` (file_path, dataset) in a folder of any layout."""
     spark = files.sparkSession
+    if hidden := files.where(F.col("file_path").rlike("(^|/)[._]")).first():
+        raise LayoutError(f"Spark would pass over {hidden.file_path}; give it another name")
     text = _text_lines(spark.read, folder, storage.qualified(spark, folder))
     datasets = files.select(F.col("file_path").alias("file_name"), "dataset")
     return to_records(text, lambda lines: lookup(lines, datasets, ["file_name"]).dropna())

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from clickledger.cli import main
+from clickledger.errors import LayoutError
 from clickledger.plans.queries import reload_export_files
 from clickledger.session import overriding
 from clickledger.sources.csv_files import read_listed, unpack_files
@@ -91,3 +92,9 @@ def test_no_file_is_written_outside_the_data_folder(shop, tmp_path):
     escaping = shop(export_files=[file(1, 0, "orders") | {"file_path": "../out.csv"}])
     with pytest.raises(Exception, match="does not lie inside"):
         unpack_files(escaping.read(EXPORT_FILES), str(tmp_path / "data"))
+
+
+def test_a_file_that_spark_takes_for_hidden_is_refused_rather_than_lost(shop, tmp_path):
+    hidden = shop(export_files=[file(1, 0, "orders") | {"file_path": "_late/part.csv"}])
+    with pytest.raises(LayoutError, match="_late/part.csv"):
+        read_listed(str(tmp_path), hidden.read(EXPORT_FILES))
