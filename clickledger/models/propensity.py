@@ -1,11 +1,12 @@
 """Which visits are likely to convert."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, VectorSlicer
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,20 +44,19 @@ _PRIOR_PRECISION = 2.0
 
 @dataclass(frozen=True)
 class Propensity:
-    """A logistic model, or only a ``base_rate`` if the sessions all had the same outcome."""
+    """A logistic model: the log-odds are ``intercept`` plus ``weights`` times the hashed terms."""
 
-    base_rate: float
-    model: PipelineModel | None = None
+    intercept: float
+    weights: np.ndarray
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add the ``probability`` to convert, which is never null, to rows with the features."""
-        if self.model is None:
-            return sessions.withColumn("probability", F.lit(self.base_rate))
-        # Six decimals hide the order in which Spark happened to add, so that reruns agree.
-        probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability")
-        return self.model.transform(_hashed(_with_terms(sessions))).select(
-            *sessions.columns, probability
-        )
+        weighted = ElementwiseProduct(
+            scalingVec=DenseVector(self.weights), inputCol="features", outputCol="effects"
+        ).transform(_hashed(_with_terms(sessions)))
+        effects = F.unwrap_udt("effects")["values"]
+        log_odds = F.aggregate(effects, F.lit(self.intercept), lambda so_far, one: so_far + one)
+        return weighted.select(*sessions.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def _with_terms(sessions: DataFrame) -> DataFrame:
@@ -77,15 +77,14 @@ def fit_propensity(sessions: DataFrame) -> Propensity:
     """
     cells = pin(session_counts(_with_terms(sessions), *_TEXTS, *_TERMS, "converted"))
     count, conversions = cells.agg(*sums("sessions", "conversions")).first()
-    base_rate = (conversions + 1) / (count + 2)
+    weights = np.zeros(_HASHED_FEATURES)
     if conversions in (0, count):
-        return Propensity(base_rate)
+        return Propensity(math.log((conversions + 1) / (count - conversions + 1)), weights)
+
     examples = _hashed(cells).withColumn("label", F.col("converted").cast("double"))
     # Leaving out the slots that no value hashes to changes nothing, and makes each pass cheap.
-    uses = examples.select(Summarizer.numNonZeros(F.col("features"))).first()[0]
-    in_use = VectorSlicer(
-        inputCol="features", outputCol="used", indices=uses.toArray().nonzero()[0].tolist()
-    )
+    used = examples.select(Summarizer.numNonZeros(F.col("features"))).first()[0].toArray() > 0
+    in_use = VectorSlicer(inputCol="features", outputCol="used", indices=np.flatnonzero(used))
     regression = LogisticRegression(
         featuresCol="used",
         weightCol="sessions",
@@ -93,7 +92,10 @@ def fit_propensity(sessions: DataFrame) -> Propensity:
         standardization=False,
         tol=1e-5,
     )
-    return Propensity(base_rate, Pipeline(stages=[in_use, regression]).fit(examples))
+    model = regression.fit(in_use.transform(examples))
+    # Four decimals hide the order in which Spark happened to add, so that reruns agree.
+    weights[used] = model.coefficients.toArray().round(4)
+    return Propensity(round(model.intercept, 4), weights)
 
 
 def conversion_propensity(sessions: DataFrame) -> DataFrame:

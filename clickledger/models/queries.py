@@ -8,6 +8,7 @@ from clickledger.models import (
     elasticity,
     forecast,
     impact,
+    markets,
     markov,
     media_mix,
     propensity,
@@ -15,7 +16,7 @@ from clickledger.models import (
     segments,
     shrinkage,
 )
-from clickledger.sources.tables import CAMPAIGNS, ORDERS, SESSIONS, VISITORS
+from clickledger.sources.tables import CAMPAIGNS, MARKET_DAYS, ORDERS, SESSIONS, VISITORS
 from clickledger.sources.warehouse import read_tables
 
 
@@ -92,3 +93,8 @@ def media_mix_model(spark: SparkSession, folder: str) -> DataFrame:
 def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Conversions credited to channels by how many would be lost without each."""
     return markov.markov_attribution(*read_tables(spark, folder, SESSIONS, VISITORS))
+
+
+def market_media_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What the spend on each paid channel adds to the revenue of each regional market."""
+    return markets.market_media_mix(*read_tables(spark, folder, MARKET_DAYS))

@@ -154,6 +154,13 @@ EXPORT_FILES = Table(
 
 VISITORS = Table("session_visitors", "session_id string not null, visitor_id bigint")
 
+MARKET_DAYS = Table(
+    "market_days",
+    """row_id bigint not null, market_id bigint not null, report_date date not null,
+    paid_search_usd double, email_usd double, paid_social_usd double, discount_pct double,
+    revenue_usd double""",
+)
+
 CHANNELS = Table(
     "channels",
     """channel string not null, planned_share double not null, base_cvr double not null,

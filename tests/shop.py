@@ -24,6 +24,7 @@ COLUMNS = {
     "export_lines": tables.EXPORT_LINES.columns,
     "export_files": tables.EXPORT_FILES.columns,
     "session_visitors": tables.VISITORS.columns,
+    "market_days": tables.MARKET_DAYS.columns,
     "channels": tables.CHANNELS.columns,
     "products": tables.PRODUCTS.columns,
 }

@@ -186,7 +186,7 @@ def test_propensity_ranks_and_is_calibrated_on_held_out_days(spark, samples, siz
 
 
 def test_propensity_scores_odd_rows_and_never_sees_held_out_outcomes(awkward):
-    sessions = awkward.read(SESSIONS)
+    sessions = awkward.working_copy("by-day", SESSIONS).read(SESSIONS)
     held_out = F.col("session_date") > day(10)
     flipped = sessions.withColumn("converted", F.col("converted") != held_out)
     scores, scores_if_flipped = (
@@ -356,3 +356,27 @@ def test_too_few_days_still_give_each_paid_channel_its_totals(spark, shop, days)
     result = queries.media_mix_model(spark, source.root)
     found = values(result, "spend_usd", "revenue_usd", "media_revenue_usd", "reason")
     assert found == [(100.0, 24.5, None, "too_few_days")] * 3
+
+
+def test_each_market_recovers_its_own_response_and_ignores_spend_that_follows_demand(spark, shop):
+    draw, rows, planted = random.Random(9), [], {}
+    for market, (carry_over, length) in enumerate([(0.0, 300), (0.8, 300), (0.4, 20)]):
+        spend = [draw.choice([0.0, 0.0, 100.0, 400.0]) for _ in range(length)]
+        pressure, planted[market] = spend[0], 0.0
+        for on, email in enumerate(spend):
+            pressure = carry_over * pressure + (1 - carry_over) * email
+            media = 900 * pressure / (pressure + np.mean(spend))
+            demand, discount = 2000 + 3 * on + 500 * (on % 7 == 0), draw.choice([0.0, 0.2])
+            revenue = None if on % 50 == 9 else demand + 800 * discount + media + draw.gauss(0, 10)
+            planted[market] += media if revenue else 0
+            report = {"market_id": market, "report_date": day(on), "discount_pct": discount}
+            report |= {"email_usd": email, "paid_search_usd": demand / 10 + draw.uniform(0, 300)}
+            rows += [report | {"revenue_usd": 1.0}] * (on % 9 == 0)
+            rows.append(report | {"revenue_usd": revenue})
+    source = shop(market_days=[row | {"row_id": n} for n, row in enumerate(rows)])
+    result = queries.market_media_mix(spark, source.root).toPandas().sort_values("market_id")
+    email, search, social = (found for _, found in result.groupby("channel"))
+    assert list(email.carry_over[:2]) == [0.0, 0.8]
+    assert list(email.media_revenue_usd[:2]) == pytest.approx([planted[0], planted[1]], rel=0.03)
+    assert list(search.reason) == ["no_clear_effect", "no_clear_effect", "too_few_days"]
+    assert list(social.reason) == ["no_spend", "no_spend", "too_few_days"]
