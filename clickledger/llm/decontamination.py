@@ -166,7 +166,7 @@ def _probes(corpus: DataFrame, filters: Broadcast, reach: dict[int, int]) -> Dat
 
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Join the probes to the prefixes, and keep the candidates that pass bounds and verification."""
+    """Join probes to prefixes, and keep the candidates that pass bounds and verification."""
     start, size = F.col("position") - F.col("offset"), F.size("words")
     fits = (size <= F.col("n_words")) & start.between(0, F.col("n_words") - size)
     probes = scanned.select("doc_id", "n_words", F.inline("probes"))
@@ -231,9 +231,10 @@ def find_contamination(
     text_bytes = 2 * F.octet_length("passage") + 16 * F.size("words")
     occurrences = _occurrences(scanned, broadcast_if_small(prefixes, text_bytes))
     items = broadcast_if_small(windows.select("passage", "item_id"), F.octet_length("passage"))
+    words = occurrences.selectExpr("doc_id", "explode(sequence(start, end - 1)) as word")
+    sources = occurrences.select("doc_id", "passage").distinct().join(items, "passage")
     hits = (
-        occurrences.join(items, "passage")
-        .select("doc_id", "item_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("word"))
+        words.unionByName(sources, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_set("word").alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
     )
