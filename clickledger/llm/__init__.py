@@ -2,7 +2,8 @@
 
 They share these rules:
 
-- A null text counts as empty.
+- A null text counts as empty, and a text of any length is read whole.
+- An empty table gives an empty result with the usual columns.
 - A row without an id cannot be referred to, and is left out.
 - Only the columns named in an operator's docstring are read, so others may have any name.
 - Intermediate results go to ``spark.checkpoint.dir``, and so outlive any executor.

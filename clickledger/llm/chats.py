@@ -215,6 +215,7 @@ def format_chats(transcripts: DataFrame, model: HiddenMarkovModel = PRIOR) -> Da
 
     All rows and other columns stay, and columns with these names are replaced. A null or blank
     transcript has no turns and an empty chat. Of equally likely roles the first in ``ROLES`` wins.
+    Long transcripts are read whole, repeated rows are each formatted, and no rows give no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_CHAT))

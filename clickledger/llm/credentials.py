@@ -148,7 +148,8 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     Returns one row per document row: ``doc_id``, ``text_hash`` and ``spans``, which ``redact``
     takes. Spans are sorted by start, then in the order of ``STRONG_KINDS`` and ``WEAK_KINDS``, and
     those of different kinds may overlap. An assignment's span includes its name. Null and empty
-    texts have no spans, and repeated rows each get the same.
+    texts have no spans, and repeated rows each get the same. Long texts are read whole. Other
+    columns and rows without an id are ignored, and no rows give no rows.
     """
     kinds = (*STRONG_KINDS, *WEAK_KINDS)
     matches = F.concat(*map(_matches, (*kinds, _SCOPE_BREAK))).alias("matches")

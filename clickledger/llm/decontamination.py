@@ -198,7 +198,9 @@ def find_contamination(
     Returns one row per document row: ``doc_id``, ``n_words``, ``hit_words`` (the sorted numbers,
     from 0, of the words inside any occurrence) and ``item_ids`` (sorted). Null and empty texts
     have no words and match nothing. Repeated items count once, and repeated documents each get
-    the same result. An item without an id still marks words, but is not listed.
+    the same result. An item without an id still marks words, but is not listed. Long texts are
+    read whole, and other columns and documents without an id are ignored. No documents give no
+    rows, and no items give no hits.
     """
     if not 0 < min_containment <= 1 or not 0 < shingle_words <= window_words:
         raise ValueError("containment must be in (0, 1], and a shingle must fit in a window")

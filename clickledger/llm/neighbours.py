@@ -91,7 +91,8 @@ def nearest_neighbours(
     go to the smaller id. Each true neighbour is found with a probability of at least ``recall``,
     at any size. A row is never the neighbour of the query with its own id, and only vectors of
     equal length are compared. Vectors that are null, empty or zero, or hold null or non-finite
-    components, take no part. Repeated rows count once.
+    components, take no part. Repeated rows count once. Other columns and rows without an id are
+    ignored, and if either table is empty, so is the result.
     """
     if not 0 < trees <= MAX_TREES:
         raise ValueError(f"a forest has 1 to {MAX_TREES} trees")

@@ -177,6 +177,8 @@ def remove_repeated_passages(
     and end in UTF-8 bytes) and ``kept`` (the remaining bytes, which may split a character).
     Windows are judged on the input and never cross documents, and repeats within one document
     stay. Null and empty texts keep nothing. Rows with the same id do not remove from each other.
+    Long texts are read whole. Other columns and rows without an id are ignored, and no rows give
+    no rows.
 
     A task sorts about ``shard_bytes``, and puts arrays and queues beyond ``memory_bytes`` on
     disk. A route of over ``route_bytes`` is spread over all tasks instead, with the same result.

@@ -128,7 +128,8 @@ def find_personal_data(documents: DataFrame, **learning: float) -> DataFrame:
     Returns one row per document row: ``doc_id``, ``text_hash`` and ``spans``, which ``redact``
     takes. Seeds come first, by kind and then start. Discoveries follow likewise, with kinds such
     as ``phone_like``, and are marked wherever they stand. Null and empty texts have no spans, and
-    repeated rows each get the same.
+    repeated rows each get the same. Long texts are read whole, in linear time. Other columns and
+    rows without an id are ignored, and no rows give no rows.
     """
     scanned = scan_mentions(documents)
     instances = broadcast_if_small(bootstrap(scanned, **learning).instances)

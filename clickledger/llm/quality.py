@@ -88,7 +88,11 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """One row per document row, repeated ones included: ``doc_id`` and ``score``, from 0 to 1."""
+    """One row per document row, repeated ones included: ``doc_id`` and ``score``, from 0 to 1.
+
+    Equal texts score the same, long ones are read whole, and a null text counts as empty. Other
+    columns and rows without an id are ignored, and no rows give no rows.
+    """
     return texts(documents).select("doc_id", model.score(F.col("text")).alias("score"))
 
 

@@ -62,7 +62,9 @@ def near_duplicate_groups(
 
     Returns one row per document row: ``doc_id``, ``fingerprint`` and ``component_id``, the
     smallest id reachable through links of at most ``max_distance`` bits. Null, empty and blank
-    texts have fingerprint 0 and so form one group. Repeated rows each get the same result.
+    texts have fingerprint 0 and so form one group. Repeated rows each get the same result. Long
+    texts are read whole, and a bit with a tied vote is 0. Other columns and rows without an id are
+    ignored, and no rows give no rows.
     """
     prints = stage(fingerprints(documents, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))

@@ -131,7 +131,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids``, as little-endian unsigned 32-bit numbers. All but a document's first
     piece hold ``capacity`` ids. A null or empty text is the end id alone, and a repeated row gives
-    its pieces again. The tokenizer file is read where the job starts and sent to the executors.
+    its pieces again. Other columns and rows without an id are ignored, and no rows give no rows.
+    The tokenizer file is read where the job starts and sent to the executors.
     """
     context = documents.sparkSession.sparkContext
     shared = context.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})

@@ -66,7 +66,8 @@ def judge_urls(
     wins; then that with the longer host; then ``block``. Returns one row per page row, repeated
     ones included: ``page_id``, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``
     (then ``default``). A url that is null or lacks ``://`` has an empty host and path. A rule's
-    null path fits all paths; rules without a host or a known verdict are ignored.
+    null path fits all paths; rules without a host or a known verdict are ignored, and so are
+    other columns and pages without an id. Urls may have any length, and no pages give no rows.
 
     No cascade much over ``max_bytes`` is broadcast: a longer list is applied in several passes.
     The pages must not change until the result is computed.
