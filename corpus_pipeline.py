@@ -2,6 +2,8 @@
 
 Each stage takes what the one before it kept. All but the last return the documents' own columns.
 Rows without a ``doc_id`` are left out, a null text counts as empty, and no rows give no rows.
+Texts of any length are read whole, and further columns pass through whatever their names. Repeated
+rows share one fate, except that the second stage keeps only one of them.
 
     spark-submit corpus_pipeline.py <folder of documents, labels and benchmark> <new output folder>
 """
