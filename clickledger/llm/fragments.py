@@ -6,8 +6,8 @@ cannot be repeated in another, and is left behind. Any other is routed to the sm
 document with its anchor. Along a copied passage that id stays the same, so its windows travel
 together as long fragments.
 
-Anchors are exchanged between blocks of documents and buckets of hashes. A block lists each anchor
-once, so a passage in a third of the corpus costs one entry per block.
+Blocks of documents ask buckets of hashes about their anchors. Equal questions are merged at every
+hop on the way, so even a passage in a third of the corpus reaches a bucket a few hundred times.
 """
 
 import numpy as np
@@ -27,7 +27,7 @@ _CHUNK = 1 << 15
 _CUT_SPACING = 16
 
 # The fields of a record about an anchor.
-_KEY, _FIRST_ID, _SHARED, _BLOCK = range(4)
+_KEY, _FIRST_ID, _SHARED, _ASKER = range(4)
 
 
 def _smallest_hashes(data: np.ndarray, window: int) -> np.ndarray:
@@ -85,12 +85,54 @@ def _earliest(keys: np.ndarray, ids: np.ndarray, shared: np.ndarray) -> tuple[np
     return np.array([keys[order[firsts]], smallest, several]), columns
 
 
-def _cut(block: _Block, keys: np.ndarray, routes: np.ndarray) -> tuple[np.ndarray, ...]:
+def _answered(keys: np.ndarray, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that have an answer, and the first id in each one's answer."""
+    order = answers[_KEY].argsort()
+    known = np.append(answers[_KEY, order], np.iinfo(np.int64).max)
+    found = known.searchsorted(keys)
+    places = np.flatnonzero(known[found] == keys)
+    return places, answers[_FIRST_ID, order[found[places]]]
+
+
+def _ask(questions: np.ndarray, here: int, post: Post, hop: int) -> pa.Table:
+    """Send each distinct key of the questions one hop towards its bucket."""
+    merged, _ = _earliest(*questions[:_ASKER])
+    records = np.vstack([merged, np.full(merged.shape[1], here)])
+    return post.send(records, here, records[_KEY] >> 32, hop)
+
+
+def _reply(arrived: pa.Table, answers: pa.Table | None, post: Post, hop: int) -> pa.Table:
+    """Tell the askers which keys are shared. A bucket has no answers to go by, and decides."""
+    questions = post.unpack(arrived)
+    if answers is None:
+        merged, columns = _earliest(*questions[:_ASKER])
+        places = np.flatnonzero(merged[_SHARED, columns])
+        first_ids = merged[_FIRST_ID, columns[places]]
+    else:
+        places, first_ids = _answered(questions[_KEY], post.unpack(answers))
+    records = questions[:, places]
+    records[_FIRST_ID], records[_SHARED] = first_ids, True
+    return post.send(records, arrived["node"][0].as_py(), records[_ASKER], hop)
+
+
+def _answers(questions: DataFrame, post: Post, hop: int = 0) -> DataFrame:
+    """The parcels that come back for the questions sent on a hop."""
+    arrived = questions.groupBy("node")
+    if hop == post.hops - 1:
+        return arrived.applyInArrow(lambda asked: _reply(asked, None, post, hop), PARCELS)
+
+    def forward(asked: pa.Table) -> pa.Table:
+        return _ask(post.unpack(asked), asked["node"][0].as_py(), post, hop + 1)
+
+    returning = _answers(arrived.applyInArrow(forward, PARCELS), post, hop + 1)
+    both = arrived.cogroup(returning.groupBy("node"))
+    return both.applyInArrow(lambda asked, answers: _reply(asked, answers, post, hop), PARCELS)
+
+
+def _cut(block: _Block, answers: np.ndarray) -> tuple[np.ndarray, ...]:
     """First window, window after the last, document and route of the fragments of a block."""
-    order = keys.argsort()
-    found = order.take(keys[order].searchsorted(block.keys), mode="clip")
-    runs = np.flatnonzero(keys[found] == block.keys)
-    starts, ends, routes = block.starts[runs], block.ends[runs], routes[found[runs]]
+    runs, routes = _answered(block.keys, answers)
+    starts, ends = block.starts[runs], block.ends[runs]
     opens = changes(routes) | (starts != np.roll(ends, 1)) | (block.keys[runs] % _CUT_SPACING == 0)
     firsts = np.flatnonzero(opens)
     starts, ends = starts[firsts], ends[np.roll(opens, -1)]
@@ -110,27 +152,15 @@ def shared_fragments(corpus: DataFrame, window: int) -> DataFrame:
     count = max(-(-total // BLOCK_BYTES), min(shuffle_partitions(corpus), total // _CHUNK), 1)
     post = Post.between(count, fields=4)
 
-    def bucket_of(records: np.ndarray) -> np.ndarray:
-        return records[_KEY] >> 32
-
     def list_anchors(documents: pa.Table) -> pa.Table:
-        block, here = _Block(documents, window, post.nodes), documents["node"][0].as_py()
+        block = _Block(documents, window, post.nodes)
         ids = documents["doc_id"].to_numpy()[block.owners]
-        anchors, _ = _earliest(block.keys, ids, np.zeros(len(ids), bool))
-        records = np.vstack([anchors, np.full(anchors.shape[1], here)])
-        return post.send(records, here, bucket_of(records))
-
-    def answer(parcels: pa.Table) -> pa.Table:
-        listed = post.unpack(parcels)
-        anchors, columns = _earliest(*listed[:_BLOCK])
-        shared = np.flatnonzero(anchors[_SHARED, columns])
-        records = np.vstack([anchors[:, columns[shared]], listed[_BLOCK, shared]])
-        return post.send(records, parcels["node"][0].as_py(), records[_BLOCK])
+        questions = np.array([block.keys, ids, np.zeros_like(ids)])
+        return _ask(questions, documents["node"][0].as_py(), post, hop=0)
 
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(documents if len(answers) else documents[:0], window, post.nodes)
-        shared = post.unpack(answers)
-        starts, ends, owners, routes = _cut(block, shared[_KEY], shared[_FIRST_ID])
+        block = _Block(documents, window, post.nodes)
+        starts, ends, owners, routes = _cut(block, post.unpack(answers))
         return pa.table(
             {
                 "doc_id": documents["doc_id"].take(owners),
@@ -143,7 +173,6 @@ def shared_fragments(corpus: DataFrame, window: int) -> DataFrame:
 
     node = F.pmod(F.xxhash64("doc_id"), F.lit(post.nodes))
     blocks = corpus.withColumn("node", node).groupBy("node")
-    buckets = post.deliver(blocks.applyInArrow(list_anchors, PARCELS), bucket_of)
-    answers = post.deliver(buckets.applyInArrow(answer, PARCELS), lambda records: records[_BLOCK])
+    answers = _answers(blocks.applyInArrow(list_anchors, PARCELS), post).groupBy("node")
     schema = "doc_id long, text_hash long, start long, route long, bytes binary"
     return blocks.cogroup(answers).applyInArrow(cut, schema)

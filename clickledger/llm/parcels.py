@@ -6,13 +6,11 @@ settles one digit of its destination, and a group never sends to more than a few
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
 
 from clickledger.llm.buffers import changes
 
@@ -60,17 +58,3 @@ class Post:
         shape = 8 * self.fields, -1
         planes = [np.frombuffer(part, np.uint8).reshape(shape) for part in (b"", *raw)]
         return np.concatenate(planes, axis=1).T.ravel().view(np.int64).reshape(-1, self.fields).T
-
-    def deliver(self, sent: DataFrame, to: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
-        """Take parcels through the remaining hops; ``to`` gives the destinations of records."""
-
-        def forwarding(hop: int) -> Callable[[pa.Table], pa.Table]:
-            def forward(parcels: pa.Table) -> pa.Table:
-                records = self.unpack(parcels)
-                return self.send(records, parcels["node"][0].as_py(), to(records), hop)
-
-            return forward
-
-        for hop in range(1, self.hops):
-            sent = sent.groupBy("node").applyInArrow(forwarding(hop), PARCELS)
-        return sent.groupBy("node")
