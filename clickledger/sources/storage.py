@@ -50,6 +50,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def is_newest(spark: SparkSession, path: str) -> bool:
+    """Whether nothing in the same folder was changed after the file at ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    changed = file_system.getFileStatus(hadoop_path).getModificationTime()
+    beside = file_system.listStatus(hadoop_path.getParent())
+    return all(status.getModificationTime() <= changed for status in beside)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is none."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -83,8 +83,9 @@ class Warehouse:
         return self._read(table, folders, basePath=root) if folders else self.empty(table)
 
     def runs(self, table: Table) -> Runs:
-        """The summary of a table with ids. Only if no write has left one is the table scanned."""
-        if noted := Runs.parse(storage.read_note(self.spark, self._runs_path(table))):
+        """The summary of a table with ids, which is scanned only if that is missing or stale."""
+        noted = Runs.parse(storage.read_note(self.spark, self._runs_path(table)))
+        if noted and storage.is_newest(self.spark, self._runs_path(table)):
             return noted
         if not self.has(table):
             return Runs()

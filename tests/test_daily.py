@@ -190,6 +190,12 @@ def test_the_highest_id_stays_right_after_a_load_an_append_and_a_merge(shop, sto
     assert stored.runs(SESSIONS).highest == 80
 
 
+def test_files_that_another_tool_adds_are_noticed(shop, stored):
+    foreign = shop(web_sessions=[session(20_000_000)]).read(SESSIONS).drop(SESSIONS.day)
+    foreign.write.parquet(f"{stored.path(SESSIONS)}/{SESSIONS.day}={day(0)}", mode="append")
+    assert stored.runs(SESSIONS).highest == 20_000_000
+
+
 def test_a_stop_between_a_write_and_its_summary_is_made_up_for_by_a_scan(
     feeds, stored, undisturbed
 ):
