@@ -48,9 +48,11 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
         return 1.0
     ones = labels.sum()
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-    scaled = logits / _TEMPERATURES[:, None]
-    losses = (np.logaddexp(0, scaled) - targets * scaled).sum(axis=1)
-    return float(_TEMPERATURES[losses.argmin()])
+
+    def loss(temperature: float) -> float:
+        return (np.logaddexp(0, logits / temperature) - targets * logits / temperature).sum()
+
+    return float(min(_TEMPERATURES, key=loss))
 
 
 def _train(
@@ -60,8 +62,8 @@ def _train(
 
     The first layer pays for the absolute size of its weights, and so leans on few, telling inputs.
     """
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-4
-    inputs, width = (features - centre) / scale, features.shape[1]
+    centre, width = features.mean(axis=0, dtype=float), features.shape[1]
+    scale = np.array([column.std(dtype=float) for column in features.T]) + 1e-4
     parameters = [
         random.normal(0, width**-0.5, (width, hidden_units)),
         np.zeros(hidden_units),
@@ -72,11 +74,12 @@ def _train(
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(labels), size=_BATCH)
-        hidden = np.maximum(inputs[rows] @ hidden_weights + hidden_bias, 0)
+        inputs = (features[rows] - centre) / scale
+        hidden = np.maximum(inputs @ hidden_weights + hidden_bias, 0)
         error = (_sigmoid(hidden @ output_weights + output_bias) - labels[rows]) / _BATCH
         hidden_error = np.outer(error, output_weights) * (hidden > 0)
         gradients = (
-            inputs[rows].T @ hidden_error + _WEIGHT_DECAY * np.sign(hidden_weights),
+            inputs.T @ hidden_error + _WEIGHT_DECAY * np.sign(hidden_weights),
             hidden_error.sum(axis=0),
             hidden.T @ error + _WEIGHT_DECAY * output_weights,
             error.sum(),
@@ -107,7 +110,6 @@ def fit_network(
     for label in (0, 1):
         rows = random.permutation(np.flatnonzero(labels == label))
         calibrating[rows[: int(len(rows) * _CALIBRATION_SHARE)]] = True
-    features = features.astype(np.float64)
     network = _train(features[~calibrating], labels[~calibrating], hidden_units, random)
     temperature = fit_temperature(network.logits(features[calibrating]), labels[calibrating])
     return replace(network, temperature=temperature)

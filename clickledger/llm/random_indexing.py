@@ -66,12 +66,12 @@ def fit_word_vectors(corpus: DataFrame, rows: int, dimensions: int) -> np.ndarra
         yield pa.record_batch({"row": used, "context": contexts})
 
     partial = corpus.select("text").mapInArrow(accumulate, "row long, context array<int>")
-    totals = [F.sum(F.col("context")[i]).alias(f"d{i}") for i in range(dimensions)]
-    used, *sums = partial.groupBy("row").agg(*totals).toArrow().columns
-    vectors = np.zeros((rows, dimensions))
-    vectors[used.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return (vectors / np.maximum(lengths, 1)).astype(np.float32)
+    totals = F.array([F.sum(F.col("context")[i]).cast("float") for i in range(dimensions)])
+    vectors = np.zeros((rows, dimensions), np.float32)
+    for batch in partial.groupBy("row").agg(totals.alias("context")).toArrow().to_batches():
+        sums = batch["context"].flatten().to_numpy().reshape(-1, dimensions)
+        vectors[batch["row"].to_numpy()] = sums / np.linalg.norm(sums, axis=1)[:, None].clip(min=1)
+    return vectors
 
 
 def pooled_size(vectors: np.ndarray) -> int:
