@@ -37,7 +37,7 @@ def build_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
     local_defaults = {
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
     for key, value in local_defaults.items():
         if is_local(spark) and spark.conf.get(key, None) is None:
