@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.journeys import into_journeys, with_visitors
 from clickledger.operators.totals import session_counts
+from clickledger.scratch import stage
 
 _EFFECTS = "channel string, removal_effect double, attributed_conversions double"
 
@@ -19,6 +20,7 @@ def markov_attribution(sessions: DataFrame, visitors: DataFrame) -> DataFrame:
     journey converted. The chain is solved from one count per pair of channels.
     """
     steps = into_journeys(with_visitors(sessions, visitors))
+    steps = stage(steps.select("journey", "came_from", "channel", "converted"), "moves")
     moves = session_counts(steps, "came_from", "channel")
     touched = steps.groupBy("channel").agg(F.count_distinct("journey").alias("journeys"))
     return touched.join(moves.groupBy().applyInPandas(_removal_effects, _EFFECTS), "channel")

@@ -16,6 +16,11 @@ HOT_KEY_ROWS = 100_000
 HOT_KEY_BUCKETS = 1 << 16
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows of plain columns take at most ``BROADCAST_BYTES`` in memory."""
     text_bytes = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
@@ -72,7 +77,8 @@ def join_children(parents: DataFrame, children: DataFrame, key: Sequence[str]) -
     children = children.dropna(subset=key)
     if _hot_buckets(children, key) is None:
         return first_per_key(parents, key).join(children, key, "left")
-    children = children.withColumn("_salt", _salt(children, key, F.lit(_most_salts(children))))
+    salts = F.lit(shuffle_partitions(children))
+    children = children.withColumn("_salt", _salt(children, key, salts))
     copies = (
         parents.select(*key, F.struct("*").alias("parent"))
         .unionByName(children.select(*key, "_salt"), allowMissingColumns=True)
@@ -112,13 +118,10 @@ def _salt(rows: DataFrame, key: list[str], salts: Column) -> Column:
     return F.pmod(F.hash(next(name for name in rows.columns if name not in key)), salts)
 
 
-def _most_salts(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hot_buckets(rows: DataFrame, key: list[str]) -> DataFrame | None:
     """Each ``_bucket`` that holds a hot key, with the ``_salts`` it needs, if there are any."""
     counts = rows.groupBy(*key).count().where(F.col("count") > HOT_KEY_ROWS)
-    salts = F.least(F.ceil(F.max("count") / HOT_KEY_ROWS), F.lit(_most_salts(rows))).cast("int")
+    needed = F.ceil(F.max("count") / HOT_KEY_ROWS)
+    salts = F.least(needed, F.lit(shuffle_partitions(rows))).cast("int")
     hot = pin(counts.groupBy(_bucket(key).alias("_bucket")).agg(salts.alias("_salts")))
     return None if hot.isEmpty() else hot

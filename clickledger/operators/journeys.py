@@ -7,7 +7,7 @@ A session without a known visitor is a journey of its own.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.operators.joins import lookup
+from clickledger.operators.joins import lookup, shuffle_partitions
 from clickledger.operators.ordering import first_per_key, number_rows
 from clickledger.scratch import pin
 
@@ -63,6 +63,21 @@ def into_journeys(touches: DataFrame) -> DataFrame:
     )
 
 
+def each_step(rows: DataFrame, id_column: str) -> DataFrame:
+    """Repeat each row for every ``step`` from the start of its ``journey`` to its ``last_step``.
+
+    A long journey is dealt out in blocks first, so that no task counts through all of it.
+    """
+    blocks = f"sequence(journey div {BLOCK_ROWS}, last_step div {BLOCK_ROWS})"
+    first = F.greatest("journey", F.col("block") * BLOCK_ROWS)
+    last = F.least("last_step", (F.col("block") + 1) * BLOCK_ROWS - 1)
+    return (
+        rows.withColumn("block", F.explode(F.expr(blocks)))
+        .repartition(shuffle_partitions(rows), id_column, "block")
+        .select(*rows.columns, F.explode(F.sequence(first, last)).alias("step"))
+    )
+
+
 def summarize_journeys(steps: DataFrame, *more: Column) -> DataFrame:
     """One row per journey, with its ends, its size and any further aggregates."""
 

@@ -81,3 +81,14 @@ def running_totals(
     }
     helpers = [_RANGE, _PLACE, *[f"{name}_carried" for name in amounts]]
     return placed.join(carried, piece).withColumns(running).drop(*helpers)
+
+
+def median_by_totals(value: str, counted: str) -> Column:
+    """An aggregate for the exact median of ``value``, null if nothing was counted.
+
+    The rows are a histogram of it, with the ``running_totals`` of the counts named ``counted``.
+    """
+    past_half = 2 * F.col(f"{counted}_so_far") - F.col(f"{counted}_in_all")
+    lower = F.min(F.when(past_half >= 0, F.col(value)))
+    upper = F.min(F.when(past_half > 0, F.col(value)))
+    return lower / 2 + upper / 2

@@ -7,7 +7,7 @@ from clickledger import policy
 from clickledger.functions.money import total
 from clickledger.functions.rates import planned_cvr, planned_lift
 from clickledger.operators.joins import lookup
-from clickledger.operators.ordering import running_totals
+from clickledger.operators.ordering import median_by_totals, running_totals
 from clickledger.operators.totals import add_up, session_counts
 from clickledger.reports.views import discount_elasticity
 
@@ -87,11 +87,9 @@ def engagement_profile(sessions: DataFrame, channels: DataFrame) -> DataFrame:
         F.sum(F.col("pages_viewed").cast("double")).alias("pages"),
     )
     counted = running_totals(histogram, [duration], {"timed": F.col("timed")}, within=group)
-    past_half = 2 * F.col("timed_so_far") - F.col("timed_in_all")
-    lower, upper = F.min(F.when(past_half >= 0, duration)), F.min(F.when(past_half > 0, duration))
     observed = counted.groupBy(*group).agg(
         F.sum("sessions").alias("sessions"),
-        (lower / 2 + upper / 2).alias("median_duration_s"),
+        median_by_totals("session_duration_s", "timed").alias("median_duration_s"),
         F.try_divide(F.sum("pages"), F.sum("paged")).alias("mean_pages"),
     )
     return observed.join(channels, "channel", "left").select(

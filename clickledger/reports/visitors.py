@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.money import dollars
 from clickledger.operators.calendar import month_of
-from clickledger.operators.journeys import hours_between, into_journeys, with_visitors
-from clickledger.operators.ordering import first_per_key
+from clickledger.operators.joins import join_parents
+from clickledger.operators.journeys import each_step, hours_between, into_journeys, with_visitors
+from clickledger.operators.ordering import first_per_key, median_by_totals, running_totals
 from clickledger.operators.totals import add_up, order_measures, orders_per_session, stack, sums
 from clickledger.scratch import pin, stage
 
@@ -22,20 +23,18 @@ def order_touches(sessions: DataFrame, orders: DataFrame, visitors: DataFrame) -
     """Each order's touches, with one column per attribution model for the share that they get.
 
     The touches are the journey of the order's session, up to that session. An order of an unknown
-    session has one touch without a ``session_id``, on its own channel and campaign.
+    session has one touch without a ``session_id``, on its own channel and campaign. Neither a very
+    long journey nor a session with very many orders is joined in one task.
     """
     steps = stage(into_journeys(with_visitors(sessions, visitors)), "journeys")
     ends = steps.selectExpr("session_id", "journey", "step as last_step", "session_ts as last_ts")
     sold = orders.select("order_id", "session_id", "channel", "campaign_id", "revenue_usd")
-    sold = pin(sold.distinct().join(ends, "session_id", "left"))
+    sold = pin(join_parents(sold.distinct(), ends, ["session_id"], skewed_like=orders))
 
     weight = F.pow(0.5, hours_between("session_ts", "last_ts") / HALF_LIFE_HOURS)
-    touches = (
-        sold.drop("session_id", "channel", "campaign_id")
-        .join(steps, "journey")
-        .where("step <= last_step")
-        .withColumn("weight", weight)
-    )
+    wanted = each_step(sold.drop("session_id", "channel", "campaign_id"), "order_id")
+    touches = join_parents(wanted, steps.drop("journey"), ["step"]).withColumn("weight", weight)
+    touches = stage(touches, "order-touches")
     weights = touches.groupBy("order_id").agg(F.sum("weight").alias("all_weights"))
     count = F.col("last_step") - F.col("journey") + 1
     is_first, is_last = F.col("step") == F.col("journey"), F.col("step") == F.col("last_step")
@@ -46,7 +45,7 @@ def order_touches(sessions: DataFrame, orders: DataFrame, visitors: DataFrame) -
     )
     shares = (is_first, is_last, 1 / count, F.col("weight") / F.col("all_weights"), by_position)
     shown = ["order_id", "revenue_usd", "channel", "campaign_id"]
-    traced = touches.join(weights, "order_id").select(
+    traced = join_parents(touches, weights, ["order_id"]).select(
         *shown,
         "session_id",
         *[share.cast("double").alias(name) for name, share in zip(ATTRIBUTION_MODELS, shares)],
@@ -71,7 +70,8 @@ def credit_by_model(touches: DataFrame) -> DataFrame:
 def conversion_paths(sessions: DataFrame, orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """Per sequence of channels: its journeys, how often and how fast they convert, and revenue.
 
-    A channel that repeats is written once. ``median_hours`` is over the converted journeys.
+    A channel that repeats is written once. ``median_hours`` is over the converted journeys. It is
+    read off running counts, so the commonest path's hours are never held by one task.
     """
     sold = orders_per_session(orders).drop("order_count")
     steps = into_journeys(with_visitors(sessions, visitors).join(sold, "session_id", "left"))
@@ -85,13 +85,17 @@ def conversion_paths(sessions: DataFrame, orders: DataFrame, visitors: DataFrame
         *sums("revenue_cents"),
     )
     hours = F.when(F.col("converted"), hours_between("started_at", "ended_at"))
-    return journeys.groupBy("path").agg(
+    histogram = journeys.groupBy("path", hours.alias("hours")).agg(
         F.count("*").alias("journeys"),
-        *sums("sessions"),
         F.count_if("converted").alias("conversions"),
-        (F.count_if("converted") / F.count("*")).alias("cvr"),
+        *sums("sessions", "revenue_cents"),
+    )
+    counted = running_totals(histogram, ["hours"], {"timed": F.col("conversions")}, within=["path"])
+    return counted.groupBy("path").agg(
+        *sums("journeys", "sessions", "conversions"),
+        (F.sum("conversions") / F.sum("journeys")).alias("cvr"),
         (F.sum("revenue_cents") / 100).alias("revenue_usd"),
-        F.median(hours).alias("median_hours"),
+        median_by_totals("hours", "timed").alias("median_hours"),
     )
 
 
@@ -103,7 +107,8 @@ def customer_cohorts(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """
     cohort = ["cohort_month", "channel", "discounted"]
     last_day = orders.agg(F.max("order_date")).first()[0]
-    known = first_per_key(orders, ["order_id"]).join(visitors.dropna(), "session_id")
+    once = first_per_key(orders, ["order_id"])
+    known = join_parents(once, visitors, ["session_id"], orders).where("visitor_id is not null")
     origin = F.struct("order_date", "order_id", "channel", F.expr("discount_pct > 0 as discounted"))
     first_order = F.min(F.min("origin")).over(Window.partitionBy("visitor_id"))
     amounts = sums("orders", "revenue_cents", "gross_margin_cents")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators.calendar import distinct_days
-from clickledger.operators.joins import with_keys, without_keys
+from clickledger.operators.joins import lookup, with_keys, without_keys
 from clickledger.operators.journeys import (
     JOURNEY_GAP_HOURS,
     TOUCH_COLUMNS,
@@ -73,8 +73,8 @@ def _within_reach(target: Warehouse, new: DataFrame, first_day: date) -> DataFra
     gap = timedelta(hours=JOURNEY_GAP_HOURS + 24)
     days = [day for day in target.days(JOURNEYS) if first_day - day < gap]
     apart = F.greatest(hours_between("ended_at", "earliest"), hours_between("latest", "started_at"))
-    stored = target.read_days(JOURNEYS, days)
-    return stored.join(spans, "visitor_id").where(apart <= JOURNEY_GAP_HOURS)
+    stored = target.read_days(JOURNEYS, days).where("visitor_id is not null")
+    return lookup(stored, spans, ["visitor_id"]).where(apart <= JOURNEY_GAP_HOURS)
 
 
 def _sessions_of(target: Warehouse, journeys: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def _sessions_of(target: Warehouse, journeys: DataFrame) -> DataFrame:
     first, last = journeys.agg(F.min("started_at").cast("date"), F.max("ended_on")).first()
     days = [day for day in target.days(TOUCHES) if first and first <= day <= last]
     inside = place("session_ts", "session_id").between(F.col("first"), F.col("last"))
-    return target.read_days(TOUCHES, days).join(bounds, "visitor_id").where(inside)
+    return lookup(target.read_days(TOUCHES, days), bounds, ["visitor_id"]).where(inside)
 
 
 def _swap(target: Warehouse, stale: DataFrame, fresh: DataFrame) -> None:

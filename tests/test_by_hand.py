@@ -80,6 +80,34 @@ def test_paths_merge_repeats_and_break_after_the_gap(spark, visitors):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_paths_median_is_the_mean_of_its_middle_two_converted_journeys(spark, shop):
+    """Four visitors buy after 1, 1, 2 and 9 days, and a fifth comes back without buying."""
+    days = [1, 1, 2, 9, 20]
+    first_visits = [session(n, 0) for n in range(5)]
+    returns = [session(n + 5, on, converted=n < 4) for n, on in enumerate(days)]
+    source = shop(
+        web_sessions=first_visits + returns,
+        session_visitors=[visit_by(n, 1 + n % 5) for n in range(10)],
+    )
+    assert rows_of(spark, source, "conversion_paths") == [("email", 5, 10, 4, 0.8, 0.0, 36.0)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_many_orders_at_the_end_of_a_long_journey_each_get_all_its_touches(spark, shop):
+    """Twenty orders of $10 follow ten sessions on a and thirty on b, all at the same moment."""
+    source = shop(
+        web_sessions=[session(n, channel="ab"[n >= 10], converted=n == 39) for n in range(40)],
+        web_orders=[order(39, order_id=f"ORD{n:07}", revenue_usd=10.0) for n in range(20)],
+        session_visitors=[visit_by(n, 1) for n in range(40)],
+    )
+    credit = {}
+    for model, *_, revenue in rows_of(spark, source, "multi_touch_attribution"):
+        credit.setdefault(model, []).append(revenue)
+    assert credit["linear"] == credit["time_decay"] == [50, 150]
+    assert (credit["first_touch"], credit["last_touch"]) == ([200, 0], [0, 200])
+
+
 def test_each_model_shares_the_order_in_its_own_way(spark, visitors):
     credit = {}
     for model, *_, revenue in rows_of(spark, visitors, "multi_touch_attribution"):

@@ -34,6 +34,7 @@ SIZE_DEPENDENT = [
     "campaign_revenue_concentration",
     "conversion_order_gaps",
     "conversion_paths",
+    "customer_cohorts",
     "daily_increment",
     "engagement_profile",
     "expected_cvr",
@@ -41,6 +42,7 @@ SIZE_DEPENDENT = [
     "fractional_credit",
     "history_build",
     "idempotent_append",
+    "journey_stream",
     "load_row_counts",
     "merge_session_revisions",
     "multi_touch_attribution",

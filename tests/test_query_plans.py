@@ -23,9 +23,10 @@ def plan(spark, awkward, capsys):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_report_or_check_pairs_all_rows_or_leaves_the_jvm(plan, name):
+def test_no_report_or_check_pairs_all_rows_gathers_a_median_or_leaves_the_jvm(plan, name):
     text = plan(name)
     assert not any(step in text for step in ("Cartesian", "NestedLoop", "Python", "Pandas"))
+    assert not re.search(r"\b(partial_)?(percentile|median)\(", text)
 
 
 def test_a_week_is_fetched_from_its_own_days_with_filters_in_the_scan(plan):
