@@ -78,7 +78,7 @@ def check_export(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Ch
     """
     bad, headers = side_by_side(
         lines.sparkSession,
-        lambda: pin(stack(bad_lines(check_lines(lines, dataset)) for dataset in datasets)),
+        lambda: pin(stack(bad_lines(lines, dataset) for dataset in datasets)),
         lambda: pin(stack(wrong_headers(lines, dataset) for dataset in datasets)),
     )
     if not headers.isEmpty():

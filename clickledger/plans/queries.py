@@ -100,7 +100,7 @@ def scan_csv_typed(spark: SparkSession, folder: str) -> DataFrame:
 def scan_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every export line that cannot be loaded, with the reason and the field."""
     lines, warehouse = read_export(spark, folder), Warehouse.scratch(spark, "rejects")
-    warehouse.replace(QUARANTINE, stack(bad_lines(check_lines(lines, d)) for d in DATASETS))
+    warehouse.replace(QUARANTINE, stack(bad_lines(lines, d) for d in DATASETS))
     return warehouse.read(QUARANTINE).select(
         "line_id", "dataset", "file_name", "line_no", "reason", "field_no", "line_text"
     )

@@ -39,7 +39,7 @@ def reload_deliveries(folder: str, files: DataFrame, warehouse: Warehouse) -> Da
     """
     files = pin(files.select("file_path", "dataset", "delivered_on"))
     lines, files = read_listed(folder, files), files.withColumnRenamed("file_path", "file_name")
-    bad = [bad_lines(check_lines(lines, dataset)) for dataset in DATASETS]
+    bad = [bad_lines(lines, dataset) for dataset in DATASETS]
     headers = [wrong_headers(lines, dataset, allow_quotes=False) for dataset in DATASETS]
     warehouse.replace(QUARANTINE, stack([*bad, *headers]))
     counts = _counts(files, lines, warehouse.read(QUARANTINE))

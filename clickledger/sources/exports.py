@@ -27,6 +27,20 @@ _SPELLINGS = {
     "double": r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)",
 }
 
+# The usual spellings, which are valid without a cast to prove it. 29 February is not among them.
+_PLAIN_DATE = (
+    r"[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_PLAIN_SPELLINGS = {
+    "string": r'[^",]++',
+    "date": _PLAIN_DATE,
+    "timestamp_ntz": _PLAIN_DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+    "boolean": _SPELLINGS["boolean"],
+    "bigint": r"[0-9]{1,18}+",
+    "double": r"[0-9]{1,18}+(?:\.[0-9]++)?+",
+}
+
 # Possessive quantifiers keep long fields off the regex stack.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = f",({_QUOTED}|[^,]*+)"
@@ -128,8 +142,16 @@ def good_lines(checked: DataFrame) -> DataFrame:
     return good.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
 
 
-def bad_lines(checked: DataFrame) -> DataFrame:
-    """The other checked lines, as rows for the quarantine."""
+def bad_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """The dataset's lines that cannot be loaded, as rows for the quarantine.
+
+    One pattern clears the lines that are plainly good, so only the few others are split and typed.
+    """
+    plain = ",".join(
+        f"(?:{_PLAIN_SPELLINGS[field.dataType.simpleString()]}){'?' if field.nullable else ''}"
+        for field in dataset.schema
+    )
+    checked = check_lines(lines.where(~F.col("line_text").rlike(rf"\A{plain}\z")), dataset)
     return checked.where("reason is not null").select(*tables.QUARANTINE.schema.names)
 
 

@@ -9,7 +9,13 @@ from datetime import date, datetime
 
 import pytest
 
-from clickledger.sources.exports import CAMPAIGN_EXPORT, ORDER_EXPORT, SESSION_EXPORT, check_lines
+from clickledger.sources.exports import (
+    CAMPAIGN_EXPORT,
+    ORDER_EXPORT,
+    SESSION_EXPORT,
+    bad_lines,
+    check_lines,
+)
 from clickledger.sources.tables import EXPORT_LINES
 from tests.shop import campaign, csv_line, export_lines, order, session, values
 
@@ -78,3 +84,16 @@ def test_every_line_gets_the_right_verdict_and_values(shop, dataset, row):
     found = values(checked, "line_no", "reason", "field_no", *names)
     for line, (_, reason, field_no, *typed) in zip(lines, found, strict=True):
         assert (reason, field_no, None if reason else typed) == judge(line, dataset.schema), line
+    refused = bad_lines(source.read(EXPORT_LINES), dataset)
+    assert values(refused, "line_no", "reason", "field_no") == [row[:3] for row in found if row[1]]
+
+
+def test_exactly_the_days_that_no_calendar_has_are_refused(shop):
+    days = [f"{y}-{m:02}-{d:02}" for y in (2023, 2024) for m in range(14) for d in range(33)]
+    lines = [csv_line(order(1), order_date=text) for text in days]
+    source = shop(export_lines=export_lines({"orders-1.csv": lines}))
+
+    refused = bad_lines(source.read(EXPORT_LINES), ORDER_EXPORT)
+    expected = {line for line in lines if judge(line, ORDER_EXPORT.schema)[0]}
+    assert len(lines) - len(expected) == 365 + 366
+    assert {row.line_text for row in refused.collect()} == expected
