@@ -1,5 +1,7 @@
 """Findings in a text, as arrays of (kind, start, end) in code points with the end excluded."""
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,27 @@ def _covered(findings: DataFrame) -> DataFrame:
     )
 
 
+def _masked(text: Column, ranges: Column, mask: str) -> Column:
+    """The text with each range replaced by ``mask``, in time linear in its length.
+
+    Spark finds a character by counting from the start of its string, once for every range. So the
+    text is cut in UTF-32, where each character has four bytes.
+    """
+
+    def cut(wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            encoded = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            # Without a mark of its own, a piece would lose a U+FEFF at its start.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), encoded), "UTF-32")
+
+        starts = F.array_prepend(ranges["end"], 0)
+        ends = F.array_append(ranges["start"], F.length(text))
+        return F.array_join(F.zip_with(starts, ends, piece), mask)
+
+    # As a function's argument, the text is encoded once and not for every piece.
+    return F.transform(F.array(F.encode(text, "UTF-32")), cut)[0]
+
+
 def redact(documents: DataFrame, findings: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """The documents with each stretch that ``findings`` (doc_id, text_hash, spans) cover masked.
 
@@ -42,12 +65,7 @@ def redact(documents: DataFrame, findings: DataFrame, mask: str = "[REDACTED]")
     masks = stage(_covered(findings), "redactions")
     masks = broadcast_if_small(masks, 32 * F.size("ranges"))
     text, ranges = documents["text"], masks["ranges"]
-    between = F.zip_with(
-        F.array_prepend(ranges["end"], 0),
-        F.array_append(ranges["start"], F.length(text)),
-        lambda start, end: F.substring(text, start + 1, end - start),
-    )
-    masked = F.array_join(between, mask)
+    masked = _masked(text, ranges, mask)
     changed = {"text": masked, "n_chars": F.length(masked)}
 
     def column(name: str) -> Column:

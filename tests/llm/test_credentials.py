@@ -30,6 +30,7 @@ MASKED = [
     ("at postgres://kim:tulip7@db.example.org/shop now", "at # now"),
     ("at postgres://db.example.org/shop now", "at postgres://db.example.org/shop now"),
     (f'é token = "{"0a" * 20}" é', 'é #" é'),
+    (f"\ufeff{ACCESS_ID}\ufeff\ufffe\0 {ACCESS_ID}", "\ufeff#\ufeff\ufffe\0 #"),
     ("", ""),
     (None, None),
 ]
@@ -74,3 +75,9 @@ def test_spans_name_the_parts_in_order(findings):
         ["access", "key"],
         ["assign", "hex"],
     ]
+
+
+def test_a_long_dump_of_keys_is_masked_whole(spark, corpus):
+    dump = [(1, "é 0123456789abcdef word " * 40_000)]
+    documents = read_table(spark, corpus(documents=dump), "documents")
+    assert redact(documents, find_secrets(documents), "#").first().text == "é # word " * 40_000
