@@ -25,6 +25,9 @@ from clickledger.scratch import stage
 # An identifier of no known kind speaks against a pattern, but less than one of another kind.
 UNKNOWN_WEIGHT = 0.25
 
+# The seed of Spark's xxhash64, which names the examples that a caller gives.
+_SEED = 42
+
 _MENTION = pa.struct(
     {
         "kind": pa.string(),
@@ -55,7 +58,13 @@ def _mentions(text: str) -> list[tuple]:
 
 
 def _instance(value: str) -> int:
-    return xxhash.xxh3_64_intdigest(value.lower().encode()) >> 1
+    return xxhash.xxh64_intdigest(value.lower().encode(), _SEED) >> 1
+
+
+def _certain(instances: DataFrame) -> DataFrame:
+    """Each of the ``instances`` (instance, kind) that has a kind, once and fully believed."""
+    kinds = instances.dropna().groupBy("instance").agg(F.min("kind").alias("kind"))
+    return kinds.withColumn("belief", F.lit(1.0))
 
 
 def scan_mentions(documents: DataFrame) -> DataFrame:
@@ -90,19 +99,32 @@ def _score_instances(edges: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def bootstrap(
-    scanned: DataFrame, turns: int = 3, min_confidence: float = 0.7, min_support: int = 5
+    scanned: DataFrame,
+    examples: DataFrame | None = None,
+    turns: int = 3,
+    min_confidence: float = 0.7,
+    min_support: int = 5,
 ) -> Lexicon:
     """Learn patterns and identifiers from the result of ``scan_mentions``.
 
     A pattern is trusted for a kind if it frames ``min_support`` different identifiers of it, and
     these make up ``min_confidence`` of what it frames. Copies of a text add no evidence. ``turns``
     is how many steps away from a seed a discovery may be; more find more, and drift further.
+
+    ``examples`` (value, kind) are further seeds, such as some known customer numbers, and are among
+    the lexicon's instances. Letter case is ignored, as are examples with a null; one given under
+    several kinds takes the first in text order.
     """
     if turns < 1:
         raise ValueError("bootstrapping takes at least one turn")
     mentions = scanned.select(F.inline("mentions"))
-    known = mentions.where("kind is not null").groupBy("instance").agg(F.min("kind").alias("kind"))
-    known = stage(known.withColumn("belief", F.lit(1.0)), "seeds")
+    known = stage(_certain(mentions.select("instance", "kind")), "seeds")
+    given = known.limit(0)
+    if examples is not None:
+        instance = F.shiftrightunsigned(F.xxhash64(F.lower("value")), 1).alias("instance")
+        given = _certain(examples.where("value is not null").select(instance, "kind"))
+        given = stage(given.join(known, "instance", "left_anti"), "examples")
+        known = known.unionByName(given)
     edges = mentions.select("instance", F.explode("patterns").alias("pattern"))
     edges = stage(edges.distinct(), "edges")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
@@ -119,20 +141,22 @@ def bootstrap(
         if discovered == before:
             break
         beliefs = known.unionByName(new)
-    return Lexicon(trusted, new)
+    return Lexicon(trusted, new.unionByName(given))
 
 
-def find_personal_data(documents: DataFrame, **learning: float) -> DataFrame:
-    """The personal data in ``documents`` (doc_id, text); ``learning`` goes to ``bootstrap``.
+def find_personal_data(
+    documents: DataFrame, examples: DataFrame | None = None, **learning: float
+) -> DataFrame:
+    """The personal data in ``documents`` (doc_id, text); the other arguments go to ``bootstrap``.
 
     Returns one row per document row: ``doc_id``, ``text_hash`` and ``spans``, which ``redact``
-    takes. Seeds come first, by kind and then start. Discoveries follow likewise, with kinds such
-    as ``phone_like``, and are marked wherever they stand. Null and empty texts have no spans, and
-    repeated rows each get the same. Long texts are read whole, in linear time. Other columns and
-    rows without an id are ignored, and no rows give no rows.
+    takes. What its form gives away comes first, by kind and then start. Examples and discoveries
+    follow likewise, with kinds such as ``phone_like``, and are marked wherever they stand. Null and
+    empty texts have no spans, and repeated rows each get the same. Long texts are read whole, in
+    linear time. Other columns and rows without an id are ignored, and no rows give no rows.
     """
     scanned = scan_mentions(documents)
-    instances = broadcast_if_small(bootstrap(scanned, **learning).instances)
+    instances = broadcast_if_small(bootstrap(scanned, examples, **learning).instances)
     span = F.struct(F.concat("kind", F.lit("_like")).alias("kind"), "start", "end")
     discoveries = (
         scanned.select(*TEXT_KEY, F.inline("mentions"))

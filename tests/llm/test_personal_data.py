@@ -72,3 +72,16 @@ def test_discoveries_are_masked_everywhere_and_copies_teach_nothing(spark, corpu
         "ring us on Monday",
         "order #",
     ]
+
+
+def test_examples_of_a_new_kind_teach_its_patterns(spark, corpus):
+    numbered = [f"her passport is ZZ{n:06} {prose(n, 5)}" for n in range(30)]
+    texts = ["ZZ000029 was lost", "shelf ZZ999999", *numbered]
+    documents = read_table(spark, corpus(documents=list(enumerate(texts))), "documents")
+    known = [(f"zz{n:06}", "passport") for n in range(20)]
+    odd = [(None, "passport"), ("ZZ999999", None), ("ZZ000000", "visa"), ("unseen-1", "passport")]
+    examples = spark.createDataFrame(known * 2 + odd, "value string, kind string")
+
+    assert find_personal_data(documents).where("size(spans) > 0").isEmpty()
+    kinds = dict(rows_of(find_personal_data(documents, examples).select("doc_id", "spans.kind")))
+    assert kinds == {n: [] if n == 1 else ["passport_like"] for n in range(len(texts))}
