@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.joins import look_up
 from clickledger.scratch import stage
 
 
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass points every node at its smallest neighbour's smallest neighbour and moves its other
     edges there, until only stars are left. That takes a polylogarithmic number of passes and never
     adds an edge (Liu and Tarjan, "Simple concurrent labeling algorithms for connected components").
-    No node's neighbours are gathered, and Spark splits the joins on a large star's centre.
+    No node's neighbours are gathered, and the edges at a large star's centre are salted.
     """
     edges = edges.select(*_directed("left", "right")).where("node != parent")
     edges = stage(edges, "component-edges")
@@ -39,9 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         best = stage(edges.groupBy("node").agg(F.min("parent").alias("best")), "component-best")
         above = best.select(F.col("node").alias("parent"), F.col("best").alias("grandparent"))
         is_best = F.col("parent") == F.col("best")
+        with_best = look_up(edges, best, "node", spread_by="parent")
         moved = (
-            edges.join(best, "node")
-            .join(above, "parent", "left")
+            look_up(with_best, above, "parent", spread_by="node")
             .select(
                 F.when(is_best, F.col("node")).otherwise(F.col("best")).alias("left"),
                 F.coalesce("grandparent", "parent").alias("right"),
