@@ -97,13 +97,12 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], window: int, memory: int) ->
 
 def _split_crowded(fragments: DataFrame, window: int) -> DataFrame:
     """Like ``_sort_shard``, for routes too large for a task: each window goes its own way."""
-    windows = fragments.withColumn(
-        "start", F.explode(F.sequence(F.lit(0).cast("long"), F.length("bytes") - window))
-    ).select(
-        _digest(),
-        "first_id",
-        "start",
-        F.substring("bytes", F.col("start") + 1, window).alias("window"),
+    starts = F.sequence(F.lit(0).cast("long"), F.length("bytes") - window)
+    windows = (
+        fragments.select(_digest(), "first_id", "bytes")
+        .withColumn("start", F.explode(starts))
+        .withColumn("window", F.substring("bytes", F.col("start") + 1, window))
+        .drop("bytes")
     )
     earliest = windows.groupBy("window").agg(F.min("first_id").alias("earliest"))
     span = F.struct("start", (F.col("start") + window).alias("end"))
