@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.buffers import changes, cut_out, eight_bytes, mix, ranges, utf8
-from clickledger.llm.joins import shuffle_partitions
 from clickledger.llm.parcels import PARCELS, Post
+from clickledger.operators.joins import shuffle_partitions
 
 BLOCK_BYTES = 3 << 20
 MAX_WINDOWS = 1024

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.buffers import changes, offsets_of
 from clickledger.llm.components import merge_roots
-from clickledger.llm.joins import broadcast_if_small, shuffle_partitions
+from clickledger.llm.joins import broadcast_if_small
+from clickledger.operators.joins import shuffle_partitions
 from clickledger.scratch import stage
 
 PAIR_ROWS = 100_000

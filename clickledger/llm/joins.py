@@ -11,11 +11,6 @@ _ROW_BYTES = 48
 _SALTS = 4096
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def broadcast_if_small(staged: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     """Measure a staged table, and mark it for broadcast if it is under ``BROADCAST_BYTES``.
 
