@@ -4,8 +4,12 @@ Each line is in one of six hidden states: it opens or continues a turn of the sy
 the assistant. What is seen is its speaker marker, if any, and a few traits of the line. Viterbi
 decoding weighs these against the order in which roles take turns, and so finds the roles of named
 or unmarked speakers, and leaves a line such as "Note: ..." in the turn that it belongs to.
+
+A conversation too long for one row may come in parts. Only their summaries meet in one task, to
+settle the markers and the states at the cuts, so each part is decoded as it would be in the whole.
 """
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -15,12 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from clickledger.llm.buffers import offsets_of, slices
-from clickledger.llm.hidden_markov import HiddenMarkovModel
+from clickledger.llm.hidden_markov import FREE, HiddenMarkovModel, join_ends
+from clickledger.llm.joins import broadcast_if_small
+from clickledger.scratch import stage
 
 ROLES = ("system", "user", "assistant")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -45,6 +51,7 @@ _MARKER_STYLES = (
 _MARKER = re.compile(rf"(?:\[[\d:/ -]+\] )?(?:{'|'.join(_MARKER_STYLES)}) ?")
 _SLICE_BYTES = 1 << 21
 _TRUST_IN_CORPUS = 0.8
+_PART_KEY = ("conv_id", "part")
 
 _CHAT = pa.struct(
     {
@@ -91,13 +98,24 @@ class _Line(NamedTuple):
     new_paragraph: bool
 
 
-def _lines(transcript: str) -> list[_Line]:
+class _Context(NamedTuple):
+    """What a part must know of its conversation. The defaults are those of a whole transcript."""
+
+    style: int | None
+    cue_of: dict[str, int]
+    opens: bool = True
+    after_blank: bool = True
+    after_question: bool = False
+    ends: tuple[int, int] = (FREE, FREE)
+
+
+def _lines(transcript: str, after_blank: bool = True) -> list[_Line]:
     """The lines of a transcript. Inside a closed code fence nothing is a marker or a paragraph."""
     raw = transcript.split("\n")
     fences = [number for number, line in enumerate(raw) if line.count("```") % 2]
     blocks = zip(fences[::2], fences[1::2])
     fenced = {number for first, last in blocks for number in range(first + 1, last + 1)}
-    lines, start, after_blank = [], 0, True
+    lines, start = [], 0
     for number, line in enumerate(raw):
         blank, end = not line.strip(), start + len(line)
         if marker := number not in fenced and _MARKER.match(line):
@@ -110,34 +128,45 @@ def _lines(transcript: str) -> list[_Line]:
     return lines
 
 
-def _style(lines: list[_Line]) -> int | None:
+def _markers(lines: list[_Line]) -> Counter:
+    """How many lines have each style and label, or none, in the order of their first lines."""
+    return Counter((line.style, line.label) for line in lines)
+
+
+def _style(markers: Counter) -> int | None:
     """A transcript keeps to one style of marker.
 
     It is that of its first role label, or else of its first line, or else one with two labels.
     """
-    markers = dict.fromkeys((line.style, line.label) for line in lines if line.style)
-    labels_per_style = Counter(style for style, _ in markers)
+    labels_per_style = Counter(style for style, _ in markers if style)
     shared = next((style for style, count in labels_per_style.items() if count > 1), None)
-    return next((line for line in lines if line.label in _ROLE_OF), lines[0]).style or shared
+    first = next((style for style, _ in markers), None)
+    return next((style for style, label in markers if label in _ROLE_OF), first) or shared
 
 
-def _cues(lines: list[_Line]) -> list[Cue]:
-    """Classify each line's marker against the rest of its transcript.
+def _speakers(markers: Counter) -> _Context:
+    """The style of a whole transcript, and the cue of each of its speakers' labels.
 
     The commonest unknown labels in the transcript's style may stand for roles that are not named.
     """
-    style = _style(lines)
-    labels = Counter(line.label for line in lines if style and line.style == style)
+    style = _style(markers)
+    labels = Counter({label: n for (own, label), n in markers.items() if style and own == style})
     cue_of = {label: Cue(_ROLE_OF[label]) for label in labels if label in _ROLE_OF}
     unnamed = len({Cue.USER, Cue.ASSISTANT} - set(cue_of.values()))
     common = [label for label, _ in labels.most_common() if label not in cue_of][:unnamed]
     name_cues = (Cue.FIRST_NAME, Cue.SECOND_NAME) if len(common) == 2 else (Cue.ONLY_NAME,)
     cue_of.update(zip((label for label in labels if label in common), name_cues))
+    return _Context(style, cue_of)
+
 
-    def cue(line: _Line) -> Cue:
+def _cues(lines: list[_Line], context: _Context) -> list[int]:
+    """Classify each line's marker against the rest of its conversation."""
+    style, cue_of = context.style, context.cue_of
+
+    def cue(line: _Line) -> int:
         if style and line.style == style and line.label in cue_of:
             return cue_of[line.label]
-        if style and line is lines[0]:
+        if style and context.opens and line is lines[0]:
             return Cue.PREAMBLE
         if line.new_paragraph and not style:
             return Cue.PARAGRAPH
@@ -146,24 +175,40 @@ def _cues(lines: list[_Line]) -> list[Cue]:
     return list(map(cue, lines))
 
 
-def _observe(transcripts: list[str]) -> tuple[list[list[_Line]], np.ndarray, np.ndarray]:
-    """Each transcript's lines, the features of all lines, and where each transcript's begin."""
-    parsed, features = list(map(_lines, transcripts)), []
-    for transcript, lines in zip(transcripts, parsed, strict=True):
-        asked = False
-        for line, cue in zip(lines, _cues(lines) if lines else (), strict=True):
+def _observe(
+    transcripts: list[str], contexts: list[str | None]
+) -> tuple[list[list[_Line]], np.ndarray, np.ndarray, np.ndarray]:
+    """Each transcript's lines, all lines' features, where each one's begin, and its given states.
+
+    A part has its ``_Context`` as JSON, and a whole transcript has none.
+    """
+    parsed, features, ends = [], [], []
+    for transcript, given in zip(transcripts, contexts, strict=True):
+        if given:
+            context = _Context(*json.loads(given))
+            lines = _lines(transcript, context.after_blank)
+        else:
+            lines = _lines(transcript)
+            context = _speakers(_markers(lines))
+        asked = context.after_question
+        for line, cue in zip(lines, _cues(lines, context), strict=True):
             size = line.end - line.body
             width = (size >= 16) + (size >= 64) + (size >= 256)
-            features += (cue.value, 2 if asked else line.new_paragraph, width)
+            features += (int(cue), 2 if asked else line.new_paragraph, width)
             asked = transcript.endswith("?", line.start, line.end)
-    return parsed, np.array(features, np.int8).reshape(-1, 3), offsets_of(list(map(len, parsed)))
+        parsed.append(lines)
+        ends.append(context.ends)
+    offsets = offsets_of(list(map(len, parsed)))
+    return parsed, np.array(features, np.int8).reshape(-1, 3), offsets, np.array(ends)
 
 
 def _turns(transcript: str, lines: list[_Line], states: list[int]) -> Iterator[tuple[str, str]]:
-    opening = [number for number, state in enumerate(states) if state < len(ROLES)]
+    opening = [number for number, state in enumerate(states) if state < len(ROLES) or not number]
     for first, following in pairwise([*opening, len(lines)]):
-        text = transcript[lines[first].body : lines[following - 1].end]
-        yield ROLES[states[first]], text.rstrip().removesuffix(TURN_END).strip("\n")
+        continued, role = divmod(states[first], len(ROLES))
+        start = lines[first].start if continued else lines[first].body
+        text = transcript[start : lines[following - 1].end]
+        yield ROLES[role], text.rstrip().removesuffix(TURN_END).strip("\n")
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
@@ -187,11 +232,101 @@ def _transcript() -> Column:
     return F.replace(F.coalesce("transcript", F.lit("")), F.lit("\r\n"), F.lit("\n"))
 
 
+def _outline(text: str) -> str:
+    """A part's markers, and whether it ends in a blank line and in a question, as JSON."""
+    lines = _lines(text)
+    asked = bool(lines) and text.endswith("?", lines[-1].start, lines[-1].end)
+    return json.dumps([list(_markers(lines).items()), not text.rpartition("\n")[2].strip(), asked])
+
+
+def _settle_speakers(parts: pa.Table) -> pa.Table:
+    """The ``_context`` of each part of one conversation that is not blank, from their outlines."""
+    parts = parts.sort_by("part")
+    markers, places, after_blank, after_question = Counter(), {}, True, False
+    for number, outline in enumerate(parts["outline"]):
+        own, blank, asked = json.loads(outline.as_py())
+        if own:
+            places[number] = (not markers, after_blank, after_question)
+            markers.update({tuple(marker): n for marker, n in own})
+            after_question = asked
+        after_blank = blank
+    style, cue_of, *_ = _speakers(markers)
+    contexts = [json.dumps(_Context(style, cue_of, *place)) for place in places.values()]
+    keys = parts.select(_PART_KEY).take(pa.array(list(places), pa.int64()))
+    return keys.append_column("_context", pa.array(contexts, pa.string()))
+
+
+def _join_parts(parts: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join a table that has each part at most once. Null ids count as one conversation."""
+    keyed = table.withColumn("_key", F.struct(*_PART_KEY)).drop(*_PART_KEY)
+    keyed = broadcast_if_small(stage(keyed, "chat-parts"), F.octet_length(F.to_json(F.struct("*"))))
+    return parts.join(keyed, F.struct(*_PART_KEY) == F.col("_key"), how).drop("_key")
+
+
+def _observe_parts(transcripts: DataFrame) -> DataFrame | None:
+    """``_context`` and line ``features`` of the parts of conversations with several, if any."""
+
+    @F.arrow_udf("string")
+    def outline(texts: pa.Array) -> pa.Array:
+        return pa.array([_outline(text.as_py()) for text in texts], pa.string())
+
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array, contexts: pa.Array) -> pa.Array:
+        seen = (_observe([text.as_py()], [own.as_py()])[1] for text, own in zip(texts, contexts))
+        return pa.array([rows.tobytes() for rows in seen], pa.binary())
+
+    several = F.count("*").over(Window.partitionBy("conv_id")) > 1
+    keys = transcripts.select(*_PART_KEY, several.alias("several")).where("several").drop("several")
+    if keys.isEmpty():
+        return None
+    parts = _join_parts(transcripts.select(*_PART_KEY, "transcript"), keys, "left_semi")
+    contexts = (
+        parts.select(*_PART_KEY, outline(_transcript()).alias("outline"))
+        .groupBy("conv_id")
+        .applyInArrow(_settle_speakers, keys.withColumn("_context", F.lit("")).schema)
+    )
+    seen = features(_transcript(), "_context").alias("features")
+    observed = _join_parts(transcripts, contexts, "inner").select(*_PART_KEY, "_context", seen)
+    return stage(observed, "chat-features")
+
+
+def _in_context(
+    transcripts: DataFrame, observed: DataFrame | None, model: HiddenMarkovModel
+) -> DataFrame:
+    """Add ``_context``, with the states in which the conversation's best path crosses the cuts."""
+    if observed is None:
+        return transcripts.withColumn("_context", F.lit(None).cast("string"))
+    states = len(model.tables[0])
+
+    @F.arrow_udf("array<double>")
+    def crossing(features: pa.Array) -> pa.Array:
+        seen = (np.frombuffer(own, np.int8).reshape(-1, 3) for own in features.to_pylist())
+        return pa.array([model.crossing(rows).ravel() for rows in seen], pa.list_(pa.float64()))
+
+    def settle_ends(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("part")
+        crossings = parts["crossing"].combine_chunks().flatten().to_numpy()
+        joined = join_ends(crossings.reshape(-1, states + 1, states))
+        contexts = [
+            json.dumps(_Context(*json.loads(context))._replace(ends=ends))
+            for context, ends in zip(parts["_context"].to_pylist(), joined, strict=True)
+        ]
+        return parts.select(_PART_KEY).append_column("_context", pa.array(contexts))
+
+    contexts = (
+        observed.select(*_PART_KEY, "_context", crossing("features").alias("crossing"))
+        .groupBy("conv_id")
+        .applyInArrow(settle_ends, observed.drop("features").schema)
+    )
+    return _join_parts(transcripts, contexts, "left")
+
+
 def _count_paths(transcripts: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                counts = model.counts(*_observe(batch["text"][part].to_pylist())[1:])
+                raw, contexts = (batch[name][part].to_pylist() for name in ("text", "_context"))
+                counts = model.counts(*_observe(raw, contexts)[1:])
                 yield pa.record_batch({"cell": np.arange(len(counts)), "n": counts})
 
     totals = np.zeros(sum(table.size for table in model.tables))
@@ -201,33 +336,48 @@ def _count_paths(transcripts: DataFrame, model: HiddenMarkovModel) -> np.ndarray
     return totals
 
 
-def fit_role_model(transcripts: DataFrame, passes: int = 2) -> HiddenMarkovModel:
-    """Adapt ``PRIOR`` to the ``transcript`` of all rows by Viterbi training, without labels."""
-    only_text = transcripts.select(_transcript().alias("text"))
+def fit_role_model(
+    transcripts: DataFrame, passes: int = 2, in_parts: bool = False
+) -> HiddenMarkovModel:
+    """Adapt ``PRIOR`` to the ``transcript`` of all rows by Viterbi training, without labels.
+
+    For ``in_parts``, see ``format_chats``.
+    """
+    observed = _observe_parts(transcripts) if in_parts else None
     model = PRIOR
     for _ in range(passes):
-        model = PRIOR.adapted(_count_paths(only_text, model), _TRUST_IN_CORPUS)
+        placed = _in_context(transcripts, observed, model)
+        texts = placed.select(_transcript().alias("text"), "_context")
+        model = PRIOR.adapted(_count_paths(texts, model), _TRUST_IN_CORPUS)
     return model
 
 
-def format_chats(transcripts: DataFrame, model: HiddenMarkovModel = PRIOR) -> DataFrame:
+def format_chats(
+    transcripts: DataFrame, model: HiddenMarkovModel = PRIOR, in_parts: bool = False
+) -> DataFrame:
     """Add ``turns`` (role, text), ``chat`` and ``assistant_spans`` to rows with a ``transcript``.
 
     All rows and other columns stay, and columns with these names are replaced. A null or blank
     transcript has no turns and an empty chat. Of equally likely roles the first in ``ROLES`` wins.
     Long transcripts are read whole, repeated rows are each formatted, and no rows give no rows.
+
+    With ``in_parts``, the rows of one ``conv_id`` are one transcript, in the order of their
+    distinct ``part`` numbers. Each cut stands for a line break outside any code fence. Lines get
+    the roles that they have uncut, and a turn across a cut goes on as the next part's first.
     """
 
     @F.arrow_udf(from_arrow_type(_CHAT))
-    def canonical_chat(batch: pa.Array) -> pa.Array:
+    def canonical_chat(batch: pa.Array, contexts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(batch, _SLICE_BYTES):
             raw = batch[part].to_pylist()
-            parsed, features, offsets = _observe(raw)
-            paths = np.split(model.viterbi(features, offsets), offsets[1:-1])
+            parsed, features, offsets, ends = _observe(raw, contexts[part].to_pylist())
+            paths = np.split(model.viterbi(features, offsets, ends), offsets[1:-1])
             chats = [list(_turns(*one)) for one in zip(raw, parsed, map(list, paths), strict=True)]
             parts.append(pa.array([(turns, *render(turns)) for turns in chats], _CHAT))
         return pa.concat_arrays(parts)
 
-    formatted = canonical_chat(_transcript())
-    return transcripts.withColumns({field.name: formatted[field.name] for field in _CHAT})
+    placed = _in_context(transcripts, _observe_parts(transcripts) if in_parts else None, model)
+    formatted = canonical_chat(_transcript(), "_context")
+    columns = {field.name: formatted[field.name] for field in _CHAT}
+    return placed.withColumns(columns).drop("_context")

@@ -2,14 +2,31 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
+# In place of a state: nothing comes before a sequence, or its last state is not given.
+FREE = -1
+
 
 def _shares(weights: np.ndarray) -> np.ndarray:
     return weights / np.maximum(weights.sum(axis=-1, keepdims=True), np.finfo(float).tiny)
 
 
+def join_ends(crossings: np.ndarray) -> list[tuple[int, int]]:
+    """The state before and the last state of consecutive pieces, on the best path through all."""
+    best, came_from = crossings[0][FREE], []
+    for crossing in crossings[1:]:
+        paths = best[:, None] + crossing[:FREE]
+        came_from.append(paths.argmax(axis=0))
+        best = paths.max(axis=0)
+    lasts = [int(best.argmax())]
+    for origins in reversed(came_from):
+        lasts.append(int(origins[lasts[-1]]))
+    return list(pairwise([FREE, *reversed(lasts)]))
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """Probabilities: of the first state, of each state after each, and of each feature's values."""
@@ -21,38 +38,58 @@ class HiddenMarkovModel:
         """A model from tables whose rows need not add up to one."""
         return cls(tuple(_shares(np.array(table, float)) for table in tables))
 
-    def viterbi(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _log_chances(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each state after each or after ``FREE``, and of each row's features in each state."""
+        with np.errstate(divide="ignore"):
+            start, transition, *emissions = map(np.log, self.tables)
+        scores = sum(table.T[values] for table, values in zip(emissions, features.T, strict=True))
+        return np.vstack([transition, start]), scores
+
+    def crossing(self, features: np.ndarray) -> np.ndarray:
+        """The best score through one sequence, by the state before it and by its last state."""
+        entering, scores = self._log_chances(features)
+        best = entering + scores[0]
+        for score in scores[1:]:
+            best = (best[:, :, None] + entering[:FREE]).max(axis=1) + score
+        return best
+
+    def viterbi(
+        self, features: np.ndarray, offsets: np.ndarray, ends: np.ndarray | None = None
+    ) -> np.ndarray:
         """The likeliest state of each row of ``features``, whose sequences begin at ``offsets``.
 
+        ``ends`` may give each sequence the state before it and its last state; see ``join_ends``.
         All sequences advance together, so a batch takes as many steps as its longest has rows.
         """
-        with np.errstate(divide="ignore"):
-            start, transition, *emissions = map(np.log, self.tables)
-        scores = sum(table.T[values] for table, values in zip(emissions, features.T, strict=True))
+        entering, scores = self._log_chances(features)
+        ends = np.full((len(offsets) - 1, 2), FREE) if ends is None else ends
         lengths = np.diff(offsets)
         longest_first = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
         firsts, lengths = offsets[longest_first], lengths[longest_first]
         running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        before, last = ends[longest_first].T
 
         came_from = np.zeros(scores.shape, np.int8)
-        scores[firsts] += start
+        scores[firsts] += entering[before]
         for step in range(1, len(running)):
             rows = firsts[: running[step]] + step
-            paths = scores[rows - 1, :, None] + transition
+            paths = scores[rows - 1, :, None] + entering[:FREE]
             came_from[rows] = paths.argmax(axis=1)
             scores[rows] += paths.max(axis=1)
         states = scores.argmax(axis=1)
+        states[(firsts + lengths - 1)[last != FREE]] = last[last != FREE]
         for step in range(len(running) - 1, 0, -1):
             rows = firsts[: running[step]] + step
             states[rows - 1] = came_from[rows, states[rows]]
         return states
 
-    def counts(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def counts(self, features: np.ndarray, offsets: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often the likeliest paths use each cell of the tables, all in one flat array."""
-        states = self.viterbi(features, offsets)
-        first = np.isin(np.arange(len(states)), offsets)
-        later = np.flatnonzero(~first)
-        events = [(states[first],), (states[later - 1], states[later])]
+        states = self.viterbi(features, offsets, ends)
+        before, filled = np.roll(states, 1), np.flatnonzero(np.diff(offsets))
+        before[offsets[filled]] = ends[filled, 0]
+        first = before == FREE
+        events = [(states[first],), (before[~first], states[~first])]
         events += [(states, values) for values in features.T]
         return np.concatenate(
             [
