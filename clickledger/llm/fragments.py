@@ -6,17 +6,16 @@ cannot be repeated in another, and is left behind. Any other is routed to the sm
 document with its anchor. Along a copied passage that id stays the same, so its windows travel
 together as long fragments.
 
-Blocks of documents ask buckets of hashes about their anchors. Equal questions are merged at every
-hop on the way, so even a passage in a third of the corpus reaches a bucket a few hundred times.
+Each block of documents lists an anchor once, so even a passage in every document makes only one
+row per anchor and block.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.buffers import changes, cut_out, eight_bytes, mix, ranges, utf8
-from clickledger.llm.parcels import PARCELS, Post
 from clickledger.operators.joins import shuffle_partitions
 
 BLOCK_BYTES = 3 << 20
@@ -25,9 +24,8 @@ MAX_WINDOWS = 1024
 _CHUNK = 1 << 15
 # Fragments also begin at one anchor in so many, which makes those of equal passages equal.
 _CUT_SPACING = 16
-
-# The fields of a record about an anchor.
-_KEY, _FIRST_ID, _SHARED, _ASKER = range(4)
+_BLOCKS_PER_TASK = 4
+_ANCHORS = "key long, first_id long, block long, shared boolean"
 
 
 def _smallest_hashes(data: np.ndarray, window: int) -> np.ndarray:
@@ -72,66 +70,54 @@ class _Block:
         self.keys = (hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF
 
 
-def _earliest(keys: np.ndarray, ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A column of key, smallest id and whether it is shared per key; and each input's column."""
+def _distinct_anchors(keys: np.ndarray, ids: np.ndarray, block: int) -> pa.Table:
+    """Each key of a block once, with its smallest id and whether another id has it too.
+
+    Rows of one id stay together, which lets the shuffle compress them.
+    """
     order = keys.argsort()
-    new = changes(keys[order])
-    firsts, columns = np.flatnonzero(new), np.empty(len(keys), np.int64)
-    columns[order] = new.cumsum() - 1
-    ids = ids[order]
+    keys, ids = keys[order], ids[order]
+    firsts = np.flatnonzero(changes(keys))
     smallest = np.minimum.reduceat(ids, firsts)
-    several = np.maximum.reduceat(ids, firsts) > smallest
-    several[columns[shared != 0]] = True
-    return np.array([keys[order[firsts]], smallest, several]), columns
+    return pa.table(
+        {
+            "key": keys[firsts],
+            "first_id": smallest,
+            "block": np.full(len(firsts), block),
+            "shared": np.maximum.reduceat(ids, firsts) > smallest,
+        }
+    ).sort_by("first_id")
+
 
+def _routes(anchors: DataFrame, tasks: int) -> DataFrame:
+    """``block``, ``key`` and ``route`` of the anchors that several documents have.
 
-def _answered(keys: np.ndarray, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the keys that have an answer, and the first id in each one's answer."""
-    order = answers[_KEY].argsort()
-    known = np.append(answers[_KEY, order], np.iinfo(np.int64).max)
+    A key has at most one row per block, so it needs no salt, and a window shuffles the rows once
+    where an aggregate and a join would shuffle them twice.
+    """
+    same_key = Window.partitionBy("key")
+    shared = F.col("shared") | (F.count("*").over(same_key) > 1)
+    route = F.min("first_id").over(same_key)
+    return (
+        anchors.repartition(tasks, "key")
+        .select("block", "key", route.alias("route"), shared.alias("shared"))
+        .where("shared")
+        .drop("shared")
+    )
+
+
+def _routed(keys: np.ndarray, routes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that have a route, and those routes."""
+    routes = routes.sort_by("key")
+    known = np.append(routes["key"].to_numpy(), np.iinfo(np.int64).max)
     found = known.searchsorted(keys)
     places = np.flatnonzero(known[found] == keys)
-    return places, answers[_FIRST_ID, order[found[places]]]
-
-
-def _ask(questions: np.ndarray, here: int, post: Post, hop: int) -> pa.Table:
-    """Send each distinct key of the questions one hop towards its bucket."""
-    merged, _ = _earliest(*questions[:_ASKER])
-    records = np.vstack([merged, np.full(merged.shape[1], here)])
-    return post.send(records, here, records[_KEY] >> 32, hop)
-
-
-def _reply(arrived: pa.Table, answers: pa.Table | None, post: Post, hop: int) -> pa.Table:
-    """Tell the askers which keys are shared. A bucket has no answers to go by, and decides."""
-    questions = post.unpack(arrived)
-    if answers is None:
-        merged, columns = _earliest(*questions[:_ASKER])
-        places = np.flatnonzero(merged[_SHARED, columns])
-        first_ids = merged[_FIRST_ID, columns[places]]
-    else:
-        places, first_ids = _answered(questions[_KEY], post.unpack(answers))
-    records = questions[:, places]
-    records[_FIRST_ID], records[_SHARED] = first_ids, True
-    return post.send(records, arrived["node"][0].as_py(), records[_ASKER], hop)
-
-
-def _answers(questions: DataFrame, post: Post, hop: int = 0) -> DataFrame:
-    """The parcels that come back for the questions sent on a hop."""
-    arrived = questions.groupBy("node")
-    if hop == post.hops - 1:
-        return arrived.applyInArrow(lambda asked: _reply(asked, None, post, hop), PARCELS)
-
-    def forward(asked: pa.Table) -> pa.Table:
-        return _ask(post.unpack(asked), asked["node"][0].as_py(), post, hop + 1)
-
-    returning = _answers(arrived.applyInArrow(forward, PARCELS), post, hop + 1)
-    both = arrived.cogroup(returning.groupBy("node"))
-    return both.applyInArrow(lambda asked, answers: _reply(asked, answers, post, hop), PARCELS)
+    return places, routes["route"].to_numpy()[found[places]]
 
 
-def _cut(block: _Block, answers: np.ndarray) -> tuple[np.ndarray, ...]:
+def _cut(block: _Block, shared: pa.Table) -> tuple[np.ndarray, ...]:
     """First window, window after the last, document and route of the fragments of a block."""
-    runs, routes = _answered(block.keys, answers)
+    runs, routes = _routed(block.keys, shared)
     starts, ends = block.starts[runs], block.ends[runs]
     opens = changes(routes) | (starts != np.roll(ends, 1)) | (block.keys[runs] % _CUT_SPACING == 0)
     firsts = np.flatnonzero(opens)
@@ -150,17 +136,15 @@ def shared_fragments(corpus: DataFrame, window: int) -> DataFrame:
     """
     total = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(-(-total // BLOCK_BYTES), min(shuffle_partitions(corpus), total // _CHUNK), 1)
-    post = Post.between(count, fields=4)
 
     def list_anchors(documents: pa.Table) -> pa.Table:
-        block = _Block(documents, window, post.nodes)
+        block = _Block(documents, window, count)
         ids = documents["doc_id"].to_numpy()[block.owners]
-        questions = np.array([block.keys, ids, np.zeros_like(ids)])
-        return _ask(questions, documents["node"][0].as_py(), post, hop=0)
+        return _distinct_anchors(block.keys, ids, documents["block"][0].as_py())
 
-    def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(documents, window, post.nodes)
-        starts, ends, owners, routes = _cut(block, post.unpack(answers))
+    def cut(documents: pa.Table, shared: pa.Table) -> pa.Table:
+        block = _Block(documents, window, count)
+        starts, ends, owners, routes = _cut(block, shared)
         return pa.table(
             {
                 "doc_id": documents["doc_id"].take(owners),
@@ -171,8 +155,8 @@ def shared_fragments(corpus: DataFrame, window: int) -> DataFrame:
             }
         )
 
-    node = F.pmod(F.xxhash64("doc_id"), F.lit(post.nodes))
-    blocks = corpus.withColumn("node", node).groupBy("node")
-    answers = _answers(blocks.applyInArrow(list_anchors, PARCELS), post).groupBy("node")
+    blocks = corpus.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("block")
+    tasks = max(shuffle_partitions(corpus), count // _BLOCKS_PER_TASK)
+    routes = _routes(blocks.applyInArrow(list_anchors, _ANCHORS), tasks)
     schema = "doc_id long, text_hash long, start long, route long, bytes binary"
-    return blocks.cogroup(answers).applyInArrow(cut, schema)
+    return blocks.cogroup(routes.groupBy("block")).applyInArrow(cut, schema)

@@ -6,11 +6,12 @@ import tracemalloc
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickledger.llm import fragments, parcels, queries
+from clickledger.llm import fragments, queries
 from clickledger.llm.external import PriorityQueue
 from clickledger.llm.induced_sorting import suffixes_descending
 from clickledger.llm.passages import remove_repeated_passages
@@ -73,14 +74,21 @@ def test_the_report_equals_brute_force(spark, corpus):
     assert rows_of(found) == sorted(brute_force.repeated_passages(documents))
 
 
-def test_many_blocks_exchange_their_anchors_in_several_hops(spark, corpus, monkeypatch):
+def test_many_blocks_exchange_their_anchors(spark, corpus, monkeypatch):
     monkeypatch.setattr(fragments, "BLOCK_BYTES", 2000)
-    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 4)
     documents = overlapping_documents()
     found = queries.repeated_passages(spark, corpus(documents=documents))
     assert rows_of(found) == sorted(brute_force.repeated_passages(documents))
 
 
+def test_anchors_are_plain_rows_routed_to_the_smallest_id_of_any_block(spark):
+    blocks = [([1, 1, 2, 2, 3], [7, 7, 9, 7, 9]), ([3, 4], [-5, 8])]
+    tables = [fragments._distinct_anchors(*np.array(own), n) for n, own in enumerate(blocks)]
+    anchors = spark.createDataFrame(pa.concat_tables(tables))
+    assert anchors.count() == 5
+    assert rows_of(fragments._routes(anchors, 3)) == [(0, 2, 7), (0, 3, -5), (1, 3, -5)]
+
+
 @pytest.mark.parametrize("limits", [{"memory_bytes": 4096}, {"route_bytes": 2000}], ids=str)
 def test_spilled_shards_and_crowded_routes_give_the_same_bytes(spark, corpus, limits):
     documents = overlapping_documents()
