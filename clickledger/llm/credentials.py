@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some secrets and
 identifiers are plain from their form. A short password, a user name or a host is not, and is
-reported only when a part that completes it stands nearby in the same scope, which is a paragraph
+reported only when a part that completes it stands anywhere in the same scope, which is a paragraph
 or a section of a configuration file.
 
 Texts are scanned once and never shuffled; only the lengths of the matches leave the scan.
@@ -114,35 +114,25 @@ def _parts(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that a complementary part, at most ``reach`` characters away, vouches for.
+def _linked(parts: DataFrame) -> DataFrame:
+    """The weak parts that a complementary part, anywhere in their scope, vouches for.
 
-    A secret and any other role complement each other. The interval join goes through cells of
-    ``reach`` characters, so a part meets only its few neighbours, however long the scope is.
+    A secret and any other role complement each other, and a part inside a strong one is left out.
+    No pairs are formed, so a scope costs one sort of its parts, however far apart they are.
     """
-
-    def in_cells(rows: DataFrame, margin: int) -> DataFrame:
-        first, last = F.col("start") - margin, F.col("end") + margin
-        cells = F.sequence(F.floor(first / reach), F.floor(last / reach))
-        return rows.withColumn("cell", F.explode(cells))
-
-    where = [*TEXT_KEY, "scope", "cell"]
-    other = F.struct("role", "strong", "start", "end").alias("other")
-    gap = F.greatest("start", "other.start") - F.least("end", "other.end")
-    complements = (F.col("role") == SECRET) != (F.col("other.role") == SECRET)
-    encloses = F.expr("other.strong and other.start <= start and end <= other.end")
+    scope = Window.partitionBy(*TEXT_KEY, "scope")
+    secret = F.col("role") == SECRET
+    complemented = F.bool_or(secret).over(scope) & F.bool_or(~secret).over(scope)
+    strong_end = F.max(F.when(F.col("strong"), F.col("end")).otherwise(0))
+    enclosed = strong_end.over(scope.orderBy("start")) >= F.col("end")
     return (
-        in_cells(parts.where("not strong"), reach)
-        .join(in_cells(parts, 0).select(*where, other), where)
-        .where(gap <= reach)
-        .groupBy(*TEXT_KEY, "kind", "start", "end")
-        .agg((F.max(complements) & ~F.max(encloses)).alias("reported"))
-        .where("reported")
-        .drop("reported")
+        parts.withColumn("reported", complemented & ~enclosed)
+        .where("reported and not strong")
+        .select(*TEXT_KEY, "kind", "start", "end")
     )
 
 
-def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
+def find_secrets(documents: DataFrame) -> DataFrame:
     """The secrets in ``documents`` (doc_id, text), with the identifiers and endpoints they unlock.
 
     Returns one row per document row: ``doc_id``, ``text_hash`` and ``spans``, which ``redact``
@@ -156,7 +146,7 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     scanned = texts(documents).select("doc_id", text_hash().alias("text_hash"), matches)
     scanned = stage(scanned, "credential-matches")
     parts = stage(_parts(scanned), "credential-parts")
-    linked = _linked(parts, reach)
+    linked = _linked(parts)
 
     order = F.array_position(F.lit([kind.name for kind in kinds]), F.col("kind"))
     sortable = F.struct("start", order, F.struct("kind", "start", "end").alias("span"))

@@ -14,6 +14,7 @@ from tests.llm.corpora import odd_documents, rows_of
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 LONG_KEY = "NotARealKey0" * 3
+COMMENTS = "; a remark on this section\n" * 400
 
 # Each text, and what is left of it once its credentials are masked.
 MASKED = [
@@ -24,13 +25,16 @@ MASKED = [
     ("user: kim\n\npwd = tulip7", "user: kim\n\npwd = tulip7"),
     ("user: kim\n[other]\npwd = tulip7", "user: kim\n[other]\npwd = tulip7"),
     (f"user: kim{' ' * 200}pwd = tulip7", f"#{' ' * 200}#"),
-    (f"user: kim{' ' * 201}pwd = tulip7", f"user: kim{' ' * 201}pwd = tulip7"),
+    (f"user: kim{' ' * 201}pwd = tulip7", f"#{' ' * 201}#"),
     (f"🎈 {ACCESS_ID} and {LONG_KEY}.", "🎈 # and #."),
     (f"just {LONG_KEY}", f"just {LONG_KEY}"),
     ("at postgres://kim:tulip7@db.example.org/shop now", "at # now"),
     ("at postgres://db.example.org/shop now", "at postgres://db.example.org/shop now"),
     (f'é token = "{"0a" * 20}" é', 'é #" é'),
     (f"\ufeff{ACCESS_ID}\ufeff\ufffe\0 {ACCESS_ID}", "\ufeff#\ufeff\ufffe\0 #"),
+    (f"[db]\nuser: kim\n{COMMENTS}pwd = tulip7", f"[db]\n#\n{COMMENTS}#"),
+    (f"pwd = tulip7\n{COMMENTS}host=db.example.org", f"#\n{COMMENTS}#"),
+    (f"user: kim\n{COMMENTS}[web]\npwd = tulip7", f"user: kim\n{COMMENTS}[web]\npwd = tulip7"),
     ("", ""),
     (None, None),
 ]
