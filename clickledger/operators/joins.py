@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.ordering import first_per_key
 from clickledger.scratch import pin
+from clickledger.session import sized_tasks
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -15,6 +16,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
 HOT_KEY_BUCKETS = 1 << 16
 
+# A sieve is a Bloom filter kept as a table of at most this many 64-bit words.
+SIEVE_WORDS = 1 << 21
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles."""
@@ -109,6 +113,35 @@ def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return rows.join(stored.select(*key).dropna().distinct(), list(key), "left_anti")
 
 
+def split_repeats(rows: DataFrame, key: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key surely occurs once, and the rest.
+
+    Only hashes of the keys are shuffled, so that the costly choice among the rows of a key can be
+    confined to the rest, which may hold some single rows too. The rows are read several times and
+    must be the same each time.
+    """
+    hashed = F.xxhash64(*key)
+    repeated = rows.groupBy(hashed.alias("_hash")).count().where("count > 1")
+    with sized_tasks(rows.sparkSession, rows.count()):
+        return _sift(rows, hashed, repeated)
+
+
+def _sift(rows: DataFrame, hashed: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a sieve of every ``_hash`` in ``hashes``, and those that it catches."""
+    word, bits = _sieve_place(F.col("_hash"))
+    sieve = F.broadcast(pin(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    word, bits = _sieve_place(hashed)
+    caught = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(sieve, caught, "left_anti"), rows.join(sieve, caught, "left_semi")
+
+
+def _sieve_place(hashed: Column) -> tuple[Column, Column]:
+    """The word of a sieve that a hash falls in, and the three bits that stand for it there."""
+    places = [F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (46, 52, 58)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return F.pmod(hashed, F.lit(SIEVE_WORDS)), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+
+
 def _bucket(key: list[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(HOT_KEY_BUCKETS))
 

@@ -24,7 +24,7 @@ from clickledger.operators.totals import (
 from clickledger.policy import CATALOGUE, CHANNEL_PLAN
 from clickledger.reports.views import sales_figures
 from clickledger.scratch import pin
-from clickledger.session import side_by_side
+from clickledger.session import side_by_side, sized_tasks
 from clickledger.sources.exports import (
     DATASETS,
     Dataset,
@@ -32,6 +32,7 @@ from clickledger.sources.exports import (
     check_lines,
     good_lines,
     one_line_per_id,
+    split_versions,
     wrong_headers,
 )
 from clickledger.sources.tables import CAMPAIGNS, CHANNELS, ORDERS, PRODUCTS, QUARANTINE, SESSIONS
@@ -76,6 +77,12 @@ def check_export(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Ch
     Only the bad lines are kept in the shared folder. The good ones are typed again when they are
     used, which costs less than writing them once more.
     """
+    lines, bad = _screen(lines, datasets)
+    return Checked({dataset: good_lines(check_lines(lines, dataset)) for dataset in datasets}, bad)
+
+
+def _screen(lines: DataFrame, datasets: Sequence[Dataset]) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files whose header is right, and all bad lines."""
     bad, headers = side_by_side(
         lines.sparkSession,
         lambda: pin(stack(bad_lines(lines, dataset) for dataset in datasets)),
@@ -85,7 +92,7 @@ def check_export(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Ch
         marked = lookup(lines, headers.select(*_FILE, "reason").distinct(), _FILE)
         bad = pin(stack([without_keys(bad, headers, _FILE), marked.where("reason is not null")]))
         lines = marked.where("reason is null")
-    return Checked({dataset: good_lines(check_lines(lines, dataset)) for dataset in datasets}, bad)
+    return lines, bad
 
 
 def load_whole_files(
@@ -148,26 +155,35 @@ def _report_on_files(lines: DataFrame, refused: DataFrame, warehouse: Warehouse)
 
 
 def load_good_lines(lines: DataFrame, warehouse: Warehouse, loaded_on: date) -> DataFrame:
-    """Load the newest good line of each id, quarantine the bad ones, and report per channel."""
-    good, bad = check_export(lines)
+    """Load the newest good line of each id, quarantine the bad ones, and report per channel.
+
+    Only the lines that may share their id are sorted by it; the others go straight to their days.
+    """
+    readable, bad = _screen(lines, DATASETS)
+    # Each file is taken to have one header, whatever numbers its lines were given.
+    read, parts = side_by_side(
+        warehouse.spark,
+        lambda: lines.groupBy(*_FILE).count().agg(total(F.col("count") - 1)).first()[0],
+        lambda: split_versions(readable),
+    )
 
     def load(dataset: Dataset) -> int:
-        newest = one_line_per_id(good[dataset], dataset, newest=True)
+        single, repeated = (good_lines(check_lines(part, dataset)) for part in parts)
+        newest = one_line_per_id(repeated, dataset, newest=True)
         written, superseded = side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace(dataset.table, _dated(newest, loaded_on)),
+            lambda: warehouse.replace(dataset.table, _dated(stack([single, newest]), loaded_on)),
             lambda: newest.agg(total(F.col("versions") - 1)).first()[0],
         )
         log.info("%s: %d lines loaded, %d superseded", dataset.name, written, superseded)
         return written + superseded
 
-    # Each file is taken to have one header, whatever numbers its lines were given.
-    read, *outcomes = side_by_side(
-        warehouse.spark,
-        lambda: lines.groupBy(*_FILE).count().agg(total(F.col("count") - 1)).first()[0],
-        lambda: warehouse.replace(QUARANTINE, bad) - bad.where("line_no = 1").count(),
-        *[partial(load, dataset) for dataset in DATASETS],
-    )
+    with sized_tasks(warehouse.spark, read):
+        outcomes = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(QUARANTINE, bad) - bad.where("line_no = 1").count(),
+            *[partial(load, dataset) for dataset in DATASETS],
+        )
     if sum(outcomes) != read:
         raise ReconciliationError(
             f"{read} lines were read, but {sum(outcomes)} loaded, superseded or quarantined"

@@ -45,6 +45,7 @@ from clickledger.sources.exports import (
     check_lines,
     good_lines,
     one_line_per_id,
+    split_versions,
 )
 from clickledger.sources.tables import (
     CAMPAIGN_FEED,
@@ -141,7 +142,8 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         rows_loaded=rows_in(target),
         rows_quarantined=target.read(QUARANTINE),
     )
-    ids = [one_line_per_id(good_lines(check_lines(lines, d)), d, newest=True) for d in DATASETS]
+    _, repeated = split_versions(lines)
+    ids = [one_line_per_id(good_lines(check_lines(repeated, d)), d, newest=True) for d in DATASETS]
     superseded = stack(ids).selectExpr("dataset", "versions - 1 as rows_superseded")
     return add_up([*counts, superseded], ["dataset"])
 

@@ -1,9 +1,10 @@
 """Spark sessions, their settings, and running several actions at once."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -19,6 +20,11 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# About as many rows as one task can sort or group in memory.
+TASK_ROWS = 1_000_000
+
+_TASK_COUNTS = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+
 # Per session and setting, the values that the open ``overriding`` blocks found, oldest first.
 _displaced: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
 _displaced_lock = threading.Lock()
@@ -73,6 +79,17 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.set(key, previous)
 
 
+def sized_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within a ``with`` block, scan and shuffle in at least one task per ``TASK_ROWS`` of ``rows``.
+
+    Left alone, Spark cuts files by their compressed size and shuffles into a fixed number of
+    partitions, so the rows of a task grow with the table until its sorts spill.
+    """
+    tasks, cores = math.ceil(rows / TASK_ROWS), spark.sparkContext.defaultParallelism
+    too_few = [key for key in _TASK_COUNTS if int(spark.conf.get(key) or cores) < tasks]
+    return overriding(spark, dict.fromkeys(too_few, str(tasks)))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from clickledger.operators.joins import split_repeats
 from clickledger.sources import tables
 from clickledger.sources.tables import Table
 
@@ -155,6 +156,16 @@ def bad_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     return checked.where("reason is not null").select(*tables.QUARANTINE.schema.names)
 
 
+def split_versions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines into those whose id is surely on no other good line, and the rest.
+
+    However an id is quoted, its lines agree up to their first comma once quotes are left out, so
+    no line has to be typed for this.
+    """
+    start = F.replace(F.substring_index("line_text", ",", 1), F.lit('"'))
+    return split_repeats(lines, ["dataset", start])
+
+
 def one_line_per_id(good: DataFrame, dataset: Dataset, newest: bool) -> DataFrame:
     """Of the lines with one id, keep the last or else the first, and count them as ``versions``."""
     others = [name for name in good.columns if name != dataset.key]

@@ -182,7 +182,8 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
-        writer = _laid_out(table, rows, written).mode(mode).options(**options)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        writer = _laid_out(table, rows, written).mode(mode).options(compression=codec, **options)
         earlier = self.runs(table) if table.ids else None
         if earlier and self.has(table):
             # Should the write stop halfway, the next job finds no summary and scans the table.
