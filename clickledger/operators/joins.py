@@ -126,6 +126,18 @@ def split_repeats(rows: DataFrame, key: Sequence[str | Column]) -> tuple[DataFra
         return _sift(rows, hashed, repeated)
 
 
+def split_keys(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key is surely not in ``wanted``, and the rest.
+
+    The rows are not shuffled, however many keys are wanted. The rest may hold some other rows too.
+    The key must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*key)
+    return _sift(rows, hashed, wanted.select(hashed.alias("_hash")))
+
+
 def _sift(rows: DataFrame, hashed: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that pass a sieve of every ``_hash`` in ``hashes``, and those that it catches."""
     word, bits = _sieve_place(F.col("_hash"))

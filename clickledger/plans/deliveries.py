@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.calendar import distinct_days
-from clickledger.operators.joins import with_keys, without_keys
+from clickledger.operators.joins import split_keys, split_repeats, with_keys, without_keys
 from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import stack
 from clickledger.plans.loading import check_export
 from clickledger.scratch import pin
+from clickledger.session import sized_tasks
 from clickledger.sources.exports import SESSION_EXPORT, Dataset, one_line_per_id
 from clickledger.sources.tables import QUARANTINE, SESSIONS
 from clickledger.sources.warehouse import Warehouse
@@ -64,11 +65,15 @@ def merge_sessions(
     changes = _changes(stored, _receive(into or warehouse, lines, SESSION_EXPORT, loaded_on))
 
     def merged(rows: DataFrame) -> DataFrame:
-        kept = without_keys(_latest(rows), changes, ["session_id"])
-        return stack([kept, changes])
+        """Only the rows that may be revised or stored twice are shuffled by their id."""
+        single, repeated = split_repeats(rows, ["session_id"])
+        untouched, named = split_keys(single, changes, ["session_id"])
+        kept = without_keys(stack([named, _latest(repeated)]), changes, ["session_id"])
+        return stack([untouched, kept, changes])
 
     if into:
-        into.replace(SESSIONS, merged(stored))
+        with sized_tasks(into.spark, stored.count()):
+            into.replace(SESSIONS, merged(stored))
         return changes
 
     gaining = set(distinct_days(changes, "session_date"))
@@ -79,7 +84,8 @@ def merge_sessions(
     for day in emptied:
         warehouse.empty_day(SESSIONS, day)
     touched = warehouse.read_days(SESSIONS, sorted(gaining | losing))
-    warehouse.replace_days(SESSIONS, merged(touched))
+    with sized_tasks(warehouse.spark, touched.count()):
+        warehouse.replace_days(SESSIONS, merged(touched))
     return changes
 
 
@@ -92,7 +98,8 @@ def _latest(sessions: DataFrame) -> DataFrame:
 def _changes(stored: DataFrame, good: DataFrame) -> DataFrame:
     """The newest line of each id where it differs from the stored row, whose visit it keeps."""
     record = F.struct(*SESSION_EXPORT.schema.names)
-    known = _latest(with_keys(stored, good, ["session_id"])).select(
+    _, named = split_keys(with_keys(stored, good, ["session_id"]), good, ["session_id"])
+    known = _latest(named).select(
         "session_id",
         "visit_id",
         "basket",
@@ -100,10 +107,12 @@ def _changes(stored: DataFrame, good: DataFrame) -> DataFrame:
         F.col("session_date").alias("stored_date"),
     )
     change_type = F.when(F.isnull("stored_record"), "inserted").otherwise("updated")
-    return pin(
+    changes = (
         one_line_per_id(good, SESSION_EXPORT, newest=True)
         .join(known, "session_id", "left")
         .where(~record.eqNullSafe(F.col("stored_record")))
         .withColumn("change_type", change_type)
         .drop("stored_record")
     )
+    with sized_tasks(good.sparkSession, good.count()):
+        return pin(changes)

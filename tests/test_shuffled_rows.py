@@ -3,7 +3,7 @@
 import pytest
 
 from clickledger.operators import joins
-from clickledger.plans import loading, queries
+from clickledger.plans import deliveries, loading, queries
 from clickledger.session import TASK_ROWS, sized_tasks
 from clickledger.sources.tables import EXPORT_LINES, SESSIONS
 from tests.shop import campaign, csv_line, day, export_lines, order, session, values
@@ -60,3 +60,30 @@ def test_the_newest_good_line_wins_however_its_id_is_quoted(shop, warehouse):
     loading.load_good_lines(source.read(EXPORT_LINES), warehouse, day(0))
     loaded = values(warehouse.read(SESSIONS), "session_id", "pages_viewed")
     assert loaded == [("a", 1), ("b,1", 4), ("b,2", 3), ('c"d', 5), ("cd", 6), ("e", 7)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_merge_sorts_only_named_and_repeated_sessions(shop, warehouse, rows_given_to):
+    exported = [session(1), session(2, pages_viewed=9), session(48, pages_viewed=9), session(50)]
+    source = shop(
+        web_sessions=[session(n) for n in [*range(50), 7, 48]],
+        export_lines=export_lines({"sessions-1.csv": [csv_line(row) for row in exported]}),
+    )
+    sorted_rows = rows_given_to(deliveries, "first_per_key")
+    joined_rows = rows_given_to(deliveries, "without_keys")
+    deliveries.merge_sessions(source, source.read(EXPORT_LINES), day(9), into=warehouse)
+    merged = values(warehouse.read(SESSIONS), "session_no", "pages_viewed")
+    assert merged == [(n, 9 if n in (2, 48) else 3) for n in range(51)]
+    assert (sorted_rows, joined_rows) == ([4, 4], [3])
+
+
+def test_a_merge_keeps_the_sessions_that_a_full_sieve_catches(shop, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    exported = [csv_line(session(n, pages_viewed=9)) for n in range(0, 200, 2)]
+    source = shop(
+        web_sessions=[session(n) for n in [*range(200), *range(10)]],
+        export_lines=export_lines({"sessions-1.csv": exported}),
+    )
+    deliveries.merge_sessions(source, source.read(EXPORT_LINES), day(9), into=warehouse)
+    merged = values(warehouse.read(SESSIONS), "session_no", "pages_viewed")
+    assert merged == [(n, 3 if n % 2 else 9) for n in range(200)]
