@@ -4,7 +4,7 @@ A journey ends with a conversion, or when the visitor stays away for over ``JOUR
 A session without a known visitor is a journey of its own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.operators.joins import lookup, shuffle_partitions
@@ -13,7 +13,7 @@ from clickledger.scratch import pin
 
 JOURNEY_GAP_HOURS = 720
 
-# Sessions are compared with their neighbours in blocks of this many, whoever they belong to.
+# The most sessions of one visitor that are compared with their neighbours in one piece.
 BLOCK_ROWS = 50_000
 
 TOUCH_COLUMNS = ("session_id", "session_ts", "channel", "campaign_id", "converted")
@@ -33,33 +33,76 @@ def with_visitors(sessions: DataFrame, visitors: DataFrame) -> DataFrame:
 def into_journeys(touches: DataFrame) -> DataFrame:
     """Add ``step``, ``journey`` and ``came_from`` to distinct sessions that have a ``visitor_id``.
 
-    Steps count through all sessions by visitor, time and id, and a journey is named by its first
-    step. ``came_from`` is the channel of the step before in the same journey. No visitor's sessions
-    are gathered in one task, so a shared terminal may hold any share of them.
+    A visitor's steps are consecutive numbers, by time and id, that no other session has, and a
+    journey is named by its first step. ``came_from`` is the channel of the step before in the same
+    journey. Sessions are shuffled once, to their visitor. Those of a visitor with over
+    ``BLOCK_ROWS`` are cut in blocks instead, so a shared terminal may hold any share of them.
     """
+    sizes = touches.groupBy("visitor_id").agg(F.count("visitor_id").alias("size"))
+    crowds = pin(sizes.where(F.col("size") > BLOCK_ROWS))
+    crowded = crowds.agg(F.sum("size")).first()[0] or 0
+    in_crowd = F.isnotnull("size")
+    of_visitor = Window.partitionBy("visitor_id", "apart").orderBy("session_ts", "session_id")
+    so_far = of_visitor.rowsBetween(Window.unboundedPreceding, 0)
+    steps = pin(
+        touches.join(F.broadcast(crowds), "visitor_id", "left")
+        .withColumn("apart", F.when(in_crowd | F.isnull("visitor_id"), F.hash("session_id")))
+        .withColumn("before", _session_before(of_visitor))
+        .withColumn("step", F.monotonically_increasing_id() + (crowded + 1))
+        .select(
+            *touches.columns,
+            "step",
+            _last_opening().over(so_far).alias("journey"),
+            _came_from(),
+            "size",
+        )
+    )
+    if not crowded:
+        return steps.drop("size")
+    in_blocks = _cut_in_blocks(steps.where(in_crowd).select(touches.columns))
+    return steps.where(~in_crowd).drop("size").unionByName(in_blocks)
+
+
+def _session_before(window: WindowSpec) -> Column:
+    """The fields are lagged one by one, since Spark would build a struct before the shuffle."""
+    fields = ("visitor_id", "session_ts", "channel", "converted")
+    return F.struct(*[F.lag(name).over(window).alias(name) for name in fields])
+
+
+def _goes_on() -> Column:
+    """Whether a session continues the journey of the one ``before``."""
+    return (
+        (F.col("visitor_id") == F.col("before.visitor_id"))
+        & ~F.col("before.converted")
+        & (hours_between("before.session_ts", "session_ts") <= JOURNEY_GAP_HOURS)
+    )
+
+
+def _last_opening() -> Column:
+    return F.max(F.when(_goes_on(), None).otherwise(F.col("step")))
+
+
+def _came_from() -> Column:
+    return F.when(_goes_on(), F.col("before.channel")).alias("came_from")
+
+
+def _cut_in_blocks(touches: DataFrame) -> DataFrame:
+    """Cut journeys without gathering any visitor's sessions in one task. Steps count from 1."""
     numbered = number_rows(touches, ["visitor_id", "session_ts", "session_id"], "step")
     own_block = F.expr(f"step div {BLOCK_ROWS}")
     # The last session of a block is also shown to the next, whose first it precedes.
     blocks = F.sequence(own_block, F.expr(f"(step + 1) div {BLOCK_ROWS}"))
     in_block = Window.partitionBy("block").orderBy("step")
-    before = F.lag(F.struct("visitor_id", "session_ts", "channel", "converted")).over(in_block)
-    goes_on = (
-        (F.col("visitor_id") == F.col("before.visitor_id"))
-        & ~F.col("before.converted")
-        & (hours_between("before.session_ts", "session_ts") <= JOURNEY_GAP_HOURS)
-    )
     marked = (
         numbered.withColumn("block", F.explode(blocks))
-        .withColumn("before", before)
+        .withColumn("before", _session_before(in_block))
         .where(F.col("block") == own_block)
-        .withColumn("opened", F.max(F.when(goes_on, None).otherwise(F.col("step"))).over(in_block))
+        .withColumn("opened", _last_opening().over(in_block))
     )
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = marked.groupBy("block").agg(F.max(F.max("opened")).over(earlier_blocks).alias("open"))
     return lookup(marked, pin(carried), ["block"]).select(
-        *numbered.columns,
-        F.coalesce("opened", "open").alias("journey"),
-        F.when(goes_on, F.col("before.channel")).alias("came_from"),
+        *numbered.columns, F.coalesce("opened", "open").alias("journey"), _came_from()
     )
 
 
@@ -84,8 +127,8 @@ def summarize_journeys(steps: DataFrame, *more: Column) -> DataFrame:
     def at(end: Column, **names: str) -> list[Column]:
         return [end[field].alias(name) for name, field in names.items()]
 
-    touch = F.struct("step", "visitor_id", *TOUCH_COLUMNS)
-    first, last = F.min(touch), F.max(touch)
+    touch = ("step", "session_id", "session_ts", "channel")
+    first, last = F.min(F.struct(*touch)), F.max(F.struct(*touch, "visitor_id", "converted"))
     return steps.groupBy("journey").agg(
         *at(first, first_session_id="session_id", started_at="session_ts", first_channel="channel"),
         *at(last, last_session_id="session_id", ended_at="session_ts", last_channel="channel"),

@@ -17,7 +17,8 @@ class Table:
     ``day`` names the date column that partitions the table. It is either one of ``columns`` or
     taken from the timestamp column ``day_from``. Each file is sorted by ``cluster_by``. A table
     with ``ids`` also stores the number of each id, and keeps a summary of its runs. New rows that
-    meet the condition ``unsettled`` mark their days there as needing a further step.
+    meet the condition ``unsettled`` mark their days there as needing a further step. With
+    ``distinct_writes``, no single write holds copies of a row.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     ids: IdFormat | None = None
     unsettled: str = "false"
+    distinct_writes: bool = False
 
     @cached_property
     def schema(self) -> StructType:

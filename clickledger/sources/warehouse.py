@@ -199,7 +199,7 @@ def _laid_out(table: Table, rows: DataFrame, written: Observation) -> DataFrameW
     """Gather the rows by day, or else by the clustering columns, and sort them by the latter.
 
     Rebalancing gives a quiet day one file and splits a busy day over many tasks. Spark splits by
-    compressed size, so each row takes some noise along, or a day of copies would look tiny.
+    compressed size, so rows that may repeat take noise along, or a day of copies would look tiny.
     """
     days = [table.day] if table.day else []
     order = [*days, *table.cluster_by]
@@ -207,8 +207,9 @@ def _laid_out(table: Table, rows: DataFrame, written: Observation) -> DataFrameW
     measures = [F.count("*").alias("rows"), *([Runs.measure(table)] if table.ids else [])]
     if not order:
         return rows.observe(written, *measures).write
+    noise = F.lit(0) if table.distinct_writes else F.xxhash64(F.monotonically_increasing_id())
     gathered = (
-        rows.withColumn("noise", F.xxhash64(F.monotonically_increasing_id()))
+        rows.withColumn("noise", noise)
         .hint("rebalance", *(days or order))
         .observe(written, *measures, F.max("noise").alias("noise"))
         .drop("noise")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators.calendar import distinct_days
-from clickledger.operators.joins import lookup, with_keys, without_keys
+from clickledger.operators.joins import lookup, split_keys, with_keys, without_keys
 from clickledger.operators.journeys import (
     JOURNEY_GAP_HOURS,
     TOUCH_COLUMNS,
@@ -18,6 +18,7 @@ from clickledger.operators.journeys import (
 )
 from clickledger.operators.totals import stack
 from clickledger.scratch import pin
+from clickledger.session import sized_tasks
 from clickledger.sources.tables import SESSIONS, VISITORS, Table
 from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.batches import Stream
@@ -30,6 +31,7 @@ JOURNEYS = Table(
     day="ended_on",
     day_from="ended_at",
     cluster_by=("visitor_id",),
+    distinct_writes=True,
 )
 
 # The sessions of known visitors, from which their journeys are cut anew. Rows may repeat.
@@ -40,6 +42,7 @@ TOUCHES = Table(
     day="session_date",
     day_from="session_ts",
     cluster_by=("visitor_id",),
+    distinct_writes=True,
 )
 
 
@@ -52,12 +55,22 @@ def track_journeys(stream: Stream, shop: Warehouse) -> StreamingQuery:
     target = stream.target
 
     def handle(sessions: DataFrame, _batch: int) -> None:
-        new = pin(with_visitors(sessions, with_keys(shop.read(VISITORS), sessions, ["session_id"])))
+        size = sessions.count()
+        # A batch comes in a session of its own, whose settings are apart from the target's.
+        with sized_tasks(sessions.sparkSession, size), sized_tasks(target.spark, size):
+            revise(sessions)
+
+    def revise(sessions: DataFrame) -> None:
+        visitors = with_keys(shop.read(VISITORS), sessions, ["session_id"])
+        # Copies are dropped within the shuffle that the join needs anyway.
+        new = pin(with_visitors(sessions, visitors.repartition("session_id").distinct()))
         days = distinct_days(TOUCHES.with_day(new), TOUCHES.day)
         if not days:
             return
         stale = pin(_within_reach(target, new, days[0]))
-        touches = stack([new, _sessions_of(target, stale).select(new.columns)]).distinct()
+        earlier = pin(_sessions_of(target, stale).select(new.columns))
+        _, redelivered = split_keys(new, earlier, ["session_id"])
+        touches = stack([new, pin(earlier.subtract(redelivered))])
         fresh = pin(JOURNEYS.with_day(summarize_journeys(into_journeys(touches))))
         _swap(target, stale, fresh)
         target.append(TOUCHES, new.where("visitor_id is not null"))
@@ -67,14 +80,15 @@ def track_journeys(stream: Stream, shop: Warehouse) -> StreamingQuery:
 
 def _within_reach(target: Warehouse, new: DataFrame, first_day: date) -> DataFrame:
     """The stored journeys within the gap of the span of their visitor's new sessions."""
-    spans = new.groupBy("visitor_id").agg(
-        F.min("session_ts").alias("earliest"), F.max("session_ts").alias("latest")
-    )
     gap = timedelta(hours=JOURNEY_GAP_HOURS + 24)
     days = [day for day in target.days(JOURNEYS) if first_day - day < gap]
     apart = F.greatest(hours_between("ended_at", "earliest"), hours_between("latest", "started_at"))
     stored = target.read_days(JOURNEYS, days).where("visitor_id is not null")
-    return lookup(stored, spans, ["visitor_id"]).where(apart <= JOURNEY_GAP_HOURS)
+    _, returning = split_keys(new, stored, ["visitor_id"])
+    spans = returning.groupBy("visitor_id").agg(
+        F.min("session_ts").alias("earliest"), F.max("session_ts").alias("latest")
+    )
+    return lookup(stored, pin(spans), ["visitor_id"]).where(apart <= JOURNEY_GAP_HOURS)
 
 
 def _sessions_of(target: Warehouse, journeys: DataFrame) -> DataFrame:

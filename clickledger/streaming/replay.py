@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators.calendar import day_literal, distinct_days
-from clickledger.session import side_by_side
+from clickledger.session import side_by_side, sized_tasks
 from clickledger.sources import storage
 from clickledger.sources.tables import Table
 from clickledger.sources.warehouse import Warehouse
@@ -43,7 +43,8 @@ def replay(
 
     def prepare(table: Table) -> None:
         parts = stored[table].withColumn("delivery", delivery)
-        parts.write.partitionBy("delivery").parquet(prepared.path(table))
+        with sized_tasks(spark, parts.count()):
+            parts.write.partitionBy("delivery").parquet(prepared.path(table), compression="zstd")
         storage.make_folder(spark, landing.path(table))
 
     side_by_side(spark, *[partial(prepare, table) for table in stored])

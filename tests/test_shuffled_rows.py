@@ -2,11 +2,14 @@
 
 import pytest
 
-from clickledger.operators import joins
+from clickledger.operators import joins, journeys
 from clickledger.plans import deliveries, loading, queries
 from clickledger.session import TASK_ROWS, sized_tasks
 from clickledger.sources.tables import EXPORT_LINES, SESSIONS
-from tests.shop import campaign, csv_line, day, export_lines, order, session, values
+from clickledger.sources.warehouse import Warehouse
+from clickledger.streaming.batches import Stream
+from clickledger.streaming.journeys import JOURNEYS, track_journeys
+from tests.shop import campaign, csv_line, day, export_lines, land, order, session, values
 
 
 @pytest.fixture
@@ -87,3 +90,22 @@ def test_a_merge_keeps_the_sessions_that_a_full_sieve_catches(shop, warehouse, m
     deliveries.merge_sessions(source, source.read(EXPORT_LINES), day(9), into=warehouse)
     merged = values(warehouse.read(SESSIONS), "session_no", "pages_viewed")
     assert merged == [(n, 3 if n % 2 else 9) for n in range(200)]
+
+
+def test_only_crowded_visitors_are_cut_in_blocks_and_copies_count_once(
+    spark, shop, warehouse, tmp_path, monkeypatch, rows_given_to
+):
+    monkeypatch.setattr(journeys, "BLOCK_ROWS", 4)
+    owners = [1] * 9 + [2] * 4 + [3, None, None]
+    sessions = [session(n, on=n, converted=n in (5, 10)) for n in range(len(owners))]
+    visitors = [{"session_id": f"S{n:07}", "visitor_id": owner} for n, owner in enumerate(owners)]
+    source = shop(session_visitors=visitors * 2)
+    stream = Stream(Warehouse(spark, str(tmp_path / "landing")), warehouse)
+    numbered = rows_given_to(journeys, "number_rows")
+    for delivery in (sessions[:10] + sessions[11:], sessions[10:12] + sessions[-1:]):
+        land(stream.landing, SESSIONS, delivery)
+        track_journeys(stream, source).awaitTermination()
+    sizes = {0: 6, 6: 3, 9: 2, 11: 2, 13: 1, 14: 1, 15: 1}
+    found = values(warehouse.read(JOURNEYS), "first_session_id", "sessions")
+    assert found == [(f"S{n:07}", size) for n, size in sizes.items()]
+    assert numbered == [9]
