@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.ids import ORDER_IDS, SESSION_IDS
 from clickledger.operators.calendar import distinct_days
-from clickledger.operators.joins import without_keys
+from clickledger.operators.joins import split_repeats, without_keys
 from clickledger.operators.numbering import assign_ids, high_water
 from clickledger.operators.ordering import first_per_key
 from clickledger.operators.totals import session_counts, stack
 from clickledger.scratch import pin
+from clickledger.session import sized_tasks
 from clickledger.sources.tables import PENDING_ORDERS, SESSIONS, Table
 from clickledger.sources.warehouse import Warehouse
 
@@ -50,13 +51,17 @@ def compact(
 ) -> int:
     """Rewrite some or all days without copies, in few clustered files, and count the rows kept.
 
-    The days are replaced in place, or written to ``into`` if that is given.
+    The days are replaced in place, or written to ``into`` if that is given. Only the rows that may
+    have copies are sorted to find them, and a larger table gets more tasks, not larger ones.
     """
     stored = _chosen_days(warehouse, table, days)
     # Copies that were loaded from different lines are still copies. The first line is kept.
     source = ["source_file", "source_line"]
     values = [name for name in stored.columns if name not in source]
-    return (into or warehouse).replace_days(table, first_per_key(stored, values, source))
+    with sized_tasks(warehouse.spark, stored.count()):
+        single, repeated = split_repeats(stored, values)
+        kept = stack([single, first_per_key(repeated, values, source)])
+        return (into or warehouse).replace_days(table, kept)
 
 
 def compact_sessions(

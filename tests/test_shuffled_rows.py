@@ -3,7 +3,7 @@
 import pytest
 
 from clickledger.operators import joins, journeys
-from clickledger.plans import deliveries, loading, queries
+from clickledger.plans import deliveries, loading, queries, upkeep
 from clickledger.session import TASK_ROWS, sized_tasks
 from clickledger.sources.tables import EXPORT_LINES, SESSIONS
 from clickledger.sources.warehouse import Warehouse
@@ -109,3 +109,22 @@ def test_only_crowded_visitors_are_cut_in_blocks_and_copies_count_once(
     found = values(warehouse.read(JOURNEYS), "first_session_id", "sessions")
     assert found == [(f"S{n:07}", size) for n, size in sizes.items()]
     assert numbered == [9]
+
+
+def test_compaction_sorts_only_copies_and_adds_tasks_as_the_table_grows(
+    shop, warehouse, monkeypatch, rows_given_to
+):
+    monkeypatch.setattr("clickledger.session.TASK_ROWS", 2)
+    write, tasks = Warehouse.replace_days, []
+
+    def noting(target, table, rows):
+        tasks.append(joins.shuffle_partitions(rows))
+        return write(target, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace_days", noting)
+    sorted_rows = rows_given_to(upkeep, "first_per_key")
+    # These two differ but share a hash, which passes over nulls.
+    alike = [session(60, device="x", country=None), session(60, device=None, country="x")]
+    source = shop(web_sessions=[*(session(n) for n in [*range(50), 7, 7]), *alike])
+    assert upkeep.compact(source, SESSIONS, into=warehouse) == 52
+    assert (sorted_rows, tasks) == ([5], [27])
