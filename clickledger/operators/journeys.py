@@ -4,11 +4,14 @@ A journey ends with a conversion, or when the visitor stays away for over ``JOUR
 A session without a known visitor is a journey of its own.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.operators.joins import lookup, shuffle_partitions
 from clickledger.operators.ordering import first_per_key, number_rows
+from clickledger.operators.totals import stack
 from clickledger.scratch import pin
 
 JOURNEY_GAP_HOURS = 720
@@ -16,8 +19,15 @@ JOURNEY_GAP_HOURS = 720
 # The most sessions of one visitor that are compared with their neighbours in one piece.
 BLOCK_ROWS = 50_000
 
+# Enough buckets for each to get far fewer than ``BLOCK_ROWS`` of the sessions that a task holds.
+BUCKETS_PER_TASK = 128
+
 TOUCH_COLUMNS = ("session_id", "session_ts", "channel", "campaign_id", "converted")
 
+# A journey, after the columns that its steps were shuffled by. ``apart`` spreads the sessions that
+# have no visitor.
+JOURNEY_KEY = ("visitor_id", "apart", "journey")
+
 
 def hours_between(earlier: str, later: str) -> Column:
     """The exact hours from one timestamp column to another."""
@@ -30,37 +40,63 @@ def with_visitors(sessions: DataFrame, visitors: DataFrame) -> DataFrame:
     return once.join(visitors.select("session_id", "visitor_id").dropna(), "session_id", "left")
 
 
-def into_journeys(touches: DataFrame) -> DataFrame:
+def into_journeys(
+    touches: DataFrame, summarize: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Add ``step``, ``journey`` and ``came_from`` to distinct sessions that have a ``visitor_id``.
 
     A visitor's steps are consecutive numbers, by time and id, that no other session has, and a
     journey is named by its first step. ``came_from`` is the channel of the step before in the same
     journey. Sessions are shuffled once, to their visitor. Those of a visitor with over
     ``BLOCK_ROWS`` are cut in blocks instead, so a shared terminal may hold any share of them.
+
+    The result is pinned. With ``summarize``, it is what that function makes of the steps. It gets
+    whole journeys while they still lie with their visitor, so that grouping them by
+    ``JOURNEY_KEY`` takes no further shuffle.
     """
-    sizes = touches.groupBy("visitor_id").agg(F.count("visitor_id").alias("size"))
-    crowds = pin(sizes.where(F.col("size") > BLOCK_ROWS))
-    crowded = crowds.agg(F.sum("size")).first()[0] or 0
-    in_crowd = F.isnotnull("size")
+    crowds = _crowds(touches)
+    if crowds.isEmpty():
+        parts = [_cut_by_visitor(touches)]
+    else:
+        marked = pin(touches.join(F.broadcast(crowds), "visitor_id", "left"))
+        crowded = marked.where("size is not null").select(touches.columns)
+        others = marked.where("size is null").select(touches.columns)
+        parts = [_cut_by_visitor(others, after=crowded.count()), _cut_in_blocks(crowded)]
+    return pin(stack(map(summarize, parts) if summarize else parts)).drop("apart")
+
+
+def _crowds(rows: DataFrame) -> DataFrame:
+    """The visitors with over ``BLOCK_ROWS`` rows, and their ``size``.
+
+    Buckets of visitors are counted first, and single visitors only in the buckets that are as full.
+    """
+    buckets = F.lit(BUCKETS_PER_TASK * shuffle_partitions(rows))
+    bucket = F.pmod(F.xxhash64("visitor_id"), buckets).alias("bucket")
+    known = rows.where("visitor_id is not null").select("visitor_id", bucket)
+
+    def overfull(visits: DataFrame, key: str) -> DataFrame:
+        return visits.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > BLOCK_ROWS)
+
+    suspects = known.join(F.broadcast(overfull(known, "bucket")), "bucket", "left_semi")
+    return pin(overfull(suspects, "visitor_id"))
+
+
+def _cut_by_visitor(touches: DataFrame, after: int = 0) -> DataFrame:
+    """Cut journeys with each visitor's sessions in one task. All steps are above ``after``."""
     of_visitor = Window.partitionBy("visitor_id", "apart").orderBy("session_ts", "session_id")
     so_far = of_visitor.rowsBetween(Window.unboundedPreceding, 0)
-    steps = pin(
-        touches.join(F.broadcast(crowds), "visitor_id", "left")
-        .withColumn("apart", F.when(in_crowd | F.isnull("visitor_id"), F.hash("session_id")))
+    return (
+        touches.withColumn("apart", F.when(F.isnull("visitor_id"), F.hash("session_id")))
         .withColumn("before", _session_before(of_visitor))
-        .withColumn("step", F.monotonically_increasing_id() + (crowded + 1))
+        .withColumn("step", F.monotonically_increasing_id() + (after + 1))
         .select(
             *touches.columns,
             "step",
             _last_opening().over(so_far).alias("journey"),
             _came_from(),
-            "size",
+            "apart",
         )
     )
-    if not crowded:
-        return steps.drop("size")
-    in_blocks = _cut_in_blocks(steps.where(in_crowd).select(touches.columns))
-    return steps.where(~in_crowd).drop("size").unionByName(in_blocks)
 
 
 def _session_before(window: WindowSpec) -> Column:
@@ -102,7 +138,10 @@ def _cut_in_blocks(touches: DataFrame) -> DataFrame:
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = marked.groupBy("block").agg(F.max(F.max("opened")).over(earlier_blocks).alias("open"))
     return lookup(marked, pin(carried), ["block"]).select(
-        *numbered.columns, F.coalesce("opened", "open").alias("journey"), _came_from()
+        *numbered.columns,
+        F.coalesce("opened", "open").alias("journey"),
+        _came_from(),
+        F.lit(None).cast("int").alias("apart"),
     )
 
 
@@ -122,17 +161,17 @@ def each_step(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def summarize_journeys(steps: DataFrame, *more: Column) -> DataFrame:
-    """One row per journey, with its ends, its size and any further aggregates."""
+    """For ``into_journeys``: a row per journey, with its ends, size and any further aggregates."""
 
     def at(end: Column, **names: str) -> list[Column]:
         return [end[field].alias(name) for name, field in names.items()]
 
     touch = ("step", "session_id", "session_ts", "channel")
-    first, last = F.min(F.struct(*touch)), F.max(F.struct(*touch, "visitor_id", "converted"))
-    return steps.groupBy("journey").agg(
+    first, last = F.min(F.struct(*touch)), F.max(F.struct(*touch, "converted"))
+    return steps.groupBy(*JOURNEY_KEY).agg(
         *at(first, first_session_id="session_id", started_at="session_ts", first_channel="channel"),
         *at(last, last_session_id="session_id", ended_at="session_ts", last_channel="channel"),
-        *at(last, visitor_id="visitor_id", converted="converted"),
+        *at(last, converted="converted"),
         F.count("*").alias("sessions"),
         *more,
     )

@@ -38,7 +38,7 @@ JOURNEYS = Table(
 TOUCHES = Table(
     "journey_sessions",
     """session_id string not null, session_ts timestamp_ntz not null, channel string not null,
-    campaign_id string, converted boolean not null, visitor_id bigint not null""",
+    converted boolean not null, visitor_id bigint not null""",
     day="session_date",
     day_from="session_ts",
     cluster_by=("visitor_id",),
@@ -63,7 +63,8 @@ def track_journeys(stream: Stream, shop: Warehouse) -> StreamingQuery:
     def revise(sessions: DataFrame) -> None:
         visitors = with_keys(shop.read(VISITORS), sessions, ["session_id"])
         # Copies are dropped within the shuffle that the join needs anyway.
-        new = pin(with_visitors(sessions, visitors.repartition("session_id").distinct()))
+        new = with_visitors(sessions, visitors.repartition("session_id").distinct())
+        new = pin(new.select(TOUCHES.schema.names))
         days = distinct_days(TOUCHES.with_day(new), TOUCHES.day)
         if not days:
             return
@@ -71,7 +72,7 @@ def track_journeys(stream: Stream, shop: Warehouse) -> StreamingQuery:
         earlier = pin(_sessions_of(target, stale).select(new.columns))
         _, redelivered = split_keys(new, earlier, ["session_id"])
         touches = stack([new, pin(earlier.subtract(redelivered))])
-        fresh = pin(JOURNEYS.with_day(summarize_journeys(into_journeys(touches))))
+        fresh = JOURNEYS.with_day(into_journeys(touches, summarize_journeys))
         _swap(target, stale, fresh)
         target.append(TOUCHES, new.where("visitor_id is not null"))
 
@@ -111,9 +112,19 @@ def _swap(target: Warehouse, stale: DataFrame, fresh: DataFrame) -> None:
     """Put the fresh journeys in the place of the stale ones, and of their own earlier copies."""
     changing = stack([stale, fresh])
     days = distinct_days(changing, JOURNEYS.day)
-    kept = without_keys(target.read_days(JOURNEYS, days), changing, ["first_session_id"])
-    rows = pin(stack([kept, fresh]))
+    rows = stack([pin(_unchanged(target.read_days(JOURNEYS, days), changing)), fresh])
     target.replace_days(JOURNEYS, rows)
     # Days are emptied last: a replayed batch removes a stale journey, but cannot restore one.
     for day in set(days) - set(distinct_days(rows, JOURNEYS.day)):
         target.empty_day(JOURNEYS, day)
+
+
+def _unchanged(stored: DataFrame, changing: DataFrame) -> DataFrame:
+    """The stored journeys that are not changing. Only those that may be are shuffled."""
+    key = "first_session_id"
+    low, high = stored.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return stored
+    in_range = changing.where(F.col(key).between(low, high))
+    untouched, named = split_keys(stored, in_range, [key])
+    return stack([untouched, without_keys(named, in_range, [key])])

@@ -62,3 +62,20 @@ def warehouse(spark, tmp_path):
 def as_if_large(spark):
     with plans_for_large_tables(spark):
         yield
+
+
+@pytest.fixture
+def rows_given_to(monkeypatch):
+    """Notes how many rows each call of a module's function gets."""
+
+    def watch(module, name):
+        function, sizes = getattr(module, name), []
+
+        def counting(rows, *more, **named):
+            sizes.append(rows.count())
+            return function(rows, *more, **named)
+
+        monkeypatch.setattr(module, name, counting)
+        return sizes
+
+    return watch

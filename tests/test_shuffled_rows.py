@@ -12,23 +12,6 @@ from clickledger.streaming.journeys import JOURNEYS, track_journeys
 from tests.shop import campaign, csv_line, day, export_lines, land, order, session, values
 
 
-@pytest.fixture
-def rows_given_to(monkeypatch):
-    """Notes how many rows each call of a module's function gets."""
-
-    def watch(module, name):
-        function, sizes = getattr(module, name), []
-
-        def counting(rows, *more, **named):
-            sizes.append(rows.count())
-            return function(rows, *more, **named)
-
-        monkeypatch.setattr(module, name, counting)
-        return sizes
-
-    return watch
-
-
 def test_tasks_follow_the_rows_but_never_get_fewer(spark):
     keys = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
     before = [spark.conf.get(key) for key in keys]
