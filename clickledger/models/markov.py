@@ -19,7 +19,7 @@ def markov_attribution(sessions: DataFrame, visitors: DataFrame) -> DataFrame:
     the channel. The converted journeys are shared out in proportion to it. Both are null if no
     journey converted. The chain is solved from one count per pair of channels.
     """
-    steps = into_journeys(with_visitors(sessions, visitors))
+    steps = into_journeys(with_visitors(sessions, visitors), skewed_like=visitors)
     steps = stage(steps.select("journey", "came_from", "channel", "converted"), "moves")
     moves = session_counts(steps, "came_from", "channel")
     touched = steps.groupBy("channel").agg(F.count_distinct("journey").alias("journeys"))

multi_touch_attribution: join only sessions that lead to an order

Symptom: Attribution wrote and read 696 MB of shuffle for 53 MB of input (4 million sessions).
Evidence: All sessions were shuffled to find where orders end (97 MB) and again to fetch touches (167 MB), though fewer than one in five is a touch; the join to visitors also ran a second time just to find crowded visitors (82 MB).
Fix: Ordered sessions are marked in the join by session id, and those that no order follows are dropped as journeys are cut; crowds are counted in the visitors table, for Markov attribution too, and the cut gets a task per million sessions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1042 -> 883 s, shuffle 7.77 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 805 -> 440 MB; at 6 GB of input CPU 4953 -> 3688 s, shuffle 48.30 -> 28.09 GB, spill 0.64 -> 0.00 GB, read 12.08 -> 6.55 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 1406 -> 1062 s, shuffle 8.93 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 705 -> 405 MB.

@@ -41,7 +41,10 @@ def with_visitors(sessions: DataFrame, visitors: DataFrame) -> DataFrame:
 
 
 def into_journeys(
-    touches: DataFrame, summarize: Callable[[DataFrame], DataFrame] | None = None
+    touches: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
+    skewed_like: DataFrame | None = None,
+    until: Column | None = None,
 ) -> DataFrame:
     """Add ``step``, ``journey`` and ``came_from`` to distinct sessions that have a ``visitor_id``.
 
@@ -53,15 +56,19 @@ def into_journeys(
     The result is pinned. With ``summarize``, it is what that function makes of the steps. It gets
     whole journeys while they still lie with their visitor, so that grouping them by
     ``JOURNEY_KEY`` takes no further shuffle.
+
+    Where the touches are costly to compute, ``skewed_like`` gives cheaper rows in which to count
+    each visitor's sessions. It never affects the journeys. With ``until``, the steps after a
+    visitor's last one that meets this condition may be left out, or all of them if none does.
     """
-    crowds = _crowds(touches)
+    crowds = _crowds(touches if skewed_like is None else skewed_like)
     if crowds.isEmpty():
-        parts = [_cut_by_visitor(touches)]
+        parts = [_cut_by_visitor(touches, until)]
     else:
         marked = pin(touches.join(F.broadcast(crowds), "visitor_id", "left"))
         crowded = marked.where("size is not null").select(touches.columns)
         others = marked.where("size is null").select(touches.columns)
-        parts = [_cut_by_visitor(others, after=crowded.count()), _cut_in_blocks(crowded)]
+        parts = [_cut_by_visitor(others, until, after=crowded.count()), _cut_in_blocks(crowded)]
     return pin(stack(map(summarize, parts) if summarize else parts)).drop("apart")
 
 
@@ -81,11 +88,11 @@ def _crowds(rows: DataFrame) -> DataFrame:
     return pin(overfull(suspects, "visitor_id"))
 
 
-def _cut_by_visitor(touches: DataFrame, after: int = 0) -> DataFrame:
+def _cut_by_visitor(touches: DataFrame, until: Column | None, after: int = 0) -> DataFrame:
     """Cut journeys with each visitor's sessions in one task. All steps are above ``after``."""
     of_visitor = Window.partitionBy("visitor_id", "apart").orderBy("session_ts", "session_id")
     so_far = of_visitor.rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    steps = (
         touches.withColumn("apart", F.when(F.isnull("visitor_id"), F.hash("session_id")))
         .withColumn("before", _session_before(of_visitor))
         .withColumn("step", F.monotonically_increasing_id() + (after + 1))
@@ -97,6 +104,10 @@ def _cut_by_visitor(touches: DataFrame, after: int = 0) -> DataFrame:
             "apart",
         )
     )
+    if until is None:
+        return steps
+    last = F.max(F.when(until, F.col("step"))).over(Window.partitionBy("visitor_id", "apart"))
+    return steps.withColumn("needed", F.col("step") <= last).where("needed").drop("needed")
 
 
 def _session_before(window: WindowSpec) -> Column:

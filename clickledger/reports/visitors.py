@@ -10,6 +10,7 @@ from clickledger.operators.journeys import each_step, hours_between, into_journe
 from clickledger.operators.ordering import first_per_key, median_by_totals, running_totals
 from clickledger.operators.totals import add_up, order_measures, orders_per_session, stack, sums
 from clickledger.scratch import pin, stage
+from clickledger.session import sized_tasks
 
 ATTRIBUTION_MODELS = ("first_touch", "last_touch", "linear", "time_decay", "position")
 
@@ -24,16 +25,25 @@ def order_touches(sessions: DataFrame, orders: DataFrame, visitors: DataFrame) -
 
     The touches are the journey of the order's session, up to that session. An order of an unknown
     session has one touch without a ``session_id``, on its own channel and campaign. Neither a very
-    long journey nor a session with very many orders is joined in one task.
+    long journey nor a session with very many orders is joined in one task. Sessions that no order
+    follows are dropped as the journeys are cut, so the joins after that never see them.
     """
-    steps = stage(into_journeys(with_visitors(sessions, visitors)), "journeys")
-    ends = steps.selectExpr("session_id", "journey", "step as last_step", "session_ts as last_ts")
+    named = first_per_key(orders.select("session_id"), ["session_id"])
+    marks = named.withColumn("ordered", F.lit(True))
+    visits = with_visitors(sessions, visitors).join(marks, "session_id", "left")
+    with sized_tasks(sessions.sparkSession, sessions.count()):
+        steps = into_journeys(visits, skewed_like=visitors, until=F.col("ordered"))
+    steps = stage(steps, "journeys")
+    ends = steps.where("ordered").selectExpr(
+        "session_id", "journey", "step as last_step", "session_ts as last_ts"
+    )
     sold = orders.select("order_id", "session_id", "channel", "campaign_id", "revenue_usd")
     sold = pin(join_parents(sold.distinct(), ends, ["session_id"], skewed_like=orders))
 
     weight = F.pow(0.5, hours_between("session_ts", "last_ts") / HALF_LIFE_HOURS)
     wanted = each_step(sold.drop("session_id", "channel", "campaign_id"), "order_id")
-    touches = join_parents(wanted, steps.drop("journey"), ["step"]).withColumn("weight", weight)
+    fetched = steps.select("step", "session_id", "session_ts", "channel", "campaign_id")
+    touches = join_parents(wanted, fetched, ["step"]).withColumn("weight", weight)
     touches = stage(touches, "order-touches")
     weights = touches.groupBy("order_id").agg(F.sum("weight").alias("all_weights"))
     count = F.col("last_step") - F.col("journey") + 1

@@ -1,17 +1,20 @@
 """Jobs on journeys shuffle only the rows and columns that they need. All rows are made up."""
 
 import re
+from contextlib import nullcontext
 
 import pytest
 
 from clickledger import streaming
 from clickledger.operators import joins, journeys
+from clickledger.reports import visitors as reports
 from clickledger.session import overriding
-from clickledger.sources.tables import SESSIONS
+from clickledger.sources.tables import ORDERS, SESSIONS, VISITORS
 from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.batches import Stream
 from clickledger.streaming.journeys import JOURNEYS, track_journeys
-from tests.shop import land, session, values
+from tests.faults import plans_for_large_tables
+from tests.shop import land, order, session, values
 
 
 @pytest.fixture
@@ -44,6 +47,31 @@ def deliver(spark, warehouse, tmp_path):
     return catch_up
 
 
+@pytest.fixture(params=["small", "large"])
+def either_plan(request, spark):
+    with plans_for_large_tables(spark) if request.param == "large" else nullcontext():
+        yield
+
+
+@pytest.fixture(scope="module")
+def odd_tables(shop):
+    """Visitor 1 orders twice in one journey and comes back; visitor 2 never orders. Two sessions
+    have no visitor, two orders have no known session, and sessions and orders come twice."""
+    channels = ["a", "", "b", "c", "a", "a", "d", "e"]
+    sessions = [session(n, on=n, channel=name, converted=n == 2) for n, name in enumerate(channels)]
+    source = shop(
+        web_sessions=sessions * 2,
+        web_orders=[order(n, revenue_usd=10.0) for n in (1, 2, 6, 98, 99)] * 2,
+        session_visitors=owned_by([1, 1, 1, 1, 2, 2, None]),
+    )
+    sessions, orders, visitors = tables_of(source)
+    return sessions, orders.replace("S0000099", None, "session_id"), visitors
+
+
+def tables_of(source):
+    return [source.read(table) for table in (SESSIONS, ORDERS, VISITORS)]
+
+
 def owned_by(owners):
     return [{"session_id": f"S{n:07}", "visitor_id": owner} for n, owner in enumerate(owners)]
 
@@ -84,3 +112,31 @@ def test_a_full_bucket_makes_no_crowd_of_its_other_visitors(spark, monkeypatch):
     owners = [*range(50)] * 4 + [7] + [None] * 9
     rows = spark.createDataFrame([(owner,) for owner in owners], "visitor_id bigint")
     assert values(journeys._crowds(rows), "visitor_id", "size") == [(7, 5)]
+
+
+def test_only_sessions_that_an_order_follows_are_joined_to_orders(shop, shuffles, rows_given_to):
+    source = shop(
+        web_sessions=[session(n, on=n) for n in range(40)],
+        web_orders=[order(2)],
+        session_visitors=owned_by(n // 4 for n in range(36)),
+    )
+    staged = rows_given_to(reports, "stage")
+    touches = reports.order_touches(*tables_of(source))
+    assert values(touches, "session_id") == ["S0000000", "S0000001", "S0000002"]
+    assert staged == [3, 3]
+    assert shuffles.count(("session_id", {"session_id", "visitor_id"})) == 1
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_odd_orders_keep_their_touches(odd_tables):
+    touches = reports.order_touches(*odd_tables)
+    assert values(touches, "order_id", "session_id", "channel", "first_touch", "last_touch") == [
+        ("ORD0000001", "S0000000", "a", 1, 0),
+        ("ORD0000001", "S0000001", "", 0, 1),
+        ("ORD0000002", "S0000000", "a", 1, 0),
+        ("ORD0000002", "S0000001", "", 0, 0),
+        ("ORD0000002", "S0000002", "b", 0, 1),
+        ("ORD0000006", "S0000006", "d", 1, 1),
+        ("ORD0000098", None, "email", 1, 1),
+        ("ORD0000099", None, "email", 1, 1),
+    ]
