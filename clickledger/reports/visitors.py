conversion_paths: build paths where journeys are cut

Symptom: The report wrote 464 MB and read 475 MB of shuffle for 53 MB of input (4 million sessions).
Evidence: A checkpoint after the cut forced a second shuffle by journey (95 MB) and kept the unused campaign_id in both shuffles of the sessions; the join to visitors also ran a second time just to find crowded visitors (82 MB).
Fix: Paths are built before the checkpoint, in the task that cuts the journeys, and crowds are counted in the visitors table; these tasks sort twice, so they get half as many rows, and their number follows the sessions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 858 -> 580 s, shuffle 4.95 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.50 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 805 -> 457 MB; at 6 GB of input CPU 4198 -> 2490 s, shuffle 30.02 -> 16.75 GB, spill 0.70 -> 0.00 GB, read 3.84 -> 3.01 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 872 -> 457 MB; with hot keys, at 1 GB of input CPU 1147 -> 874 s, shuffle 5.41 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.64 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 705 -> 273 MB.

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from clickledger.functions.money import dollars
 from clickledger.operators.calendar import month_of
 from clickledger.operators.joins import join_parents
-from clickledger.operators.journeys import each_step, hours_between, into_journeys, with_visitors
+from clickledger.operators.journeys import (
+    JOURNEY_KEY,
+    each_step,
+    hours_between,
+    into_journeys,
+    with_visitors,
+)
 from clickledger.operators.ordering import first_per_key, median_by_totals, running_totals
 from clickledger.operators.totals import add_up, order_measures, orders_per_session, stack, sums
 from clickledger.scratch import pin, stage
-from clickledger.session import sized_tasks
+from clickledger.session import halved_tasks, sized_tasks
 
 ATTRIBUTION_MODELS = ("first_touch", "last_touch", "linear", "time_decay", "position")
 
@@ -84,16 +90,10 @@ def conversion_paths(sessions: DataFrame, orders: DataFrame, visitors: DataFrame
     read off running counts, so the commonest path's hours are never held by one task.
     """
     sold = orders_per_session(orders).drop("order_count")
-    steps = into_journeys(with_visitors(sessions, visitors).join(sold, "session_id", "left"))
-    turn = F.when(~F.equal_null("came_from", "channel"), F.struct("step", "channel"))
-    journeys = steps.groupBy("journey").agg(
-        F.array_join(F.sort_array(F.collect_list(turn))["channel"], " > ").alias("path"),
-        F.count("*").alias("sessions"),
-        F.max("converted").alias("converted"),
-        F.min("session_ts").alias("started_at"),
-        F.max("session_ts").alias("ended_at"),
-        *sums("revenue_cents"),
-    )
+    visits = with_visitors(sessions, visitors).join(sold, "session_id", "left")
+    # A task sorts its sessions twice, to cut journeys and to group them, so it gets half as many.
+    with sized_tasks(sessions.sparkSession, sessions.count()), halved_tasks(sessions.sparkSession):
+        journeys = into_journeys(visits, _journey_paths, skewed_like=visitors)
     hours = F.when(F.col("converted"), hours_between("started_at", "ended_at"))
     histogram = journeys.groupBy("path", hours.alias("hours")).agg(
         F.count("*").alias("journeys"),
@@ -109,6 +109,19 @@ def conversion_paths(sessions: DataFrame, orders: DataFrame, visitors: DataFrame
     )
 
 
+def _journey_paths(steps: DataFrame) -> DataFrame:
+    """One row per journey, with its path, size, outcome, ends and revenue."""
+    turn = F.when(~F.equal_null("came_from", "channel"), F.struct("step", "channel"))
+    return steps.groupBy(*JOURNEY_KEY).agg(
+        F.array_join(F.sort_array(F.collect_list(turn))["channel"], " > ").alias("path"),
+        F.count("*").alias("sessions"),
+        F.max("converted").alias("converted"),
+        F.min("session_ts").alias("started_at"),
+        F.max("session_ts").alias("ended_at"),
+        *sums("revenue_cents"),
+    )
+
+
 def customer_cohorts(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """How customers go on buying, month by month after their first order.
 

@@ -90,6 +90,17 @@ def sized_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     return overriding(spark, dict.fromkeys(too_few, str(tasks)))
 
 
+def halved_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, give each task that reads a shuffle half as many rows.
+
+    The size up to which Spark merges partitions is halved too, or it would put them together again.
+    """
+    count, size = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    tasks, task_bytes = int(spark.conf.get(count)), in_bytes(spark.conf.get(size))
+    return overriding(spark, {count: str(2 * tasks), size: str(math.ceil(task_bytes / 2))})
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle.
 

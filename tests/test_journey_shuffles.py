@@ -140,3 +140,21 @@ def test_odd_orders_keep_their_touches(odd_tables):
         ("ORD0000098", None, "email", 1, 1),
         ("ORD0000099", None, "email", 1, 1),
     ]
+
+
+def test_paths_are_built_where_journeys_are_cut(odd_tables, shuffles):
+    reports.conversion_paths(*odd_tables)
+    assert shuffles.count(("session_id", {"session_id", "visitor_id"})) == 1
+    assert not any(columns & {"journey", "campaign_id"} for _, columns in shuffles)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_odd_sessions_keep_their_paths(odd_tables):
+    paths = reports.conversion_paths(*odd_tables)
+    assert values(paths, "path", "journeys", "sessions", "revenue_usd", "median_hours") == [
+        ("a", 1, 2, 0.0, None),
+        ("a >  > b", 1, 3, 20.0, 48.0),
+        ("c", 1, 1, 0.0, None),
+        ("d", 1, 1, 10.0, None),
+        ("e", 1, 1, 0.0, None),
+    ]

@@ -4,7 +4,7 @@ import pytest
 
 from clickledger.operators import joins, journeys
 from clickledger.plans import deliveries, loading, queries, upkeep
-from clickledger.session import TASK_ROWS, sized_tasks
+from clickledger.session import TASK_ROWS, halved_tasks, overriding, sized_tasks
 from clickledger.sources.tables import EXPORT_LINES, SESSIONS
 from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.batches import Stream
@@ -20,6 +20,14 @@ def test_tasks_follow_the_rows_but_never_get_fewer(spark):
     assert [spark.conf.get(key) for key in keys] == before
 
 
+def test_halved_tasks_are_twice_as_many_and_not_merged_again(spark):
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with overriding(spark, dict(zip(keys, ["5", "1k"]))):
+        with halved_tasks(spark):
+            assert [spark.conf.get(key) for key in keys] == ["10", "512"]
+        assert [spark.conf.get(key) for key in keys] == ["5", "1k"]
+
+
 @pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
 def test_no_repeated_key_passes_for_single_however_full_the_sieve(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "SIEVE_WORDS", words)
